@@ -15,7 +15,7 @@ from tillhouse.warehouse import duckdb_sql as warehouse_sql
 from tillhouse.warehouse import queries as warehouse
 
 STATEMENTS = {
-    warehouse.dim_date_load: warehouse_sql.CALENDAR_SQL,
+    warehouse.calendar_coverage: warehouse_sql.CALENDAR_SQL,
     warehouse.dim_customer_load: warehouse_sql.CUSTOMERS_SQL,
     warehouse.dim_product_load: warehouse_sql.PRODUCTS_SQL,
     warehouse.dim_merchant_load: warehouse_sql.MERCHANTS_SQL,
@@ -35,6 +35,7 @@ STATEMENTS = {
     warehouse.fact_orders_valid_lines_reload: warehouse_sql.VALID_LINES_RELOAD_SQL,
     warehouse.fact_orders_upsert: warehouse_sql.ORDER_UPSERT_SQL,
     warehouse.fact_orders_changed_only: warehouse_sql.CHANGED_ORDERS_SQL,
+    warehouse.fact_orders_incremental: warehouse_sql.ORDER_FACT_SQL,
     warehouse.fact_sales_load: warehouse_sql.SALES_FACT_SQL,
     warehouse.orders_insert_new_only: warehouse_sql.FIRST_HEADERS_SQL,
     marts.daily_sales: marts_sql.DAILY_SALES_SQL,
@@ -60,6 +61,9 @@ STATEMENTS = {
     quality.quality_run: quality_sql.CHECK_RESULTS_SQL,
     quality.fact_load_report: quality_sql.FACT_REPORT_SQL,
     quality.clean_ids: quality_sql.ID_SPELLINGS_SQL,
+    quality.clean_quantity: quality_sql.QUANTITY_SPELLINGS_SQL,
+    quality.parse_arrival: quality_sql.ARRIVAL_READINGS_SQL,
+    quality.warehouse_metrics: quality_sql.WAREHOUSE_METRICS_SQL,
     quality.staging_duplicate_keys: quality_sql.DUPLICATE_KEYS_SQL,
     quality.staging_orphan_keys: quality_sql.ORPHAN_KEYS_SQL,
     quality.order_line_match_check: quality_sql.UNPAIRED_LINES_SQL,

@@ -9,7 +9,7 @@ ones. No basket is dropped or cut short.
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import named, project, spread_out
+from tillhouse.operators.frames import measure, named, project, spread_out
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import Scratch
 from tillhouse.warehouse.dimensions import PRODUCT
@@ -25,17 +25,16 @@ def bought_together(line_products: DataFrame, scratch: Scratch, min_orders: int
     """
     lines = project(line_products, "order_id", product=PRODUCT.number("product_id"))
     items = scratch.save(lines.where("order_id IS NOT NULL AND product IS NOT NULL").distinct())
-    sizes = scratch.save(items.groupBy("order_id").agg(*named(size="count(*)")))
-    large, baskets = sizes.where(f"size > {block_size}"), sizes.count()
-    support = scratch.save(items.groupBy("product").agg(*named(orders="count(*)")).where(f"orders >= {min_orders}"))
+    support = items.groupBy("product").agg(*named(orders="count(*)")).where(f"orders >= {min_orders}")
+    sizes, support = scratch.save_all(_basket_sizes(items, block_size), support)
+    large, baskets = sizes.where("order_id IS NOT NULL"), measure(sizes, "coalesce(sum(baskets), 0)")
 
     in_small = lookup(items, large, ["order_id"], "left_anti")
-    in_large = lookup(lookup(items, large, ["order_id"], "inner"), support, ["product"], "left_semi")
-    in_large = scratch.save(in_large)
+    in_large = scratch.save(lookup(lookup(items, large, ["order_id"], "inner"), support, ["product"], "left_semi"))
     aside = scratch.save(_largest_baskets(in_large, min_orders - 1))
     left_over = lookup(in_large, aside, ["product"]).where("array_contains(aside, order_id) IS NOT TRUE")
 
-    met = _pairs_within(in_small.groupBy("order_id")).unionByName(_pairs_by_block(left_over, block_size))
+    met = _pairs_in_small_baskets(in_small).unionByName(_pairs_by_block(left_over, block_size))
     together = _with_baskets_set_aside(met.groupBy(*_PAIR).agg(*named(met="count(*)")), aside, in_large, min_orders)
     for side in "ab":
         together = lookup(together, support.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"], "inner")
@@ -43,13 +42,19 @@ def bought_together(line_products: DataFrame, scratch: Scratch, min_orders: int
     return project(together, *_PAIR, "orders_together", "orders_a", "orders_b", lift=lift)
 
 
+def _basket_sizes(items: DataFrame, block_size: int) -> DataFrame:
+    """One row per large basket, and one with a null ``order_id`` that counts all the small ones."""
+    sizes = project(items.groupBy("order_id").count(), "count", order_id=f"if(count > {block_size}, order_id, NULL)")
+    return sizes.groupBy("order_id").agg(*named(size="max(count)", baskets="count(*)"))
+
+
 def _largest_baskets(items: DataFrame, how_many: int) -> DataFrame:
     ranked = project(items, "*", place="row_number() OVER (PARTITION BY product ORDER BY size DESC, order_id)")
     return ranked.where(f"place <= {how_many}").groupBy("product").agg(*named(aside="collect_list(order_id)"))
 
 
-def _pairs_within(bounded_groups) -> DataFrame:
-    lists = bounded_groups.agg(*named(products="collect_list(product)"))
+def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
+    lists = items.groupBy("order_id").agg(*named(products="collect_list(product)"))
     firsts = lists.selectExpr("products", "explode(products) AS product_a")
     return firsts.selectExpr("product_a", "explode(products) AS product_b").where("product_a < product_b")
 

@@ -1,5 +1,7 @@
 """The analyses, ready to run on a folder of staged tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import estimates
@@ -7,7 +9,7 @@ from tillhouse.analytics.baskets import bought_together
 from tillhouse.analytics.identities import identity_groups
 from tillhouse.analytics.network import merchant_ranks
 from tillhouse.sources.staging import Staging
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import result_of
 from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.live import LiveStar
 from tillhouse.warehouse.orders import FACT_ORDERS
@@ -33,15 +35,15 @@ def approx_dominant_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share at least three orders, with their lift."""
-    return bought_together(Staging.from_folder(spark, folder)["line_products"], Scratch(spark))
+    return result_of(spark, partial(bought_together, Staging.from_folder(spark, folder)["line_products"]))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer accounts grouped by shared cards and shared names and streets."""
-    return identity_groups(Staging.from_folder(spark, folder)["customer_records"], Scratch(spark))
+    return result_of(spark, partial(identity_groups, Staging.from_folder(spark, folder)["customer_records"]))
 
 
 def merchant_network_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each merchant is in the network of customers and merchants."""
     star = LiveStar.from_folder(spark, folder, ("order_headers", "enterprise_orders", "customer_records"))
-    return merchant_ranks(star.read(FACT_ORDERS), Scratch(spark))
+    return result_of(spark, partial(merchant_ranks, star.read(FACT_ORDERS)))

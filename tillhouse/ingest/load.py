@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, named, project, union_all
+from tillhouse.operators.frames import derive, is_one_of, named, project, union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.cells import ROW_INDEX, cell, typed
-from tillhouse.sources.decode import FORMATS, decode, is_one_of
+from tillhouse.sources.decode import FORMATS, decode
 from tillhouse.sources.feeds import FEEDS, LOAD_COLUMNS, Feed
 from tillhouse.sources.landing import described
 from tillhouse.sources.staging import Staging

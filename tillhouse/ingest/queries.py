@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.dates import instant
 from tillhouse.ingest import profile, reports
 from tillhouse.ingest.load import FEED_TABLES, LOAD_LOG, discard_run, file_outcomes, ingest_files
+from tillhouse.operators.frames import is_one_of
 from tillhouse.schedule import AFTERNOON_RUN
-from tillhouse.sources.decode import FORMATS, decode, is_one_of
+from tillhouse.sources.decode import FORMATS, decode
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.landing import LANDED_COLUMNS, described, read_landed_table
 from tillhouse.storage.scratch import Scratch

@@ -35,6 +35,7 @@ DAILY_SALES = Table(
         "month_key": "int",
     },
     partition_by="month_key",
+    small_partitions=True,
 )
 DAILY_SALES_GROSS = Table(PRESENTATION, "daily_sales_gross", _DAY | _TOTALS)
 

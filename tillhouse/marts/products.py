@@ -6,12 +6,13 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of
 from tillhouse.functions.numbers import MONEY, percent
 from tillhouse.marts.view import View
 from tillhouse.operators.frames import named, project
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import looked_up, lookup
 from tillhouse.storage.table import Tables
 from tillhouse.warehouse.dimensions import PRODUCT
 from tillhouse.warehouse.sales import FACT_SALES, UNKNOWN
 
 # Line revenue by product type and month, with its share of the month and its change on the month before.
+# The windows run over totals: one row per type in a month, and one per month for a type.
 PRODUCT_TYPE_MONTHLY_SALES = View(
     "product_type_monthly_sales",
     (FACT_SALES, PRODUCT.table),
@@ -19,8 +20,7 @@ PRODUCT_TYPE_MONTHLY_SALES = View(
     WITH by_type AS (
         SELECT trunc(order_date, 'month') AS sales_month, coalesce(product_type, 'Unknown') AS product_type,
                count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(net_amount) AS revenue
-        FROM {{fact_sales}}
-        LEFT JOIN (SELECT product_id, product_type FROM {{dim_product}} WHERE is_current) USING (product_id)
+        FROM {{fact_sales}} s LEFT JOIN {{dim_product}} p ON {looked_up("s.product_id", "p.product_id")} AND is_current
         WHERE order_date IS NOT NULL
         GROUP BY ALL
     )

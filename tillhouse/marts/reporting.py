@@ -7,7 +7,7 @@ all rows, which would run in a single task.
 
 from tillhouse.functions.numbers import MONEY, percent, ratio
 from tillhouse.marts.view import View
-from tillhouse.operators.lookup import route
+from tillhouse.operators.lookup import looked_up
 from tillhouse.warehouse.campaigns import FACT_CAMPAIGN_PERFORMANCE
 from tillhouse.warehouse.dimensions import CUSTOMER, DIMENSION_TABLES, MERCHANT
 from tillhouse.warehouse.orders import FACT_ORDERS, ORDER_COLUMNS
@@ -54,7 +54,7 @@ MERCHANT_PERFORMANCE = View(
         SELECT merchant_name, sum(orders) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
                sum(revenue) AS total_revenue, sum(on_time) AS on_time_deliveries,
                {ratio("sum(revenue)", "sum(orders)")} AS avg_order_value
-        FROM trade JOIN {{dim_merchant}} USING (merchant_id)
+        FROM trade JOIN {{dim_merchant}} m ON {looked_up("trade.merchant_id", "m.merchant_id")}
         WHERE is_current
         GROUP BY merchant_name
     )
@@ -101,12 +101,6 @@ DASHBOARD_SUMMARY = View(
     """,
 )
 
-
-def _member(alias: str, key: str) -> str:
-    """A join condition on a surrogate key that scatters the orders without one instead of piling them up."""
-    return f"{alias}.{key} = o.{key} AND {route([f'{alias}.{key}'])} = {route([f'o.{key}'], 'o.order_id')}"
-
-
 # One wide row per order. Every join is outer and on a unique key, so no order is lost or doubled.
 ORDERS_WITH_DIMENSIONS = View(
     "orders_with_dimensions",
@@ -122,11 +116,11 @@ ORDERS_WITH_DIMENSIONS = View(
            s.staff_name, s.role AS staff_role,
            k.campaign_name, k.campaign_description, k.discount AS campaign_discount
     FROM {{fact_orders}} o
-    LEFT JOIN {{dim_customer}} c ON {_member("c", "customer_key")}
-    LEFT JOIN {{dim_product}} p ON {_member("p", "product_key")}
-    LEFT JOIN {{dim_merchant}} m ON {_member("m", "merchant_key")}
-    LEFT JOIN {{dim_staff}} s ON {_member("s", "staff_key")}
-    LEFT JOIN {{dim_campaign}} k ON {_member("k", "campaign_key")}
+    LEFT JOIN {{dim_customer}} c ON {looked_up("o.customer_key", "c.customer_key", "order_id")}
+    LEFT JOIN {{dim_product}} p ON {looked_up("o.product_key", "p.product_key", "order_id")}
+    LEFT JOIN {{dim_merchant}} m ON {looked_up("o.merchant_key", "m.merchant_key", "order_id")}
+    LEFT JOIN {{dim_staff}} s ON {looked_up("o.staff_key", "s.staff_key", "order_id")}
+    LEFT JOIN {{dim_campaign}} k ON {looked_up("o.campaign_key", "k.campaign_key", "order_id")}
     LEFT JOIN {{dim_date}} ordered ON ordered.date_key = o.order_date_key
     LEFT JOIN {{dim_date}} due ON due.date_key = o.estimated_arrival_key
     """,

@@ -1,6 +1,6 @@
 """Forecast daily orders and revenue from trend, weekday and season."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression

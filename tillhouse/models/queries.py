@@ -1,6 +1,7 @@
 """The models, ready to run on a folder of staged tables. Each learns from before a date and is judged after it."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillhouse.models.recommendations import purchases, recommend
 from tillhouse.models.segments import value_clusters
 from tillhouse.operators.frames import project
 from tillhouse.schedule import LAST_MONTH_START, RUN_AT, YEAR_START
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import Scratch, result_of
 from tillhouse.warehouse.dimensions import PRODUCT
 from tillhouse.warehouse.live import LiveStar
 from tillhouse.warehouse.orders import FACT_ORDERS
@@ -48,7 +49,8 @@ def product_recommendations(spark: SparkSession, folder: str, cutoff: date = YEA
     """Ten new products for each customer who bought something before ``cutoff``."""
     star = LiveStar.from_folder(spark, folder, ("order_headers", "line_products", "customer_records", "products"))
     earlier = star.read(FACT_ORDERS).where(f"order_date < {day_of(cutoff)}")
-    return recommend(purchases(earlier, star.staging["line_products"], star.read(PRODUCT.table)), Scratch(spark))
+    bought = purchases(earlier, star.staging["line_products"], star.read(PRODUCT.table))
+    return result_of(spark, partial(recommend, bought))
 
 
 def _train_and_score(examples: DataFrame, outcome: Outcome, cutoff: date, model_path: str | None) -> DataFrame:

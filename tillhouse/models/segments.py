@@ -22,11 +22,12 @@ def value_clusters(facts: DataFrame, as_of: date, scratch: Scratch, clusters: in
     orders = facts.where(f"customer_id IS NOT NULL AND order_date <= {day_of(as_of)}")
     totals = named(recency_days=f"datediff({day_of(as_of)}, max(order_date))", orders="count(*)", revenue="sum(net_amount)")
     customers = scratch.save(orders.groupBy("customer_id").agg(*totals))
-    if customers.isEmpty():
+    logarithms = "array(log1p(recency_days), log1p(orders), log1p(greatest(revenue, 0)))"
+    # k-means needs at least two different points.
+    if not measure(customers, f"min({logarithms}) < max({logarithms})"):
         return project(customers, "*", cluster="0")
 
-    logarithms = F.expr("array(log1p(recency_days), log1p(orders), log1p(greatest(revenue, 0)))")
-    points = customers.withColumn("logarithms", array_to_vector(logarithms))
+    points = customers.withColumn("logarithms", array_to_vector(F.expr(logarithms)))
     points = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features").fit(points).transform(points)
     model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-2, predictionCol="cluster").fit(points)
     return model.transform(points).drop("logarithms", "features")

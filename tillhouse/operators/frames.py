@@ -14,6 +14,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def is_one_of(column: str, names: Iterable[str]) -> str:
+    """SQL that tests a column against plain names, such as those of feeds or partitions."""
+    return f"{column} IN ({', '.join(map(repr, sorted(names)))})"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as named columns, for ``agg``."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -15,16 +15,17 @@ def lookup(
     No broadcast is forced. Spark broadcasts the table if it measures it as small, and otherwise
     shuffles both sides and splits the oversized partitions of ``rows``. It can split only when
     both sides come straight from a shuffle, which a table just grouped by the same keys does
-    not. Joining on the :func:`route` as well gives that side a shuffle of its own.
+    not. Joining on a hash of the keys as well gives that side a shuffle of its own.
+
+    Null keys match nothing, so their rows can be scattered by ``spread_nulls_by``.
     """
-    routed = project(rows, "*", _route=route(keys, spread_nulls_by))
-    return routed.join(project(table, "*", _route=route(keys)), ["_route", *keys], how).drop("_route")
+    routed = project(rows, "*", _route=_route(keys, spread_nulls_by))
+    return routed.join(project(table, "*", _route=_route(keys)), ["_route", *keys], how).drop("_route")
 
 
-def route(keys: Sequence[str], spread_nulls_by: str | None = None) -> str:
-    """SQL for a hash of join keys. A null key matches nothing, so another column may scatter its rows."""
-    hashed = f"xxhash64({', '.join(keys)})"
-    return f"if({keys[0]} IS NULL, xxhash64({spread_nulls_by}), {hashed})" if spread_nulls_by else hashed
+def looked_up(row_key: str, table_key: str, spread_nulls_by: str | None = None) -> str:
+    """The join condition of :func:`lookup`, for use in SQL."""
+    return f"{row_key} = {table_key} AND {_route([row_key], spread_nulls_by)} = {_route([table_key])}"
 
 
 def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,3 +35,8 @@ def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     raw row of a hot key. An outer join stays above it.
     """
     return rows.join(project(table, *keys, _found="true"), list(keys), "left").where("_found IS NULL").drop("_found")
+
+
+def _route(keys: Sequence[str], spread_nulls_by: str | None = None) -> str:
+    hashed = f"xxhash64({', '.join(keys)})"
+    return f"if({keys[0]} IS NULL, xxhash64({spread_nulls_by}), {hashed})" if spread_nulls_by else hashed

@@ -1,6 +1,6 @@
 """What the checks and profiles must return, as DuckDB SQL. Run times and type names are open and left out."""
 
-from tillhouse.functions.duckdb_sql import in_calendar, loose_number, rounded, strict_number
+from tillhouse.functions.duckdb_sql import in_calendar, loose_number, rounded, strict_number, units
 from tillhouse.sources.feeds import STAGED_TABLES
 from tillhouse.warehouse.duckdb_sql import CALENDAR_SQL, CAMPAIGN_PERFORMANCE_SQL, DIMENSION_SQL, ORDER_FACT_SQL
 
@@ -73,6 +73,38 @@ ID_SPELLINGS_SQL = " UNION ALL ".join(
     )
 )
 
+QUANTITY_SPELLINGS_SQL = f"""
+SELECT quantity AS raw_quantity, {units("quantity")} AS units, count(*) AS row_count,
+       units IS NOT NULL AND (len(regexp_extract_all(quantity, '[0-9]+')) > 1 OR quantity GLOB '*-[0-9]*') AS doubtful
+FROM line_prices
+WHERE quantity IS NOT NULL
+GROUP BY quantity
+"""
+
+ARRIVAL_READINGS_SQL = f"""
+SELECT shape, count(*) AS row_count, count(due) AS readable_rows, count(*) FILTER ({in_calendar("due")}) AS rows_in_calendar,
+       count(*) FILTER (due < transaction_date) AS rows_before_order
+FROM (
+    SELECT transaction_date, regexp_replace(estimated_arrival, '[0-9]', '9', 'g') AS shape,
+           TRY_CAST(replace(estimated_arrival, 'days', '') AS INTEGER) AS wait,
+           CASE WHEN shape = '9999-99-99' THEN TRY_CAST(estimated_arrival AS DATE)
+                WHEN ltrim(shape, '9') = 'days' AND wait < 10000000 THEN transaction_date + wait END AS due
+    FROM order_headers
+    WHERE estimated_arrival IS NOT NULL
+)
+GROUP BY shape
+"""
+
+WAREHOUSE_METRICS_SQL = f"""
+SELECT (SELECT count(*) FROM ({DIMENSION_SQL["dim_customer"]})) AS total_customers,
+       (SELECT count(*) FROM ({DIMENSION_SQL["dim_customer"]}) WHERE is_current) AS active_customers,
+       (SELECT count(*) FROM ({DIMENSION_SQL["dim_product"]})) AS total_products,
+       (SELECT count(*) FROM ({DIMENSION_SQL["dim_merchant"]})) AS total_merchants,
+       count(*) AS total_orders, coalesce(sum(net_amount), 0) AS total_revenue,
+       count(*) FILTER (order_date = DATE '2024-11-01') AS todays_orders
+FROM ({ORDER_FACT_SQL})
+"""
+
 DUPLICATE_KEYS_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{key}' AS key_column,
                (SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY 1 HAVING count({key}) > 1)) AS duplicate_keys,

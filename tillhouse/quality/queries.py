@@ -15,7 +15,7 @@ from tillhouse.warehouse.dimensions import load_dimensions
 from tillhouse.warehouse.live import LiveStar
 from tillhouse.warehouse.order_loads import load_report, upsert_orders
 from tillhouse.warehouse.orders import FACT_ORDERS
-from tillhouse.warehouse.subjects import DELIVERIES, ORDER_VALUES
+from tillhouse.warehouse.subjects import CUSTOMER_SALES, DELIVERIES, ORDER_VALUES
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,16 @@ def clean_ids(spark: SparkSession, folder: str) -> DataFrame:
     return staging_checks.id_spellings(Staging.from_folder(spark, folder))
 
 
+def clean_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quantity text on price lines, with the number that it is taken for."""
+    return staging_checks.quantity_spellings(Staging.from_folder(spark, folder))
+
+
+def parse_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Which shapes of promised arrival yield a date, and on how many headers."""
+    return staging_checks.arrival_readings(Staging.from_folder(spark, folder))
+
+
 def staging_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that repeat in tables meant to hold one row per key."""
     return staging_checks.duplicate_keys(Staging.from_folder(spark, folder))
@@ -100,6 +110,11 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.table_sizes(star.staging, star)
 
 
+def warehouse_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline numbers that a load of the staged tables would give."""
+    return metrics.warehouse_metrics(LiveStar.from_folder(spark, folder, (*CUSTOMER_SALES, "products", "enterprise_orders")), RUN_AT)
+
+
 def table_statistics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Register the six order feeds in the catalog and refresh their statistics there."""
     catalog = TableStore.fresh(spark, in_catalog=True).catalog

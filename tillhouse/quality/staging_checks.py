@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, arrival_date
+from tillhouse.functions.numbers import quantity_number
 from tillhouse.operators.frames import constant_rows, named, project, union_all
 from tillhouse.sources.feeds import LOAD_COLUMNS, ORDER_TABLES, STAGED_TABLES
 from tillhouse.sources.staging import Staging
@@ -121,6 +123,37 @@ def id_spellings(staging: Staging) -> DataFrame:
     return project(texts, "kind", "raw_id", id_number=f"CASE kind {numbers} END", row_count="count")
 
 
+def quantity_spellings(staging: Staging) -> DataFrame:
+    """Every quantity text with the number that the loads take it for.
+
+    That number is ``doubtful`` where a sign was dropped or separate digits were run together, as
+    in ``-2`` or ``1.5kg``.
+    """
+    texts = staging["line_prices"].where("quantity IS NOT NULL").groupBy("quantity").count()
+    return project(
+        project(texts, raw_quantity="quantity", units=quantity_number("quantity"), row_count="count"),
+        "*",
+        doubtful="units IS NOT NULL AND raw_quantity RLIKE '-[0-9]|[0-9][^0-9]+[0-9]'",
+    )
+
+
+def arrival_readings(staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """For each shape of promised arrival (digits shown as 9), how many headers get a usable date from it."""
+    arrivals = project(
+        staging["order_headers"].where("estimated_arrival IS NOT NULL"),
+        "transaction_date",
+        shape="translate(estimated_arrival, '012345678', '999999999')",
+        arrives_on=arrival_date("estimated_arrival", "transaction_date"),
+    )
+    counts = named(
+        row_count="count(*)",
+        readable_rows="count(arrives_on)",
+        rows_in_calendar=f"count_if({calendar.covers('arrives_on')})",
+        rows_before_order="count_if(arrives_on < transaction_date)",
+    )
+    return arrivals.groupBy("shape").agg(*counts)
+
+
 def unpaired_lines(staging: Staging) -> DataFrame:
     """Orders whose price and product lines do not pair up, and the rows that a join by order would give.
 

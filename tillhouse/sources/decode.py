@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import ddl, empty_frame, project, spread_out, union_all
+from tillhouse.operators.frames import ddl, empty_frame, is_one_of, project, spread_out, union_all
 from tillhouse.sources import unpack
 from tillhouse.sources.cells import column_name
 from tillhouse.sources.csv_files import csv_rows
@@ -43,11 +43,6 @@ def decode(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:
     return union_all(parts)
 
 
-def is_one_of(column: str, names: Collection[str]) -> str:
-    """SQL that tests a column against plain names, such as those of feeds or formats."""
-    return f"{column} IN ({', '.join(map(repr, names))})"
-
-
 def _unpacked_rows(files: DataFrame) -> DataFrame:
     chunks = spread_out(files, "file_id").mapInArrow(unpack.unpack_batches, f"{ddl(FILE_COLUMNS)}, {unpack.CHUNK_COLUMNS}")
     headed = project(chunks, "* EXCEPT (header)", names=f"transform(header, text -> {column_name('text')})")

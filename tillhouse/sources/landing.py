@@ -6,12 +6,15 @@ A path reads ``<drop>/<department>/<feed>_<n>.<extension>``, where a drop is one
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import ddl, project
+from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.staging import table_path
 from tillhouse.storage.folder import Folder
 
 LANDED_TABLE = "landed_files"
 LANDED_COLUMNS = {"file_id": "bigint", "path": "string", "landed_at": "timestamp_ntz", "content": "binary"}
 
+_FILE_NAME = "substring_index(path, '/', -1)"
+
 
 def read_landed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files that were packed into one Parquet table, as suits a great many small ones."""
@@ -41,12 +44,13 @@ def scan_landing_folder(spark: SparkSession, folder: str, streaming: bool = Fals
 
 
 def described(files: DataFrame) -> DataFrame:
-    """Add what the path tells: ``drop_name``, ``feed`` and the lower-cased ``format``."""
-    name = "substring_index(path, '/', -1)"
-    return project(
-        files,
-        "*",
-        drop_name="substring_index(path, '/', 1)",
-        feed=f"nullif(regexp_extract({name}, r'(?s)(.*)_', 1), '')",
-        format=rf"nullif(lower(regexp_extract({name}, r'\.([^.]*)\z', 1)), '')",
-    )
+    """Add what the path tells: ``drop_name``, the lower-cased ``format`` and, unless it is given, ``feed``."""
+    if "feed" not in files.columns:
+        files = project(files, "*", feed=f"nullif(regexp_extract({_FILE_NAME}, r'(?s)(.*)_', 1), '')")
+    extension = rf"regexp_extract({_FILE_NAME}, r'\.([^.]*)\z', 1)"
+    return project(files, "*", drop_name="substring_index(path, '/', 1)", format=f"nullif(lower({extension}), '')")
+
+
+def with_feed_by_prefix(files: DataFrame) -> DataFrame:
+    """Take the feed that a file's name begins with, for names like ``user_job.csv`` or ``order_data2.csv``."""
+    return project(files, "*", feed=rf"nullif(regexp_extract({_FILE_NAME}, r'\A({'|'.join(FEEDS)})', 1), '')")

@@ -13,6 +13,7 @@ from html.parser import HTMLParser
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 # A header row followed by the data rows.
@@ -113,8 +114,17 @@ def _rich_text(item: ElementTree.Element) -> str:
 def parquet_grid(content: bytes) -> Grid:
     """The file's rows. A double is its shortest decimal text, and a timestamp shows microseconds."""
     table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    columns = (column.cast(pa.timestamp("us"), safe=False) if pa.types.is_timestamp(column.type) else column for column in table)
-    return [table.column_names, *zip(*(column.cast(pa.string()).to_pylist() for column in columns), strict=True)]
+    return [table.column_names, *zip(*map(_column_texts, table.columns), strict=True)]
+
+
+def _column_texts(column: pa.ChunkedArray) -> Sequence[str | None]:
+    if pa.types.is_nested(column.type):
+        return [None if value is None else str(value) for value in column.to_pylist()]
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us"), safe=False)
+    elif pa.types.is_floating(column.type):
+        column = pc.if_else(pc.is_nan(column), None, column)
+    return column.cast(pa.large_string()).to_numpy()
 
 
 GRID_READERS = {"html": html_grid, "xlsx": workbook_grid, "parquet": parquet_grid}

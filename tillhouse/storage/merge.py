@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import project
+from tillhouse.operators.frames import is_one_of, project
 from tillhouse.operators.lookup import without_match
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
@@ -29,6 +29,7 @@ def upsert(
     update_if: str = "true",
     keep: Sequence[str] = (),
     delete_if: str = "false",
+    increment: bool = False,
 ) -> None:
     """Merge rows, at most one per non-null ``key``, into a partitioned table.
 
@@ -36,16 +37,23 @@ def upsert(
     columns in ``keep``, if ``update_if`` holds; that is SQL over the rows ``old`` and ``new``. An
     incoming row that meets ``delete_if`` removes its key instead. Only partitions that gain,
     lose or change a row are rewritten, and a row may move from one to another.
+
+    Set ``increment`` if the rows are few beside the table. They are then saved first, so that
+    Spark knows their size and can pick out their stored counterparts without shuffling the table.
     """
     incoming = project(store.definition(table).conform(incoming), "*", _deleted=f"({delete_if}) <=> true")
     if not store.partitions(table):
         store.replace(table, incoming.where("NOT _deleted"))
         return
     with Scratch(store.spark) as scratch:
-        changes = scratch.save(_changes(store.read(table), incoming, key, table.partition_by, update_if, keep))
+        stored = counterparts = store.read(table)
+        if increment:
+            incoming = scratch.save(incoming)
+            counterparts = stored.join(incoming, key, "left_semi")
+        changes = scratch.save(_changes(counterparts, incoming, key, table.partition_by, update_if, keep))
         places = changes.selectExpr(f"explode(array(_stored_in, if(_deleted, NULL, {table.partition_by})))")
         if touched := {str(place) for (place,) in places.distinct().collect() if place is not None}:
-            untouched_rows = store.read(table, touched).join(changes, key, "left_anti")
+            untouched_rows = stored.where(is_one_of(table.partition_by, touched)).join(changes, key, "left_anti")
             new_rows = changes.where("NOT _deleted").drop("_deleted", "_stored_in")
             store.replace_partitions(table, untouched_rows.unionByName(new_rows), touched)
 

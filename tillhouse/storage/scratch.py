@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import side_by_side
 from tillhouse.storage.folder import Folder
 
 
@@ -39,8 +42,18 @@ class Scratch(Folder):
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """Save independent frames at the same time."""
+        return side_by_side(self._spark, [partial(self.save, rows) for rows in frames])
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
         self._files.delete(self._entry(""), True)
+
+
+def result_of(spark: SparkSession, job: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Run a job that needs scratch space, keep its result, and remove what it saved along the way."""
+    with Scratch(spark) as scratch:
+        return Scratch(spark).save(job(scratch))

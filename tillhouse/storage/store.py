@@ -17,12 +17,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import ddl, empty_frame
+from tillhouse.operators.frames import ddl, empty_frame, spread_out
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import new_work_folder
 from tillhouse.storage.table import Table, Version
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableStore:
     """The tables under one root folder, written by one job at a time.
@@ -60,8 +62,7 @@ class TableStore:
 
     def definition(self, table: Table) -> Table:
         """The declared table, plus any columns that other jobs have added to the stored one."""
-        stored = self.version(table)
-        return table.with_columns(stored.columns, stored.defaults)
+        return _as_stored(table, self.version(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the frame.
@@ -75,9 +76,9 @@ class TableStore:
             if partitions is None or partition in partitions
         ]
         if not paths:
-            return empty_frame(self.spark, self.definition(table).columns)
+            return empty_frame(self.spark, _as_stored(table, stored).columns)
         reader = self.spark.read.schema(ddl(stored.columns)).option("basePath", self.folder.path(_home(table)))
-        return self.definition(table).conform(reader.parquet(*paths))
+        return _as_stored(table, stored).conform(reader.parquet(*paths))
 
     def create(self, table: Table) -> None:
         """Make sure that the table exists, has all its declared columns, and is known to the catalog."""
@@ -92,14 +93,14 @@ class TableStore:
     def replace(self, table: Table, rows: DataFrame, built_from: Mapping[str, str] | None = None) -> None:
         """Replace the table's whole content."""
         before = self.version(table)
-        self._commit(table, before, self._write(table, _in_even_files(table, rows)), built_from)
+        self._commit(table, before, self._write(table, before, _in_even_files(table, rows)), built_from)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str], built_from: Mapping[str, str] | None = None
     ) -> None:
         """Replace the named partitions, all at once. One that gets no rows is gone afterwards."""
         before = self.version(table)
-        written = self._write(table, _in_even_files(table, rows))
+        written = self._write(table, before, _in_even_files(table, rows))
         if strays := written.keys() - set(partitions):
             raise ValueError(f"Rows for {table.name} fall into the unnamed partitions {sorted(strays)}.")
         self._commit(table, before, _without(before.folders, partitions) | written, built_from)
@@ -110,7 +111,7 @@ class TableStore:
         label = checked_label(label or f"{before.number + 1:08d}")
         if label in before.folders:
             raise ValueError(f"{table.name} already has a partition {label}.")
-        written = self._write(table, rows.withColumn(table.partition_by, F.lit(label)))
+        written = self._write(table, before, rows.withColumn(table.partition_by, F.lit(label)))
         if written or not before.columns:
             self._commit(table, before, {**before.folders, **written})
 
@@ -138,10 +139,13 @@ class TableStore:
         folders = [folder for write in written for folder in self._folders_of(table, write).values()]
         return [self.folder.path(folder) for folder in sorted(set(folders) - set(self.version(table).folders.values()))]
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, before: Version, rows: DataFrame) -> dict[str, str]:
         write = f"{_home(table)}/write=w{uuid4().hex}"
-        self.definition(table).conform(rows).write.parquet(self.folder.path(write), partitionBy=table.partition_by)
-        return self._folders_of(table, write)
+        _as_stored(table, before).conform(rows).write.parquet(self.folder.path(write), partitionBy=table.partition_by)
+        folders = self._folders_of(table, write)
+        if _NULL_PARTITION in folders:
+            raise ValueError(f"Rows for {table.name} have a null {table.partition_by}.")
+        return folders
 
     def _folders_of(self, table: Table, write: str) -> dict[str, str]:
         if not table.partition_by:
@@ -153,7 +157,7 @@ class TableStore:
     def _commit(
         self, table: Table, before: Version, folders: Mapping[str, str], built_from: Mapping[str, str] | None = None
     ) -> None:
-        shape = self.definition(table)
+        shape = _as_stored(table, before)
         version = Version(before.number + 1, shape.columns, shape.defaults, folders, built_from or {})
         self._record(table, version)
         if self.catalog:
@@ -172,6 +176,10 @@ def checked_label(label: str) -> str:
     return label
 
 
+def _as_stored(table: Table, version: Version) -> Table:
+    return table.with_columns(version.columns, version.defaults)
+
+
 def _home(table: Table) -> str:
     return f"{table.layer}/{table.name}"
 
@@ -186,4 +194,6 @@ def _without(folders: Mapping[str, str], partitions: Collection[str]) -> dict[st
 
 def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each partition's rows, letting Spark split a large partition over many tasks."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+    if not table.partition_by:
+        return rows
+    return spread_out(rows, table.partition_by) if table.small_partitions else rows.hint("rebalance", table.partition_by)

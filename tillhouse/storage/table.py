@@ -13,13 +13,17 @@ STAGING, WAREHOUSE, PRESENTATION, AUDIT = LAYERS = ("staging", "warehouse", "pre
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place, its column types, and SQL defaults for columns that a writer leaves out."""
+    """A table's place, its column types, and SQL defaults for columns that a writer leaves out.
+
+    ``small_partitions`` says that a partition's size has a fixed bound, such as a row per day of a month.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    small_partitions: bool = False
 
     def with_columns(self, columns: Mapping[str, str], defaults: Mapping[str, str]) -> Table:
         """The same table with further columns."""

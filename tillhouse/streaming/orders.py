@@ -23,7 +23,8 @@ DAILY_ORDERS = Table(
     PRESENTATION,
     "daily_orders",
     {"full_date": "date", "daily_orders": "bigint", "daily_buyers": "bigint", "month_key": "int"},
-    "month_key",
+    partition_by="month_key",
+    small_partitions=True,
 )
 
 
@@ -43,7 +44,7 @@ def keep_headers_current(
     def merge_batch(batch: DataFrame, _: int) -> None:
         latest = latest_rows(batch.where("order_id IS NOT NULL"), ["order_id"], HEADER_VALUES)
         placed = project(latest, "*", month_key=month_key(calendar.known("transaction_date")))
-        upsert(store, CURRENT_HEADERS, placed, "order_id", greater_in(["loaded_at", "unnamed_0"]))
+        upsert(store, CURRENT_HEADERS, placed, "order_id", greater_in(["loaded_at", "unnamed_0"]), increment=True)
         if count_days:
             refresh_summary(store, CURRENT_HEADERS, DAILY_ORDERS, _count_days)
 

@@ -100,7 +100,11 @@ def stated_costs(staging: Staging) -> DataFrame:
 
 
 def with_costs(campaigns: DataFrame, cost_list: DataFrame, run_at: datetime) -> DataFrame:
-    """Fill the cost columns of current rows from a list with one ``spend`` per ``campaign_name``."""
+    """Fill the cost columns of current rows from a list of ``campaign_name`` and ``spend``.
+
+    A name listed twice counts with its greater spend, and never doubles a campaign.
+    """
+    cost_list = cost_list.groupBy("campaign_name").agg(*named(spend="max(spend)"))
     values = {
         "campaign_cost": f"coalesce(spend, {DEFAULT_COST})",
         "cost_type": f"'{COST_TYPE}'",

@@ -190,6 +190,12 @@ def require_one_current_row(tables: Tables, dimensions: Sequence[Dimension] = DI
         raise DuplicateMemberError(f"Ids without exactly one current row: {counts}")
 
 
+def verify_and_analyze(store: TableStore) -> None:
+    """Finish a load of all dimensions: check their current rows and refresh their statistics."""
+    statistics = [partial(store.analyze, table) for table in DIMENSION_TABLES]
+    side_by_side(store.spark, [partial(require_one_current_row, store), *statistics])
+
+
 def dimension_report(tables: Tables) -> DataFrame:
     """Total and current rows of each dimension, and the span of the calendar."""
     days = tables.read(DIM_DATE).selectExpr(

@@ -65,8 +65,16 @@ def refresh_orders(
 
 def synchronise_orders(facts: DataFrame, store: TableStore, run_at: datetime) -> None:
     """Make the stored orders equal to the given ones, and remove those given without a date."""
-    changed, dateless = differs_in(_VALUE_COLUMNS), "order_date IS NULL"
-    upsert(store, FACT_ORDERS, _stamped(facts, run_at), "order_id", changed, keep=["created_at"], delete_if=dateless)
+    upsert(
+        store,
+        FACT_ORDERS,
+        _stamped(facts, run_at),
+        "order_id",
+        update_if=differs_in(_VALUE_COLUMNS),
+        keep=["created_at"],
+        delete_if="order_date IS NULL",
+        increment=True,
+    )
 
 
 def load_report(facts: DataFrame) -> DataFrame:

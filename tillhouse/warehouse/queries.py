@@ -10,8 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import project
-from tillhouse.schedule import RUN_AT, YEAR_START, YEARLY_RUNS
-from tillhouse.session import side_by_side
+from tillhouse.schedule import LAST_MONTH_START, RUN_AT, YEAR_START, YEARLY_RUNS
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.warehouse import campaigns, dimensions, order_loads, orders, sales
@@ -33,13 +32,14 @@ from tillhouse.warehouse.orders import FACT_ORDERS, ORDER_COLUMNS
 FactLoad = Callable[[Staging, TableStore, datetime], None]
 
 
-def dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored calendar, with the number of orders that each day's key has to serve."""
+def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored date dimension with the orders of each day, which shows gaps in the order feed."""
     store = TableStore.fresh(spark)
     dimensions.load_calendar(store, RUN_AT)
     headers = orders.current_headers(Staging.from_folder(spark, folder), [])
     per_day = project(headers.groupBy("transaction_date").count(), full_date="transaction_date", orders="count")
-    return store.read(dimensions.DIM_DATE).drop("created_at").join(per_day, "full_date", "left").fillna({"orders": 0})
+    days = store.read(dimensions.DIM_DATE).drop("created_at")
+    return project(days.join(per_day, "full_date", "left"), *days.columns, orders="coalesce(orders, 0)")
 
 
 def dim_customer_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +72,7 @@ def dimension_load_all(spark: SparkSession, folder: str) -> DataFrame:
     staging, store = Staging.from_folder(spark, folder), TableStore.fresh(spark, in_catalog=True)
     for _ in range(2):
         load_dimensions(staging, store, RUN_AT)
-    statistics = [partial(store.analyze, table) for table in dimensions.DIMENSION_TABLES]
-    side_by_side(spark, [partial(dimensions.require_one_current_row, store), *statistics])
+    dimensions.verify_and_analyze(store)
     return dimensions.dimension_report(store)
 
 
@@ -147,13 +146,13 @@ def fact_orders_load(spark: SparkSession, folder: str) -> DataFrame:
 def fact_orders_full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact rebuilt from scratch, with every order that has any date."""
     load = partial(order_loads.reload_orders, rules=orders.FULL_RELOAD)
-    return _loaded_with(spark, folder, load).read(FACT_ORDERS).selectExpr(*ORDER_COLUMNS)
+    return _loaded_with(spark, folder, load, in_catalog=True).read(FACT_ORDERS).selectExpr(*ORDER_COLUMNS)
 
 
 def fact_orders_valid_lines_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact rebuilt from complete price lines and well-formed ids only."""
     load = partial(order_loads.reload_orders, rules=orders.VALID_LINES)
-    return _loaded_with(spark, folder, load).read(FACT_ORDERS).selectExpr(*ORDER_COLUMNS)
+    return _loaded_with(spark, folder, load, in_catalog=True).read(FACT_ORDERS).selectExpr(*ORDER_COLUMNS)
 
 
 def fact_orders_upsert(spark: SparkSession, folder: str, since: datetime = YEAR_START) -> DataFrame:
@@ -166,6 +165,16 @@ def fact_orders_changed_only(spark: SparkSession, folder: str, since: datetime =
     return _merged_orders(spark, folder, since, order_loads.upsert_changed_orders, untouched="unchanged")
 
 
+def fact_orders_incremental(spark: SparkSession, folder: str, since: datetime = LAST_MONTH_START) -> DataFrame:
+    """The fact as of ``since``, brought level with a full load by recomputing only the affected orders."""
+    staging, store = Staging.from_folder(spark, folder), TableStore.fresh(spark)
+    load_dimensions(staging.loaded_before(since), store, since)
+    order_loads.upsert_orders(staging.loaded_before(since), store, since)
+    load_dimensions(staging, store, RUN_AT)
+    order_loads.refresh_orders(staging, store, RUN_AT, since)
+    return store.read(FACT_ORDERS).selectExpr(*ORDER_COLUMNS)
+
+
 def fact_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """The line-level sales fact."""
     stored = _loaded_with(spark, folder, sales.reload_sales).read(sales.FACT_SALES)
@@ -194,8 +203,8 @@ def _costed_campaigns(spark: SparkSession, folder: str) -> TableStore:
     return store
 
 
-def _loaded_with(spark: SparkSession, folder: str, load_fact: FactLoad) -> TableStore:
-    staging, store = Staging.from_folder(spark, folder), TableStore.fresh(spark, in_catalog=True)
+def _loaded_with(spark: SparkSession, folder: str, load_fact: FactLoad, in_catalog: bool = False) -> TableStore:
+    staging, store = Staging.from_folder(spark, folder), TableStore.fresh(spark, in_catalog)
     load_dimensions(staging, store, RUN_AT)
     load_fact(staging, store, RUN_AT)
     return store
