@@ -37,16 +37,47 @@ _LOAD_TIMES = [
 ]
 _DAYS = [date(2020, 1, 1), date(2023, 1, 1), date(2023, 2, 28), date(2023, 3, 26), date(2024, 2, 29), date(2024, 11, 1)]
 _ODD_DAYS = [None, date(1970, 1, 1), date(2019, 12, 31), date(2024, 11, 2), date(2025, 12, 31), date(2026, 1, 1)]
-_TEXTS = [None, "", " ", "Orla Venn", "orla venn ", 'Zoë "Z", Ltd', "two\nlines", "<i>x</i> & y", "Unknown", "Unknown Campaign"]
-_PREFIXES = {"user_id": "USER", "product_id": "PRODUCT", "merchant_id": "MERCHANT", "staff_id": "STAFF", "campaign_id": "CAMPAIGN"}
+_TEXTS = [
+    None,
+    "",
+    " ",
+    "Orla Venn",
+    "orla venn ",
+    'Zoë "Z", Ltd',
+    "two\nlines",
+    "<i>x</i> & y",
+    "Unknown",
+    "Unknown Campaign",
+]
+_PREFIXES = {
+    "user_id": "USER",
+    "product_id": "PRODUCT",
+    "merchant_id": "MERCHANT",
+    "staff_id": "STAFF",
+    "campaign_id": "CAMPAIGN",
+}
 _CHOICES = {
     "source": ["profile", "profile", "job", "job", "card", "card", "Profile"],
     "estimated_arrival": [
-        *[None, "", "0days", "6days", "0000000001days", "3 days", "5DAYS", "-1days", "4days\n", "19000days", "2147483647days"],
+        *[
+            None,
+            "",
+            "0days",
+            "6days",
+            "0000000001days",
+            "3 days",
+            "5DAYS",
+            "-1days",
+            "4days\n",
+            "19000days",
+            "2147483647days",
+        ],
         *["99999999999days", "2023-05-17", "2023-02-30", "2023-5-7", "2026-01-01", "2023-05-17 10:00:00"],
     ],
     "transaction_date": _DAYS * 4 + _ODD_DAYS,
-    "quantity": [None, "", "1", "2", "3pcs", "0pcs", "few", "-2", "1.5kg", "３pcs", "2147483647", "2147483648", "0000000000007"],
+    "quantity": [
+        None, "", "1", "2", "3pcs", "0pcs", "few", "-2", "1.5kg", "３pcs", "2147483647", "2147483648", "0000000000007"
+    ],
     "price": [None, *map(Decimal, ["0", "0.01", "0.02", "-0.03", "9.99", "10.00", "-25.50", "133.33"])],
     "spend": [None, *map(Decimal, ["0", "-5.00", "0.01", "7.77", "250.00", "9999999999.99"])],
     "discount": [None, "", "8%", "8%%", "7.555pct", "up to 100.0", "100.001", "250%", "0005", "free gift", "3.x"],
@@ -69,8 +100,17 @@ def _value(chance, column):
         return chance.choice([f"o{number}"] * 14 + ["busy", "busy", None, f"O{number}", f"o{number} "])
     if column in _PREFIXES:
         prefix, number = _PREFIXES[column], chance.choice([*range(16), 2**63 - 1])
-        odd = [None, prefix, f"{prefix}{number}\n", f" {prefix}{number}", f"{prefix.lower()}{number}", f"OLD9_{prefix}{number}_2"]
-        return chance.choice([f"{prefix}{number}"] * 14 + [f"{prefix}00{number}", f"{prefix}{2**63}", f"{prefix}７", *odd])
+        odd = [
+            None,
+            prefix,
+            f"{prefix}{number}\n",
+            f" {prefix}{number}",
+            f"{prefix.lower()}{number}",
+            f"OLD9_{prefix}{number}_2",
+        ]
+        return chance.choice(
+            [f"{prefix}{number}"] * 14 + [f"{prefix}00{number}", f"{prefix}{2**63}", f"{prefix}７", *odd]
+        )
     return chance.choice(_CHOICES.get(column, _TEXTS))
 
 
@@ -81,7 +121,9 @@ def _staged_rows(chance, name, size):
         row |= {"loaded_at": chance.choice(_LOAD_TIMES), "unnamed_0": chance.randrange(size)}
         if name.startswith("line_"):
             # Few row indexes, so that the halves of a line find each other.
-            row |= {"loaded_at": row["loaded_at"].replace(second=chance.randrange(60)), "unnamed_0": chance.randrange(3)}
+            row |= {
+                "loaded_at": row["loaded_at"].replace(second=chance.randrange(60)), "unnamed_0": chance.randrange(3)
+            }
         rows[row["loaded_at"], row["unnamed_0"]] = row
     distinct = list(rows.values())
     return distinct + chance.choices(distinct, k=size // 8)
@@ -98,7 +140,9 @@ def _files(chance):
         ("xlsx", lambda *table: exports.as_workbook(*table, shared_strings=False)),
     ]
     contents = {
-        "north/marketing/campaign_data_tabs.csv": b'\tCampaign Id*\tdiscount\tcampaign_name\r\n0\tCAMPAIGN1\t"8,5""\r\n1\t\t\t"x"\tmore\r\n',
+        "north/marketing/campaign_data_tabs.csv": (
+            b'\tCampaign Id*\tdiscount\tcampaign_name\r\n0\tCAMPAIGN1\t"8,5""\r\n1\t\t\t"x"\tmore\r\n'
+        ),
         "north/marketing/rota_1.csv": b"desk,shift\n4,early\n4,early\n7,\n",
         "north/operations/order_data_77.pickle": b"not a table",
         "west/README": b"nothing else came from here",

@@ -17,7 +17,9 @@ JSON_LAYOUTS = ("records", "numbered_records", "column_lists", "numbered_columns
 
 def as_csv(header, rows, line_end="\n"):
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([["", *header], *([place, *row] for place, row in enumerate(rows))])
+    csv.writer(text, lineterminator=line_end).writerows(
+        [["", *header], *([place, *row] for place, row in enumerate(rows))]
+    )
     return text.getvalue().encode()
 
 
@@ -27,14 +29,19 @@ def as_json(header, rows, layout):
         "records": records,
         "numbered_records": dict(enumerate(records)),
         "column_lists": {name: [record.get(name) for record in records] for name in header},
-        "numbered_columns": {name: {place: record.get(name) for place, record in enumerate(records)} for name in header},
+        "numbered_columns": {
+            name: {place: record.get(name) for place, record in enumerate(records)} for name in header
+        },
     }
     return json.dumps(documents[layout], indent=1).encode()
 
 
 def as_html(header, rows):
     head = "".join(f"<th>{escape(name)}</th>" for name in header)
-    body = "".join(f"<TR><th>{n}</th>" + "".join(f"<TD class=v><b>{escape(cell or '')}</b>" for cell in row) for n, row in enumerate(rows))
+    body = "".join(
+        f"<TR><th>{n}</th>" + "".join(f"<TD class=v><b>{escape(cell or '')}</b>" for cell in row)
+        for n, row in enumerate(rows)
+    )
     return f"<html><table><tr><th></th>{head}</tr>{body}</table><table><tr><td>second</td></tr></table>".encode()
 
 
@@ -53,18 +60,30 @@ def as_workbook(header, rows, shared_strings=True):
             return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
         text = f'<t xml:space="preserve">{escape(value)}</t>'
         pool.append(f"<si>{text}</si>")
-        return f'<c r="{place}" t="s"><v>{len(pool) - 1}</v></c>' if shared_strings else f'<c r="{place}" t="inlineStr"><is>{text}</is></c>'
+        if shared_strings:
+            return f'<c r="{place}" t="s"><v>{len(pool) - 1}</v></c>'
+        return f'<c r="{place}" t="inlineStr"><is>{text}</is></c>'
 
     grid = [[None, *header], *([place, *row] for place, row in enumerate(rows))]
     data = "".join(
-        f'<row r="{number}">' + "".join(cell(f"{chr(65 + column)}{number}", value) for column, value in enumerate(row)) + "</row>"
+        f'<row r="{number}">' + "".join(
+            cell(f"{chr(65 + column)}{number}", value) for column, value in enumerate(row)
+        ) + "</row>"
         for number, row in enumerate(grid, start=1)
     )
-    links = {"a": ("worksheet", "worksheets/sheet1.xml"), "b": ("worksheet", "/xl/worksheets/data.xml"), "c": ("sharedStrings", "sharedStrings.xml")}
+    links = {
+        "a": ("worksheet", "worksheets/sheet1.xml"),
+        "b": ("worksheet", "/xl/worksheets/data.xml"),
+        "c": ("sharedStrings", "sharedStrings.xml"),
+    }
+    sheets = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
     parts = {
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{sheets}</workbook>',
         "xl/_rels/workbook.xml.rels": "<Relationships>"
-        + "".join(f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>' for name, (kind, target) in links.items())
+        + "".join(
+            f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for name, (kind, target) in links.items()
+        )
         + "</Relationships>",
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData/></worksheet>',
         "xl/worksheets/data.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>',

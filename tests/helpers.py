@@ -32,7 +32,9 @@ _ARROW_TYPES = {
 def arrow_table(name, rows):
     """Rows given as dicts. They arrive in the order given unless they say otherwise; other columns are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
-    return pa.Table.from_pylist([{"unnamed_0": place, "loaded_at": LOADED, **row} for place, row in enumerate(rows)], schema)
+    return pa.Table.from_pylist(
+        [{"unnamed_0": place, "loaded_at": LOADED, **row} for place, row in enumerate(rows)], schema
+    )
 
 
 def write_tables(folder, **tables):
@@ -47,7 +49,9 @@ def read_rows(folder, name):
 
 
 def staging_of(spark, **tables):
-    return Staging.from_frames(spark, **{name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in tables.items()})
+    return Staging.from_frames(
+        spark, **{name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in tables.items()}
+    )
 
 
 def landed(spark, contents, landed_at=LOADED):
@@ -83,7 +87,8 @@ def assert_same_rows(actual, expected):
         Counter(tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in rows)
         for rows in (actual, expected)
     )
-    assert found == wanted, f"surplus {sorted(found - wanted, key=str)[:3]}, missing {sorted(wanted - found, key=str)[:3]}"
+    surplus, missing = sorted(found - wanted, key=str), sorted(wanted - found, key=str)
+    assert found == wanted, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
 def assert_matches_sql(frame, statement, folder, open_columns=()):

@@ -6,6 +6,7 @@ import io
 import json
 import re
 import zipfile
+from collections import Counter
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -43,14 +44,18 @@ class File:
             return []
         types = {**FEEDS[self.feed].columns, "unnamed_0": "bigint"}
         origin = {"file_id": self.file_id, "loaded_at": self.landed_at, "repaired": self.tabbed}
-        return [{name: _typed(record.get(name), kind) for name, kind in types.items()} | origin for record in self.records]
+        return [
+            {name: _typed(record.get(name), kind) for name, kind in types.items()} | origin for record in self.records
+        ]
 
 
 def read_files(folder):
     files = []
     for row in read_rows(folder, "landed_files"):
         name, content = row["path"].split("/")[-1], row.pop("content")
-        file = File(**row, feed=name.rpartition("_")[0] or None, format=name.split(".")[-1].lower() if "." in name else None)
+        file = File(
+            **row, feed=name.rpartition("_")[0] or None, format=name.split(".")[-1].lower() if "." in name else None
+        )
         if file.format in _READERS and content:
             try:
                 records = _READERS[file.format](content)
@@ -58,11 +63,26 @@ def read_files(folder):
                 pass
             else:
                 file.readable, file.tabbed = True, file.format == "csv" and _is_tabbed(content)
-                file.records = [{_plain(key): None if value == "" else value for key, value in r.items()} for r in records]
+                file.records = [
+                    {_plain(key): None if value == "" else value for key, value in r.items()} for r in records
+                ]
         files.append(file)
     return files
 
 
+def status_by_feed(folder):
+    """For each feed its files by status, its rows, and when its newest loaded file landed."""
+    all_files = read_files(folder)
+    expected = []
+    for feed in FEEDS:
+        files = [file for file in all_files if file.feed == feed]
+        statuses = Counter(file.status for file in files)
+        newest = max((file.landed_at for file in files if file.status == "loaded"), default=None)
+        rows = sum(len(file.staged_rows) for file in files)
+        expected.append((feed, statuses["loaded"], statuses["failed"], statuses["skipped"], rows, newest))
+    return expected
+
+
 def _plain(header):
     return re.sub("[^a-z0-9_]", "", header.lower().replace(" ", "_")) if header else "unnamed_0"
 
@@ -75,7 +95,9 @@ def _typed(value, kind):
             return date.fromisoformat(value) if isinstance(value, str) else date(1899, 12, 30) + timedelta(int(value))
         if kind == "timestamp_ntz":
             return datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
-        return Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) if kind.startswith("decimal") else int(value)
+        return Decimal(str(value)).quantize(
+            Decimal("0.01"), ROUND_HALF_UP
+        ) if kind.startswith("decimal") else int(value)
     except (ValueError, ArithmeticError):
         return None
 
@@ -115,7 +137,9 @@ def _html(content):
     if not table:
         raise ValueError("no table")
     rows = [re.split(r"(?i)<t[dh]\b[^>]*>", row)[1:] for row in re.split("(?i)<tr>", table.group())[1:]]
-    return _records([[re.sub("[ \t\r\n]+", " ", html.unescape(re.sub("<[^>]*>", "", c))).strip(" ") for c in row] for row in rows])
+    return _records(
+        [[re.sub("[ \t\r\n]+", " ", html.unescape(re.sub("<[^>]*>", "", c))).strip(" ") for c in row] for row in rows]
+    )
 
 
 def _workbook(content):

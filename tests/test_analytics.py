@@ -25,7 +25,9 @@ def test_distinct_buyers(spark, folder):
     exact = {
         (grain, start): counts
         for grain in ("day", "month", "year")
-        for start, *counts in duck(folder).sql(f"SELECT date_trunc('{grain}', transaction_date)::DATE, {BUYERS} GROUP BY 1").fetchall()
+        for start, *counts in duck(folder).sql(
+            f"SELECT date_trunc('{grain}', transaction_date)::DATE, {BUYERS} GROUP BY 1"
+        ).fetchall()
     }
     rows = tuples(queries.approx_distinct_customers(spark, folder))
     assert len(rows) == len(exact)
@@ -37,12 +39,15 @@ def test_distinct_buyers(spark, folder):
 def test_sketches_answer_any_span(spark, store, sample_folder):
     estimates.store_buyer_sketches(Staging.from_folder(spark, sample_folder), store)
     (found,) = tuples(estimates.buyers_between(store.read(estimates.DAILY_BUYERS), date(2021, 3, 7), date(2022, 8, 1)))
-    (exact,) = duck(sample_folder).sql(f"SELECT {BUYERS} WHERE transaction_date BETWEEN '2021-03-07' AND '2022-08-01'").fetchall()
+    (exact,) = duck(sample_folder).sql(
+        f"SELECT {BUYERS} WHERE transaction_date BETWEEN '2021-03-07' AND '2022-08-01'"
+    ).fetchall()
     assert found == (exact[0], pytest.approx(exact[1], rel=0.05))
 
 
 def test_order_value_quantiles(spark, folder):
-    by_month = f"SELECT date_trunc('month', order_date)::DATE, list(net_amount ORDER BY net_amount) FROM ({ORDER_FACT_SQL}) GROUP BY 1"
+    by_month = f"""SELECT date_trunc('month', order_date)::DATE, list(net_amount ORDER BY net_amount)
+                   FROM ({ORDER_FACT_SQL}) GROUP BY 1"""
     months = dict(duck(folder).sql(by_month).fetchall())
     rows = tuples(queries.approx_order_value_quantiles(spark, folder))
     assert len(rows) == len(months)
@@ -55,23 +60,34 @@ def test_order_value_quantiles(spark, folder):
 
 def test_table_statistics(spark, folder):
     rows = tuples(table_statistics_refresh(spark, folder))
-    assert sorted(row[:2] for row in rows) == sorted((table, name) for table, columns in ORDER_TABLES.items() for name in columns)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (table, name) for table, columns in ORDER_TABLES.items() for name in columns
+    )
     connection = duck(folder)
     for table, column, *found in rows:
-        ((size, filled, distinct),) = connection.sql(f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+        ((size, filled, distinct),) = connection.sql(
+            f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+        ).fetchall()
         assert found == [size, size - filled, pytest.approx(distinct, rel=0.2, abs=2)]
 
 
 def test_merchant_ranks_are_within_a_thousandth_of_the_limit(spark, folder):
-    pairs = f"SELECT DISTINCT customer_id, merchant_id FROM ({ORDER_FACT_SQL}) WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL"
-    links = [(("customer", customer), ("merchant", merchant)) for customer, merchant in duck(folder).sql(pairs).fetchall()]
+    pairs = f"""SELECT DISTINCT customer_id, merchant_id FROM ({ORDER_FACT_SQL})
+                WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL"""
+    links = [
+        (("customer", customer), ("merchant", merchant)) for customer, merchant in duck(folder).sql(pairs).fetchall()
+    ]
     places = {node: place for place, node in enumerate({node for link in links for node in link})}
     adjacent = np.zeros((len(places), len(places)))
     for one, other in links:
         adjacent[places[one], places[other]] = adjacent[places[other], places[one]] = 1
     degrees = adjacent.sum(axis=0)
     limit = np.linalg.solve(np.eye(len(places)) - 0.85 * adjacent / degrees, np.full(len(places), 0.15))
-    expected = {number: [degrees[at], pytest.approx(limit[at], rel=1e-3)] for (kind, number), at in places.items() if kind == "merchant"}
+    expected = {
+        number: [degrees[at], pytest.approx(limit[at], rel=1e-3)]
+        for (kind, number), at in places.items()
+        if kind == "merchant"
+    }
     assert {merchant: rest for merchant, *rest in tuples(queries.merchant_network_rank(spark, folder))} == expected
 
 
@@ -79,7 +95,11 @@ def test_merchant_ranks_are_within_a_thousandth_of_the_limit(spark, folder):
 def test_pairs_do_not_depend_on_how_baskets_are_divided(spark, scratch, min_orders, block_size):
     chance = random.Random(block_size)
     baskets = [chance.sample(range(45), chance.choice([1, 2, 3, 5, 9, 14, 30])) for _ in range(40)]
-    lines = [{"order_id": str(n), "product_id": f"PRODUCT{product}"} for n, basket in enumerate(baskets) for product in basket * 2]
+    lines = [
+        {"order_id": str(n), "product_id": f"PRODUCT{product}"}
+        for n, basket in enumerate(baskets)
+        for product in basket * 2
+    ]
     result = bought_together(staging_of(spark, line_products=lines)["line_products"], scratch, min_orders, block_size)
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(*pair, count) for pair, count in together.items() if count >= min_orders]
@@ -94,7 +114,9 @@ def test_huge_baskets_count_without_being_paired_up(spark, scratch):
     assert sorted(found) == [(5, 6, 3), (5, 7, 3), (6, 7, 3)]
 
 
-@pytest.mark.parametrize("query", [queries.approx_distinct_customers, queries.approx_order_value_quantiles, queries.merchant_network_rank])
+@pytest.mark.parametrize(
+    "query", [queries.approx_distinct_customers, queries.approx_order_value_quantiles, queries.merchant_network_rank]
+)
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()
 

@@ -47,20 +47,28 @@ def test_any_text_survives_a_round_trip(spark):
 
 def test_untidy_files(spark):
     cases = {
-        "short.csv": (b'a,b\n1\n\n2,3,4\n5" disk,""\n6,7', [{"a": "1"}, {"a": "2", "b": "3"}, {"a": '5" disk'}, {"a": "6", "b": "7"}]),
+        "short.csv": (
+            b'a,b\n1\n\n2,3,4\n5" disk,""\n6,7',
+            [{"a": "1"}, {"a": "2", "b": "3"}, {"a": '5" disk'}, {"a": "6", "b": "7"}],
+        ),
         "tabs.csv": (b'\ta\tb\r\n0\t"""x"", y\t\r\n', [{"a": '"""x"", y'}]),
         "header.csv": (b"a,b\n", []),
         "values.json": (b'[{"A": 1.5, "b": true}, {}]', [{"a": "1.5", "b": "true"}, {}]),
-        "mixed.json": (b'{"a": ["x", "y"], "b": {"1": "z", "10": "w"}}', [{"a": "x"}, {"a": "y", "b": "z"}, {"b": "w"}]),
+        "mixed.json": (
+            b'{"a": ["x", "y"], "b": {"1": "z", "10": "w"}}', [{"a": "x"}, {"a": "y", "b": "z"}, {"b": "w"}]
+        ),
         "none.json": (b" [] ", []),
         "columns.json": (b'{"a": [], "b": {}}', []),
         "loose.html": (
-            b'<!-- <table> --><TABLE><tr><th>A<th title="1>0">b<tr><td> x\n &amp;&nbsp;<i>y</i> <td><table><tr><td>in</table>',
+            b'<!-- <table> --><TABLE><tr><th>A<th title="1>0">b'
+            b"<tr><td> x\n &amp;&nbsp;<i>y</i> <td><table><tr><td>in</table>",
             [{"a": "x &\xa0y", "b": "in"}],
         ),
         "bare.html": (b"<table></table><table><tr><th>a<tr><td>1</table>", []),
     }
-    assert decoded(spark, {name: content for name, (content, _) in cases.items()}) == [rows for _, rows in cases.values()]
+    assert decoded(spark, {name: content for name, (content, _) in cases.items()}) == [
+        rows for _, rows in cases.values()
+    ]
 
 
 def test_unreadable_files_give_a_reason_and_no_rows(spark):
@@ -92,7 +100,9 @@ def test_stored_parquet_values_become_text_that_can_be_typed():
 
 
 def test_header_spellings(spark):
-    headers = {"Order Id*": "order_id", "ORDER_ID": "order_id", "Unnamed: 0": "unnamed_0", "": "unnamed_0", "Größe 2": "gre_2"}
+    headers = {
+        "Order Id*": "order_id", "ORDER_ID": "order_id", "Unnamed: 0": "unnamed_0", "": "unnamed_0", "Größe 2": "gre_2"
+    }
     assert evaluate(spark, column_name("text"), [(text,) for text in headers], text="string") == list(headers.values())
 
 
@@ -107,7 +117,11 @@ def test_header_spellings(spark):
         ),
         ("int", "csv", {"-3": -3, "3.0": 3, "3.5": None, "2147483648": None, "true": None}),
         ("bigint", "json", {str(2**63 - 1): 2**63 - 1, "4.1e+15": 41 * 10**14, str(2**63): None}),
-        ("date", "csv", {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "45000", "2024-02-29 00:00:00"])),
+        (
+            "date",
+            "csv",
+            {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "45000", "2024-02-29 00:00:00"]),
+        ),
         ("date", "xlsx", {"45000": date(2023, 3, 15), "45000.75": date(2023, 3, 15), "20240908": None, "1e99": None}),
         ("date", "parquet", {"2024-09-08 00:00:00.000000": date(2024, 9, 8)}),
         (

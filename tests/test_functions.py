@@ -48,7 +48,10 @@ def test_reading_texts(spark, expression, cases):
 
 def test_ratio_is_exact_where_double_rounding_is_not(spark):
     chance = random.Random(3)
-    cases = [(Decimal(chance.randrange(-(10**9), 10**9)).scaleb(-2), chance.randrange(-(10**6), 10**6) or 1) for _ in range(300)]
+    cases = [
+        (Decimal(chance.randrange(-(10**9), 10**9)).scaleb(-2), chance.randrange(-(10**6), 10**6) or 1)
+        for _ in range(300)
+    ]
     cases += [(Decimal("100.00"), 20001), (Decimal("-100.00"), 20001), (Decimal("0.01"), 2), (Decimal("-0.01"), 2)]
     cases += [(Decimal("9" * 24), 7)]
     found = evaluate(spark, numbers.ratio("a", "b"), cases, a=numbers.MONEY, b="bigint")
@@ -56,7 +59,9 @@ def test_ratio_is_exact_where_double_rounding_is_not(spark):
 
 
 def test_division_by_zero_is_null(spark):
-    assert evaluate(spark, numbers.percent("a", "b"), [(1, 0), (1, 3)], a="bigint", b="bigint") == [None, Decimal("33.33")]
+    assert evaluate(
+        spark, numbers.percent("a", "b"), [(1, 0), (1, 3)], a="bigint", b="bigint"
+    ) == [None, Decimal("33.33")]
 
 
 def test_mean_of_cents_survives_a_product_beyond_64_bits(spark):
@@ -67,7 +72,9 @@ def test_mean_of_cents_survives_a_product_beyond_64_bits(spark):
 
 
 def test_delivery_measures(spark):
-    measures = ", ".join(rule("delay") for rule in (delivery.delivery_status, delivery.processing_hours, delivery.is_on_time))
+    measures = ", ".join(
+        rule("delay") for rule in (delivery.delivery_status, delivery.processing_hours, delivery.is_on_time)
+    )
     assert evaluate(spark, f"struct({measures})", [(None,), (0,), (1,), (-2,)], delay="int") == [
         ("Delivered", 24, True),
         ("Delivered", 24, True),
@@ -78,4 +85,6 @@ def test_delivery_measures(spark):
 
 def test_ladder_gives_a_bound_to_the_better_label_and_null_to_the_last(spark):
     expression = ladder("x >=", {"top": 3, "middle": 1}, "rest")
-    assert evaluate(spark, expression, [(3,), (2,), (1,), (0,), (None,)], x="int") == ["top", "middle", "middle", "rest", "rest"]
+    assert evaluate(spark, expression, [(3,), (2,), (1,), (0,), (None,)], x="int") == [
+        "top", "middle", "middle", "rest", "rest"
+    ]

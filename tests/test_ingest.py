@@ -35,7 +35,9 @@ def test_a_failed_file_is_reported_and_retried_when_it_lands_again(store, caplog
     ingest(store, {path: b""}, "b")
     ingest(store, FIRST, "c", landed_at=datetime(2030, 1, 1))
     assert "could not read 1 files" in caplog.text
-    assert sorted(tuples(store.read(LOAD_LOG), "run_id", "status", "reason")) == [("a", "failed", "empty file"), ("c", "loaded", None)]
+    assert sorted(tuples(store.read(LOAD_LOG), "run_id", "status", "reason")) == [
+        ("a", "failed", "empty file"), ("c", "loaded", None)
+    ]
 
 
 def test_rows_of_a_run_that_died_before_its_log_do_not_double(store, monkeypatch):
@@ -59,8 +61,13 @@ def test_a_discarded_run_is_on_record_and_its_files_load_again(store):
 
 
 def test_at_one_instant_later_files_and_later_lines_win(spark, store):
-    history = staging_of(spark, customer_records=[{"user_id": "USER1", "source": "job", "name": "staged", "unnamed_0": 99}])
-    contents = {"d/c/user_job_9.csv": b",user_id,name\n50,USER1,first file\n", "d/c/user_job_1.csv": b",user_id,name\n7,USER1,upper\n0,USER1,lower\n"}
+    history = staging_of(
+        spark, customer_records=[{"user_id": "USER1", "source": "job", "name": "staged", "unnamed_0": 99}]
+    )
+    contents = {
+        "d/c/user_job_9.csv": b",user_id,name\n50,USER1,first file\n",
+        "d/c/user_job_1.csv": b",user_id,name\n7,USER1,upper\n0,USER1,lower\n",
+    }
     ingest(store, contents, "a")
     assert tuples(customers(with_ingested(history, store)), "name") == [("lower",)]
 
@@ -86,5 +93,9 @@ def test_profiling_saves_masked_previews_and_lists_what_it_could_not_read(spark,
     profile.profile_files(landed(spark, {"a/cards.csv": cards, "a/notes.txt": b"x", "a/cut.json": b"["}), store)
     previews = sorted(tuples(store.read(profile.FILE_PREVIEWS), "place", "cells"))
     assert previews == [(n + 1, [("name", f"Orla {n}"), ("credit_card_number", "nnnn")]) for n in range(5)]
-    assert dict(tuples(store.read(profile.FILE_PROFILES), "column_name", "data_type")) == {"name": "text", "credit_card_number": "integer"}
-    assert dict(tuples(store.read(profile.UNPROFILED_FILES), "path", "status")) == {"a/notes.txt": "skipped", "a/cut.json": "failed"}
+    assert dict(tuples(store.read(profile.FILE_PROFILES), "column_name", "data_type")) == {
+        "name": "text", "credit_card_number": "integer"
+    }
+    assert dict(tuples(store.read(profile.UNPROFILED_FILES), "path", "status")) == {
+        "a/notes.txt": "skipped", "a/cut.json": "failed"
+    }

@@ -52,7 +52,9 @@ def test_summary_by_drop_and_department(spark, folder, files):
             owed = {feed.name for feed in FEEDS.values() if feed.department == department}
             sent = [file for file in files if file.path.startswith(f"{drop}/") and file.feed in owed]
             statuses = Counter(file.status for file in sent)
-            counts = [statuses["loaded"], statuses["failed"], statuses["skipped"], sum(len(file.staged_rows) for file in sent)]
+            counts = [
+                statuses["loaded"], statuses["failed"], statuses["skipped"], sum(len(file.staged_rows) for file in sent)
+            ]
             succeeded = not statuses["failed"] and (department != "business" or statuses["loaded"] > 0)
             rows.append((drop, department, *counts, len(owed - {file.feed for file in sent}), succeeded))
         expected += [(*row, 20 * sum(other[-1] for other in rows)) for row in rows]
@@ -66,7 +68,9 @@ def test_schema_drift(spark, folder, files):
         having = Counter(name for file in covered for name in file.columns)
         if covered:
             names = {*having, *feed.columns}
-            expected += [(feed.name, name, name in feed.columns, having[name], len(covered) - having[name]) for name in names]
+            expected += [
+                (feed.name, name, name in feed.columns, having[name], len(covered) - having[name]) for name in names
+            ]
     assert_same_rows(tuples(queries.ingest_schema_drift(spark, folder)), expected)
 
 
@@ -90,18 +94,24 @@ def test_cleanup_leaves_the_first_run(spark, folder, files):
 
 def test_daily_run_counts_staged_and_landed_rows(spark, folder, files, tmp_path):
     tables = {name: read_rows(folder, name) for name in STAGED_TABLES}
-    new_rows = [(FEEDS[file.feed], row) for file in sorted(files, key=lambda file: file.file_id) for row in file.staged_rows]
+    new_rows = [
+        (FEEDS[file.feed], row) for file in sorted(files, key=lambda file: file.file_id) for row in file.staged_rows
+    ]
     for later_than_any, (feed, row) in enumerate(new_rows, start=10**12):
         tables[feed.staged_table].append(row | {"unnamed_0": later_than_any, "source": feed.source})
-    sizes = ", ".join(f"(SELECT count(*) FROM ({sql}))" for sql in (CUSTOMERS_SQL, CUSTOMERS_SQL, PRODUCTS_SQL, MERCHANTS_SQL))
+    sizes = ", ".join(
+        f"(SELECT count(*) FROM ({sql}))" for sql in (CUSTOMERS_SQL, CUSTOMERS_SQL, PRODUCTS_SQL, MERCHANTS_SQL)
+    )
     expected = duck(write_tables(tmp_path, **tables)).sql(
-        f"SELECT true, {sizes}, count(*), sum(net_amount), count(*) FILTER (order_date = '2024-11-01') FROM ({ORDER_FACT_SQL})"
+        f"""SELECT true, {sizes}, count(*), sum(net_amount), count(*) FILTER (order_date = '2024-11-01')
+            FROM ({ORDER_FACT_SQL})"""
     )
     assert_same_rows(tuples(daily_warehouse_run(spark, folder)), expected.fetchall())
 
 
 @pytest.mark.parametrize(
-    "query", [queries.ingest_departments, queries.ingest_summary, queries.ingest_schema_drift, queries.profile_landed_files]
+    "query",
+    [queries.ingest_departments, queries.ingest_summary, queries.ingest_schema_drift, queries.profile_landed_files],
 )
 def test_nothing_landed(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()

@@ -21,7 +21,8 @@ LATER_ORDERS = f"(FROM ({ORDER_FACT_SQL}) WHERE order_date >= '2024-01-01')"
 LABELS = {
     queries.delivery_delay_model: f"SELECT order_id, delivery_status = 'Delayed' FROM {LATER_ORDERS}",
     queries.campaign_uptake_model: f"""
-        SELECT campaign_id, order_id, availed FROM ({CAMPAIGN_PERFORMANCE_SQL}) SEMI JOIN {LATER_ORDERS} USING (order_id)""",
+        SELECT campaign_id, order_id, availed FROM ({CAMPAIGN_PERFORMANCE_SQL})
+        SEMI JOIN {LATER_ORDERS} USING (order_id)""",
 }
 PURCHASES = f"""
 SELECT DISTINCT customer_id, p.product_id, product_type, order_date < '2024-01-01'
@@ -46,7 +47,9 @@ def purchase_history(folder):
     return before, after, types
 
 
-@pytest.mark.parametrize(("query", "least_area"), [(queries.delivery_delay_model, 0.68), (queries.campaign_uptake_model, 0.65)])
+@pytest.mark.parametrize(
+    ("query", "least_area"), [(queries.delivery_delay_model, 0.68), (queries.campaign_uptake_model, 0.65)]
+)
 def test_outcomes_are_predicted_better_than_by_chance(spark, large_folder, query, least_area):
     rows = tuples(query(spark, large_folder))
     assert_same_rows([row[:-1] for row in rows], duck(large_folder).sql(LABELS[query]).fetchall())
@@ -60,16 +63,24 @@ def test_labels_of_scored_orders_do_not_leak(spark, edge_folder, tmp_path, query
     scored = {order for (order,) in duck(edge_folder).sql(f"SELECT order_id FROM {LATER_ORDERS}").fetchall()}
     tables = {name: read_rows(edge_folder, name) for name in STAGED_TABLES}
     for table, column in (("delivery_delays", "delay_in_days"), ("campaign_transactions", "availed")):
-        tables[table] = [row | {column: int(not row[column])} if row["order_id"] in scored else row for row in tables[table]]
-    original, flipped = (sorted(tuples(query(spark, folder))) for folder in (edge_folder, write_tables(tmp_path, **tables)))
+        tables[table] = [
+            row | {column: int(not row[column])} if row["order_id"] in scored else row for row in tables[table]
+        ]
+    original, flipped = (
+        sorted(tuples(query(spark, folder))) for folder in (edge_folder, write_tables(tmp_path, **tables))
+    )
     assert [row[-2] for row in original] != [row[-2] for row in flipped]
     assert [row[-1] for row in original] == pytest.approx([row[-1] for row in flipped], abs=1e-9)
 
 
 def test_a_saved_model_scores_orders_that_have_no_label_yet(spark, edge_folder, tmp_path):
     path = str(tmp_path / "model")
-    expected = dict(tuples(queries.delivery_delay_model(spark, edge_folder, model_path=path), "order_id", "delay_probability"))
-    orders = outcomes.delay_examples(LiveStar.from_folder(spark, edge_folder)).where("order_date >= '2024-01-01'").drop("delayed")
+    expected = dict(
+        tuples(queries.delivery_delay_model(spark, edge_folder, model_path=path), "order_id", "delay_probability")
+    )
+    orders = outcomes.delay_examples(
+        LiveStar.from_folder(spark, edge_folder)
+    ).where("order_date >= '2024-01-01'").drop("delayed")
     scored = PropensityModel.load(spark, outcomes.DELAY, path).score(orders)
     assert dict(tuples(scored, "order_id", "probability")) == pytest.approx(expected)
 
@@ -78,16 +89,25 @@ def test_the_forecast_beats_the_historical_mean(spark, large_folder):
     sales = duck(large_folder).sql(f"SELECT full_date, [daily_orders, daily_revenue] FROM ({DAILY_SALES_SQL})")
     days = defaultdict(lambda: [0, 0], sales.fetchall())
     rows = sorted(tuples(queries.daily_sales_forecast(spark, large_folder)))
-    assert [row[:3] for row in rows] == [(day, *days[day]) for day in (date(2024, 10, 1) + timedelta(n) for n in range(28))]
+    assert [row[:3] for row in rows] == [
+        (day, *days[day]) for day in (date(2024, 10, 1) + timedelta(n) for n in range(28))
+    ]
     mean = np.array([days[day.date()] for day in pd.date_range("2020-01-01", "2024-09-30")], float).mean(axis=0)
     actual, forecast = np.array([row[1:3] for row in rows], float), np.array([row[3:] for row in rows])
     assert (abs(forecast - actual).mean(axis=0) < 0.8 * abs(mean - actual).mean(axis=0)).all()
 
 
 def test_the_forecast_ignores_later_orders(spark, edge_folder, tmp_path):
-    later = [{"order_id": f"new{n}", "transaction_date": date(2024, 10, 1 + n % 3), "unnamed_0": -n} for n in range(1, 50)]
-    tables = {"order_headers": read_rows(edge_folder, "order_headers") + later, "line_prices": read_rows(edge_folder, "line_prices")}
-    original, extended = (queries.daily_sales_forecast(spark, folder) for folder in (edge_folder, write_tables(tmp_path, **tables)))
+    later = [
+        {"order_id": f"new{n}", "transaction_date": date(2024, 10, 1 + n % 3), "unnamed_0": -n} for n in range(1, 50)
+    ]
+    tables = {
+        "order_headers": read_rows(edge_folder, "order_headers") + later,
+        "line_prices": read_rows(edge_folder, "line_prices"),
+    }
+    original, extended = (
+        queries.daily_sales_forecast(spark, folder) for folder in (edge_folder, write_tables(tmp_path, **tables))
+    )
     columns = ("full_date", "forecast_orders", "forecast_revenue")
     assert_same_rows(tuples(original, *columns), tuples(extended, *columns))
 
@@ -95,7 +115,8 @@ def test_the_forecast_ignores_later_orders(spark, edge_folder, tmp_path):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_clusters_are_tight(spark, data_root, scale):
     rows = tuples(queries.customer_value_clusters(spark, str(data_root / scale)))
-    totals = f"""SELECT customer_id, DATE '2024-11-01' - max(order_date), count(*), sum(net_amount) FROM ({ORDER_FACT_SQL})
+    totals = f"""SELECT customer_id, DATE '2024-11-01' - max(order_date), count(*), sum(net_amount)
+                 FROM ({ORDER_FACT_SQL})
                  WHERE customer_id IS NOT NULL AND order_date <= '2024-11-01' GROUP BY 1"""
     assert_same_rows([row[:-1] for row in rows], duck(data_root / scale).sql(totals).fetchall())
     points = np.log1p(np.array([row[1:4] for row in rows], float).clip(0))

@@ -28,7 +28,12 @@ def largest_share(rows):
 def test_latest_row_wins_whole_even_with_nulls(spark):
     early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
     columns = {"id": "string", "value": "string", "loaded_at": "string", "file_id": "bigint", "unnamed_0": "bigint"}
-    rows = [("a", "old", early, None, 9), ("a", None, late, None, 0), ("b", "staged", late, None, 9), ("b", "landed", late, 1, 0)]
+    rows = [
+        ("a", "old", early, None, 9),
+        ("a", None, late, None, 0),
+        ("b", "staged", late, None, 9),
+        ("b", "landed", late, 1, 0),
+    ]
     frame = constant_rows(spark, rows * 2, columns)
     assert dict(tuples(latest_rows(frame, ["id"], ["value"]))) == {"a": None, "b": "landed"}
     assert dict(tuples(earliest_rows(frame, ["id"], ["value"]))) == {"a": "old", "b": "staged"}
@@ -73,4 +78,6 @@ def test_components_of_long_chains_stars_and_cycles(spark, scratch, layout):
     edges = constant_rows(spark, [(max(link), min(link)) for link in links * 2], {"high": "bigint", "low": "bigint"})
     with settings(spark, layout):
         roots = tuples(connected_components(edges, scratch))
-    assert sorted(roots) == sorted((node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part))
+    assert sorted(roots) == sorted(
+        (node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part)
+    )

@@ -39,7 +39,9 @@ METRICS = [(True, 1, 1, 1, 1, 1, 10, 1, DAY)]
 
 
 def run(store, without=None):
-    files = landed(store.spark, {path: content for path, content in DELIVERY.items() if not without or without not in path})
+    files = landed(
+        store.spark, {path: content for path, content in DELIVERY.items() if not without or without not in path}
+    )
     load_day(staging_of(store.spark), files, store, DAY)
 
 
@@ -87,7 +89,9 @@ def test_the_gate_finds_each_planted_fault_and_records_all_before_it_raises(stor
     run(store)
     store.drop(STAFF.table)
     store.replace(CUSTOMER.table, store.read(CUSTOMER.table).limit(0))
-    store.replace(PRODUCT.table, store.read(PRODUCT.table).unionAll(derive(store.read(PRODUCT.table), product_name="NULL")))
+    store.replace(
+        PRODUCT.table, store.read(PRODUCT.table).unionAll(derive(store.read(PRODUCT.table), product_name="NULL"))
+    )
     store.replace(DIM_DATE, derive(store.read(DIM_DATE), date_key="if(date_key < 20200103, NULL, date_key)"))
     store.replace(FACT_ORDERS, derive(store.read(FACT_ORDERS), net_amount="-1", quantity="0"))
     checked_at = datetime(2024, 2, 29)
@@ -133,8 +137,12 @@ def test_the_commands_take_a_landing_folder_to_published_reports(spark, tmp_path
     (tmp_path / "costs.csv").write_text("campaign_name,spend\nUnknown Campaign,4\n")
 
     assert command("dimensions") == command("quality") == 1
-    steps = ["profile", "ingest --run-id trial", "discard --run-id trial", "daily", "dimensions", "orders --mode valid-lines"]
+    steps = [
+        "profile", "ingest --run-id trial", "discard --run-id trial", "daily", "dimensions", "orders --mode valid-lines"
+    ]
     steps += ["build", "quality", "publish", f"roas --cost-list {tmp_path / 'costs.csv'}", "sizes"]
     assert [step for step in steps if command(*step.split())] == []
-    assert tuples(spark.table("by_hand_presentation.campaign_roas"), "roas", "performance_rating") == [(2.5, "Good (2-3x)")]
+    assert tuples(
+        spark.table("by_hand_presentation.campaign_roas"), "roas", "performance_rating"
+    ) == [(2.5, "Good (2-3x)")]
     assert "fact_orders" in capsys.readouterr().out

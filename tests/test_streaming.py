@@ -1,7 +1,6 @@
 """Streams must end with the batch result, whatever the arrival order, batch size, restarts and replays."""
 
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,11 +8,11 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, duck, read_rows, settings, tuples
-from tests.plain_reader import read_files
+from tests.plain_reader import status_by_feed
 from tillhouse.functions.duckdb_sql import latest, strict_number
 from tillhouse.ingest.reports import feed_status
 from tillhouse.schedule import RUN_AT
-from tillhouse.sources.feeds import FEEDS, ORDER_TABLES
+from tillhouse.sources.feeds import ORDER_TABLES
 from tillhouse.sources.landing import scan_landing_folder
 from tillhouse.sources.staging import Staging
 from tillhouse.streaming import monitors, orders
@@ -54,18 +53,28 @@ def stream_shuffled(spark, store, inbox, folder, tables, start):
 
 def test_current_headers_and_daily_counts(spark, store, tmp_path, edge_folder):
     stream_shuffled(
-        spark, store, tmp_path, edge_folder, ["order_headers"], lambda rows: orders.keep_headers_current(rows, store, count_days=True)
+        spark,
+        store,
+        tmp_path,
+        edge_folder,
+        ["order_headers"],
+        lambda rows: orders.keep_headers_current(rows, store, count_days=True),
     )
     newest = f"FROM {latest('order_headers', 'order_id')} WHERE order_id IS NOT NULL"
     assert_matches_sql(store.read(orders.CURRENT_HEADERS).drop("month_key"), newest, edge_folder)
-    counts = f"SELECT transaction_date, count(*), count(DISTINCT {strict_number('user_id', 'USER')}) FROM ({DATED_HEADERS_SQL}) GROUP BY 1"
-    assert_same_rows(tuples(store.read(orders.DAILY_ORDERS).drop("month_key")), duck(edge_folder).sql(counts).fetchall())
+    counts = f"""SELECT transaction_date, count(*), count(DISTINCT {strict_number("user_id", "USER")})
+                 FROM ({DATED_HEADERS_SQL}) GROUP BY 1"""
+    assert_same_rows(
+        tuples(store.read(orders.DAILY_ORDERS).drop("month_key")), duck(edge_folder).sql(counts).fetchall()
+    )
     assert store.version(orders.CURRENT_HEADERS).number == store.version(orders.DAILY_ORDERS).number == 2
 
 
 def test_order_fact(spark, store, tmp_path, edge_folder):
     def start(*streams):
-        return orders.keep_fact_current(Staging.from_frames(spark, **dict(zip(ORDER_TABLES, streams, strict=True))), store)
+        return orders.keep_fact_current(
+            Staging.from_frames(spark, **dict(zip(ORDER_TABLES, streams, strict=True))), store
+        )
 
     load_dimensions(Staging.from_folder(spark, edge_folder), store, RUN_AT)
     stream_shuffled(spark, store, tmp_path, edge_folder, ORDER_TABLES, start)
@@ -74,11 +83,18 @@ def test_order_fact(spark, store, tmp_path, edge_folder):
 
 
 def test_line_quality(spark, store, tmp_path, edge_folder):
-    stream_shuffled(spark, store, tmp_path, edge_folder, ["line_prices"], lambda rows: monitors.monitor_line_quality(rows, store))
+    stream_shuffled(
+        spark, store, tmp_path, edge_folder, ["line_prices"], lambda rows: monitors.monitor_line_quality(rows, store)
+    )
     days = {}
     for line in read_rows(edge_folder, "line_prices"):
         digits = "".join(character for character in line["quantity"] or "" if character in "0123456789")
-        faults = [line["order_id"] is None, line["price"] is None, (line["price"] or 0) < 0, not digits or int(digits) >= 2**31]
+        faults = [
+            line["order_id"] is None,
+            line["price"] is None,
+            (line["price"] or 0) < 0,
+            not digits or int(digits) >= 2**31,
+        ]
         days.setdefault(line["loaded_at"].date(), []).append([1, *faults, any(faults)])
     totals = {day: [sum(column) for column in zip(*lines, strict=True)] for day, lines in days.items()}
     expected = [(day, *counts, counts[-1] > counts[0] / 10) for day, counts in totals.items()]
@@ -87,14 +103,7 @@ def test_line_quality(spark, store, tmp_path, edge_folder):
 
 def test_files_count_once(spark, store, tmp_path, edge_folder):
     stream_shuffled(spark, store, tmp_path, edge_folder, ["landed_files"], lambda files: ingest_stream(files, store))
-    expected = []
-    for feed in FEEDS:
-        files = [file for file in read_files(edge_folder) if file.feed == feed]
-        statuses = Counter(file.status for file in files)
-        newest = max((file.landed_at for file in files if file.status == "loaded"), default=None)
-        rows = sum(len(file.staged_rows) for file in files)
-        expected.append((feed, statuses["loaded"], statuses["failed"], statuses["skipped"], rows, newest))
-    assert_same_rows(tuples(feed_status(store)), expected)
+    assert_same_rows(tuples(feed_status(store)), status_by_feed(edge_folder))
 
 
 def test_files_can_land_in_a_plain_folder(spark, store, tmp_path):

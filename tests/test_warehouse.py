@@ -52,7 +52,9 @@ def test_history_keeps_versions_and_facts_take_the_current_one(spark, store):
         (1, 2023, 9999),
         (2, 2021, 9999),
     ]
-    order_loads.upsert_orders(staging_of(spark, order_headers=[header("a", date(2021, 5, 5), user_id="USER1")]), store, JUNE)
+    order_loads.upsert_orders(
+        staging_of(spark, order_headers=[header("a", date(2021, 5, 5), user_id="USER1")]), store, JUNE
+    )
     assert tuples(store.read(FACT_ORDERS), "customer_key") == [versions[2][3:]]
 
 
@@ -84,13 +86,17 @@ def test_a_rerun_assigns_no_new_dense_key(spark, store):
 
 def test_costs_outlast_later_loads_and_new_campaigns_get_the_defaults(spark, store):
     def load(*numbers):
-        load_dimension(CAMPAIGN, staging_of(spark, campaign_transactions=[{"campaign_id": n} for n in numbers]), store, JUNE)
+        load_dimension(
+            CAMPAIGN, staging_of(spark, campaign_transactions=[{"campaign_id": n} for n in numbers]), store, JUNE
+        )
 
     load("1")
     assert "campaign_cost" not in store.read(CAMPAIGN.table).columns
     campaigns.apply_costs(campaigns.stated_costs(staging_of(spark)), store, JUNE)
     load("1", "2")
-    assert sorted(tuples(store.read(CAMPAIGN.table), "campaign_id", "campaign_cost", "cost_type", "cost_last_updated")) == [
+    assert sorted(
+        tuples(store.read(CAMPAIGN.table), "campaign_id", "campaign_cost", "cost_type", "cost_last_updated")
+    ) == [
         (1, 100000, "digital_marketing", JUNE),
         (2, 0, "marketing", None),
     ]
@@ -98,13 +104,19 @@ def test_costs_outlast_later_loads_and_new_campaigns_get_the_defaults(spark, sto
 
 def test_gross_uses_the_unrounded_mean_price(spark):
     lines = [("0.01", "100pcs"), ("0.01", "few"), ("0.02", "200"), (None, "3")]
-    staging = staging_of(spark, line_prices=[{"order_id": "a", "price": p and Decimal(p), "quantity": q} for p, q in lines])
-    assert tuples(line_totals(staging["line_prices"])) == [("a", 4, 303, Decimal("0.01"), Decimal("4.04"), Decimal("5.00"))]
+    staging = staging_of(
+        spark, line_prices=[{"order_id": "a", "price": p and Decimal(p), "quantity": q} for p, q in lines]
+    )
+    assert tuples(line_totals(staging["line_prices"])) == [
+        ("a", 4, 303, Decimal("0.01"), Decimal("4.04"), Decimal("5.00"))
+    ]
 
 
 def test_a_reload_forgets_earlier_content(spark, store):
     order_loads.upsert_orders(staging_of(spark, order_headers=[header("old", date(2023, 1, 1))]), store, JANUARY)
-    order_loads.reload_orders(staging_of(spark, order_headers=[header("new", date(2042, 1, 1))]), store, JUNE, FULL_RELOAD)
+    order_loads.reload_orders(
+        staging_of(spark, order_headers=[header("new", date(2042, 1, 1))]), store, JUNE, FULL_RELOAD
+    )
     assert tuples(store.read(FACT_ORDERS), "order_id", "order_date") == [("new", None)]
 
 

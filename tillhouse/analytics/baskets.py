@@ -64,9 +64,13 @@ def _pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
     counts = items.groupBy("order_id").agg(*named(blocks=f"ceil(count(*) / {block_size})"))
     placed = project(lookup(items, counts, ["order_id"], "inner"), "*", block="pmod(xxhash64(product), blocks)")
     blocks = placed.groupBy("order_id", "block").agg(*named(products="collect_list(product)"))
-    units = blocks.selectExpr("order_id", "block AS own_block", "products AS own", "explode(sequence(0, block)) AS block")
+    units = blocks.selectExpr(
+        "order_id", "block AS own_block", "products AS own", "explode(sequence(0, block)) AS block"
+    )
     both = lookup(spread_out(units, "order_id", "own_block", "block"), blocks, ["order_id", "block"], "inner")
-    pairs = both.selectExpr("products", "block = own_block AS same", "explode(own) AS x").selectExpr("same", "x", "explode(products) AS y")
+    pairs = both.selectExpr("products", "block = own_block AS same", "explode(own) AS x").selectExpr(
+        "same", "x", "explode(products) AS y"
+    )
     return project(pairs.where("NOT same OR x < y"), product_a="least(x, y)", product_b="greatest(x, y)")
 
 
@@ -79,6 +83,11 @@ def _with_baskets_set_aside(candidates: DataFrame, aside: DataFrame, in_large: D
         || transform(array_except({of_b}, {of_a}), basket -> struct(basket AS order_id, product_a AS product))"""
     hopeful = project(candidates, *_PAIR, "met", probes=probes).where(f"met + size(probes) >= {min_orders}")
     members = project(in_large, "order_id", "product", found="true")
-    answers = lookup(hopeful.selectExpr(*_PAIR, "met", "inline_outer(probes)"), members, ["order_id", "product"], spread_nulls_by=", ".join(_PAIR))
+    answers = lookup(
+        hopeful.selectExpr(*_PAIR, "met", "inline_outer(probes)"),
+        members,
+        ["order_id", "product"],
+        spread_nulls_by=", ".join(_PAIR),
+    )
     totals = answers.groupBy(*_PAIR).agg(*named(orders_together="max(met) + count(found)"))
     return totals.where(f"orders_together >= {min_orders}")

@@ -8,7 +8,8 @@ WITH items AS (
     FROM (SELECT DISTINCT order_id, {strict_number("product_id", "PRODUCT")} AS product FROM line_products)
     WHERE order_id IS NOT NULL AND product IS NOT NULL
 )
-SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together, a.orders AS orders_a, b.orders AS orders_b,
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together,
+       a.orders AS orders_a, b.orders AS orders_b,
        count(*) * (SELECT count(DISTINCT order_id) FROM items) / (a.orders * b.orders) AS lift
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.product < b.product
 GROUP BY a.product, b.product, a.orders, b.orders

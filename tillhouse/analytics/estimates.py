@@ -17,12 +17,16 @@ from tillhouse.warehouse.orders import current_headers
 _SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-DAILY_BUYERS = Table(PRESENTATION, "daily_buyer_sketches", {"full_date": "date", "orders": "bigint", "buyers": "binary"})
+DAILY_BUYERS = Table(
+    PRESENTATION, "daily_buyer_sketches", {"full_date": "date", "orders": "bigint", "buyers": "binary"}
+)
 
 
 def store_buyer_sketches(staging: Staging, store: TableStore, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Store each day's order count and a HyperLogLog sketch of its buyers."""
-    orders = project(current_headers(staging, ["user_id"], calendar), full_date="transaction_date", buyer=CUSTOMER.number("user_id"))
+    orders = project(
+        current_headers(staging, ["user_id"], calendar), full_date="transaction_date", buyer=CUSTOMER.number("user_id")
+    )
     summaries = named(orders="count(*)", buyers=f"hll_sketch_agg(buyer, {_SKETCH_BITS})")
     store.replace(DAILY_BUYERS, orders.groupBy("full_date").agg(*summaries))
 
@@ -43,7 +47,9 @@ def order_value_quantiles(facts: DataFrame, accuracy: int = 2000) -> DataFrame:
     estimates = f"percentile_approx(net_amount, array({', '.join(map(str, _QUANTILES.values()))}), {accuracy})"
     months = project(facts, "net_amount", order_month="trunc(order_date, 'month')").groupBy("order_month")
     found = months.agg(*named(orders="count(*)", estimates=estimates))
-    return project(found, "order_month", "orders", **{name: f"estimates[{place}]" for place, name in enumerate(_QUANTILES)})
+    return project(
+        found, "order_month", "orders", **{name: f"estimates[{place}]" for place, name in enumerate(_QUANTILES)}
+    )
 
 
 def dominant_ids(staging: Staging, one_in: int = 100) -> DataFrame:

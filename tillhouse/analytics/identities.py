@@ -18,7 +18,8 @@ def identity_groups(customer_records: DataFrame, scratch: Scratch) -> DataFrame:
     records = project(customer_records, "*", customer_id=CUSTOMER.number("user_id")).where("customer_id IS NOT NULL")
     trait = """CASE
         WHEN source = 'card' AND credit_card_number IS NOT NULL THEN array(string(credit_card_number))
-        WHEN source = 'profile' AND trim(name) <> '' AND trim(street) <> '' THEN array(lower(trim(name)), lower(trim(street)))
+        WHEN source = 'profile' AND trim(name) <> '' AND trim(street) <> ''
+            THEN array(lower(trim(name)), lower(trim(street)))
     END"""
     holders = project(records, high="customer_id", trait=trait).where("trait IS NOT NULL").distinct()
     edges = lookup(holders, holders.groupBy("trait").agg(*named(low="min(high)")), ["trait"]).where("high > low")

@@ -29,7 +29,9 @@ def merchant_ranks(facts: DataFrame, scratch: Scratch, damping: float = 0.85, to
     for weight, stride in islice(_chebyshev_steps(damping**2), _MOST_STEPS):
         sent = lookup(links, project(state, "merchant_id", sent="score / customers"), ["merchant_id"], "inner")
         stepped = project(
-            _walk(links, sent, damping).join(state.selectExpr("merchant_id", "base", "score", "earlier"), "merchant_id"),
+            _walk(links, sent, damping).join(
+                state.selectExpr("merchant_id", "base", "score", "earlier"), "merchant_id"
+            ),
             "* EXCEPT (score, earlier)",
             moved="abs(reached - score) / base",
             score=f"earlier + {weight}D * (score + {stride}D * (reached - score) - earlier)",
@@ -43,7 +45,9 @@ def merchant_ranks(facts: DataFrame, scratch: Scratch, damping: float = 0.85, to
 
 def _walk(links: DataFrame, sent: DataFrame, damping: float) -> DataFrame:
     """The score that has ``reached`` each merchant, given what merchants ``sent`` along each link."""
-    customers = sent.groupBy("customer_id").agg(*named(returned=f"({1 - damping}D + {damping}D * sum(sent)) / count(*)"))
+    customers = sent.groupBy("customer_id").agg(
+        *named(returned=f"({1 - damping}D + {damping}D * sum(sent)) / count(*)")
+    )
     totals = named(customers="count(*)", reached=f"{1 - damping}D + {damping}D * sum(returned)")
     return lookup(links, customers, ["customer_id"], "inner").groupBy("merchant_id").agg(*totals)
 

@@ -134,7 +134,9 @@ def _roas(job: Job) -> DataFrame:
     """add campaign costs and register all return-on-ad-spend views"""
     spark, path = job.store.spark, job.options.cost_list
     columns = "campaign_name string, spend decimal(12,2)"
-    costs = spark.read.csv(path, columns, header=True, escape='"', mode="FAILFAST") if path else stated_costs(job.staging)
+    costs = spark.read.csv(
+        path, columns, header=True, escape='"', mode="FAILFAST"
+    ) if path else stated_costs(job.staging)
     coverage = publishing.roll_out_roas(costs, job.store, job.run_at)
     publishing.publish_time_series(job.store)
     return coverage
@@ -165,7 +167,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    store = TableStore(session_builder(f"tillhouse {options.command}").getOrCreate(), options.warehouse, options.catalog)
+    store = TableStore(
+        session_builder(f"tillhouse {options.command}").getOrCreate(), options.warehouse, options.catalog
+    )
     try:
         COMMANDS[options.command](Job(options, store)).show(truncate=False)
     except (StagingError, QualityGateError) as stop:
@@ -185,10 +189,14 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--landing", help="folder of department files, to use instead of landed_files")
     parser.add_argument("--catalog", default="retail", help="prefix of the catalog schemas (default: retail)")
     parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    parser.add_argument("--calendar", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="default: 2020-2025")
+    parser.add_argument(
+        "--calendar", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="default: 2020-2025"
+    )
     parser.add_argument("--run-id", help="for ingest and discard")
     parser.add_argument("--mode", choices=ORDER_LOADS, default="upsert", help="for orders")
-    parser.add_argument("--cost-list", help="for roas: CSV of campaign_name and spend, to use instead of the staged spend")
+    parser.add_argument(
+        "--cost-list", help="for roas: CSV of campaign_name and spend, to use instead of the staged spend"
+    )
     options = parser.parse_args(arguments)
     if options.command == "discard" and not options.run_id:
         parser.error("discard needs --run-id")

@@ -16,7 +16,8 @@ def calendar_day(day: str) -> str:
 
 
 def strict_number(text: str, prefix: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{prefix}[0-9]+') THEN TRY_CAST({text}[{len(prefix) + 1}:] AS BIGINT) END"
+    digits = f"{text}[{len(prefix) + 1}:]"
+    return f"CASE WHEN regexp_full_match({text}, '{prefix}[0-9]+') THEN TRY_CAST({digits} AS BIGINT) END"
 
 
 def loose_number(text: str, prefix: str = "") -> str:
@@ -30,7 +31,8 @@ def units(text: str) -> str:
 def arrival(text: str, day: str) -> str:
     days = f"TRY_CAST(replace({text}, 'days', '') AS BIGINT)"
     return calendar_day(
-        f"""CASE WHEN regexp_full_match({text}, '[0-9]+days') AND {days} < 4000000 THEN {day} + TRY_CAST({days} AS INTEGER)
+        f"""CASE WHEN regexp_full_match({text}, '[0-9]+days') AND {days} < 4000000
+                     THEN {day} + TRY_CAST({days} AS INTEGER)
                  WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END"""
     )
 
@@ -44,7 +46,8 @@ def rounded(dividend: str, divisor: str, scale: int = 2, precision: int = 38) ->
 
 
 def latest(table: str, keys: str) -> str:
-    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY loaded_at DESC, unnamed_0 DESC) = 1)"
+    age = f"row_number() OVER (PARTITION BY {keys} ORDER BY loaded_at DESC, unnamed_0 DESC)"
+    return f"(SELECT * FROM {table} QUALIFY {age} = 1)"
 
 
 def over_rows_where(condition: str, statement: str) -> str:

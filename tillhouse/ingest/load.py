@@ -29,8 +29,12 @@ FEED_TABLES = {name: Table(STAGING, name, {**feed.columns, **_ORIGIN}, "run_id")
 
 _FILE = {"file_id": "bigint", "path": "string", "landed_at": "timestamp_ntz", "drop_name": "string"}
 _OUTCOME = {"feed": "string", "format": "string", "status": "string", "rows_loaded": "bigint"}
-LOAD_LOG = Table(AUDIT, "load_log", _FILE | _OUTCOME | {"repaired": "boolean", "reason": "string", "run_id": "string"}, "run_id")
-DISCARDED_LOADS = Table(AUDIT, "discarded_loads", _FILE | _OUTCOME | {"run_failure": "string", "run_id": "string"}, "run_id")
+LOAD_LOG = Table(
+    AUDIT, "load_log", _FILE | _OUTCOME | {"repaired": "boolean", "reason": "string", "run_id": "string"}, "run_id"
+)
+DISCARDED_LOADS = Table(
+    AUDIT, "discarded_loads", _FILE | _OUTCOME | {"run_failure": "string", "run_id": "string"}, "run_id"
+)
 
 
 def ingest_files(
@@ -56,7 +60,9 @@ def ingest_files(
 
 def file_outcomes(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """Each described file as ``loaded``, ``failed`` or, if it was not decoded, ``skipped``."""
-    results = decoded.groupBy("file_id").agg(*named(data_rows="count(row_no)", repaired="bool_or(repaired)", error="max(error)"))
+    results = decoded.groupBy("file_id").agg(
+        *named(data_rows="count(row_no)", repaired="bool_or(repaired)", error="max(error)")
+    )
     return project(
         files.join(results, "file_id", "left"),
         *_FILE,
@@ -118,7 +124,9 @@ def _wanted(feed: Feed) -> dict[str, str]:
 def _declared_cells(decoded: DataFrame, feeds: Collection[str]) -> DataFrame:
     """Keep each row's declared cells, in declared order. Undeclared ones are never written anywhere."""
     declared = " ".join(f"WHEN '{name}' THEN array({', '.join(map(repr, _wanted(FEEDS[name])))})" for name in feeds)
-    return project(decoded, "* EXCEPT (names, cells)", cells=f"transform(CASE feed {declared} END, name -> {cell('name')})")
+    return project(
+        decoded, "* EXCEPT (names, cells)", cells=f"transform(CASE feed {declared} END, name -> {cell('name')})"
+    )
 
 
 def _stage(rows: DataFrame, feed: Feed, store: TableStore, run_id: str) -> None:

@@ -10,7 +10,7 @@ from tillhouse.ingest.load import file_outcomes
 from tillhouse.operators.frames import named, project
 from tillhouse.quality.profiling import column_flags
 from tillhouse.session import side_by_side
-from tillhouse.sources.cells import NUMBER, ROW_INDEX, TIMESTAMP, cell
+from tillhouse.sources.cells import INTEGER, NUMBER, ROW_INDEX, TIMESTAMP, cell
 from tillhouse.sources.decode import decode
 from tillhouse.sources.landing import described
 from tillhouse.storage.scratch import Scratch
@@ -37,16 +37,19 @@ FILE_PROFILES = Table(
     },
 )
 FILE_PREVIEWS = Table(AUDIT, "file_previews", {"file_id": "bigint", "place": "int", "cells": "map<string,string>"})
-UNPROFILED_FILES = Table(AUDIT, "unprofiled_files", {"file_id": "bigint", "path": "string", "status": "string", "reason": "string"})
+UNPROFILED_FILES = Table(
+    AUDIT, "unprofiled_files", {"file_id": "bigint", "path": "string", "status": "string", "reason": "string"}
+)
 
 # A column has the first of these types that all its values look like.
-_TYPE_PATTERNS = {"integer": "[+-]?[0-9]+", "number": NUMBER, "date": ISO_DATE, "timestamp": TIMESTAMP + r"(?:\.[0-9]+)?"}
+_TYPE_PATTERNS = {"integer": INTEGER, "number": NUMBER, "date": ISO_DATE, "timestamp": TIMESTAMP + r"(?:\.[0-9]+)?"}
 
 
 def profile_files(files: DataFrame, store: TableStore) -> None:
     """Store each readable file's column profile and first rows, and list the other files with a reason."""
     files = described(files)
-    fields = f"transform(array_except(names, array('{ROW_INDEX}')), name -> named_struct('name', name, 'value', {cell('name')}))"
+    columns = f"array_except(names, array('{ROW_INDEX}'))"
+    fields = f"transform({columns}, name -> named_struct('name', name, 'value', {cell('name')}))"
     with Scratch(store.spark) as scratch:
         decoded = scratch.save(project(decode(files), "file_id", "repaired", "error", "row_no", fields=fields))
         rows = decoded.where("row_no IS NOT NULL")
@@ -88,5 +91,6 @@ def _column_profiles(rows: DataFrame) -> DataFrame:
 def _previews(rows: DataFrame) -> DataFrame:
     """The first rows of each file. Card numbers are masked, since previews are for anyone to read."""
     numbered = project(rows, "*", place="row_number() OVER (PARTITION BY file_id ORDER BY row_no)")
-    masked = "transform_values(map_from_entries(fields), (name, value) -> if(name LIKE '%card_number', mask(value), value))"
+    shown = "if(name LIKE '%card_number', mask(value), value)"
+    masked = f"transform_values(map_from_entries(fields), (name, value) -> {shown})"
     return project(numbered.where(f"place <= {PREVIEW_ROWS}"), "file_id", "place", cells=masked)

@@ -51,7 +51,9 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
     """For each feed and each declared or delivered column, how many files with data have and lack it."""
     # Only JSON rows differ in their columns. The null name stands for the file itself.
     headed = decoded.where("row_no = 0 OR format = 'json' AND row_no IS NOT NULL")
-    delivered = project(headed, "feed", "file_id", column_name=f"explode(array_append(array_remove(names, '{ROW_INDEX}'), NULL))")
+    delivered = project(
+        headed, "feed", "file_id", column_name=f"explode(array_append(array_remove(names, '{ROW_INDEX}'), NULL))"
+    )
     declared = constant_rows(
         decoded.sparkSession,
         [(feed.name, name, True) for feed in FEEDS.values() for name in feed.columns],
@@ -77,7 +79,9 @@ def feed_status(store: TableStore) -> DataFrame:
     newest = "max(if(status = 'loaded', landed_at, NULL))"
     files = store.read(LOAD_LOG).groupBy("feed").agg(*named(**_FILES_BY_STATUS, last_landed_at=newest))
     counts = (f"coalesce({name}, 0) AS {name}" for name in _FILES_BY_STATUS)
-    return staged_row_counts(store).join(files, "feed", "left").selectExpr("feed", *counts, "staged_rows", "last_landed_at")
+    return staged_row_counts(store).join(files, "feed", "left").selectExpr(
+        "feed", *counts, "staged_rows", "last_landed_at"
+    )
 
 
 def _all_feeds(spark: SparkSession) -> DataFrame:

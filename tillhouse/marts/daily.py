@@ -72,7 +72,12 @@ def day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     figures = ["daily_orders", "daily_customers", "daily_revenue", "daily_quantity_sold"]
     state = f"struct({', '.join(figures)})"
     days = project(before, "full_date", old=state).join(project(after, "full_date", new=state), "full_date", "full")
-    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old = new THEN 'same' ELSE 'changed' END"
+    change = """CASE
+        WHEN old IS NULL THEN 'added'
+        WHEN new IS NULL THEN 'removed'
+        WHEN old = new THEN 'same'
+        ELSE 'changed'
+    END"""
     return project(days, "full_date", "new.*", change=change)
 
 

@@ -85,7 +85,8 @@ SELECT o.*, year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER
        dayname(order_date) AS order_day_name, year(estimated_arrival_date)::INTEGER AS arrival_year,
        month(estimated_arrival_date)::INTEGER AS arrival_month, monthname(estimated_arrival_date) AS arrival_month_name,
        c.name AS customer_name, job_title, job_level, product_name, product_type, p.price AS product_base_price,
-       merchant_name, staff_name, s.role AS staff_role, campaign_name, campaign_description, discount AS campaign_discount
+       merchant_name, staff_name, s.role AS staff_role,
+       campaign_name, campaign_description, discount AS campaign_discount
 FROM ({ORDER_FACT_SQL}) o
 LEFT JOIN ({CUSTOMERS_SQL}) c USING (customer_id)
 LEFT JOIN ({PRODUCTS_SQL}) p USING (product_id)
@@ -139,7 +140,8 @@ WHERE campaign_cost > 0
 MONTHLY_ROAS_SQL = f"""
 SELECT month_year, campaign_name, count(DISTINCT order_id) AS monthly_orders, sum(gross_amount) AS monthly_revenue,
        campaign_cost AS avg_monthly_cost, {rounded("monthly_revenue", "campaign_cost")} AS monthly_roas,
-       {rounded("100 * count(DISTINCT order_id) FILTER (p.availed)", "monthly_orders", precision=5)} AS monthly_conversion_rate,
+       {rounded("100 * count(DISTINCT order_id) FILTER (p.availed)", "monthly_orders", precision=5)}
+           AS monthly_conversion_rate,
        monthly_revenue - campaign_cost AS monthly_profit, date_trunc('quarter', month_year)::DATE AS quarter_year,
        year(month_year)::INTEGER AS "year"
 FROM ({CAMPAIGN_PERFORMANCE_SQL}) p
@@ -169,7 +171,8 @@ SELECT * EXCLUDE (mean, deviation),
        CASE WHEN deviation IS NULL OR deviation > 20 THEN 'Highly Variable' WHEN deviation > 10 THEN 'Variable'
             WHEN deviation > 5 THEN 'Consistent' ELSE 'Very Consistent' END AS consistency_rating
 FROM (
-    SELECT campaign_name, avg(monthly_roas)::DECIMAL(38,9) AS mean, stddev_samp(monthly_roas)::DECIMAL(38,9) AS deviation,
+    SELECT campaign_name, avg(monthly_roas)::DECIMAL(38,9) AS mean,
+           stddev_samp(monthly_roas)::DECIMAL(38,9) AS deviation,
            count(*) AS months_active, {rounded("sum(monthly_roas)", "count(*)")} AS avg_roas,
            max(monthly_roas) AS best_roas, min(monthly_roas) AS worst_roas, round(deviation, 2) AS roas_volatility,
            sum(monthly_revenue) AS total_revenue, sum(monthly_orders)::BIGINT AS total_orders,
@@ -184,7 +187,8 @@ SELECT *, {rounded("availed_revenue * (discount_pct * 100)::INTEGER", "10000")}
 FROM (
     SELECT d.campaign_id, CASE WHEN stated <= 100 THEN round(stated, 2)::DECIMAL(5,2) END AS discount_pct,
            count(o.order_id) AS availed_orders, coalesce(sum(gross_amount), 0) AS availed_revenue
-    FROM (SELECT *, TRY_CAST(regexp_extract(discount, '[0-9]+([.][0-9]+)?') AS DECIMAL(38,20)) AS stated FROM ({CAMPAIGNS_SQL})) d
+    FROM (SELECT *, TRY_CAST(regexp_extract(discount, '[0-9]+([.][0-9]+)?') AS DECIMAL(38,20)) AS stated
+          FROM ({CAMPAIGNS_SQL})) d
     LEFT JOIN ({CAMPAIGN_PERFORMANCE_SQL}) p ON p.campaign_id = d.campaign_id AND p.availed
     LEFT JOIN ({ORDER_FACT_SQL}) o ON o.order_id = p.order_id
     GROUP BY d.campaign_id, stated
@@ -210,8 +214,10 @@ FROM totals t LEFT JOIN totals b ON b.product_type = t.product_type AND b.sales_
 """
 
 TOP_PRODUCTS_SQL = f"""
-SELECT sales_month, (row_number() OVER (PARTITION BY sales_month ORDER BY sum(net_amount) DESC, product_id))::INTEGER AS place,
-       product_id, product_name, sum(net_amount) AS revenue, sum(quantity)::BIGINT AS units, count(DISTINCT order_id) AS orders
+SELECT sales_month,
+       (row_number() OVER (PARTITION BY sales_month ORDER BY sum(net_amount) DESC, product_id))::INTEGER AS place,
+       product_id, product_name, sum(net_amount) AS revenue, sum(quantity)::BIGINT AS units,
+       count(DISTINCT order_id) AS orders
 FROM {_MONTHLY_LINES} JOIN ({PRODUCTS_SQL}) USING (product_id)
 GROUP BY sales_month, product_id, product_name
 QUALIFY place <= 10
@@ -223,7 +229,8 @@ SELECT s.product_id, count(*) AS line_count, count(*) - count(v.price) AS unlist
        coalesce(sum(total_amount) FILTER (v.price IS NOT NULL), 0) AS charged_revenue,
        coalesce(sum(quantity * v.price), 0) AS list_revenue
 FROM {_MONTHLY_LINES} s
-LEFT JOIN ({PRODUCT_HISTORY_SQL}) v ON v.product_id = s.product_id AND effective_date <= order_date AND order_date < end_date
+LEFT JOIN ({PRODUCT_HISTORY_SQL}) v
+    ON v.product_id = s.product_id AND effective_date <= order_date AND order_date < end_date
 WHERE total_amount > 0 AND s.product_id <> -1
 GROUP BY s.product_id
 """

@@ -42,7 +42,9 @@ def top_products(tables: Tables, places: int = 10) -> DataFrame:
     sales = project(_known_sales(tables.read(FACT_SALES)), "*", sales_month="trunc(order_date, 'month')")
     totals = named(revenue="sum(net_amount)", units="sum(quantity)", orders="count(DISTINCT order_id)")
     place = "row_number() OVER (PARTITION BY sales_month ORDER BY revenue DESC, product_id)"
-    leaders = project(sales.groupBy("sales_month", "product_id").agg(*totals), "*", place=place).where(f"place <= {places}")
+    leaders = project(
+        sales.groupBy("sales_month", "product_id").agg(*totals), "*", place=place
+    ).where(f"place <= {places}")
     names = tables.read(PRODUCT.table).where("is_current").select("product_id", "product_name")
     return leaders.join(names, "product_id", "left").selectExpr(
         "sales_month", "place", "product_id", "product_name", "revenue", "units", "orders"
@@ -62,7 +64,9 @@ def charged_against_list(sales: DataFrame, history: DataFrame, calendar: Calenda
         .agg(*named(lines="count(*)", units="sum(quantity)", amount="sum(total_amount)"))
     )
     in_force = "get(filter(versions, v -> v.effective_date <= order_date AND order_date < v.end_date), 0)"
-    dated = lookup(project(charged, "*", year="year(order_date)"), _versions_by_year(history, calendar), ["product_id", "year"])
+    dated = lookup(
+        project(charged, "*", year="year(order_date)"), _versions_by_year(history, calendar), ["product_id", "year"]
+    )
     totals = named(
         line_count="sum(lines)",
         unlisted_lines="sum(if(list_price IS NULL, lines, 0))",
@@ -81,4 +85,6 @@ def _versions_by_year(history: DataFrame, calendar: Calendar) -> DataFrame:
     first, last = day_of(calendar.first_day), day_of(calendar.last_day)
     years = f"explode(sequence(year(greatest(effective_date, {first})), year(least(end_date, {last}))))"
     spans = project(history.where(f"effective_date <= {last} AND end_date > {first}"), "*", year=years)
-    return spans.groupBy("product_id", "year").agg(*named(versions="collect_list(struct(effective_date, end_date, price))"))
+    return spans.groupBy("product_id", "year").agg(
+        *named(versions="collect_list(struct(effective_date, end_date, price))")
+    )

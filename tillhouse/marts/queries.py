@@ -47,7 +47,9 @@ def daily_sales_refresh(spark: SparkSession, folder: str, since: datetime = LAST
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's revenue together with its campaign results."""
-    return reporting.DASHBOARD_SUMMARY.over(LiveStar.from_folder(spark, folder, (*CUSTOMER_SALES, "campaign_transactions")))
+    return reporting.DASHBOARD_SUMMARY.over(
+        LiveStar.from_folder(spark, folder, (*CUSTOMER_SALES, "campaign_transactions"))
+    )
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The four views that BI tools read.
 
 The order fact is reduced by member before it meets a dimension, so a dominant customer or
-merchant is one row by then. Shares divide by a scalar subquery rather than by a window over
-all rows, which would run in a single task.
+merchant is one row by then.
 """
 
 from tillhouse.functions.numbers import MONEY, percent, ratio
@@ -12,6 +11,17 @@ from tillhouse.warehouse.campaigns import FACT_CAMPAIGN_PERFORMANCE
 from tillhouse.warehouse.dimensions import CUSTOMER, DIMENSION_TABLES, MERCHANT
 from tillhouse.warehouse.orders import FACT_ORDERS, ORDER_COLUMNS
 
+
+def _with_overall(totals: str, *measures: str) -> str:
+    """The rows of ``totals``, each with the sums over all rows as the struct ``overall``.
+
+    A window over all rows would run in one task, so this is a scalar subquery. Name every
+    measure: it then reads the same shuffle as the main query instead of computing it again.
+    """
+    sums = ", ".join(f"sum({name}) AS {name}" for name in measures)
+    return f"(SELECT *, (SELECT struct({sums}) FROM {totals}) AS overall FROM {totals})"
+
+
 # Customers, orders and revenue by the customer's job level. Levels compare exactly.
 CUSTOMER_SEGMENTS = View(
     "customer_segments",
@@ -31,12 +41,9 @@ CUSTOMER_SEGMENTS = View(
     SELECT job_level, customer_count, total_orders, total_revenue,
            {ratio("total_revenue", "total_orders")} AS avg_order_value,
            {ratio("units", "total_orders")} AS avg_quantity_per_order,
-           {percent("total_revenue", "overall.revenue", precision=38)} AS revenue_percentage,
-           {percent("customer_count", "overall.customers")} AS customer_percentage
-    FROM (
-        SELECT *, (SELECT struct(sum(total_revenue) AS revenue, sum(customer_count) AS customers) FROM segments) AS overall
-        FROM segments
-    )
+           {percent("total_revenue", "overall.total_revenue", precision=38)} AS revenue_percentage,
+           {percent("customer_count", "overall.customer_count")} AS customer_percentage
+    FROM {_with_overall("segments", "customer_count", "total_orders", "total_revenue", "units")}
     """,
 )
 
@@ -60,10 +67,10 @@ MERCHANT_PERFORMANCE = View(
     )
     SELECT merchant_name, total_orders, unique_customers, total_revenue, avg_order_value,
            avg_order_value AS revenue_per_order,
-           {percent("total_revenue", "overall_revenue", precision=38)} AS revenue_share_percentage,
+           {percent("total_revenue", "overall.total_revenue", precision=38)} AS revenue_share_percentage,
            on_time_deliveries,
            {percent("on_time_deliveries", "total_orders")} AS on_time_delivery_rate
-    FROM (SELECT *, (SELECT sum(total_revenue) FROM merchants) AS overall_revenue FROM merchants)
+    FROM {_with_overall("merchants", "total_orders", "unique_customers", "total_revenue", "on_time_deliveries")}
     """,
 )
 

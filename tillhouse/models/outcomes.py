@@ -39,7 +39,9 @@ def uptake_examples(tables: Tables) -> DataFrame:
     """One row per campaign offer on an order of the fact, for :data:`UPTAKE`."""
     offers = tables.read(FACT_CAMPAIGN_PERFORMANCE).selectExpr("campaign_id", "order_id", "availed")
     orders = tables.read(FACT_ORDERS).selectExpr("order_id", "order_date", "customer_id")
-    campaigns = project(tables.read(CAMPAIGN.table).where("is_current"), "campaign_id", percent=discount_percent("discount"))
+    campaigns = project(
+        tables.read(CAMPAIGN.table).where("is_current"), "campaign_id", percent=discount_percent("discount")
+    )
     customers = tables.read(CUSTOMER.table).where("is_current").selectExpr("customer_id", "job_level")
 
     rows = lookup(lookup(offers, orders, ["order_id"], "inner"), campaigns, ["campaign_id"])

@@ -57,7 +57,9 @@ class PropensityModel:
             name: f"array({', '.join(f'count_if(fold = {fold} AND {counted})' for fold in range(_FOLDS))})"
             for name, counted in (("fold_orders", "true"), ("fold_hits", "label = 1"))
         }
-        records = examples.groupBy(outcome.tracked_id).agg(*named(orders="count(*)", hits="count_if(label = 1)", **by_fold))
+        records = examples.groupBy(outcome.tracked_id).agg(
+            *named(orders="count(*)", hits="count_if(label = 1)", **by_fold)
+        )
         records.write.parquet(folder.path("track_records"))
         records = spark.read.schema(records.schema).parquet(folder.path("track_records"))
         orders, hits = records.selectExpr("coalesce(sum(orders), 0)", "coalesce(sum(hits), 0)").collect()[0]
@@ -65,7 +67,9 @@ class PropensityModel:
 
         if has_regression := 0 < hits < orders:
             # An example sees the track record of the other folds only, or it would predict itself.
-            others = _features(examples, outcome, records, base_rate, "hits - fold_hits[fold]", "orders - fold_orders[fold]")
+            others = _features(
+                examples, outcome, records, base_rate, "hits - fold_hits[fold]", "orders - fold_orders[fold]"
+            )
             learner = LogisticRegression(regParam=_PRIOR_ORDERS / orders, standardization=False, maxIter=30, tol=1e-4)
             learner.fit(others.select("features", "label")).save(folder.path("regression"))
         folder.create_text("model.json", json.dumps({"base_rate": base_rate, "has_regression": has_regression}))
@@ -82,7 +86,9 @@ class PropensityModel:
         """Add ``probability``, which is never null. The label is not read."""
         if self.regression is None:
             return project(orders, "*", probability=f"{self.base_rate}D")
-        scored = self.regression.transform(_features(orders, self.outcome, self.track_records, self.base_rate, "hits", "orders"))
+        scored = self.regression.transform(
+            _features(orders, self.outcome, self.track_records, self.base_rate, "hits", "orders")
+        )
         return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -94,7 +100,9 @@ def report_quality(scored: DataFrame, outcome: Outcome) -> float:
     return area
 
 
-def _features(rows: DataFrame, outcome: Outcome, records: DataFrame, base_rate: float, hits: str, orders: str) -> DataFrame:
+def _features(
+    rows: DataFrame, outcome: Outcome, records: DataFrame, base_rate: float, hits: str, orders: str
+) -> DataFrame:
     rate = f"(({hits} + {_PRIOR_ORDERS * base_rate}D) / ({orders} + {_PRIOR_ORDERS}))"
     evidence = derive(
         lookup(rows, records, [outcome.tracked_id], spread_nulls_by="order_id"),

@@ -20,24 +20,34 @@ from tillhouse.warehouse.orders import FACT_ORDERS
 from tillhouse.warehouse.subjects import CUSTOMER_SALES, DELIVERIES, ORDER_VALUES
 
 
-def delivery_delay_model(spark: SparkSession, folder: str, cutoff: date = YEAR_START, model_path: str | None = None) -> DataFrame:
+def delivery_delay_model(
+    spark: SparkSession, folder: str, cutoff: date = YEAR_START, model_path: str | None = None
+) -> DataFrame:
     """The chance of a delay for every order from ``cutoff`` on, beside what happened."""
     examples = outcomes.delay_examples(LiveStar.from_folder(spark, folder, (*DELIVERIES, "line_prices")))
     scored = _train_and_score(examples, outcomes.DELAY, cutoff, model_path)
     return project(scored, "order_id", "delayed", delay_probability="probability")
 
 
-def campaign_uptake_model(spark: SparkSession, folder: str, cutoff: date = YEAR_START, model_path: str | None = None) -> DataFrame:
+def campaign_uptake_model(
+    spark: SparkSession, folder: str, cutoff: date = YEAR_START, model_path: str | None = None
+) -> DataFrame:
     """The chance that each offer on an order from ``cutoff`` on is taken, beside what happened."""
-    star = LiveStar.from_folder(spark, folder, ("order_headers", "campaign_transactions", "campaigns", "customer_records"))
+    star = LiveStar.from_folder(
+        spark, folder, ("order_headers", "campaign_transactions", "campaigns", "customer_records")
+    )
     scored = _train_and_score(outcomes.uptake_examples(star), outcomes.UPTAKE, cutoff, model_path)
     return project(scored, "campaign_id", "order_id", "availed", avail_probability="probability")
 
 
-def daily_sales_forecast(spark: SparkSession, folder: str, cutoff: date = LAST_MONTH_START, days_ahead: int = 28) -> DataFrame:
+def daily_sales_forecast(
+    spark: SparkSession, folder: str, cutoff: date = LAST_MONTH_START, days_ahead: int = 28
+) -> DataFrame:
     """Forecast and actual orders and revenue of the four weeks from ``cutoff`` on."""
     facts = LiveStar.from_folder(spark, folder, ORDER_VALUES).read(FACT_ORDERS)
-    return forecast_sales(facts, Calendar(DEFAULT_CALENDAR.first_day, cutoff - timedelta(1)), days_ahead, Scratch(spark))
+    return forecast_sales(
+        facts, Calendar(DEFAULT_CALENDAR.first_day, cutoff - timedelta(1)), days_ahead, Scratch(spark)
+    )
 
 
 def customer_value_clusters(spark: SparkSession, folder: str, as_of: date = RUN_AT) -> DataFrame:

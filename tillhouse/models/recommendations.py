@@ -31,7 +31,9 @@ def purchases(facts: DataFrame, line_products: DataFrame, products: DataFrame) -
     buyers = facts.where("customer_id IS NOT NULL").selectExpr("order_id", "customer_id")
     lines = project(line_products, "order_id", product_id=PRODUCT.number("product_id"))
     bought = lookup(lines, buyers, ["order_id"], "inner").selectExpr("customer_id", "product_id").distinct()
-    return lookup(bought, products.where("is_current").selectExpr("product_id", "product_type"), ["product_id"], "inner")
+    return lookup(
+        bought, products.where("is_current").selectExpr("product_id", "product_type"), ["product_id"], "inner"
+    )
 
 
 def recommend(bought: DataFrame, scratch: Scratch, places: int = 10) -> DataFrame:
@@ -48,14 +50,18 @@ def recommend(bought: DataFrame, scratch: Scratch, places: int = 10) -> DataFram
         liking=f"{PRIOR_PURCHASES} / {bought.count() or 1} + if(size(list) = 0, 0, owned / sold)",
     )
 
-    candidates = lookup(_each_position(wanted), bestsellers.selectExpr("position", "product_id", "buyers"), ["position"], "inner")
+    candidates = lookup(
+        _each_position(wanted), bestsellers.selectExpr("position", "product_id", "buyers"), ["position"], "inner"
+    )
     # Owned products join in without a score, so that one aggregation both drops them and merges the lists.
     entries = project(candidates, "customer_id", "product_id", score="buyers * liking").unionByName(
         project(bought, "customer_id", "product_id", score="double(NULL)")
     )
     new = entries.groupBy("customer_id", "product_id").agg(*named(best="max(score)", owned="bool_or(score IS NULL)"))
     place = "row_number() OVER (PARTITION BY customer_id ORDER BY best DESC, product_id) AS place"
-    return new.where("NOT owned").selectExpr("customer_id", place, "product_id", "best AS score").where(f"place <= {places}")
+    return new.where("NOT owned").selectExpr(
+        "customer_id", place, "product_id", "best AS score"
+    ).where(f"place <= {places}")
 
 
 def _bestseller_lists(bought: DataFrame, scratch: Scratch) -> DataFrame:
@@ -67,5 +73,12 @@ def _bestseller_lists(bought: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _each_position(spans: DataFrame) -> DataFrame:
     """One row per position from ``first`` to ``last``; a very long span is shared among tasks."""
-    pieces = spread_out(project(spans, "*", start=f"explode(sequence(first, last, {_PLACES_PER_ROW}))"), "customer_id", "start")
-    return project(pieces, "customer_id", "liking", position=f"explode(sequence(start, least(last, start + {_PLACES_PER_ROW - 1})))")
+    pieces = spread_out(
+        project(spans, "*", start=f"explode(sequence(first, last, {_PLACES_PER_ROW}))"), "customer_id", "start"
+    )
+    return project(
+        pieces,
+        "customer_id",
+        "liking",
+        position=f"explode(sequence(start, least(last, start + {_PLACES_PER_ROW - 1})))",
+    )

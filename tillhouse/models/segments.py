@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.operators.frames import named, project
+from tillhouse.operators.frames import measure, named, project
 from tillhouse.storage.scratch import Scratch
 
 
@@ -20,7 +20,9 @@ def value_clusters(facts: DataFrame, as_of: date, scratch: Scratch, clusters: in
     accounts do not take the clusters for themselves.
     """
     orders = facts.where(f"customer_id IS NOT NULL AND order_date <= {day_of(as_of)}")
-    totals = named(recency_days=f"datediff({day_of(as_of)}, max(order_date))", orders="count(*)", revenue="sum(net_amount)")
+    totals = named(
+        recency_days=f"datediff({day_of(as_of)}, max(order_date))", orders="count(*)", revenue="sum(net_amount)"
+    )
     customers = scratch.save(orders.groupBy("customer_id").agg(*totals))
     logarithms = "array(log1p(recency_days), log1p(orders), log1p(greatest(revenue, 0)))"
     # k-means needs at least two different points.

@@ -11,7 +11,9 @@ _STAR = {
         "fact_sales": warehouse.SALES_FACT_SQL,
         "fact_campaign_performance": warehouse.CAMPAIGN_PERFORMANCE_SQL,
     },
-    "Views": {"campaign_effectiveness": marts.CAMPAIGN_EFFECTIVENESS_SQL, "customer_segments": marts.CUSTOMER_SEGMENTS_SQL},
+    "Views": {
+        "campaign_effectiveness": marts.CAMPAIGN_EFFECTIVENESS_SQL, "customer_segments": marts.CUSTOMER_SEGMENTS_SQL
+    },
     "Materialized Views": {"daily_sales": marts.DAILY_SALES_SQL},
 }
 STAR_INVENTORY_SQL = " UNION ALL ".join(
@@ -23,7 +25,8 @@ STAR_INVENTORY_SQL = " UNION ALL ".join(
 )
 
 CONTROL_TOTALS_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count, coalesce(sum({revenue}), 0) AS revenue_total
+    f"""SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count,
+               coalesce(sum({revenue}), 0) AS revenue_total
         FROM ({sql})"""
     for name, kind, revenue, sql in (
         ("customer_segments", "view", "total_revenue", marts.CUSTOMER_SEGMENTS_SQL),

@@ -85,7 +85,9 @@ def time_series_totals(store: TableStore) -> DataFrame:
     """One row with the size of each time series view and the mean monthly return."""
     monthly, trends, summary = (published(store, view) for view in roas.TIME_SERIES_VIEWS)
     return project(
-        union_all([project(monthly, "monthly_roas", month="1"), project(trends, trend="1"), project(summary, summary="1")]),
+        union_all(
+            [project(monthly, "monthly_roas", month="1"), project(trends, trend="1"), project(summary, summary="1")]
+        ),
         monthly_records="count(month)",
         trend_records="count(trend)",
         summary_records="count(summary)",

@@ -34,10 +34,14 @@ _STAR = {
 _EXPECTED_TO_HAVE_ROWS = (CUSTOMER.table, PRODUCT.table, DIM_DATE, FACT_ORDERS)
 
 
-def load_for_reporting(staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+def load_for_reporting(
+    staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
     """Load what the reporting views read: the dimensions, then the order and campaign facts."""
     load_dimensions(staging, store, run_at, calendar)
-    side_by_side(store.spark, [partial(load, staging, store, run_at, calendar) for load in (upsert_orders, reload_performance)])
+    side_by_side(
+        store.spark, [partial(load, staging, store, run_at, calendar) for load in (upsert_orders, reload_performance)]
+    )
 
 
 def build_star(staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR) -> None:
@@ -52,7 +56,9 @@ def build_star(staging: Staging, store: TableStore, run_at: datetime, calendar:
         apply_costs(stated_costs(staging), store, run_at)
 
     load_dimensions(staging, store, run_at, calendar)
-    side_by_side(store.spark, [orders_and_daily_sales, campaign_facts, partial(reload_sales, staging, store, run_at, calendar)])
+    side_by_side(
+        store.spark, [orders_and_daily_sales, campaign_facts, partial(reload_sales, staging, store, run_at, calendar)]
+    )
     for view in _STAR["Views"]:
         view.publish(store)
 
@@ -69,5 +75,11 @@ def star_inventory(store: TableStore) -> DataFrame:
         if not size and item in _EXPECTED_TO_HAVE_ROWS:
             log.warning("%s is empty", item.name)
         rows.append((item.name, layer, size, not size, per_layer[layer]))
-    columns = {"object_name": "string", "layer": "string", "row_count": "bigint", "is_empty": "boolean", "layer_objects": "bigint"}
+    columns = {
+        "object_name": "string",
+        "layer": "string",
+        "row_count": "bigint",
+        "is_empty": "boolean",
+        "layer_objects": "bigint",
+    }
     return constant_rows(store.spark, rows, columns)

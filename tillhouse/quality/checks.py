@@ -69,7 +69,9 @@ def run_checks(tables: Tables, run_date: date) -> list[CheckResult]:
     present = [table for table in CHECKED_TABLES if tables.exists(table)]
     results = [CheckResult("exists", table.name, "", CRITICAL, int(table not in present)) for table in CHECKED_TABLES]
     frames = {table.name: tables.read(table) for table in present}
-    scans = [partial(_dimension_checks, frames), partial(_fact_checks, frames, run_date), partial(_orphan_checks, frames)]
+    scans = [
+        partial(_dimension_checks, frames), partial(_fact_checks, frames, run_date), partial(_orphan_checks, frames)
+    ]
     return results + [result for found in side_by_side(tables.spark, scans) for result in found]
 
 
@@ -82,7 +84,9 @@ def _dimension_checks(frames: dict[str, DataFrame]) -> list[CheckResult]:
         for name, natural_id, label in required
     )
     per_id = rows.groupBy("name", "id").agg(*named(copies="count(*)", unlabelled="count_if(unlabelled)"))
-    totals = named(no_id="sum(if(id IS NULL, copies, 0))", surplus="sum(if(id IS NULL, 0, copies - 1))", no_label="sum(unlabelled)")
+    totals = named(
+        no_id="sum(if(id IS NULL, copies, 0))", surplus="sum(if(id IS NULL, 0, copies - 1))", no_label="sum(unlabelled)"
+    )
     found = {name: counts for name, *counts in per_id.groupBy("name").agg(*totals).collect()}
 
     results = []
@@ -100,10 +104,15 @@ def _fact_checks(frames: dict[str, DataFrame], run_date: date) -> list[CheckResu
     name, rules = FACT_ORDERS.name, business_rules(run_date)
     if name not in frames:
         return []
-    orders, *broken = frames[name].selectExpr("count(*)", *(f"count_if({rule.broken_if})" for rule in rules)).collect()[0]
+    orders, *broken = frames[name].selectExpr(
+        "count(*)", *(f"count_if({rule.broken_if})" for rule in rules)
+    ).collect()[0]
     return [
         CheckResult("row_count", name, "", CRITICAL, int(orders == 0)),
-        *(CheckResult("rule", name, rule.column, rule.severity, rows) for rule, rows in zip(rules, broken, strict=True)),
+        *(
+            CheckResult("rule", name, rule.column, rule.severity, rows)
+            for rule, rows in zip(rules, broken, strict=True)
+        ),
     ]
 
 
@@ -121,4 +130,7 @@ def _orphan_checks(frames: dict[str, DataFrame]) -> list[CheckResult]:
     per_key = union_all([uses, *known]).where("key IS NOT NULL").groupBy("place", "key")
     unknown = per_key.agg(*named(uses="count(*)", known="bool_or(known)")).where("NOT known")
     orphans = dict(unknown.groupBy("place").sum("uses").collect())
-    return [CheckResult("orphans", FACT_ORDERS.name, key.column, CRITICAL, orphans.get(place, 0)) for place, key in enumerate(keys)]
+    return [
+        CheckResult("orphans", FACT_ORDERS.name, key.column, CRITICAL, orphans.get(place, 0))
+        for place, key in enumerate(keys)
+    ]

@@ -10,7 +10,8 @@ READINESS_SQL = """
 SELECT subject, row_count, CASE WHEN row_count > 0 THEN 'ok' ELSE if_empty END AS status,
        EXISTS (FROM products) AS may_continue
 FROM (
-    SELECT 'customers' AS subject, count(*) AS row_count, 'warning' AS if_empty FROM customer_records WHERE source = 'profile'
+    SELECT 'customers' AS subject, count(*) AS row_count, 'warning' AS if_empty
+    FROM customer_records WHERE source = 'profile'
     UNION ALL SELECT 'products', count(*), 'error' FROM products
     UNION ALL SELECT 'orders', count(*), 'warning' FROM order_headers
 )
@@ -20,11 +21,17 @@ FROM (
 def check_results(tables: dict[str, str]) -> str:
     """The suite over the given statements of warehouse tables, with natural ids standing in for keys."""
     natural_ids = {name: f"{name.removeprefix('dim_')}_id" for name in DIMENSION_SQL} | {"dim_date": "date_key"}
-    labels = {"dim_customer": "name", "dim_product": "product_name", "dim_campaign": "campaign_name", "dim_date": "full_date"}
-    links = [(natural_ids[name].replace("_id", "_key"), natural_ids[name], name, natural_ids[name]) for name in DIMENSION_SQL]
+    labels = {
+        "dim_customer": "name", "dim_product": "product_name", "dim_campaign": "campaign_name", "dim_date": "full_date"
+    }
+    links = [
+        (natural_ids[name].replace("_id", "_key"), natural_ids[name], name, natural_ids[name]) for name in DIMENSION_SQL
+    ]
     links += [("order_date_key", "order_date", "dim_date", "full_date")]
     links += [("estimated_arrival_key", "estimated_arrival_date", "dim_date", "full_date")]
-    rules = [("net_amount", "< 0", "HIGH"), ("quantity", "<= 0", "HIGH"), ("order_date", "> DATE '2024-11-01'", "MEDIUM")]
+    rules = [
+        ("net_amount", "< 0", "HIGH"), ("quantity", "<= 0", "HIGH"), ("order_date", "> DATE '2024-11-01'", "MEDIUM")
+    ]
 
     checks = [("exists", name, "", "CRITICAL", f"{int(name not in tables)}") for name in WAREHOUSE_SQL]
     checks += [("row_count", name, "", "CRITICAL", f"count(*) = 0 FROM {name}") for name in tables]
@@ -47,14 +54,16 @@ def check_results(tables: dict[str, str]) -> str:
     )
     return f"""
     WITH {", ".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in tables.items())}
-    SELECT *, affected_rows = 0 AS passed FROM ({rows}) AS checks(check_type, table_name, column_name, severity, affected_rows)
+    SELECT *, affected_rows = 0 AS passed
+    FROM ({rows}) AS checks(check_type, table_name, column_name, severity, affected_rows)
     """
 
 
 CHECK_RESULTS_SQL = check_results(WAREHOUSE_SQL)
 
 FACT_REPORT_SQL = f"""
-SELECT count(*) AS total_orders, count(DISTINCT order_id) AS distinct_orders, count(DISTINCT order_date) AS distinct_dates,
+SELECT count(*) AS total_orders, count(DISTINCT order_id) AS distinct_orders,
+       count(DISTINCT order_date) AS distinct_dates,
        count(DISTINCT customer_id) AS distinct_customers, count(DISTINCT merchant_id) AS distinct_merchants,
        count(*) FILTER (on_time_delivery) AS on_time_deliveries,
        {rounded("100 * on_time_deliveries", "total_orders", precision=5)} AS on_time_percentage
@@ -82,7 +91,8 @@ GROUP BY quantity
 """
 
 ARRIVAL_READINGS_SQL = f"""
-SELECT shape, count(*) AS row_count, count(due) AS readable_rows, count(*) FILTER ({in_calendar("due")}) AS rows_in_calendar,
+SELECT shape, count(*) AS row_count, count(due) AS readable_rows,
+       count(*) FILTER ({in_calendar("due")}) AS rows_in_calendar,
        count(*) FILTER (due < transaction_date) AS rows_before_order
 FROM (
     SELECT transaction_date, regexp_replace(estimated_arrival, '[0-9]', '9', 'g') AS shape,
@@ -151,7 +161,8 @@ WHERE unmatched_prices > 0 OR unmatched_products > 0 OR price_rows <> product_ro
 
 REJECTED_HEADERS_SQL = f"""
 SELECT *, CASE WHEN order_id IS NULL THEN 'no_order_id'
-               WHEN row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, unnamed_0 DESC) > 1 THEN 'superseded'
+               WHEN row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, unnamed_0 DESC) > 1
+                   THEN 'superseded'
                WHEN transaction_date IS NULL THEN 'no_date'
                WHEN NOT {in_calendar("transaction_date")} THEN 'outside_calendar' END AS reason
 FROM order_headers
@@ -160,8 +171,10 @@ QUALIFY reason IS NOT NULL
 
 RULE_VIOLATIONS_SQL = f"""
 WITH fact AS ({ORDER_FACT_SQL})
-SELECT order_id, 'Negative Amounts' AS rule, 'HIGH' AS severity, order_date, quantity, net_amount FROM fact WHERE net_amount < 0
-UNION ALL SELECT order_id, 'Zero Quantity Orders', 'HIGH', order_date, quantity, net_amount FROM fact WHERE quantity <= 0
+SELECT order_id, 'Negative Amounts' AS rule, 'HIGH' AS severity, order_date, quantity, net_amount
+FROM fact WHERE net_amount < 0
+UNION ALL SELECT order_id, 'Zero Quantity Orders', 'HIGH', order_date, quantity, net_amount
+FROM fact WHERE quantity <= 0
 UNION ALL SELECT order_id, 'Future Order Dates', 'MEDIUM', order_date, quantity, net_amount FROM fact
 WHERE order_date > DATE '2024-11-01'
 """
@@ -185,7 +198,8 @@ COLUMN_PROFILES_SQL = " UNION ALL ".join(
 COPY_PROFILES_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, n AS row_count, {len(columns)} AS column_count, n - whole AS duplicate_rows,
                whole - timeless AS reloaded_rows
-        FROM (SELECT (SELECT count(*) FROM {table}) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS whole,
+        FROM (SELECT (SELECT count(*) FROM {table}) AS n,
+                     (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS whole,
                      (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM {table})) AS timeless)"""
     for table, columns in STAGED_TABLES.items()
 )
@@ -196,6 +210,7 @@ _SIZES = [
 ]
 TABLE_SIZES_SQL = f"""
 SELECT table_name, layer, row_count,
-       (row_number() OVER (PARTITION BY layer ORDER BY row_count DESC, table_name))::INTEGER AS size_rank, oldest_load, newest_load
+       (row_number() OVER (PARTITION BY layer ORDER BY row_count DESC, table_name))::INTEGER AS size_rank,
+       oldest_load, newest_load
 FROM ({" UNION ALL ".join(_SIZES)}) AS sizes(table_name, layer, row_count, oldest_load, newest_load)
 """

@@ -46,7 +46,10 @@ def table_sizes(staging: Staging, tables: Tables) -> DataFrame:
     """The rows of each staged and warehouse table, ranked within its layer, and how fresh staging is."""
     frames = {(name, STAGING): staging[name].selectExpr("loaded_at") for name in STAGED_TABLES}
     frames |= {(table.name, table.layer): tables.read(table).select() for table in CHECKED_TABLES}
-    marks = [project(rows, "*", table_name=f"'{name}'", layer=f"'{layer}'", mark="1") for (name, layer), rows in frames.items()]
+    marks = [
+        project(rows, "*", table_name=f"'{name}'", layer=f"'{layer}'", mark="1")
+        for (name, layer), rows in frames.items()
+    ]
     names = constant_rows(staging.spark, frames, {"table_name": "string", "layer": "string"})
     totals = named(row_count="count(mark)", oldest_load="min(loaded_at)", newest_load="max(loaded_at)")
     sizes = union_all([*marks, names]).groupBy("table_name", "layer").agg(*totals)

@@ -23,7 +23,14 @@ QUARANTINED_HEADERS = Table(AUDIT, "quarantined_order_headers", {**HEADER_COLUMN
 RULE_VIOLATIONS = Table(
     AUDIT,
     "order_rule_violations",
-    {"order_id": "string", "rule": "string", "severity": "string", "order_date": "date", "quantity": "bigint", "net_amount": MONEY},
+    {
+        "order_id": "string",
+        "rule": "string",
+        "severity": "string",
+        "order_date": "date",
+        "quantity": "bigint",
+        "net_amount": MONEY,
+    },
 )
 
 
@@ -43,7 +50,9 @@ def rejected_headers(headers: DataFrame, calendar: Calendar = DEFAULT_CALENDAR)
     """
     newest_first = ", ".join(f"{name} DESC" for name in arrival_columns(headers))
     spread = project(headers, "*", share="spark_partition_id()")
-    heats = project(spread, "*", won_heat=f"row_number() OVER (PARTITION BY order_id, share ORDER BY {newest_first}) = 1")
+    heats = project(
+        spread, "*", won_heat=f"row_number() OVER (PARTITION BY order_id, share ORDER BY {newest_first}) = 1"
+    )
     final = f"row_number() OVER (PARTITION BY order_id, if(won_heat, -1, share) ORDER BY {newest_first})"
     reason = f"""CASE
         WHEN order_id IS NULL THEN 'no_order_id'
@@ -60,11 +69,17 @@ def record_violations(tables: Tables, store: TableStore, run_date: date) -> None
         f"struct('{rule.name}' AS rule, '{rule.severity}' AS severity, {rule.broken_if} AS broken)"
         for rule in business_rules(run_date)
     )
-    store.replace(RULE_VIOLATIONS, tables.read(FACT_ORDERS).selectExpr("*", f"inline(array({verdicts}))").where("broken"))
+    store.replace(
+        RULE_VIOLATIONS, tables.read(FACT_ORDERS).selectExpr("*", f"inline(array({verdicts}))").where("broken")
+    )
 
 
 def campaign_fanout(tables: Tables) -> DataFrame:
     """Orders with several campaigns, and the revenue that the dashboard therefore counts too often."""
-    several = tables.read(FACT_CAMPAIGN_PERFORMANCE).groupBy("order_id").agg(*named(campaigns="count(*)")).where("campaigns > 1")
+    several = tables.read(FACT_CAMPAIGN_PERFORMANCE).groupBy("order_id").agg(*named(campaigns="count(*)")).where(
+        "campaigns > 1"
+    )
     orders = tables.read(FACT_ORDERS).join(several, "order_id")
-    return project(orders, "order_id", "order_date", "campaigns", "net_amount", excess_revenue="net_amount * (campaigns - 1)")
+    return project(
+        orders, "order_id", "order_date", "campaigns", "net_amount", excess_revenue="net_amount * (campaigns - 1)"
+    )

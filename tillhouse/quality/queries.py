@@ -112,13 +112,18 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The headline numbers that a load of the staged tables would give."""
-    return metrics.warehouse_metrics(LiveStar.from_folder(spark, folder, (*CUSTOMER_SALES, "products", "enterprise_orders")), RUN_AT)
+    return metrics.warehouse_metrics(
+        LiveStar.from_folder(spark, folder, (*CUSTOMER_SALES, "products", "enterprise_orders")), RUN_AT
+    )
 
 
 def table_statistics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Register the six order feeds in the catalog and refresh their statistics there."""
     catalog = TableStore.fresh(spark, in_catalog=True).catalog
-    names = [catalog.register_external(STAGING, name, columns, table_path(folder, name)) for name, columns in ORDER_TABLES.items()]
+    names = [
+        catalog.register_external(STAGING, name, columns, table_path(folder, name))
+        for name, columns in ORDER_TABLES.items()
+    ]
     return profiling.refresh_statistics(spark, names)
 
 

@@ -61,7 +61,9 @@ def check_readiness(staging: Staging) -> list[Readiness]:
         for subject, (_, if_empty) in subjects.items()
     ]
     for subject, row_count, status in found:
-        log.log(logging.INFO if status == "ok" else logging.WARNING, "Staging has %d %s: %s", row_count, subject, status)
+        log.log(
+            logging.INFO if status == "ok" else logging.WARNING, "Staging has %d %s: %s", row_count, subject, status
+        )
     return found
 
 
@@ -80,7 +82,9 @@ def duplicate_keys(staging: Staging) -> DataFrame:
         return project(staging[name], table_name=f"'{name}'", key=keys[name], values=f"array({', '.join(values)})")
 
     distinct = union_all(map(statements, keys)).where("key IS NOT NULL").groupBy("table_name", "key", "values").count()
-    repeated = distinct.groupBy("table_name", "key").agg(*named(copies="sum(count)", variants="count(*)")).where("copies > 1")
+    repeated = distinct.groupBy("table_name", "key").agg(
+        *named(copies="sum(count)", variants="count(*)")
+    ).where("copies > 1")
     totals = repeated.groupBy("table_name").agg(
         *named(duplicate_keys="count(*)", surplus_rows="sum(copies - 1)", conflicting_keys="count_if(variants > 1)")
     )

@@ -4,6 +4,7 @@ from tillhouse.functions.dates import ISO_DATE, iso_date
 
 ROW_INDEX = "unnamed_0"
 
+INTEGER = "[+-]?[0-9]+"
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?"
 TIMESTAMP = f"{ISO_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
@@ -40,7 +41,8 @@ def typed(text: str, kind: str) -> str:
         return _number(text, kind)
     # Exports write whole numbers as 3.0 when their column has gaps, but 3.5 is no integer.
     exact = _number(text, "decimal(38,18)")
-    return f"try_cast(if({exact} = floor({exact}), {exact}, NULL) AS {kind})"
+    whole = f"if({exact} = floor({exact}), {exact}, NULL)"
+    return f"coalesce(try_cast({_matching(text, INTEGER)} AS {kind}), try_cast({whole} AS {kind}))"
 
 
 def _matching(text: str, pattern: str) -> str:
@@ -57,4 +59,5 @@ def _stored_time(text: str) -> str:
     seconds = f"if({days} >= 0 AND {days} < {_WORKBOOK_DAYS}, bigint(round({days} * 86400)), NULL)"
     in_workbook = f"TIMESTAMP_NTZ '{_WORKBOOK_EPOCH}' + {seconds} * INTERVAL 1 SECOND"
     with_microseconds = _matching(text, TIMESTAMP + r"\.[0-9]{6}")
-    return f"CASE format WHEN 'xlsx' THEN {in_workbook} WHEN 'parquet' THEN try_cast({with_microseconds} AS timestamp_ntz) END"
+    in_parquet = f"try_cast({with_microseconds} AS timestamp_ntz)"
+    return f"CASE format WHEN 'xlsx' THEN {in_workbook} WHEN 'parquet' THEN {in_parquet} END"

@@ -42,7 +42,8 @@ def csv_rows(files: DataFrame) -> DataFrame:
 
 
 def _cells(record: str) -> str:
-    unquoted = rf"""if(startswith(raw, '"'), replace(regexp_replace(raw, r'\A"({_INSIDE_QUOTES})"', '$1'), '""', '"'), raw)"""
+    inside = rf"""regexp_replace(raw, r'\A"({_INSIDE_QUOTES})"', '$1')"""
+    unquoted = f"""if(startswith(raw, '"'), replace({inside}, '""', '"'), raw)"""
     return rf"""CASE
         WHEN repaired THEN split({record}, '\t')
         WHEN NOT contains({record}, '"') THEN split({record}, ',')

@@ -44,7 +44,9 @@ def decode(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:
 
 
 def _unpacked_rows(files: DataFrame) -> DataFrame:
-    chunks = spread_out(files, "file_id").mapInArrow(unpack.unpack_batches, f"{ddl(FILE_COLUMNS)}, {unpack.CHUNK_COLUMNS}")
+    chunks = spread_out(files, "file_id").mapInArrow(
+        unpack.unpack_batches, f"{ddl(FILE_COLUMNS)}, {unpack.CHUNK_COLUMNS}"
+    )
     headed = project(chunks, "* EXCEPT (header)", names=f"transform(header, text -> {column_name('text')})")
     rows = headed.selectExpr("* EXCEPT (chunk)", "posexplode_outer(chunk) AS (place, cells)")
     return project(rows, "* EXCEPT (first_row, place)", row_no="first_row + place")

@@ -18,16 +18,25 @@ def json_rows(files: DataFrame) -> DataFrame:
     texts = project(files, *file_columns, text=rf"btrim({utf8_text('content')}, ' \t\r\n')")
     # Wrapped in a list, a document with anything after its end no longer counts as one element.
     whole = "json_array_length('[' || text || ']') = 1"
-    parsed = project(texts, *file_columns, is_list="startswith(text, '[')", members=f"if({whole}, {_members('text')}, NULL)")
+    parsed = project(
+        texts, *file_columns, is_list="startswith(text, '[')", members=f"if({whole}, {_members('text')}, NULL)"
+    )
     laid_out = project(parsed, "*", by_record=r"is_list OR get(members, 0).key RLIKE r'\A[0-9]+\z'")
     tabular = "forall(members, m -> startswith(m.value, '{') OR NOT by_record AND startswith(m.value, '['))"
-    error = f"CASE WHEN members IS NULL THEN 'not a whole JSON document' WHEN {tabular} IS NOT TRUE THEN 'not a table' END"
+    error = f"""CASE
+        WHEN members IS NULL THEN 'not a whole JSON document'
+        WHEN {tabular} IS NOT TRUE THEN 'not a table'
+    END"""
     cells = (
         project(laid_out, "*", error=error)
         .selectExpr("* EXCEPT (members)", "posexplode_outer(if(error IS NULL, members, NULL)) AS (outer_place, part)")
-        .selectExpr("* EXCEPT (part)", "part.key", f"posexplode_outer({_members('part.value')}) AS (inner_place, entry)")
+        .selectExpr(
+            "* EXCEPT (part)", "part.key", f"posexplode_outer({_members('part.value')}) AS (inner_place, entry)"
+        )
     )
-    field = "struct(if(by_record, inner_place, outer_place) AS place, if(by_record, entry.key, key) AS header, entry.value)"
+    field = """struct(
+        if(by_record, inner_place, outer_place) AS place, if(by_record, entry.key, key) AS header, entry.value
+    )"""
     rows = (
         project(cells, "*", row_key="if(by_record, string(outer_place), entry.key)")
         .groupBy(*file_columns, "error", "row_key")
@@ -44,6 +53,7 @@ def json_rows(files: DataFrame) -> DataFrame:
 
 def _members(json: str) -> str:
     """The keys and values of an object, or the positions and values of a list; nested values stay JSON."""
-    listed = f"transform(from_json({json}, 'array<string>'), (item, place) -> named_struct('key', string(place), 'value', item))"
+    numbered = "(item, place) -> named_struct('key', string(place), 'value', item)"
+    listed = f"transform(from_json({json}, 'array<string>'), {numbered})"
     keyed = f"map_entries(from_json({json}, 'map<string, string>'))"
     return f"CASE WHEN startswith({json}, '[') THEN {listed} WHEN startswith({json}, '{{') THEN {keyed} END"

@@ -21,7 +21,9 @@ def table_path(folder: str, name: str) -> str:
 class Staging:
     """The staged tables by name, each opened when first asked for. One not in ``names`` reads as empty."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], names: Iterable[str] = STAGED_TABLES):
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], names: Iterable[str] = STAGED_TABLES
+    ):
         self.spark = spark
         self.names = frozenset(names)
         self._open = cache(open_table)

@@ -30,7 +30,9 @@ class Catalog:
 
     def names_in(self, layer: str) -> list[str]:
         """The tables and views registered in a layer."""
-        return [row.tableName for row in self._spark.sql(f"SHOW TABLES IN {self._name}_{layer}").collect() if row.namespace]
+        return [
+            row.tableName for row in self._spark.sql(f"SHOW TABLES IN {self._name}_{layer}").collect() if row.namespace
+        ]
 
     def define_view(self, layer: str, name: str, query: str) -> None:
         """Create or redefine a view. Its text is resolved at every read, so it follows its tables."""

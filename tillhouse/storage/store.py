@@ -196,4 +196,6 @@ def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each partition's rows, letting Spark split a large partition over many tasks."""
     if not table.partition_by:
         return rows
-    return spread_out(rows, table.partition_by) if table.small_partitions else rows.hint("rebalance", table.partition_by)
+    return spread_out(rows, table.partition_by) if table.small_partitions else rows.hint(
+        "rebalance", table.partition_by
+    )

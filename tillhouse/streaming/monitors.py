@@ -18,7 +18,13 @@ DAYS_AFTER_HEADER = 30
 DELAY_ALERTS = Table(
     AUDIT,
     "delay_alerts",
-    {"order_id": "string", "user_id": "string", "delay_in_days": "int", "reported_at": "timestamp_ntz", "batch": "bigint"},
+    {
+        "order_id": "string",
+        "user_id": "string",
+        "delay_in_days": "int",
+        "reported_at": "timestamp_ntz",
+        "batch": "bigint",
+    },
     partition_by="batch",
 )
 
@@ -42,7 +48,9 @@ def delay_alerts(headers: DataFrame, delays: DataFrame, lateness: str = "1 day",
     forgets rows that are too old to match. Copies are dropped before the join, and the headers of
     one order are spread over ``salts`` tasks, to each of which its few long delays are sent.
     """
-    sent = project(headers.where("order_id IS NOT NULL"), "order_id", "user_id", sent_at="loaded_at", sent="timestamp(loaded_at)")
+    sent = project(
+        headers.where("order_id IS NOT NULL"), "order_id", "user_id", sent_at="loaded_at", sent="timestamp(loaded_at)"
+    )
     late = project(
         delays.where(f"order_id IS NOT NULL AND delay_in_days > {TOLERATED_DELAY_DAYS}"),
         "delay_in_days",
@@ -51,15 +59,23 @@ def delay_alerts(headers: DataFrame, delays: DataFrame, lateness: str = "1 day",
         reported="timestamp(loaded_at)",
     )
     sent = project(sent.withWatermark("sent", lateness).dropDuplicates(), "*", salt=f"pmod(hash(user_id), {salts})")
-    late = project(late.withWatermark("reported", lateness).dropDuplicates(), "*", any_salt=f"explode(sequence(0, {salts - 1}))")
+    late = project(
+        late.withWatermark("reported", lateness).dropDuplicates(), "*", any_salt=f"explode(sequence(0, {salts - 1}))"
+    )
     # Watermarks need zoned times, which daylight saving can shift. They bound the state with a
     # day to spare, and the zoneless times decide.
-    pairs = sent.join(late, F.expr(f"order_id = late_order AND salt = any_salt AND {_near('reported', 'sent', spare_days=1)}"))
-    alerts = pairs.where(_near("reported_at", "sent_at")).select("order_id", "user_id", "delay_in_days", "reported_at", "reported")
+    pairs = sent.join(
+        late, F.expr(f"order_id = late_order AND salt = any_salt AND {_near('reported', 'sent', spare_days=1)}")
+    )
+    alerts = pairs.where(_near("reported_at", "sent_at")).select(
+        "order_id", "user_id", "delay_in_days", "reported_at", "reported"
+    )
     return alerts.dropDuplicates().drop("reported")
 
 
-def raise_delay_alerts(headers: DataFrame, delays: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def raise_delay_alerts(
+    headers: DataFrame, delays: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append :func:`delay_alerts` to a table. Each batch is a partition, which a replay replaces."""
 
     def append_batch(alerts: DataFrame, number: int) -> None:
@@ -84,5 +100,10 @@ def line_quality(line_prices: DataFrame) -> DataFrame:
 def monitor_line_quality(line_prices: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep :func:`line_quality` stored. It has one row per day, so each batch replaces it whole."""
     return start(
-        line_quality(line_prices), store, LINE_QUALITY.name, lambda days, _: store.replace(LINE_QUALITY, days), "complete", every
+        line_quality(line_prices),
+        store,
+        LINE_QUALITY.name,
+        lambda days, _: store.replace(LINE_QUALITY, days),
+        "complete",
+        every,
     )

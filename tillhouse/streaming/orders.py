@@ -69,4 +69,6 @@ def keep_fact_current(
 def _count_days(headers: DataFrame) -> DataFrame:
     dated = headers.where(f"month_key <> {NO_MONTH}")
     orders = project(dated, "month_key", full_date="transaction_date", buyer=CUSTOMER.number("user_id"))
-    return orders.groupBy("month_key", "full_date").agg(*named(daily_orders="count(*)", daily_buyers="count(DISTINCT buyer)"))
+    return orders.groupBy("month_key", "full_date").agg(
+        *named(daily_orders="count(*)", daily_buyers="count(DISTINCT buyer)")
+    )

@@ -88,7 +88,9 @@ def performance_facts(staging: Staging, tables: Tables, calendar: Calendar = DEF
     )
 
 
-def reload_performance(staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+def reload_performance(
+    staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
     """Replace the whole campaign performance fact."""
     facts = performance_facts(staging, store, calendar)
     store.replace(FACT_CAMPAIGN_PERFORMANCE, project(facts, "*", created_at=instant(run_at)))

@@ -167,7 +167,9 @@ def load_calendar(store: TableStore, run_at: datetime, calendar: Calendar = DEFA
     store.replace(DIM_DATE, stored.unionByName(derive(new_days, created_at=instant(run_at))))
 
 
-def load_dimensions(staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+def load_dimensions(
+    staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
     """Load the calendar and every dimension that staging has a source for, all at the same time."""
     loads = [partial(load_dimension, d, staging, store, run_at) for d in DIMENSIONS if d.listed_in in staging]
     side_by_side(store.spark, [*loads, partial(load_calendar, store, run_at, calendar)])
@@ -182,7 +184,9 @@ def rebuild_product_history(staging: Staging, store: TableStore) -> None:
 def require_one_current_row(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Raise unless every natural id has exactly one current row, as fact lookups assume."""
     rows = union_all(
-        tables.read(dimension.table).selectExpr(f"'{dimension.table.name}' AS name", f"{dimension.id} AS id", "is_current")
+        tables.read(dimension.table).selectExpr(
+            f"'{dimension.table.name}' AS name", f"{dimension.id} AS id", "is_current"
+        )
         for dimension in dimensions
     )
     wrong = rows.groupBy("name", "id").agg(*named(currents="count_if(is_current)")).where("currents <> 1")
@@ -207,7 +211,9 @@ def dimension_report(tables: Tables) -> DataFrame:
     )
     others = (
         tables.read(dimension.table).selectExpr(
-            f"'{dimension.table.name}' AS table_name", "count(*) AS total_records", "count_if(is_current) AS current_records"
+            f"'{dimension.table.name}' AS table_name",
+            "count(*) AS total_records",
+            "count_if(is_current) AS current_records",
         )
         for dimension in DIMENSIONS
     )

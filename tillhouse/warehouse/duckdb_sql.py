@@ -59,7 +59,8 @@ QUALIFY row_number() OVER (PARTITION BY number ORDER BY spelling, loaded_at DESC
 
 MERCHANTS_SQL = f"""
 SELECT number AS merchant_id, coalesce(m.name, 'Unknown Merchant') AS merchant_name, true AS is_current
-FROM (SELECT {strict_number("merchant_id", "MERCHANT")} AS number, min(merchant_id) AS spelling FROM enterprise_orders GROUP BY 1)
+FROM (SELECT {strict_number("merchant_id", "MERCHANT")} AS number, min(merchant_id) AS spelling
+      FROM enterprise_orders GROUP BY 1)
 LEFT JOIN {latest("merchants", "merchant_id")} m ON m.merchant_id = spelling
 WHERE number IS NOT NULL
 """
@@ -67,7 +68,8 @@ WHERE number IS NOT NULL
 CAMPAIGNS_SQL = f"""
 SELECT number AS campaign_id, coalesce(c.campaign_name, 'Unknown Campaign') AS campaign_name, campaign_description,
        discount, 'Marketing' AS campaign_type, true AS is_current
-FROM (SELECT {loose_number("campaign_id")} AS number, min(campaign_id) AS spelling FROM campaign_transactions GROUP BY 1)
+FROM (SELECT {loose_number("campaign_id")} AS number, min(campaign_id) AS spelling
+      FROM campaign_transactions GROUP BY 1)
 LEFT JOIN {latest("campaigns", "campaign_id")} c ON c.campaign_id = spelling
 WHERE number IS NOT NULL
 """
@@ -84,7 +86,9 @@ DIMENSION_SIZES_SQL = f"""
 SELECT 'dim_date' AS table_name, count(*) AS total_records, count(*) AS current_records,
        min(full_date) AS min_date, max(full_date) AS max_date
 FROM ({CALENDAR_SQL})
-""" + "".join(f"UNION ALL SELECT '{name}', count(*), count(*), NULL, NULL FROM ({sql})" for name, sql in DIMENSION_SQL.items())
+""" + "".join(
+    f"UNION ALL SELECT '{name}', count(*), count(*), NULL, NULL FROM ({sql})" for name, sql in DIMENSION_SQL.items()
+)
 
 PRODUCT_UPSERT_SQL = f"""
 SELECT product_id, product_name, product_type, price,
@@ -103,7 +107,8 @@ _CUSTOMERS_BY_RUN = " UNION ALL ".join(
 )
 CUSTOMER_HISTORY_SQL = f"""
 SELECT customer_id, name, job_title, job_level, effective_date,
-       lead(effective_date, 1, DATE '9999-12-31') OVER runs AS end_date, lead(effective_date) OVER runs IS NULL AS is_current
+       lead(effective_date, 1, DATE '9999-12-31') OVER runs AS end_date,
+       lead(effective_date) OVER runs IS NULL AS is_current
 FROM (
     SELECT * FROM ({_CUSTOMERS_BY_RUN})
     QUALIFY lag([name, job_title, job_level]) OVER (PARTITION BY customer_id ORDER BY effective_date)
@@ -215,7 +220,8 @@ def _order_fact(
     LEFT JOIN {latest("enterprise_orders", "order_id")} e USING (order_id)
     LEFT JOIN {latest("campaign_transactions", "order_id")} c USING (order_id)
     LEFT JOIN {latest("delivery_delays", "order_id")} d USING (order_id)
-    LEFT JOIN (SELECT order_id, min(product_id) AS smallest FROM line_products WHERE {product_lines} GROUP BY 1) p USING (order_id)
+    LEFT JOIN (SELECT order_id, min(product_id) AS smallest FROM line_products WHERE {product_lines} GROUP BY 1) p
+        USING (order_id)
     LEFT JOIN {over_rows_where(lines, LINE_TOTALS_SQL)} t USING (order_id)
     {members}
     WHERE h.order_id IS NOT NULL AND {kept}
@@ -246,7 +252,11 @@ SELECT *, 'kept' FROM earlier ANTI JOIN later USING (order_id)
 """
 
 _TRACKED_FACT = _order_fact(
-    number=strict_number, product_number=strict_number, quantity="t.quantity", unit_price="t.unit_price", gross="t.gross_amount"
+    number=strict_number,
+    product_number=strict_number,
+    quantity="t.quantity",
+    unit_price="t.unit_price",
+    gross="t.gross_amount",
 )
 _SIGNIFICANT = ("customer_id", "product_id", "merchant_id", "staff_id", "campaign_id", "delivery_status", "quantity")
 CHANGED_ORDERS_SQL = f"""

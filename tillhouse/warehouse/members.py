@@ -45,7 +45,9 @@ def customers(staging: Staging) -> DataFrame:
     """
     records = staging["customer_records"].where("source IN ('profile', 'job', 'card')")
     fields = {"profile": ["name"], "job": ["name", "job_title", "job_level"], "card": ["name"]}
-    latest = {source: f"max(if(source = '{source}', {stamped(records, names)}, NULL))" for source, names in fields.items()}
+    latest = {
+        source: f"max(if(source = '{source}', {stamped(records, names)}, NULL))" for source, names in fields.items()
+    }
     spellings = project(
         records.groupBy("user_id").agg(*named(**latest)),
         "user_id",
@@ -66,7 +68,9 @@ def products(staging: Staging) -> DataFrame:
 
 def product_versions(staging: Staging) -> DataFrame:
     """Every state that a product has been in, by the day it was loaded. All spellings count as one."""
-    entries = derive(staging["products"], product_id=exact_id("product_id", "PRODUCT"), effective_date="date(loaded_at)")
+    entries = derive(
+        staging["products"], product_id=exact_id("product_id", "PRODUCT"), effective_date="date(loaded_at)"
+    )
     days = latest_rows(entries.where("product_id IS NOT NULL"), ["product_id", "effective_date"], PRODUCT_ATTRIBUTES)
     return versions(days, "product_id", PRODUCT_ATTRIBUTES)
 

@@ -94,8 +94,8 @@ def load_report(facts: DataFrame) -> DataFrame:
 
 def with_action(facts: DataFrame, run_at: datetime, untouched: str) -> DataFrame:
     """Add ``action``: what the run at ``run_at`` did to each stored order, as its audit times tell."""
-    action = f"CASE {instant(run_at)} WHEN created_at THEN 'inserted' WHEN updated_at THEN 'updated' ELSE '{untouched}' END"
-    return project(facts, "*", action=action)
+    action = f"CASE {instant(run_at)} WHEN created_at THEN 'inserted' WHEN updated_at THEN 'updated' END"
+    return project(facts, "*", action=f"coalesce({action}, '{untouched}')")
 
 
 def _stamped(facts: DataFrame, run_at: datetime) -> DataFrame:

@@ -8,6 +8,8 @@ does not depend on the order of rows, and serves a stream as well as a batch.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +17,8 @@ from tillhouse.functions import delivery
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, arrival_date, date_key, month_key
 from tillhouse.functions.ids import is_well_formed
 from tillhouse.functions.numbers import MONEY, mean_of_cents, quantity_number
-from tillhouse.operators.frames import ddl, named, project, union_all
+from tillhouse.operators.frames import derive, named, project, union_all
 from tillhouse.operators.latest import latest_rows, stamped
-from tillhouse.sources.feeds import ORDER_TABLES
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.table import WAREHOUSE, Table, Tables
 from tillhouse.warehouse.dimensions import (
@@ -86,36 +87,30 @@ VALID_LINES = OrderRules(
 )
 CHANGE_TRACKING = OrderRules(exact_ids=DIMENSIONS, no_amounts_without_lines=True)
 
-# Feeds of which an order's latest row counts: the name that this row goes by, and its fields.
-_LATEST_WINS = {
-    "order_headers": ("header", ["transaction_date", "user_id", "estimated_arrival"]),
-    "enterprise_orders": ("seller", ["merchant_id", "staff_id"]),
-    "campaign_transactions": ("promotion", ["campaign_id", "availed"]),
-    "delivery_delays": ("delivery", ["delay_in_days"]),
+# What the feeds can say about an order. A value is null where its feed is silent.
+_STATED = {
+    "ordered_on": "date",
+    "arrives_on": "date",
+    **{dimension.id: "bigint" for dimension in DIMENSIONS},
+    "quantity": "bigint",
+    "unit_price": "decimal(12,2)",
+    "gross_amount": MONEY,
+    "availed": "boolean",
+    "delay": "int",
+    "delay_reported": "boolean",
 }
-_LINE_SUMS = ["line_count", "units", "priced_lines", "price_cents"]
 
-# How the rows of one order combine. The structs begin with the arrival order, so max is the latest.
-_COMBINE = {
-    **{name: "max" for name, _ in _LATEST_WINS.values()},
-    **dict.fromkeys([*_LINE_SUMS, "line_total"], "sum"),
-    "product_text": "min",
-}
-_PART_TYPES = {
-    **{
-        name: f"struct<{ddl({field: ORDER_TABLES[table][field] for field in fields})}>"
-        for table, (name, fields) in _LATEST_WINS.items()
-    },
-    **dict.fromkeys(_LINE_SUMS, "bigint"),
-    "product_text": "string",
-}
-ID_TEXTS = {
-    CUSTOMER.id: "header.user_id",
-    PRODUCT.id: "product_text",
-    MERCHANT.id: "seller.merchant_id",
-    STAFF.id: "seller.staff_id",
-    CAMPAIGN.id: "promotion.campaign_id",
-}
+
+class _Feed(NamedTuple):
+    """A feed's rows, the aggregates that combine those of one order, and what the result states."""
+
+    rows: DataFrame
+    aggregates: dict[str, str]
+    states: dict[str, str]
+
+    def per_order(self) -> DataFrame:
+        combined = self.rows.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**self.aggregates))
+        return project(combined, "order_id", **self.states)
 
 
 def current_headers(staging: Staging, columns: Sequence[str], calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -128,36 +123,34 @@ def current_headers(staging: Staging, columns: Sequence[str], calendar: Calendar
 def orders_by_join(staging: Staging, rules: OrderRules = STANDARD) -> DataFrame:
     """What the feeds say about each order that has a header.
 
-    Each feed is reduced on its own. The results share their partitioning, so no join shuffles.
+    Each feed is reduced and parsed on its own, which keeps the joined rows narrow and the join's
+    generated code small enough for the JVM to compile. The results share their partitioning, so
+    no join shuffles.
     """
-    headers, *others = map(_per_order, _contributions(staging, rules))
-    return _with_all_parts(reduce(lambda orders, feed: orders.join(feed, "order_id", "left"), others, headers))
+    headers, *others = (feed.per_order() for feed in _feeds(staging, rules))
+    return _with_silent_feeds(reduce(lambda orders, feed: orders.join(feed, "order_id", "left"), others, headers))
 
 
 def orders_by_union(staging: Staging, rules: OrderRules = STANDARD) -> DataFrame:
     """What the feeds say about each order in any of them, as the single aggregation that a stream needs."""
-    return _with_all_parts(_per_order(union_all(_contributions(staging, rules))))
+    rows, aggregates, states = zip(*_feeds(staging, rules), strict=True)
+    return _with_silent_feeds(_Feed(union_all(rows), reduce(or_, aggregates), reduce(or_, states)).per_order())
 
 
 def as_facts(
     orders: DataFrame, tables: Tables, rules: OrderRules = STANDARD, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Turn what the feeds say into fact rows. An order without a usable date has a null ``order_date``."""
-    dated = project(orders, "*", arrives_on=arrival_date("header.estimated_arrival", "header.transaction_date"))
-    measured = project(
-        dated,
-        "order_id",
-        order_date=calendar.known("header.transaction_date"),
+    without_lines = {} if rules.no_amounts_without_lines else {"quantity": 1, "unit_price": 0, "gross_amount": 0}
+    completed = derive(
+        with_member_keys(orders, tables),
+        order_date=calendar.known("ordered_on"),
         estimated_arrival_date=calendar.known("arrives_on"),
-        **{d.id: d.number(ID_TEXTS[d.id], exact=d in rules.exact_ids) for d in DIMENSIONS},
-        **_amounts(rules),
-        availed="promotion.availed <> 0",
-        delay="delivery.delay_in_days",
+        **{name: f"coalesce({name}, {default})" for name, default in without_lines.items()},
     )
-    # Columns that follow from the others are added after the lookups, so that they are not shuffled.
     return project(
-        with_member_keys(measured, tables),
-        "* EXCEPT (delay)",
+        completed,
+        "* EXCEPT (ordered_on, arrives_on, delay, delay_reported)",
         order_date_key=date_key("order_date"),
         estimated_arrival_key=date_key("estimated_arrival_date"),
         month_key=month_key("order_date"),
@@ -174,66 +167,87 @@ def order_facts(
     staging: Staging, tables: Tables, rules: OrderRules = STANDARD, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The fact rows of all staged orders, with keys from the dimensions in ``tables``."""
-    ordered_on = "header.transaction_date"
-    belongs = f"{ordered_on} IS NOT NULL" if rules.keep_dates_outside_calendar else calendar.covers(ordered_on)
+    belongs = "ordered_on IS NOT NULL" if rules.keep_dates_outside_calendar else calendar.covers("ordered_on")
     return as_facts(orders_by_join(staging, rules).where(belongs), tables, rules, calendar)
 
 
 def line_totals(line_prices: DataFrame) -> DataFrame:
     """Each order's gross as the fact states it, total quantity times mean price, beside its true sum of lines."""
-    totals = _per_order(_priced_lines(line_prices))
+    rows, sums, amounts = _priced_lines(line_prices, STANDARD)
+    sums |= {"line_count": "count(*)", "line_total": "sum(price * units)"}
     exact_gross = f"CAST(coalesce(line_total, 0) AS {MONEY})"
-    return project(totals, "order_id", "line_count", **_amounts(STANDARD), exact_gross=exact_gross)
+    return _Feed(rows, sums, {"line_count": "line_count", **amounts, "exact_gross": exact_gross}).per_order()
 
 
-def _contributions(staging: Staging, rules: OrderRules) -> Iterator[DataFrame]:
-    """What each row of each available feed contributes to its order, headers first."""
-    for table, (name, fields) in _LATEST_WINS.items():
-        if table in staging or name == "header":
-            yield project(staging[table], "order_id", **{name: stamped(staging[table], fields)})
+def _feeds(staging: Staging, rules: OrderRules) -> Iterator[_Feed]:
+    """The headers, and each other order feed that staging has."""
+
+    def number(dimension: Dimension, text: str) -> str:
+        return dimension.number(text, exact=dimension in rules.exact_ids)
+
+    def latest(table: str, name: str, fields: list[str], **states: str) -> _Feed:
+        rows = project(staging[table], "order_id", **{name: stamped(staging[table], fields)})
+        return _Feed(rows, {name: f"max({name})"}, states)
+
+    yield latest(
+        "order_headers",
+        "header",
+        ["transaction_date", "user_id", "estimated_arrival"],
+        ordered_on="header.transaction_date",
+        arrives_on=arrival_date("header.estimated_arrival", "header.transaction_date"),
+        customer_id=number(CUSTOMER, "header.user_id"),
+    )
+    if "enterprise_orders" in staging:
+        yield latest(
+            "enterprise_orders",
+            "seller",
+            ["merchant_id", "staff_id"],
+            merchant_id=number(MERCHANT, "seller.merchant_id"),
+            staff_id=number(STAFF, "seller.staff_id"),
+        )
+    if "campaign_transactions" in staging:
+        yield latest(
+            "campaign_transactions",
+            "promotion",
+            ["campaign_id", "availed"],
+            campaign_id=number(CAMPAIGN, "promotion.campaign_id"),
+            availed="promotion.availed <> 0",
+        )
+    if "delivery_delays" in staging:
+        yield latest(
+            "delivery_delays",
+            "report",
+            ["delay_in_days"],
+            delay="report.delay_in_days",
+            delay_reported="report IS NOT NULL",
+        )
     if "line_prices" in staging:
-        prices = staging["line_prices"]
-        if rules.complete_lines_only:
-            prices = prices.where("price IS NOT NULL AND quantity IS NOT NULL")
-        yield _priced_lines(prices).drop("line_total")
+        yield _priced_lines(staging["line_prices"], rules)
     if "line_products" in staging:
-        products = staging["line_products"]
+        lines = staging["line_products"].selectExpr("order_id", "product_id")
         if rules.well_formed_products_only:
-            products = products.where(is_well_formed("product_id", PRODUCT.prefix))
-        yield project(products, "order_id", product_text="product_id")
-
-
-def _per_order(contributions: DataFrame) -> DataFrame:
-    combined = {name: f"{_COMBINE[name]}({name})" for name in contributions.columns if name != "order_id"}
-    return contributions.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**combined))
+            lines = lines.where(is_well_formed("product_id", PRODUCT.prefix))
+        yield _Feed(lines, {"first_product": "min(product_id)"}, {"product_id": number(PRODUCT, "first_product")})
 
 
-def _with_all_parts(orders: DataFrame) -> DataFrame:
+def _with_silent_feeds(orders: DataFrame) -> DataFrame:
     """Fill in nulls for the feeds that staging does not have."""
     present = orders.columns
-    return project(orders, "*", **{name: f"CAST(NULL AS {kind})" for name, kind in _PART_TYPES.items() if name not in present})
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in _STATED.items() if name not in present}
+    return project(orders, "*", **absent) if absent else orders
 
 
-def _priced_lines(line_prices: DataFrame) -> DataFrame:
-    return project(
-        project(line_prices, "order_id", "price", units=quantity_number("quantity")),
-        "order_id",
-        "units",
-        line_count="1",
-        priced_lines="int(price IS NOT NULL)",
-        price_cents="bigint(price * 100)",
-        line_total="price * units",
-    )
-
-
-def _amounts(rules: OrderRules) -> dict[str, str]:
+def _priced_lines(lines: DataFrame, rules: OrderRules) -> _Feed:
     """Quantity defaults to 1 and price to 0. The gross uses the mean price before it is rounded."""
-    charged_units = "units" if rules.no_gross_without_quantity else "coalesce(units, 1)"
-    amounts = {
-        "quantity": "coalesce(units, 1)",
-        "unit_price": f"CAST(coalesce({mean_of_cents('price_cents', 'priced_lines')}, 0) AS decimal(12,2))",
-        "gross_amount": f"coalesce({mean_of_cents('price_cents', 'priced_lines', times=charged_units)}, 0)",
-    }
-    if rules.no_amounts_without_lines:
-        return {name: f"if(line_count IS NULL, NULL, {amount})" for name, amount in amounts.items()}
-    return amounts
+    if rules.complete_lines_only:
+        lines = lines.where("price IS NOT NULL AND quantity IS NOT NULL")
+    charged_units = "total_units" if rules.no_gross_without_quantity else "coalesce(total_units, 1)"
+    return _Feed(
+        project(lines, "order_id", "price", units=quantity_number("quantity")),
+        {"total_units": "sum(units)", "priced_lines": "count(price)", "total_cents": "sum(bigint(price * 100))"},
+        {
+            "quantity": "coalesce(total_units, 1)",
+            "unit_price": f"CAST(coalesce({mean_of_cents('total_cents', 'priced_lines')}, 0) AS decimal(12,2))",
+            "gross_amount": f"coalesce({mean_of_cents('total_cents', 'priced_lines', times=charged_units)}, 0)",
+        },
+    )

@@ -13,8 +13,16 @@ from tillhouse.operators.lookup import lookup, without_match
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import WAREHOUSE, Table, Tables
-from tillhouse.warehouse.dimensions import CAMPAIGN, CUSTOMER, MEMBER_COLUMNS, MERCHANT, PRODUCT, STAFF, with_member_keys
-from tillhouse.warehouse.orders import ID_TEXTS, orders_by_join
+from tillhouse.warehouse.dimensions import (
+    CAMPAIGN,
+    CUSTOMER,
+    MEMBER_COLUMNS,
+    MERCHANT,
+    PRODUCT,
+    STAFF,
+    with_member_keys,
+)
+from tillhouse.warehouse.orders import OrderRules, orders_by_join
 
 log = logging.getLogger(__name__)
 
@@ -87,12 +95,13 @@ def _lines(staging: Staging) -> DataFrame:
 
 
 def _order_context(staging: Staging, tables: Tables, calendar: Calendar) -> DataFrame:
+    order_feeds = staging.only(*staging.names - {"line_prices", "line_products"})
     dimensions = (CUSTOMER, MERCHANT, STAFF, CAMPAIGN)
     orders = project(
-        orders_by_join(staging.only(*staging.names - {"line_prices", "line_products"})),
+        orders_by_join(order_feeds, OrderRules(exact_ids=dimensions)),
         "order_id",
-        order_date=calendar.known("header.transaction_date"),
-        **{dimension.id: dimension.number(ID_TEXTS[dimension.id]) for dimension in dimensions},
-        on_time_delivery=f"if(delivery IS NULL, NULL, (delivery.delay_in_days <= {TOLERATED_DELAY_DAYS}) IS TRUE)",
+        *(dimension.id for dimension in dimensions),
+        order_date=calendar.known("ordered_on"),
+        on_time_delivery=f"if(delay_reported, (delay <= {TOLERATED_DELAY_DAYS}) IS TRUE, NULL)",
     )
     return with_member_keys(orders, tables, dimensions)
