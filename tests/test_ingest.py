@@ -29,6 +29,12 @@ def test_a_file_is_loaded_once_whatever_the_run_is_called(store):
     assert runs(store) == ["a", "a", "b", "b"] and runs(store, LOAD_LOG) == ["a", "b"]
 
 
+def test_a_run_for_one_feed_leaves_other_files_for_later(spark, store):
+    ingest_files(landed(spark, FIRST), store, "a", feeds=["order_data"], formats=["csv"])
+    ingest(store, FIRST, "b")
+    assert runs(store) == ["b", "b"]
+
+
 def test_a_failed_file_is_reported_and_retried_when_it_lands_again(store, caplog):
     (path,) = FIRST
     ingest(store, {path: b""}, "a")

@@ -3,12 +3,13 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import final_plan, settings, tuples
+from tests.helpers import final_plan, tuples
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import constant_rows, project
 from tillhouse.operators.keys import with_dense_keys, with_unique_keys
 from tillhouse.operators.latest import earliest_rows, latest_rows
-from tillhouse.operators.lookup import lookup, without_match
+from tillhouse.operators.lookup import hot_keys, lookup
+from tillhouse.session import configured
 
 # Makes small data behave like large data: nothing is broadcast, and partitions are neither merged nor left huge.
 AS_IF_LARGE = {
@@ -42,25 +43,32 @@ def test_latest_row_wins_whole_even_with_nulls(spark):
 def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
     rows = spark.range(90_000, numPartitions=16).selectExpr("md5(string(id)) AS tag", "if(id % 3 = 0, 7, id) AS key")
     table = spark.range(60_000).selectExpr("id % 50000 AS key").groupBy("key").count()
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         assert "skew=true" not in final_plan(rows.join(table, "key", "left"))
         joined = lookup(rows, table, ["key"])
         assert "skew=true" in final_plan(joined)
         assert sorted(tuples(joined)) == sorted(tuples(rows.join(table, "key", "left")))
 
 
-def test_lookup_scatters_null_keys(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id, NULL) AS key")
-    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-        assert largest_share(lookup(rows, spark.range(100).toDF("key"), ["key"], spread_nulls_by="id")) < 0.05
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_exact_copies_without_adaptive_execution(spark, how):
+    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    table = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+    (hot,) = hot_keys(rows, ["key"])
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        salted = lookup(rows, table, ["key"], how, hot=hot)
+        assert largest_share(salted) < 0.1
+        assert sorted(tuples(salted)) == sorted(tuples(rows.join(table, "key", how)))
 
 
-def test_without_match_keeps_unseen_keys_only(spark):
-    assert sorted(tuples(without_match(spark.range(5), spark.range(1, 4), ["id"]))) == [(0,), (4,)]
+def test_lookup_scatters_null_keys(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id, NULL) AS key")
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_share(lookup(rows, spark.range(100).toDF("key"), ["key"], spread_by="id")) < 0.05
 
 
 def test_dense_keys_follow_the_order_across_partitions(spark, scratch):
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         rows = sorted(tuples(with_dense_keys(project(spark.range(5000), id="xxhash64(id)"), "key", "id", 10, scratch)))
     assert [key for _, key in rows] == list(range(11, 5011))
 
@@ -76,7 +84,7 @@ def test_components_of_long_chains_stars_and_cycles(spark, scratch, layout):
     chain, star, cycle = nodes[:300], nodes[300:690], nodes[690:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *zip(cycle, cycle[1:] + cycle[:1])]
     edges = constant_rows(spark, [(max(link), min(link)) for link in links * 2], {"high": "bigint", "low": "bigint"})
-    with settings(spark, layout):
+    with configured(spark, layout):
         roots = tuples(connected_components(edges, scratch))
     assert sorted(roots) == sorted(
         (node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part)

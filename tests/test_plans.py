@@ -1,6 +1,7 @@
 """Whole jobs: reruns, failures, restarts, publishing and the command line. The files are made up."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -18,6 +19,7 @@ from tillhouse.quality.checks import CHECKED_TABLES
 from tillhouse.quality.gate import QUALITY_ISSUES, REPORT_FOLDER, QualityGateError, enforce_quality
 from tillhouse.quality.staging_checks import StagingError
 from tillhouse.schedule import RUN_AT
+from tillhouse.session import side_by_side
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.campaigns import apply_costs, stated_costs
@@ -56,6 +58,15 @@ def test_running_again_adds_nothing(store):
     assert tuples(store.read(RUN_METRICS)) == METRICS
 
 
+def test_the_next_day_can_be_loaded_incrementally(spark, store):
+    run(store)
+    next_day = datetime(2024, 3, 2)
+    files = landed(spark, {"e/operations/order_data_1.csv": b"order_id,transaction_date\nb,2024-03-02\n"}, next_day)
+    load_day(staging_of(spark), files, store, next_day, since=DAY)
+    assert dict(tuples(store.read(FACT_ORDERS), "order_id", "updated_at")) == {"a": datetime(2024, 3, 1), "b": next_day}
+    assert sorted(tuples(store.read(RUN_METRICS), "total_orders", "todays_orders")) == [(1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize(("missing_feed", "stop"), [("product_list", StagingError), ("staff_data", QualityGateError)])
 def test_a_stopped_run_takes_its_rows_out_and_the_next_one_succeeds(store, missing_feed, stop):
     with pytest.raises(stop):
@@ -69,7 +80,7 @@ def test_a_stopped_run_takes_its_rows_out_and_the_next_one_succeeds(store, missi
 
 
 def test_a_killed_run_goes_on_after_its_last_finished_step(spark, store, monkeypatch):
-    def killed(*_):
+    def killed(*_, **__):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -121,10 +132,14 @@ def test_views_published_before_a_load_follow_it(spark, named_store, edge_folder
     load_for_reporting(staging, named_store, RUN_AT)
     apply_costs(stated_costs(staging), named_store, RUN_AT)
     live = LiveStar(staging)
-    for view in (*reporting.REPORTING_VIEWS, *roas.ROAS_VIEWS, *roas.TIME_SERIES_VIEWS):
+
+    def compare(view):
         assert_same_rows(tuples(published(named_store, view)), tuples(view.over(live)))
         assert "card" not in str(published(named_store, view).columns)
 
+    views = (*reporting.REPORTING_VIEWS, *roas.ROAS_VIEWS, *roas.TIME_SERIES_VIEWS)
+    side_by_side(spark, [partial(compare, view) for view in views])
+
 
 def test_the_commands_take_a_landing_folder_to_published_reports(spark, tmp_path, capsys):
     def command(*arguments):

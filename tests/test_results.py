@@ -1,4 +1,6 @@
-"""Every query that SQL can state is compared with DuckDB, on the sample tables and on the edge cases."""
+"""Every query that SQL can state is compared with DuckDB: on the sample tables, the edge cases and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -93,20 +95,33 @@ OPEN_COLUMNS = {
     quality.profile_staging_columns: ["data_type"],
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time: on data this small a query mostly waits for planning."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, spark, case["query"], request.getfixturevalue(f"{case['tables']}_folder")
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_result_matches_duckdb(spark, folder, query):
+def compare(spark, query, folder):
     result, open_columns = query(spark, folder), OPEN_COLUMNS.get(query, [])
     assert_matches_sql(result, STATEMENTS[query], folder, open_columns)
     for name in open_columns:
         values = [value for (value,) in tuples(result, name)]
-        assert None not in values
+        empty_fact = name.endswith("_update") and tuples(result, "total_orders") == [(0,)]
+        assert (None in values) == empty_fact
         if name.endswith("_key"):
-            assert min(values) > 0 and len(set(values)) == len(values)
+            assert all(value > 0 for value in values) and len(set(values)) == len(values)
 
 
-@each_query
-def test_empty_tables(spark, empty_folder, query):
-    assert_matches_sql(query(spark, empty_folder), STATEMENTS[query], empty_folder, OPEN_COLUMNS.get(query, []))
+@pytest.mark.parametrize("tables", ["sample", "edge", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_result_matches_duckdb(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -4,8 +4,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.helpers import settings, tuples
+from tests.helpers import tuples
 from tillhouse.operators.frames import constant_rows, named, project
+from tillhouse.session import configured
 from tillhouse.storage.merge import differs_in, greater_in, insert_new, refresh_summary, upsert
 from tillhouse.storage.scratch import Scratch, new_work_folder
 from tillhouse.storage.store import TableStore
@@ -134,8 +135,8 @@ def test_catalog_names_follow_the_table_and_hold_statistics(spark, tmp_path):
 
 def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark, tmp_path):
     (tmp_path / "theirs").write_text("stays")
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), Scratch(spark) as scratch:
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}), Scratch(spark) as scratch:
             assert scratch.save(spark.range(3)).count() == 3
             assert Path(urlparse(scratch.root).path).parent == tmp_path
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]

@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, duck, read_rows, settings, tuples
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, duck, read_rows, tuples
 from tests.plain_reader import status_by_feed
 from tillhouse.functions.duckdb_sql import latest, strict_number
 from tillhouse.ingest.reports import feed_status
 from tillhouse.schedule import RUN_AT
+from tillhouse.session import configured
 from tillhouse.sources.feeds import ORDER_TABLES
 from tillhouse.sources.landing import scan_landing_folder
 from tillhouse.sources.staging import Staging
@@ -131,7 +132,7 @@ def test_delay_alerts_keep_their_bounds_across_daylight_saving_and_forget_old_ro
         ([header("u"), header(None)], [delay(skipped_hour), delay(last), delay(last + tick)]),
         ([header("w", much_later, "b")], [delay(much_later, order="c")]),
     ]
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin", "spark.sql.shuffle.partitions": "2"}):
+    with configured(spark, {"spark.sql.session.timeZone": "Europe/Berlin", "spark.sql.shuffle.partitions": "2"}):
         for headers, delays in batches:
             deliver(tmp_path, "order_headers", headers)
             deliver(tmp_path, "delivery_delays", delays)

@@ -68,9 +68,8 @@ def _pairs_by_block(items: DataFrame, block_size: int) -> DataFrame:
         "order_id", "block AS own_block", "products AS own", "explode(sequence(0, block)) AS block"
     )
     both = lookup(spread_out(units, "order_id", "own_block", "block"), blocks, ["order_id", "block"], "inner")
-    pairs = both.selectExpr("products", "block = own_block AS same", "explode(own) AS x").selectExpr(
-        "same", "x", "explode(products) AS y"
-    )
+    firsts = project(both, "products", same="block = own_block", x="explode(own)")
+    pairs = project(firsts, "same", "x", y="explode(products)")
     return project(pairs.where("NOT same OR x < y"), product_a="least(x, y)", product_b="greatest(x, y)")
 
 
@@ -87,7 +86,7 @@ def _with_baskets_set_aside(candidates: DataFrame, aside: DataFrame, in_large: D
         hopeful.selectExpr(*_PAIR, "met", "inline_outer(probes)"),
         members,
         ["order_id", "product"],
-        spread_nulls_by=", ".join(_PAIR),
+        spread_by=", ".join(_PAIR),
     )
     totals = answers.groupBy(*_PAIR).agg(*named(orders_together="max(met) + count(found)"))
     return totals.where(f"orders_together >= {min_orders}")

@@ -73,7 +73,7 @@ class Job:
 
 def _daily(job: Job) -> DataFrame:
     """ingest, load dimensions and orders, check quality and record metrics"""
-    load_day(job.history, job.files, job.store, job.run_at, job.calendar)
+    load_day(job.history, job.files, job.store, job.run_at, job.calendar, job.options.since)
     return job.store.read(RUN_METRICS, [f"{job.run_at:%Y-%m-%d}"])
 
 
@@ -192,6 +192,9 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument(
         "--calendar", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="default: 2020-2025"
     )
+    parser.add_argument(
+        "--since", type=datetime.fromisoformat, help="for daily: work in only the rows loaded since then"
+    )
     parser.add_argument("--run-id", help="for ingest and discard")
     parser.add_argument("--mode", choices=ORDER_LOADS, default="upsert", help="for orders")
     parser.add_argument(

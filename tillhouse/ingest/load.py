@@ -38,17 +38,22 @@ DISCARDED_LOADS = Table(
 
 
 def ingest_files(
-    files: DataFrame, store: TableStore, run_id: str, feeds: Collection[str] = FEEDS, formats: Collection[str] = FORMATS
+    files: DataFrame, store: TableStore, run_id: str, feeds: Collection[str] = (), formats: Collection[str] = ()
 ) -> None:
     """Stage the rows of all files that no earlier run has dealt with, and log every such file.
 
-    A file of another feed or format is skipped unopened. An unreadable file adds no rows and
-    stops no other. Repeating a finished ``run_id`` does nothing.
+    A file of an unknown feed or format is skipped unopened. An unreadable file adds no rows and
+    stops no other. Repeating a finished ``run_id`` does nothing. Given ``feeds`` or ``formats``,
+    the run looks at those files only and leaves the others for a later one.
     """
     if checked_label(run_id) in store.partitions(LOAD_LOG):
         return
     _discard_unlogged_rows(store)
     pending = described(_not_yet_seen(files, store))
+    for column, chosen in (("feed", feeds), ("format", formats)):
+        if chosen:
+            pending = pending.where(is_one_of(column, chosen))
+    feeds, formats = feeds or FEEDS, formats or FORMATS
     with Scratch(store.spark) as scratch:
         decoded = decode(pending.where(is_one_of("feed", feeds)), formats)
         rows = scratch.save(_declared_cells(decoded, feeds), partition_by="feed")
@@ -60,9 +65,8 @@ def ingest_files(
 
 def file_outcomes(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """Each described file as ``loaded``, ``failed`` or, if it was not decoded, ``skipped``."""
-    results = decoded.groupBy("file_id").agg(
-        *named(data_rows="count(row_no)", repaired="bool_or(repaired)", error="max(error)")
-    )
+    # All rows of a file agree in error and repair.
+    results = decoded.groupBy("file_id", "error", "repaired").agg(*named(data_rows="count(row_no)"))
     return project(
         files.join(results, "file_id", "left"),
         *_FILE,
@@ -124,9 +128,8 @@ def _wanted(feed: Feed) -> dict[str, str]:
 def _declared_cells(decoded: DataFrame, feeds: Collection[str]) -> DataFrame:
     """Keep each row's declared cells, in declared order. Undeclared ones are never written anywhere."""
     declared = " ".join(f"WHEN '{name}' THEN array({', '.join(map(repr, _wanted(FEEDS[name])))})" for name in feeds)
-    return project(
-        decoded, "* EXCEPT (names, cells)", cells=f"transform(CASE feed {declared} END, name -> {cell('name')})"
-    )
+    cells = f"transform(CASE feed {declared} END, name -> {cell('name')})"
+    return project(decoded, "* EXCEPT (names, cells)", cells=cells)
 
 
 def _stage(rows: DataFrame, feed: Feed, store: TableStore, run_id: str) -> None:

@@ -12,7 +12,7 @@ from tillhouse.operators.frames import is_one_of
 from tillhouse.schedule import AFTERNOON_RUN
 from tillhouse.sources.decode import FORMATS, decode
 from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.landing import LANDED_COLUMNS, described, read_landed_table
+from tillhouse.sources.landing import described, read_landed_table
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
 
@@ -98,9 +98,8 @@ def failed_run_cleanup(spark: SparkSession, folder: str, second_run_from: dateti
 
 
 def _ingest_feed(spark: SparkSession, folder: str, feed: str, formats: Collection[str]) -> TableStore:
-    files = described(read_landed_table(spark, folder)).where(f"feed = '{feed}' AND {is_one_of('format', formats)}")
     store = TableStore.fresh(spark)
-    ingest_files(files.selectExpr(*LANDED_COLUMNS), store, _RUN_ID, [feed], formats)
+    ingest_files(read_landed_table(spark, folder), store, _RUN_ID, [feed], formats)
     return store
 
 

@@ -46,7 +46,7 @@ def uptake_examples(tables: Tables) -> DataFrame:
 
     rows = lookup(lookup(offers, orders, ["order_id"], "inner"), campaigns, ["campaign_id"])
     return project(
-        lookup(rows, customers, ["customer_id"], spread_nulls_by="order_id"),
+        lookup(rows, customers, ["customer_id"], spread_by="order_id"),
         "* EXCEPT (customer_id, percent)",
         discount="double(percent) / 10",
         no_discount="percent IS NULL",

@@ -92,12 +92,12 @@ class PropensityModel:
         return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def report_quality(scored: DataFrame, outcome: Outcome) -> float:
-    """Log and return the area under the ROC curve of scored, labelled orders."""
+def report_quality(scored: DataFrame, outcome: Outcome, path: str) -> None:
+    """Log the area under the ROC curve of scored, labelled orders, and save it beside the model."""
     pairs = project(scored, rawPrediction="probability", label=f"double({outcome.label})")
     area = BinaryClassificationEvaluator().evaluate(pairs)
     log.info("Area under the ROC curve for %s: %.3f", outcome.label, area)
-    return area
+    Folder(scored.sparkSession, path).create_text("quality.json", json.dumps({"area_under_roc": area}))
 
 
 def _features(
@@ -105,7 +105,7 @@ def _features(
 ) -> DataFrame:
     rate = f"(({hits} + {_PRIOR_ORDERS * base_rate}D) / ({orders} + {_PRIOR_ORDERS}))"
     evidence = derive(
-        lookup(rows, records, [outcome.tracked_id], spread_nulls_by="order_id"),
+        lookup(rows, records, [outcome.tracked_id], spread_by="order_id"),
         track_record=f"ln({rate} / (1 - {rate})) - ({math.log(base_rate / (1 - base_rate))}D)",
     )
     hasher = FeatureHasher(

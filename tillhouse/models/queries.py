@@ -66,7 +66,8 @@ def product_recommendations(spark: SparkSession, folder: str, cutoff: date = YEA
 def _train_and_score(examples: DataFrame, outcome: Outcome, cutoff: date, model_path: str | None) -> DataFrame:
     scratch = Scratch(examples.sparkSession)
     examples, earlier = scratch.save(examples), f"order_date < {day_of(cutoff)}"
-    model = PropensityModel.train(examples.where(earlier), outcome, model_path or scratch.path("model"))
+    model_path = model_path or scratch.path("model")
+    model = PropensityModel.train(examples.where(earlier), outcome, model_path)
     scored = scratch.save(model.score(examples.where(f"NOT {earlier}")))
-    report_quality(scored, outcome)
+    report_quality(scored, outcome, model_path)
     return scored

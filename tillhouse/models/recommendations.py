@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import named, project, spread_out
 from tillhouse.operators.keys import with_dense_keys
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import hot_keys, lookup
 from tillhouse.storage.scratch import Scratch
 from tillhouse.warehouse.dimensions import PRODUCT
 
@@ -30,7 +30,8 @@ def purchases(facts: DataFrame, line_products: DataFrame, products: DataFrame) -
     """The distinct products, with their type, that each known customer has on the given orders."""
     buyers = facts.where("customer_id IS NOT NULL").selectExpr("order_id", "customer_id")
     lines = project(line_products, "order_id", product_id=PRODUCT.number("product_id"))
-    bought = lookup(lines, buyers, ["order_id"], "inner").selectExpr("customer_id", "product_id").distinct()
+    (hot_orders,) = hot_keys(line_products, ["order_id"])
+    bought = lookup(lines, buyers, ["order_id"], "inner", hot=hot_orders).drop("order_id").distinct()
     return lookup(
         bought, products.where("is_current").selectExpr("product_id", "product_type"), ["product_id"], "inner"
     )

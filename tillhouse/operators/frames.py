@@ -62,6 +62,10 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     The explicit count keeps adaptive execution from merging the small partitions again.
     """
+    return rows.repartition(parallelism(rows), *keys)
+
+
+def parallelism(rows: DataFrame) -> int:
+    """The number of tasks that keeps the cluster busy: its cores, or its shuffle partitions if set higher."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

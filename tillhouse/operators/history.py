@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import day_of, instant
 from tillhouse.operators.frames import derive, project
-from tillhouse.operators.lookup import without_match
 
 OPEN_END = "DATE '9999-12-31'"
 
@@ -30,7 +29,7 @@ def overwrite_current(
     values = {name: f"_source.{name}" for name in attributes} | {"updated_at": instant(run_at)}
     paired = stored.join(project(source, member_id, _source=_state(attributes)), member_id, "left")
     updated = updated_where(paired, "is_current AND _source IS NOT NULL", values)
-    return updated.drop("_source"), without_match(source, stored.where("is_current"), [member_id])
+    return updated.drop("_source"), source.join(stored.where("is_current"), member_id, "left_anti")
 
 
 def close_changed(

@@ -4,11 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import project
+from tillhouse.operators.frames import parallelism, project
+
+# Tells even exact copies apart. Take it directly on a file scan: only there does a retried task
+# see its rows in the same order, and so send each to the same place as before.
+SCAN_POSITION = "monotonically_increasing_id()"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_nulls_by: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: str | None = None,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` with one or few rows per key.
 
@@ -17,26 +26,38 @@ def lookup(
     both sides come straight from a shuffle, which a table just grouped by the same keys does
     not. Joining on a hash of the keys as well gives that side a shuffle of its own.
 
-    Null keys match nothing, so their rows can be scattered by ``spread_nulls_by``.
+    ``spread_by`` is SQL for something that varies among the rows of one key. Null keys match
+    nothing, so it scatters their rows.
+
+    Spark judges skew by compressed size, and so overlooks masses of near-identical rows. Keys
+    given as ``hot`` (see :func:`hot_keys`) are therefore salted: their rows are dealt out to
+    all tasks, each of which gets a copy of their table rows. They are dealt by ``spread_by``, or
+    else by :data:`SCAN_POSITION`, in which case they must come straight from a scan.
     """
-    routed = project(rows, "*", _route=_route(keys, spread_nulls_by))
-    return routed.join(project(table, "*", _route=_route(keys)), ["_route", *keys], how).drop("_route")
+    row_route, table_route = _route(keys, spread_by), _route(keys)
+    if hot:
+        salts = f"if({table_route} IN ({', '.join(f'{value}L' for value in hot)}), {parallelism(rows)}, 1)"
+        row_route = f"{row_route} ^ pmod(xxhash64({spread_by or SCAN_POSITION}), {salts})"
+        table = project(table, "*", _salt=f"explode(sequence(0, {salts} - 1))")
+        table_route = f"{table_route} ^ _salt"
+    routed_rows, routed_table = project(rows, "*", _route=row_route), project(table, "*", _route=table_route)
+    return routed_rows.join(routed_table, ["_route", *keys], how).drop("_route", "_salt")
 
 
-def looked_up(row_key: str, table_key: str, spread_nulls_by: str | None = None) -> str:
-    """The join condition of :func:`lookup`, for use in SQL."""
-    return f"{row_key} = {table_key} AND {_route([row_key], spread_nulls_by)} = {_route([table_key])}"
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str], one_in: int = 200) -> list[list[int]]:
+    """For each set of key columns, hashes that include every key on more than one in ``one_in`` rows.
 
+    One scan without a shuffle finds them with a frequent-items sketch, which names at most ``one_in``.
+    """
+    hashes = project(rows, **{f"keys_{place}": _route(keys) for place, keys in enumerate(key_sets)})
+    return list(hashes.stat.freqItems(hashes.columns, support=1 / one_in).collect()[0])
 
-def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``table``, which has one row per key.
 
-    Spark would move a ``left_anti`` join below an aggregation in ``rows``, and so shuffle every
-    raw row of a hot key. An outer join stays above it.
-    """
-    return rows.join(project(table, *keys, _found="true"), list(keys), "left").where("_found IS NULL").drop("_found")
+def looked_up(row_key: str, table_key: str, spread_by: str | None = None) -> str:
+    """The join condition of :func:`lookup`, for use in SQL."""
+    return f"{row_key} = {table_key} AND {_route([row_key], spread_by)} = {_route([table_key])}"
 
 
-def _route(keys: Sequence[str], spread_nulls_by: str | None = None) -> str:
+def _route(keys: Sequence[str], spread_by: str | None = None) -> str:
     hashed = f"xxhash64({', '.join(keys)})"
-    return f"if({keys[0]} IS NULL, xxhash64({spread_nulls_by}), {hashed})" if spread_nulls_by else hashed
+    return f"if({keys[0]} IS NULL, xxhash64({spread_by}), {hashed})" if spread_by else hashed

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime, time
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import AUDIT, Table
 from tillhouse.warehouse.dimensions import load_dimensions
-from tillhouse.warehouse.order_loads import upsert_orders
+from tillhouse.warehouse.order_loads import refresh_orders, upsert_orders
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +42,18 @@ def run_daily(source: str, store: TableStore, run_date: date, calendar: Calendar
 
 
 def load_day(
-    history: Staging, files: DataFrame, store: TableStore, run_date: date, calendar: Calendar = DEFAULT_CALENDAR
+    history: Staging,
+    files: DataFrame,
+    store: TableStore,
+    run_date: date,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    since: date | None = None,
 ) -> None:
     """Stage the new files on top of ``history``, load the warehouse, check it, and record the day's metrics.
 
     A run that fails takes its own staged rows out again, is recorded as not passed, and raises.
     A run that was killed goes on after its last finished step when it is started again.
+    For ``since``, see :func:`load_warehouse`.
     """
     run_at = datetime.combine(run_date, time.min)
     ledger = _open_attempt(store, run_at)
@@ -56,7 +63,7 @@ def load_day(
             store.create(table)
         staging = with_ingested(history, store)
         require_readiness(staging)
-        load_warehouse(staging, store, run_at, ledger, calendar)
+        load_warehouse(staging, store, run_at, ledger, calendar, since)
         ledger.once("quality_gate", lambda: enforce_quality(store, run_at))
         _record_metrics(store, run_at, warehouse_metrics(store, run_at), passed=True)
     except Exception as error:
@@ -71,11 +78,21 @@ def load_day(
 
 
 def load_warehouse(
-    staging: Staging, store: TableStore, run_at: datetime, ledger: RunLedger, calendar: Calendar = DEFAULT_CALENDAR
+    staging: Staging,
+    store: TableStore,
+    run_at: datetime,
+    ledger: RunLedger,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    since: date | None = None,
 ) -> None:
-    """Upsert the six dimensions and then the order fact, leaving out what the ledger shows as done."""
+    """Upsert the six dimensions and then the order fact, leaving out what the ledger shows as done.
+
+    If the fact already reflects all rows loaded before ``since``, pass that to recompute only the
+    orders that later rows affect. This also removes an order whose date a correction spoils.
+    """
     ledger.once("dimensions", lambda: load_dimensions(staging, store, run_at, calendar))
-    ledger.once("order_fact", lambda: upsert_orders(staging, store, run_at, calendar))
+    load_orders = partial(refresh_orders, since=since) if since else upsert_orders
+    ledger.once("order_fact", lambda: load_orders(staging, store, run_at, calendar=calendar))
 
 
 def _open_attempt(store: TableStore, run_at: datetime) -> RunLedger:

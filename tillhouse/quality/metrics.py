@@ -62,7 +62,7 @@ def monthly_reconciliation(tables: Tables) -> DataFrame:
     orders = tables.read(FACT_ORDERS)
     for dimension in (CUSTOMER, PRODUCT):
         known = project(tables.read(dimension.table), dimension.key, **{f"has_{dimension.subject}": "true"})
-        orders = lookup(orders, known, [dimension.key], spread_nulls_by="order_id")
+        orders = lookup(orders, known, [dimension.key], spread_by="order_id")
     totals = named(
         orders="count(*)",
         net_amount="sum(net_amount)",

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import constant_rows, named, project, union_all
 from tillhouse.session import side_by_side
 
+_COLUMN = {"table_name": "string", "column_name": "string"}
+
 
 def column_flags(counts: DataFrame) -> DataFrame:
     """Flag columns with any null, and those in which over a tenth of the rows repeat a value."""
@@ -29,9 +31,7 @@ def profile_columns(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Dat
         cells.append(rows.selectExpr(f"stack({len(numbered)}, {stacked}) AS (place, value)"))
     totals = named(row_count="sum(count)", null_count="sum(if(value IS NULL, count, 0))", distinct_values="count(*)")
     counts = union_all(cells).groupBy("place", "value").count().groupBy("place").agg(*totals)
-    names = constant_rows(
-        spark, columns, {"place": "int", "table_name": "string", "column_name": "string", "data_type": "string"}
-    )
+    names = constant_rows(spark, columns, {"place": "int", **_COLUMN, "data_type": "string"})
     return column_flags(names.join(counts, "place", "left").drop("place").fillna(0))
 
 
@@ -56,9 +56,7 @@ def profile_copies(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Data
 def refresh_statistics(spark: SparkSession, catalog_tables: Sequence[str]) -> DataFrame:
     """Replace the column statistics that the catalog holds for the named tables, and return them."""
     found = side_by_side(spark, [partial(_analyzed, spark, table) for table in catalog_tables])
-    columns = {"table_name": "string", "column_name": "string"} | dict.fromkeys(
-        ["row_count", "null_count", "approx_distinct"], "bigint"
-    )
+    columns = {**_COLUMN, "row_count": "bigint", "null_count": "bigint", "approx_distinct": "bigint"}
     return constant_rows(spark, [row for rows in found for row in rows], columns)
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import is_one_of, project
-from tillhouse.operators.lookup import without_match
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import Table
@@ -60,7 +59,7 @@ def upsert(
 
 def insert_new(store: TableStore, table: Table, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows, at most one per key, whose key is not stored. Stored files stay as they are."""
-    store.append(table, without_match(incoming, store.read(table), keys))
+    store.append(table, incoming.join(store.read(table), list(keys), "left_anti"))
 
 
 def refresh_summary(

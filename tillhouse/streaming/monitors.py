@@ -48,28 +48,19 @@ def delay_alerts(headers: DataFrame, delays: DataFrame, lateness: str = "1 day",
     forgets rows that are too old to match. Copies are dropped before the join, and the headers of
     one order are spread over ``salts`` tasks, to each of which its few long delays are sent.
     """
-    sent = project(
-        headers.where("order_id IS NOT NULL"), "order_id", "user_id", sent_at="loaded_at", sent="timestamp(loaded_at)"
-    )
-    late = project(
-        delays.where(f"order_id IS NOT NULL AND delay_in_days > {TOLERATED_DELAY_DAYS}"),
-        "delay_in_days",
-        late_order="order_id",
-        reported_at="loaded_at",
-        reported="timestamp(loaded_at)",
-    )
-    sent = project(sent.withWatermark("sent", lateness).dropDuplicates(), "*", salt=f"pmod(hash(user_id), {salts})")
-    late = project(
-        late.withWatermark("reported", lateness).dropDuplicates(), "*", any_salt=f"explode(sequence(0, {salts - 1}))"
-    )
+    sent = project(headers, "order_id", "user_id", sent_at="loaded_at", sent="timestamp(loaded_at)")
+    sent = sent.where("order_id IS NOT NULL").withWatermark("sent", lateness).dropDuplicates()
+    late = delays.where(f"order_id IS NOT NULL AND delay_in_days > {TOLERATED_DELAY_DAYS}")
+    late = project(late, "order_id", "delay_in_days", reported_at="loaded_at", reported="timestamp(loaded_at)")
+    late = late.withWatermark("reported", lateness).dropDuplicates()
+
+    salted = project(sent, "*", salt=f"pmod(hash(user_id), {salts})").alias("h")
+    copied = project(late, "*", salt=f"explode(sequence(0, {salts - 1}))").alias("d")
     # Watermarks need zoned times, which daylight saving can shift. They bound the state with a
     # day to spare, and the zoneless times decide.
-    pairs = sent.join(
-        late, F.expr(f"order_id = late_order AND salt = any_salt AND {_near('reported', 'sent', spare_days=1)}")
-    )
-    alerts = pairs.where(_near("reported_at", "sent_at")).select(
-        "order_id", "user_id", "delay_in_days", "reported_at", "reported"
-    )
+    meet = f"h.order_id = d.order_id AND h.salt = d.salt AND {_near('reported', 'sent', spare_days=1)}"
+    pairs = salted.join(copied, F.expr(meet)).where(_near("reported_at", "sent_at"))
+    alerts = pairs.select("h.order_id", "user_id", "delay_in_days", "reported_at", "reported")
     return alerts.dropDuplicates().drop("reported")
 
 
@@ -81,7 +72,7 @@ def raise_delay_alerts(
     def append_batch(alerts: DataFrame, number: int) -> None:
         store.replace_partitions(DELAY_ALERTS, project(alerts, "*", batch=str(number)), [str(number)])
 
-    return start(delay_alerts(headers, delays), store, DELAY_ALERTS.name, append_batch, every=every)
+    return start(delay_alerts(headers, delays), store, DELAY_ALERTS.name, append_batch, every=every, large_state=True)
 
 
 def _near(reported: str, sent: str, spare_days: int = 0) -> str:
@@ -99,11 +90,8 @@ def line_quality(line_prices: DataFrame) -> DataFrame:
 
 def monitor_line_quality(line_prices: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep :func:`line_quality` stored. It has one row per day, so each batch replaces it whole."""
-    return start(
-        line_quality(line_prices),
-        store,
-        LINE_QUALITY.name,
-        lambda days, _: store.replace(LINE_QUALITY, days),
-        "complete",
-        every,
-    )
+
+    def store_batch(days: DataFrame, _: int) -> None:
+        store.replace(LINE_QUALITY, days)
+
+    return start(line_quality(line_prices), store, LINE_QUALITY.name, store_batch, "complete", every)

@@ -63,7 +63,7 @@ def keep_fact_current(
     def merge_batch(orders: DataFrame, _: int) -> None:
         synchronise_orders(as_facts(orders, store, STANDARD, calendar), store, datetime.now(UTC).replace(tzinfo=None))
 
-    return start(orders_by_union(feeds), store, FACT_ORDERS.name, merge_batch, "update", every)
+    return start(orders_by_union(feeds), store, FACT_ORDERS.name, merge_batch, "update", every, large_state=True)
 
 
 def _count_days(headers: DataFrame) -> DataFrame:

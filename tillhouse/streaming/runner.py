@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import ddl
+from tillhouse.session import configured
 from tillhouse.sources.feeds import STAGED_TABLES
 from tillhouse.sources.landing import LANDED_COLUMNS, LANDED_TABLE
 from tillhouse.sources.staging import table_path
 from tillhouse.storage.store import TableStore
 
 _SCHEMAS = STAGED_TABLES | {LANDED_TABLE: LANDED_COLUMNS}
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,10 +30,6 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(table_path(folder, table))
 
 
-def progress_folder(store: TableStore, name: str) -> str:
-    return store.folder.path(f"streams/{name}")
-
-
 def start(
     stream: DataFrame,
     store: TableStore,
@@ -34,11 +37,21 @@ def start(
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     every: str | None = None,
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its number."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder(store, name))
+    """Call ``handle`` with each micro-batch and its number.
+
+    A ``large_state``, one that grows with the orders, is kept in RocksDB instead of on the heap,
+    unless the session has chosen otherwise.
+    """
+    spark = stream.sparkSession
+    settings = {key: value for key, value in _LARGE_STATE.items() if large_state and not spark.conf.get(key, None)}
+    progress = store.folder.path(f"streams/{name}")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, number: handle(_in_session(batch, store.spark), number)).start()
+    # The query takes its own copy of the settings as it starts.
+    with configured(spark, settings):
+        return writer.foreachBatch(lambda batch, number: handle(_in_session(batch, store.spark), number)).start()
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:

@@ -226,7 +226,7 @@ def with_member_keys(rows: DataFrame, tables: Tables, dimensions: Sequence[Dimen
     for dimension in dimensions:
         if tables.exists(dimension.table):
             current = tables.read(dimension.table).where("is_current").selectExpr(dimension.id, dimension.key)
-            rows = lookup(rows, current, [dimension.id], spread_nulls_by="order_id")
+            rows = lookup(rows, current, [dimension.id], spread_by="order_id")
             resolved[dimension.id] = f"if({dimension.key} IS NULL, NULL, {dimension.id})"
         else:
             resolved |= dict.fromkeys([dimension.id, dimension.key], "bigint(NULL)")

@@ -2,7 +2,6 @@
 
 from tillhouse.operators.frames import project
 from tillhouse.operators.keys import greatest_key, with_dense_keys
-from tillhouse.operators.lookup import without_match
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
@@ -21,7 +20,7 @@ def extend_customer_keys(staging: Staging, store: TableStore, batch: int) -> Non
     """Append keys for unseen customers, in ascending id order after the greatest stored key."""
     ids = project(staging["customer_records"], customer_id=CUSTOMER.number("user_id")).where("customer_id IS NOT NULL")
     stored = store.read(CUSTOMER_KEYS)
-    unseen = without_match(ids.distinct(), stored, ["customer_id"])
+    unseen = ids.distinct().join(stored, "customer_id", "left_anti")
     with Scratch(store.spark) as scratch:
         keyed = with_dense_keys(unseen, "customer_key", "customer_id", greatest_key(stored, "customer_key"), scratch)
         store.append(CUSTOMER_KEYS, project(keyed, "*", batch=str(batch)))

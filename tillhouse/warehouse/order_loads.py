@@ -52,7 +52,7 @@ def refresh_orders(
 ) -> None:
     """Make a fact that reflects the rows loaded before ``since`` reflect all rows.
 
-    Only orders with a new row, or with a dimension member that this run added, are recomputed.
+    Only orders with a new row, or with a dimension member added in the meantime, are recomputed.
     The history is scanned for them but, as long as they are few, not shuffled. Load the
     dimensions with the same ``run_at`` first.
     """
@@ -105,11 +105,12 @@ def _stamped(facts: DataFrame, run_at: datetime) -> DataFrame:
 def _affected_orders(staging: Staging, store: TableStore, run_at: datetime, since: date) -> DataFrame:
     recent = staging.loaded_since(since)
     mentions = [recent[name] for name in ORDER_TABLES if name in staging]
+    is_new = f"created_at > {instant(since)} OR created_at = {instant(run_at)}"
     for dimension in DIMENSIONS:
         table, text = dimension.used_in
         if table not in staging:
             continue
-        added = store.read(dimension.table).where(f"created_at = {instant(run_at)}").select(dimension.id)
+        added = store.read(dimension.table).where(is_new).select(dimension.id)
         uses = project(staging[table], "order_id", **{dimension.id: dimension.number(text, exact=False)})
         mentions.append(lookup(uses, added, [dimension.id], "left_semi"))
     return union_all(rows.select("order_id") for rows in mentions).where("order_id IS NOT NULL").distinct()

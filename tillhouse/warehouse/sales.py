@@ -9,7 +9,7 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, date_key, inst
 from tillhouse.functions.numbers import MONEY, quantity_number
 from tillhouse.operators.frames import derive, project, union_all
 from tillhouse.operators.latest import latest_rows
-from tillhouse.operators.lookup import lookup, without_match
+from tillhouse.operators.lookup import SCAN_POSITION, hot_keys, lookup
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import WAREHOUSE, Table, Tables
@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 UNKNOWN = -1
 TOLERATED_DELAY_DAYS = 3
 
+# What the price and product halves of a line have in common.
+_LINE = ("order_id", "unnamed_0")
+
 LINE_MEASURES = {
     "quantity": "bigint",
     "price": "decimal(10,2)",
@@ -58,11 +61,15 @@ def sales_facts(staging: Staging, tables: Tables, calendar: Calendar = DEFAULT_C
     """Every price line of every order that has a header; an order without lines gets one empty line.
 
     What belongs to the whole order is looked up once per order, before the lines multiply it.
+    The lines are scanned once right away, to find the orders that have to be salted.
     """
-    lines = with_member_keys(_lines(staging), tables, [PRODUCT])
+    prices = staging["line_prices"].where("order_id IS NOT NULL")
+    hot_orders, hot_lines = hot_keys(prices, ["order_id"], _LINE)
+    lines = with_member_keys(_lines(staging, hot_lines), tables, [PRODUCT])
+    orders = _order_context(staging, tables, calendar)
     amount = f"CAST(coalesce(price * units, 0) AS {MONEY})"
     return project(
-        lookup(lines, _order_context(staging, tables, calendar), ["order_id"], "inner"),
+        lookup(lines, orders, ["order_id"], "inner", spread_by="position", hot=hot_orders),
         "order_id",
         "order_date",
         "on_time_delivery",
@@ -84,14 +91,13 @@ def reload_sales(staging: Staging, store: TableStore, run_at: datetime, calendar
     log.info("Sales fact reloaded with %d rows", store.read(FACT_SALES).count())
 
 
-def _lines(staging: Staging) -> DataFrame:
-    """Price lines with their products. The two halves of a line share order and row index."""
-    line = ["order_id", "unnamed_0"]
-    prices = project(staging["line_prices"], *line, "price", units=quantity_number("quantity"))
+def _lines(staging: Staging, hot_lines: list[int]) -> DataFrame:
+    """Price lines with their products, and one empty line for each order that has none."""
+    prices = project(staging["line_prices"], *_LINE, "price", units=quantity_number("quantity"), position=SCAN_POSITION)
     products = derive(staging["line_products"], product_id=PRODUCT.number("product_id"))
-    paired = lookup(prices, latest_rows(products, line, ["product_id"]), line)
+    paired = lookup(prices, latest_rows(products, _LINE, ["product_id"]), _LINE, hot=hot_lines)
     ordered, priced = (rows.select("order_id").distinct() for rows in (staging["order_headers"], prices))
-    return union_all([paired, without_match(ordered, priced, ["order_id"])])
+    return union_all([paired, ordered.join(priced, "order_id", "left_anti")])
 
 
 def _order_context(staging: Staging, tables: Tables, calendar: Calendar) -> DataFrame:
