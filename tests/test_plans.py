@@ -152,12 +152,10 @@ def test_the_commands_take_a_landing_folder_to_published_reports(spark, tmp_path
     (tmp_path / "costs.csv").write_text("campaign_name,spend\nUnknown Campaign,4\n")
 
     assert command("dimensions") == command("quality") == 1
-    steps = [
-        "profile", "ingest --run-id trial", "discard --run-id trial", "daily", "dimensions", "orders --mode valid-lines"
-    ]
+    steps = ["setup", "profile", "ingest --run-id trial", "discard --run-id trial"]
+    steps += ["daily", "dimensions", "orders --mode valid-lines"]
     steps += ["build", "quality", "publish", f"roas --cost-list {tmp_path / 'costs.csv'}", "sizes"]
     assert [step for step in steps if command(*step.split())] == []
-    assert tuples(
-        spark.table("by_hand_presentation.campaign_roas"), "roas", "performance_rating"
-    ) == [(2.5, "Good (2-3x)")]
-    assert "fact_orders" in capsys.readouterr().out
+    assert tuples(spark.table("by_hand_presentation.campaign_roas"), "roas") == [(2.5,)]
+    assert command("report", "--view", "campaign_roas") == 0
+    assert "Good (2-3x)" in capsys.readouterr().out

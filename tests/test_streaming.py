@@ -16,7 +16,7 @@ from tillhouse.session import configured
 from tillhouse.sources.feeds import ORDER_TABLES
 from tillhouse.sources.landing import scan_landing_folder
 from tillhouse.sources.staging import Staging
-from tillhouse.streaming import monitors, orders
+from tillhouse.streaming import alerts, monitors, orders
 from tillhouse.streaming.files import ingest_stream
 from tillhouse.streaming.runner import read_stream
 from tillhouse.warehouse.dimensions import load_dimensions
@@ -132,14 +132,18 @@ def test_delay_alerts_keep_their_bounds_across_daylight_saving_and_forget_old_ro
         ([header("u"), header(None)], [delay(skipped_hour), delay(last), delay(last + tick)]),
         ([header("w", much_later, "b")], [delay(much_later, order="c")]),
     ]
-    with configured(spark, {"spark.sql.session.timeZone": "Europe/Berlin", "spark.sql.shuffle.partitions": "2"}):
+
+    def catch_up():
+        streams = (read_stream(spark, tmp_path, table) for table in ("order_headers", "delivery_delays"))
+        alerts.raise_delay_alerts(*streams, store).awaitTermination()
+
+    with configured(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         for headers, delays in batches:
             deliver(tmp_path, "order_headers", headers)
             deliver(tmp_path, "delivery_delays", delays)
-            streams = (read_stream(spark, tmp_path, table) for table in ("order_headers", "delivery_delays"))
-            query = monitors.raise_delay_alerts(*streams, store)
-            query.awaitTermination()
+            catch_up()
+            forget_last_commit(store)
+        catch_up()
     expected = [("a", user, 4, at) for user in ("u", None) for at in (earliest, skipped_hour, last)]
-    assert_same_rows(tuples(store.read(monitors.DELAY_ALERTS).drop("batch")), expected)
-    state = [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
-    assert sorted(state) == [0, 1, 1, 1 + 8]
+    assert_same_rows(tuples(store.read(alerts.DELAY_ALERTS).drop("load_id")), expected)
+    assert sorted(tuples(store.read(alerts.WAITING_ROWS), "order_id")) == [("b",), ("c",)]

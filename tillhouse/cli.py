@@ -13,10 +13,11 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.ingest import reports
 from tillhouse.ingest.load import LOAD_LOG, discard_run, ingest_files, with_ingested
 from tillhouse.ingest.profile import FILE_PROFILES, profile_files
+from tillhouse.marts import people, products, reporting, roas
 from tillhouse.operators.frames import empty_frame
 from tillhouse.plans import publishing
 from tillhouse.plans.daily_run import RUN_METRICS, load_day
-from tillhouse.plans.star_build import build_star, star_inventory
+from tillhouse.plans.star_build import build_star, create_tables, star_inventory
 from tillhouse.quality.gate import QualityGateError, enforce_quality, severity_summary
 from tillhouse.quality.metrics import table_sizes
 from tillhouse.quality.staging_checks import StagingError, require_readiness
@@ -29,6 +30,18 @@ from tillhouse.warehouse.campaigns import stated_costs
 
 log = logging.getLogger(__name__)
 
+VIEWS = {
+    view.name: view
+    for view in (
+        *reporting.REPORTING_VIEWS,
+        *roas.ROAS_VIEWS,
+        *roas.TIME_SERIES_VIEWS,
+        roas.CAMPAIGN_DISCOUNT_COST,
+        products.PRODUCT_TYPE_MONTHLY_SALES,
+        people.STAFF_DELIVERY_PERFORMANCE,
+        people.CUSTOMER_COHORT_RETENTION,
+    )
+}
 ORDER_LOADS = {
     "upsert": order_loads.upsert_orders,
     "changed-only": order_loads.upsert_changed_orders,
@@ -71,6 +84,12 @@ class Job:
         return empty_frame(spark, landing.LANDED_COLUMNS)
 
 
+def _setup(job: Job) -> DataFrame:
+    """create all layers and tables that are absent, and register them"""
+    create_tables(job.store)
+    return star_inventory(job.store)
+
+
 def _daily(job: Job) -> DataFrame:
     """ingest, load dimensions and orders, check quality and record metrics"""
     load_day(job.history, job.files, job.store, job.run_at, job.calendar, job.options.since)
@@ -142,12 +161,18 @@ def _roas(job: Job) -> DataFrame:
     return coverage
 
 
+def _report(job: Job) -> DataFrame:
+    """show the top of the report that --view names"""
+    return VIEWS[job.options.view].first_rows(job.store, job.options.rows)
+
+
 def _sizes(job: Job) -> DataFrame:
     """show the size of every staged and warehouse table"""
     return table_sizes(job.staging, job.store).orderBy("layer", "size_rank")
 
 
 COMMANDS: dict[str, Callable[[Job], DataFrame]] = {
+    "setup": _setup,
     "daily": _daily,
     "ingest": _ingest,
     "discard": _discard,
@@ -158,6 +183,7 @@ COMMANDS: dict[str, Callable[[Job], DataFrame]] = {
     "quality": _quality,
     "publish": _publish,
     "roas": _roas,
+    "report": _report,
     "sizes": _sizes,
 }
 
@@ -171,7 +197,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         session_builder(f"tillhouse {options.command}").getOrCreate(), options.warehouse, options.catalog
     )
     try:
-        COMMANDS[options.command](Job(options, store)).show(truncate=False)
+        COMMANDS[options.command](Job(options, store)).show(options.rows, truncate=60)
     except (StagingError, QualityGateError) as stop:
         log.error("Stopped: %s", stop)
         return 1
@@ -196,6 +222,10 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
         "--since", type=datetime.fromisoformat, help="for daily: work in only the rows loaded since then"
     )
     parser.add_argument("--run-id", help="for ingest and discard")
+    parser.add_argument(
+        "--view", choices=VIEWS, default="dashboard_summary", metavar="NAME", help="for report: %(choices)s"
+    )
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to print (default: 20)")
     parser.add_argument("--mode", choices=ORDER_LOADS, default="upsert", help="for orders")
     parser.add_argument(
         "--cost-list", help="for roas: CSV of campaign_name and spend, to use instead of the staged spend"

@@ -22,6 +22,7 @@ STAFF_DELIVERY_PERFORMANCE = View(
     FROM handled JOIN {{dim_staff}} USING (staff_id)
     WHERE is_current
     """,
+    order_by="year DESC, on_time_rate DESC, staff_id",
 )
 
 # Customers by the month of their first order, followed through later months. Both windows run
@@ -45,4 +46,5 @@ CUSTOMER_COHORT_RETENTION = View(
            {percent("active_customers", "cohort_size")} AS retention_pct, revenue
     FROM (SELECT *, max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size FROM cohorts)
     """,
+    order_by="cohort_month, months_since",
 )

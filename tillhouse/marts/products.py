@@ -31,6 +31,7 @@ PRODUCT_TYPE_MONTHLY_SALES = View(
     FROM (SELECT *, sum(revenue) OVER (PARTITION BY sales_month) AS month_revenue FROM by_type)
     WINDOW earlier AS (PARTITION BY product_type ORDER BY sales_month)
     """,
+    order_by="sales_month DESC, revenue DESC, product_type",
 )
 
 

@@ -45,6 +45,7 @@ CUSTOMER_SEGMENTS = View(
            {percent("customer_count", "overall.customer_count")} AS customer_percentage
     FROM {_with_overall("segments", "customer_count", "total_orders", "total_revenue", "units")}
     """,
+    order_by="total_revenue DESC, job_level",
 )
 
 # Revenue, reach and punctuality by merchant name; branches that share a name share a row.
@@ -72,6 +73,7 @@ MERCHANT_PERFORMANCE = View(
            {percent("on_time_deliveries", "total_orders")} AS on_time_delivery_rate
     FROM {_with_overall("merchants", "total_orders", "unique_customers", "total_revenue", "on_time_deliveries")}
     """,
+    order_by="total_revenue DESC, merchant_name",
 )
 
 # Each day's sales with its campaign results. In the amounts an order counts once per campaign
@@ -106,6 +108,7 @@ DASHBOARD_SUMMARY = View(
            daily_campaign_revenue
     FROM days
     """,
+    order_by="full_date DESC",
 )
 
 # One wide row per order. Every join is outer and on a unique key, so no order is lost or doubled.
@@ -131,6 +134,7 @@ ORDERS_WITH_DIMENSIONS = View(
     LEFT JOIN {{dim_date}} ordered ON ordered.date_key = o.order_date_key
     LEFT JOIN {{dim_date}} due ON due.date_key = o.estimated_arrival_key
     """,
+    order_by="order_date NULLS LAST, order_id",
 )
 
 REPORTING_VIEWS = (CUSTOMER_SEGMENTS, MERCHANT_PERFORMANCE, DASHBOARD_SUMMARY, ORDERS_WITH_DIMENSIONS)

@@ -53,6 +53,7 @@ CAMPAIGN_EFFECTIVENESS = View(
                AS profit_margin_pct
     FROM results JOIN offers USING (offer)
     """,
+    order_by="total_revenue DESC, campaign_name",
 )
 
 # One row per effectiveness row and campaign of its name, rated by the unrounded return.
@@ -67,6 +68,7 @@ CAMPAIGN_ROAS = View(
     FROM {{campaign_effectiveness}}
     JOIN (SELECT campaign_name FROM {{dim_campaign}} WHERE is_current) USING (campaign_name)
     """,
+    order_by="if(campaign_cost > 0, total_revenue / campaign_cost, 0) DESC, campaign_name",
 )
 
 # Campaigns that have a cost, rated by the rounded figures that the report shows.
@@ -80,6 +82,7 @@ CAMPAIGN_ROAS_RATING = View(
     FROM {{campaign_effectiveness}}
     WHERE campaign_cost > 0
     """,
+    order_by="roas DESC, campaign_name",
 )
 
 # One row per campaign name and month with orders. Every month is charged the name's whole cost.
@@ -109,6 +112,7 @@ MONTHLY_ROAS = View(
            year(month_year) AS year
     FROM months
     """,
+    order_by="month_year DESC, monthly_roas DESC, campaign_name",
 )
 
 # Moving average and change. A window holds one row per month; months without orders are skipped.
@@ -131,6 +135,7 @@ ROAS_TRENDS = View(
            {ladder("monthly_roas >=", *MONTHLY_LEVEL)} AS performance_level
     FROM framed
     """,
+    order_by="campaign_name, month_year",
 )
 
 # Level and consistency over all months. The variance comes from exact sums, in half-hundredths,
@@ -157,6 +162,7 @@ CAMPAIGN_ROAS_TREND_SUMMARY = View(
            {ladder("deviation <= 200 *", *CONSISTENCY)} AS consistency_rating
     FROM spread
     """,
+    order_by="avg_roas DESC, campaign_name",
 )
 
 # The money given away: the stated percentage of the revenue of orders that took the offer.
@@ -177,6 +183,7 @@ CAMPAIGN_DISCOUNT_COST = View(
     )
     SELECT *, CAST(availed_revenue * discount_pct * 0.01 AS {MONEY}) AS discount_cost FROM campaigns
     """,
+    order_by="discount_cost DESC, campaign_id",
 )
 
 ROAS_VIEWS = (CAMPAIGN_EFFECTIVENESS, CAMPAIGN_ROAS, CAMPAIGN_ROAS_RATING)

@@ -12,11 +12,15 @@ from tillhouse.storage.table import PRESENTATION, Table, Tables
 
 @dataclass(frozen=True)
 class View:
-    """Spark SQL in which ``{name}`` stands for the input table or view of that name."""
+    """Spark SQL in which ``{name}`` stands for the input table or view of that name.
+
+    A view is unsorted, so that queries over it pay for no sort. ``order_by`` is how people read it.
+    """
 
     name: str
     inputs: tuple[Table | View, ...]
     sql: str
+    order_by: str
     layer: str = PRESENTATION
 
     def over(self, tables: Tables) -> DataFrame:
@@ -24,6 +28,10 @@ class View:
         frames = {part.name: part.over(tables) if isinstance(part, View) else tables.read(part) for part in self.inputs}
         return tables.spark.sql(self.sql, **frames)
 
+    def first_rows(self, tables: Tables, count: int) -> DataFrame:
+        """The top of the report in reading order."""
+        return tables.spark.sql(f"SELECT * FROM {{rows}} ORDER BY {self.order_by}", rows=self.over(tables)).limit(count)
+
     def publish(self, store: TableStore) -> None:
         """Register the report in the store's catalog, where it follows every later load.
 

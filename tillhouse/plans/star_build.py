@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
+from tillhouse.ingest.load import FEED_TABLES
 from tillhouse.marts.daily import DAILY_SALES, refresh_daily_sales
 from tillhouse.marts.reporting import CUSTOMER_SEGMENTS
 from tillhouse.marts.roas import CAMPAIGN_EFFECTIVENESS
@@ -34,6 +35,12 @@ _STAR = {
 _EXPECTED_TO_HAVE_ROWS = (CUSTOMER.table, PRODUCT.table, DIM_DATE, FACT_ORDERS)
 
 
+def create_tables(store: TableStore) -> None:
+    """Create the staging and star tables that are absent, and register all of them in the catalog."""
+    tables = (*FEED_TABLES.values(), *DIMENSION_TABLES, *_STAR["Facts"], DAILY_SALES)
+    side_by_side(store.spark, [partial(store.create, table) for table in tables])
+
+
 def load_for_reporting(
     staging: Staging, store: TableStore, run_at: datetime, calendar: Calendar = DEFAULT_CALENDAR
 ) -> None:

@@ -1,8 +1,9 @@
 """Upserts, insert-only loads and summary refreshes that rewrite as little as they can."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import is_one_of, project
 from tillhouse.storage.scratch import Scratch
@@ -57,9 +58,13 @@ def upsert(
             store.replace_partitions(table, untouched_rows.unionByName(new_rows), touched)
 
 
-def insert_new(store: TableStore, table: Table, incoming: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows, at most one per key, whose key is not stored. Stored files stay as they are."""
-    store.append(table, incoming.join(store.read(table), list(keys), "left_anti"))
+def insert_new(store: TableStore, table: Table, incoming: DataFrame, keys: Iterable[str], among: str = "true") -> None:
+    """Append the rows, at most one per key, whose key is not stored. Stored files stay as they are.
+
+    Nulls in a key equal each other. ``among`` may rule out stored rows that cannot match.
+    """
+    same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in keys))
+    store.append(table, incoming.alias("new").join(store.read(table).where(among).alias("old"), same_key, "left_anti"))
 
 
 def refresh_summary(

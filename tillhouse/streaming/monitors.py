@@ -1,7 +1,6 @@
-"""Watch incoming rows for late deliveries and for bad price lines."""
+"""Watch incoming price lines for bad values."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import quantity_number
@@ -9,24 +8,6 @@ from tillhouse.operators.frames import named, project
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import AUDIT, Table
 from tillhouse.streaming.runner import start
-from tillhouse.warehouse.sales import TOLERATED_DELAY_DAYS
-
-# A delay report belongs to a header if it is loaded within this many days before or after it.
-DAYS_BEFORE_HEADER = 7
-DAYS_AFTER_HEADER = 30
-
-DELAY_ALERTS = Table(
-    AUDIT,
-    "delay_alerts",
-    {
-        "order_id": "string",
-        "user_id": "string",
-        "delay_in_days": "int",
-        "reported_at": "timestamp_ntz",
-        "batch": "bigint",
-    },
-    partition_by="batch",
-)
 
 _LINE_FAULTS = {
     "missing_order_ids": "order_id IS NULL",
@@ -41,45 +22,6 @@ LINE_QUALITY = Table(
 )
 
 
-def delay_alerts(headers: DataFrame, delays: DataFrame, lateness: str = "1 day", salts: int = 8) -> DataFrame:
-    """Match a stream of delay reports to a stream of headers; each alert comes out once.
-
-    Both streams must arrive in order of ``loaded_at``, give or take ``lateness``. Spark then
-    forgets rows that are too old to match. Copies are dropped before the join, and the headers of
-    one order are spread over ``salts`` tasks, to each of which its few long delays are sent.
-    """
-    sent = project(headers, "order_id", "user_id", sent_at="loaded_at", sent="timestamp(loaded_at)")
-    sent = sent.where("order_id IS NOT NULL").withWatermark("sent", lateness).dropDuplicates()
-    late = delays.where(f"order_id IS NOT NULL AND delay_in_days > {TOLERATED_DELAY_DAYS}")
-    late = project(late, "order_id", "delay_in_days", reported_at="loaded_at", reported="timestamp(loaded_at)")
-    late = late.withWatermark("reported", lateness).dropDuplicates()
-
-    salted = project(sent, "*", salt=f"pmod(hash(user_id), {salts})").alias("h")
-    copied = project(late, "*", salt=f"explode(sequence(0, {salts - 1}))").alias("d")
-    # Watermarks need zoned times, which daylight saving can shift. They bound the state with a
-    # day to spare, and the zoneless times decide.
-    meet = f"h.order_id = d.order_id AND h.salt = d.salt AND {_near('reported', 'sent', spare_days=1)}"
-    pairs = salted.join(copied, F.expr(meet)).where(_near("reported_at", "sent_at"))
-    alerts = pairs.select("h.order_id", "user_id", "delay_in_days", "reported_at", "reported")
-    return alerts.dropDuplicates().drop("reported")
-
-
-def raise_delay_alerts(
-    headers: DataFrame, delays: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Append :func:`delay_alerts` to a table. Each batch is a partition, which a replay replaces."""
-
-    def append_batch(alerts: DataFrame, number: int) -> None:
-        store.replace_partitions(DELAY_ALERTS, project(alerts, "*", batch=str(number)), [str(number)])
-
-    return start(delay_alerts(headers, delays), store, DELAY_ALERTS.name, append_batch, every=every, large_state=True)
-
-
-def _near(reported: str, sent: str, spare_days: int = 0) -> str:
-    before, after = DAYS_BEFORE_HEADER + spare_days, DAYS_AFTER_HEADER + spare_days
-    return f"{reported} >= {sent} - INTERVAL {before} DAYS AND {reported} <= {sent} + INTERVAL {after} DAYS"
-
-
 def line_quality(line_prices: DataFrame) -> DataFrame:
     """Faults in price lines by load day, with an alert if over a tenth of the day's rows have any."""
     lines = project(line_prices, "order_id", "price", units=quantity_number("quantity"), load_date="date(loaded_at)")
