@@ -65,12 +65,10 @@ def as_workbook(header, rows, shared_strings=True):
         return f'<c r="{place}" t="inlineStr"><is>{text}</is></c>'
 
     grid = [[None, *header], *([place, *row] for place, row in enumerate(rows))]
-    data = "".join(
-        f'<row r="{number}">' + "".join(
-            cell(f"{chr(65 + column)}{number}", value) for column, value in enumerate(row)
-        ) + "</row>"
-        for number, row in enumerate(grid, start=1)
-    )
+    data = ""
+    for number, row in enumerate(grid, start=1):
+        cells = "".join(cell(f"{chr(65 + column)}{number}", value) for column, value in enumerate(row))
+        data += f'<row r="{number}">{cells}</row>'
     links = {
         "a": ("worksheet", "worksheets/sheet1.xml"),
         "b": ("worksheet", "/xl/worksheets/data.xml"),

@@ -22,12 +22,11 @@ BUYERS = f"count(*), count(DISTINCT {strict_number('user_id', 'USER')}) FROM ({D
 
 
 def test_distinct_buyers(spark, folder):
+    by_period = "SELECT date_trunc('%s', transaction_date)::DATE, " + BUYERS + " GROUP BY 1"
     exact = {
         (grain, start): counts
         for grain in ("day", "month", "year")
-        for start, *counts in duck(folder).sql(
-            f"SELECT date_trunc('{grain}', transaction_date)::DATE, {BUYERS} GROUP BY 1"
-        ).fetchall()
+        for start, *counts in duck(folder).sql(by_period % grain).fetchall()
     }
     rows = tuples(queries.approx_distinct_customers(spark, folder))
     assert len(rows) == len(exact)
@@ -39,9 +38,8 @@ def test_distinct_buyers(spark, folder):
 def test_sketches_answer_any_span(spark, store, sample_folder):
     estimates.store_buyer_sketches(Staging.from_folder(spark, sample_folder), store)
     (found,) = tuples(estimates.buyers_between(store.read(estimates.DAILY_BUYERS), date(2021, 3, 7), date(2022, 8, 1)))
-    (exact,) = duck(sample_folder).sql(
-        f"SELECT {BUYERS} WHERE transaction_date BETWEEN '2021-03-07' AND '2022-08-01'"
-    ).fetchall()
+    in_span = f"SELECT {BUYERS} WHERE transaction_date BETWEEN '2021-03-07' AND '2022-08-01'"
+    (exact,) = duck(sample_folder).sql(in_span).fetchall()
     assert found == (exact[0], pytest.approx(exact[1], rel=0.05))
 
 
@@ -65,9 +63,8 @@ def test_table_statistics(spark, folder):
     )
     connection = duck(folder)
     for table, column, *found in rows:
-        ((size, filled, distinct),) = connection.sql(
-            f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
-        ).fetchall()
+        counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+        ((size, filled, distinct),) = connection.sql(counts).fetchall()
         assert found == [size, size - filled, pytest.approx(distinct, rel=0.2, abs=2)]
 
 

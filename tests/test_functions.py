@@ -59,9 +59,8 @@ def test_ratio_is_exact_where_double_rounding_is_not(spark):
 
 
 def test_division_by_zero_is_null(spark):
-    assert evaluate(
-        spark, numbers.percent("a", "b"), [(1, 0), (1, 3)], a="bigint", b="bigint"
-    ) == [None, Decimal("33.33")]
+    found = evaluate(spark, numbers.percent("a", "b"), [(1, 0), (1, 3)], a="bigint", b="bigint")
+    assert found == [None, Decimal("33.33")]
 
 
 def test_mean_of_cents_survives_a_product_beyond_64_bits(spark):

@@ -78,9 +78,8 @@ def test_a_saved_model_scores_orders_that_have_no_label_yet(spark, edge_folder,
     expected = dict(
         tuples(queries.delivery_delay_model(spark, edge_folder, model_path=path), "order_id", "delay_probability")
     )
-    orders = outcomes.delay_examples(
-        LiveStar.from_folder(spark, edge_folder)
-    ).where("order_date >= '2024-01-01'").drop("delayed")
+    examples = outcomes.delay_examples(LiveStar.from_folder(spark, edge_folder))
+    orders = examples.where("order_date >= '2024-01-01'").drop("delayed")
     scored = PropensityModel.load(spark, outcomes.DELAY, path).score(orders)
     assert dict(tuples(scored, "order_id", "probability")) == pytest.approx(expected)
 

@@ -121,7 +121,7 @@ def compare(spark, query, folder):
             assert all(value > 0 for value in values) and len(set(values)) == len(values)
 
 
-@pytest.mark.parametrize("tables", ["sample", "edge", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["edge", "empty", "sample"])
 def test_result_matches_duckdb(comparisons, query, tables):
     comparisons[query, tables].result()

@@ -94,9 +94,8 @@ def test_costs_outlast_later_loads_and_new_campaigns_get_the_defaults(spark, sto
     assert "campaign_cost" not in store.read(CAMPAIGN.table).columns
     campaigns.apply_costs(campaigns.stated_costs(staging_of(spark)), store, JUNE)
     load("1", "2")
-    assert sorted(
-        tuples(store.read(CAMPAIGN.table), "campaign_id", "campaign_cost", "cost_type", "cost_last_updated")
-    ) == [
+    costs = tuples(store.read(CAMPAIGN.table), "campaign_id", "campaign_cost", "cost_type", "cost_last_updated")
+    assert sorted(costs) == [
         (1, 100000, "digital_marketing", JUNE),
         (2, 0, "marketing", None),
     ]

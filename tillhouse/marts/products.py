@@ -43,9 +43,8 @@ def top_products(tables: Tables, places: int = 10) -> DataFrame:
     sales = project(_known_sales(tables.read(FACT_SALES)), "*", sales_month="trunc(order_date, 'month')")
     totals = named(revenue="sum(net_amount)", units="sum(quantity)", orders="count(DISTINCT order_id)")
     place = "row_number() OVER (PARTITION BY sales_month ORDER BY revenue DESC, product_id)"
-    leaders = project(
-        sales.groupBy("sales_month", "product_id").agg(*totals), "*", place=place
-    ).where(f"place <= {places}")
+    ranked = project(sales.groupBy("sales_month", "product_id").agg(*totals), "*", place=place)
+    leaders = ranked.where(f"place <= {places}")
     names = tables.read(PRODUCT.table).where("is_current").select("product_id", "product_name")
     return leaders.join(names, "product_id", "left").selectExpr(
         "sales_month", "place", "product_id", "product_name", "revenue", "units", "orders"

@@ -60,9 +60,8 @@ def recommend(bought: DataFrame, scratch: Scratch, places: int = 10) -> DataFram
     )
     new = entries.groupBy("customer_id", "product_id").agg(*named(best="max(score)", owned="bool_or(score IS NULL)"))
     place = "row_number() OVER (PARTITION BY customer_id ORDER BY best DESC, product_id) AS place"
-    return new.where("NOT owned").selectExpr(
-        "customer_id", place, "product_id", "best AS score"
-    ).where(f"place <= {places}")
+    ranked = new.where("NOT owned").selectExpr("customer_id", place, "product_id", "best AS score")
+    return ranked.where(f"place <= {places}")
 
 
 def _bestseller_lists(bought: DataFrame, scratch: Scratch) -> DataFrame:

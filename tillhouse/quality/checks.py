@@ -104,9 +104,8 @@ def _fact_checks(frames: dict[str, DataFrame], run_date: date) -> list[CheckResu
     name, rules = FACT_ORDERS.name, business_rules(run_date)
     if name not in frames:
         return []
-    orders, *broken = frames[name].selectExpr(
-        "count(*)", *(f"count_if({rule.broken_if})" for rule in rules)
-    ).collect()[0]
+    counts = frames[name].selectExpr("count(*)", *(f"count_if({rule.broken_if})" for rule in rules))
+    orders, *broken = counts.collect()[0]
     return [
         CheckResult("row_count", name, "", CRITICAL, int(orders == 0)),
         *(

@@ -82,9 +82,8 @@ def duplicate_keys(staging: Staging) -> DataFrame:
         return project(staging[name], table_name=f"'{name}'", key=keys[name], values=f"array({', '.join(values)})")
 
     distinct = union_all(map(statements, keys)).where("key IS NOT NULL").groupBy("table_name", "key", "values").count()
-    repeated = distinct.groupBy("table_name", "key").agg(
-        *named(copies="sum(count)", variants="count(*)")
-    ).where("copies > 1")
+    per_key = distinct.groupBy("table_name", "key").agg(*named(copies="sum(count)", variants="count(*)"))
+    repeated = per_key.where("copies > 1")
     totals = repeated.groupBy("table_name").agg(
         *named(duplicate_keys="count(*)", surplus_rows="sum(copies - 1)", conflicting_keys="count_if(variants > 1)")
     )
