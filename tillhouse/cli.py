@@ -193,9 +193,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    store = TableStore(
-        session_builder(f"tillhouse {options.command}").getOrCreate(), options.warehouse, options.catalog
-    )
+    spark = session_builder(f"tillhouse {options.command}").getOrCreate()
+    store = TableStore(spark, options.warehouse, options.catalog)
     try:
         COMMANDS[options.command](Job(options, store)).show(options.rows, truncate=60)
     except (StagingError, QualityGateError) as stop:

@@ -79,9 +79,8 @@ def feed_status(store: TableStore) -> DataFrame:
     newest = "max(if(status = 'loaded', landed_at, NULL))"
     files = store.read(LOAD_LOG).groupBy("feed").agg(*named(**_FILES_BY_STATUS, last_landed_at=newest))
     counts = (f"coalesce({name}, 0) AS {name}" for name in _FILES_BY_STATUS)
-    return staged_row_counts(store).join(files, "feed", "left").selectExpr(
-        "feed", *counts, "staged_rows", "last_landed_at"
-    )
+    feeds = staged_row_counts(store).join(files, "feed", "left")
+    return feeds.selectExpr("feed", *counts, "staged_rows", "last_landed_at")
 
 
 def _all_feeds(spark: SparkSession) -> DataFrame:

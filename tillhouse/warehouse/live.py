@@ -23,7 +23,7 @@ _DIMENSIONS = {dimension.table.name: dimension for dimension in DIMENSIONS}
 
 
 class LiveStar:
-    """Gives each warehouse table as a first load would store it, but as a lazy plan over staging.
+    """Gives each warehouse table with the values that a first load would store, as a plan over staging.
 
     A report over it is a single Spark query, from which the optimizer drops every feed and lookup
     that the report does not use. Surrogate keys are 64-bit hashes of the 64-bit natural ids. They

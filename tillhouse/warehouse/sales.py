@@ -65,7 +65,7 @@ def sales_facts(staging: Staging, tables: Tables, calendar: Calendar = DEFAULT_C
     """
     prices = staging["line_prices"].where("order_id IS NOT NULL")
     hot_orders, hot_lines = hot_keys(prices, ["order_id"], _LINE)
-    lines = with_member_keys(_lines(staging, hot_lines), tables, [PRODUCT])
+    lines = with_member_keys(_lines(staging, prices, hot_lines), tables, [PRODUCT])
     orders = _order_context(staging, tables, calendar)
     amount = f"CAST(coalesce(price * units, 0) AS {MONEY})"
     return project(
@@ -91,9 +91,9 @@ def reload_sales(staging: Staging, store: TableStore, run_at: datetime, calendar
     log.info("Sales fact reloaded with %d rows", store.read(FACT_SALES).count())
 
 
-def _lines(staging: Staging, hot_lines: list[int]) -> DataFrame:
+def _lines(staging: Staging, prices: DataFrame, hot_lines: list[int]) -> DataFrame:
     """Price lines with their products, and one empty line for each order that has none."""
-    prices = project(staging["line_prices"], *_LINE, "price", units=quantity_number("quantity"), position=SCAN_POSITION)
+    prices = project(prices, *_LINE, "price", units=quantity_number("quantity"), position=SCAN_POSITION)
     products = derive(staging["line_products"], product_id=PRODUCT.number("product_id"))
     paired = lookup(prices, latest_rows(products, _LINE, ["product_id"]), _LINE, hot=hot_lines)
     ordered, priced = (rows.select("order_id").distinct() for rows in (staging["order_headers"], prices))
