@@ -5,15 +5,20 @@ import re
 import pytest
 
 from tillhouse.analytics import queries as analytics
+from tillhouse.cli import VIEWS
 from tillhouse.marts import queries as marts
+from tillhouse.operators.frames import project
 from tillhouse.quality import queries as quality
 from tillhouse.schedule import YEAR_START
 from tillhouse.session import configured
 from tillhouse.sources.decode import decode
 from tillhouse.sources.landing import described, read_landed_table
 from tillhouse.sources.staging import Staging
+from tillhouse.warehouse.campaigns import COSTED_CAMPAIGNS, FACT_CAMPAIGN_PERFORMANCE
+from tillhouse.warehouse.dimensions import DIMENSION_TABLES
 from tillhouse.warehouse.members import customers
-from tillhouse.warehouse.orders import orders_by_join
+from tillhouse.warehouse.orders import FACT_ORDERS, orders_by_join
+from tillhouse.warehouse.sales import FACT_SALES
 
 LAZY_QUERIES = [
     marts.dashboard_summary,
@@ -72,6 +77,16 @@ def test_top_products_are_limited_before_their_shuffle(spark, sample_folder):
     assert re.search("WindowGroupLimit .*Partial", plan_of(marts.top_products_by_month(spark, sample_folder)))
 
 
+def test_the_top_of_a_report_needs_no_full_sort(store):
+    for table in (*DIMENSION_TABLES, COSTED_CAMPAIGNS, FACT_ORDERS, FACT_SALES, FACT_CAMPAIGN_PERFORMANCE):
+        ones = project(
+            store.spark.range(1), **{column: f"try_cast('1' AS {kind})" for column, kind in table.columns.items()}
+        )
+        store.replace(table, ones)
+    for view in VIEWS.values():
+        assert "TakeOrderedAndProject" in plan_of(view.first_rows(store, 5)), view.name
+
+
 def test_csv_and_json_are_decoded_without_python(spark, sample_folder):
     files = described(read_landed_table(spark, sample_folder))
     assert not re.findall("Python|Arrow", plan_of(decode(files, ["csv", "json"])))
