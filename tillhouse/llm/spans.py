@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import derive, named
 
-SPANS = "array<struct<first bigint, end bigint>>"
-
 
 def merged_spans(spans: DataFrame, **aggregates: str) -> DataFrame:
     """Merge the spans of each ``key`` that overlap or touch, with further SQL aggregates over each merged one."""
