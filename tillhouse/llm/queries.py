@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.byte_pair_encoding import BytePairModel
 from tillhouse.llm.decontamination import contamination
 from tillhouse.llm.jaccard_join import near_duplicate_groups
+from tillhouse.llm.language import UNDETERMINED, fit_dictionaries, identify_language
+from tillhouse.llm.license_templates import MENTIONS
+from tillhouse.llm.licenses import find_licenses
+from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.quality import fit_quality_rules, quality_score
 from tillhouse.llm.repeated_passages import cut_repeated_passages
 from tillhouse.llm.sentence_pieces import PieceModel
+from tillhouse.llm.token_files import read_tokens, write_tokens
 from tillhouse.llm.word_encoding import tokenizer_file
 from tillhouse.operators.frames import project
 from tillhouse.sources.staging import table_path
+from tillhouse.storage.scratch import new_work_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,11 +55,58 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", "ids", F.expr("bigint(size(ids)) AS n_tokens"), restored.alias("round_trip"))
 
 
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from the token files that the corpus was written to."""
+    path, model = new_work_folder(spark), BytePairModel.load(tokenizer_file(BYTE_PAIR_MODEL))
+    write_tokens(read_table(spark, folder, "documents"), path, model.encode_batch, END_ID)
+    return project(read_tokens(spark, path), "doc_id", "start", n_tokens="length(ids) DIV 4", ids_crc32="crc32(ids)")
+
+
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the passages of 50 words or more that an earlier document has."""
     return cut_repeated_passages(read_table(spark, folder, "documents"))
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without its host's template and other furniture."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_words")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's closest language, learnt without the ``held_out`` fifth, and whether its margin is too narrow."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    found = identify_language("text", fit_dictionaries(documents.where(~held_out)))
+    return project(
+        documents.select("doc_id", held_out.alias("held_out"), found.alias("found")),
+        "doc_id",
+        "held_out",
+        lang_pred="found.closest",
+        score="found.score",
+        rejected=f"found.language = '{UNDETERMINED}'",
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences. The ``base`` columns cover the one-line mentions, and ``score`` is the best match."""
+
+    def listed(matches: str) -> str:
+        return f"array_join(array_sort(array_distinct({matches}.label)), ',')"
+
+    found = find_licenses(read_table(spark, folder, "documents"))
+    return project(
+        project(found, "*", base=f"filter(matches, match -> match.template < {len(MENTIONS)})"),
+        "doc_id",
+        "n_words",
+        n_base="bigint(size(base))",
+        first_word="array_min(base.first)",
+        last_word="array_max(base.first)",
+        base_labels=listed("base"),
+        labels=listed("matches"),
+        score="coalesce(array_max(matches.similarity), 0D)",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words lie in 10-word windows of benchmark items, and of which items."""
     return project(
