@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import landed, staging_of, tuples
 from tillhouse.ingest import load, profile
 from tillhouse.ingest.load import DISCARDED_LOADS, FEED_TABLES, LOAD_LOG, discard_run, ingest_files, with_ingested
-from tillhouse.sources.landing import described, scan_landing_folder, with_feed_by_prefix
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.warehouse.members import customers
 
 JOBS = FEED_TABLES["user_job"]
@@ -26,7 +26,16 @@ def test_a_file_is_loaded_once_whatever_the_run_is_called(store):
     ingest(store, FIRST, "a")
     ingest(store, FIRST, "a")
     ingest(store, FIRST | SECOND, "b", landed_at=datetime(2030, 1, 1))
-    assert runs(store) == ["a", "a", "b", "b"] and runs(store, LOAD_LOG) == ["a", "b"]
+    assert runs(store) == ["a", "a", "b", "b"]
+    assert sorted(tuples(store.read(LOAD_LOG), "run_id", "status")) == [("a", "loaded"), ("b", "loaded"), ("b", "repeat")]
+
+
+def test_new_bytes_at_a_known_path_load_once_even_with_the_same_time(store):
+    (path,) = FIRST
+    fresh = {path: b"user_id\nUSER2\n"}
+    for run_id, contents in (("a", FIRST), ("b", fresh), ("c", fresh), ("d", FIRST)):
+        ingest(store, contents, run_id)
+    assert runs(store) == ["a", "a", "b"]
 
 
 def test_a_run_for_one_feed_leaves_other_files_for_later(spark, store):
@@ -48,7 +57,7 @@ def test_a_failed_file_is_reported_and_retried_when_it_lands_again(store, caplog
 
 def test_rows_of_a_run_that_died_before_its_log_do_not_double(store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(load, "file_outcomes", lambda *_: 1 / 0)
+        patch.setattr(load, "_judged", lambda *_: 1 / 0)
         ingest(store, FIRST, "a")
     assert with_ingested(staging_of(store.spark), store)["customer_records"].isEmpty()
     ingest(store, FIRST, "b")
@@ -83,9 +92,7 @@ def test_a_real_folder_is_searched_in_depth(spark, store, tmp_path):
     for name in ("mon+day/Customer Dept/user_job.csv", "tuesday/x/y/user_job2.CSV", "tuesday/user_job_3.pickle"):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(b"user_id,birthdate\nUSER1,1990-01-01\n")
-    files = scan_landing_folder(spark, str(root))
-    assert {feed for (feed,) in tuples(described(files), "feed")} == {"user", "user_job"}
-    ingest_files(with_feed_by_prefix(files), store, "a")
+    ingest_files(LandingFolder(spark, str(root)), store, "a")
     assert sorted(tuples(store.read(LOAD_LOG), "path", "drop_name", "status")) == [
         ("mon+day/Customer Dept/user_job.csv", "mon+day", "loaded"),
         ("tuesday/user_job_3.pickle", "tuesday", "skipped"),

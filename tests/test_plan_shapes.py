@@ -91,3 +91,9 @@ def test_csv_and_json_are_decoded_without_python(spark, sample_folder):
     files = described(read_landed_table(spark, sample_folder))
     assert not re.findall("Python|Arrow", plan_of(decode(files, ["csv", "json"])))
     assert "Exchange" not in plan_of(decode(files, ["csv"]))
+
+
+def test_packed_files_are_scanned_once_and_json_is_not_regrouped(spark, sample_folder):
+    files = described(read_landed_table(spark, sample_folder))
+    assert plan_of(decode(files)).count("FileScan") == 1
+    assert not re.findall("Exchange|Aggregate", plan_of(decode(files, ["json"])))

@@ -5,9 +5,9 @@ from functools import partial
 
 import pytest
 
-from tests.helpers import assert_same_rows, landed, staging_of, tuples
+from tests.helpers import assert_same_rows, landed, staging_of, tuples, write_tables
 from tillhouse import cli
-from tillhouse.ingest.load import DISCARDED_LOADS, FEED_TABLES
+from tillhouse.ingest.load import DISCARDED_LOADS, FEED_TABLES, with_ingested
 from tillhouse.marts import reporting, roas
 from tillhouse.marts.view import published
 from tillhouse.operators.frames import derive
@@ -17,6 +17,7 @@ from tillhouse.plans.queries import daily_warehouse_run
 from tillhouse.plans.star_build import load_for_reporting
 from tillhouse.quality.checks import CHECKED_TABLES
 from tillhouse.quality.gate import QUALITY_ISSUES, REPORT_FOLDER, QualityGateError, enforce_quality
+from tillhouse.quality.metrics import monthly_reconciliation
 from tillhouse.quality.staging_checks import StagingError
 from tillhouse.schedule import RUN_AT
 from tillhouse.session import side_by_side
@@ -25,7 +26,8 @@ from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.campaigns import apply_costs, stated_costs
 from tillhouse.warehouse.dimensions import CUSTOMER, DIM_DATE, PRODUCT, STAFF
 from tillhouse.warehouse.live import LiveStar
-from tillhouse.warehouse.orders import FACT_ORDERS
+from tillhouse.warehouse.order_loads import upsert_orders
+from tillhouse.warehouse.orders import FACT_ORDERS, ORDER_COLUMNS
 
 DAY = date(2024, 3, 1)
 DELIVERY = {
@@ -62,11 +64,68 @@ def test_the_next_day_can_be_loaded_incrementally(spark, store):
     run(store)
     next_day = datetime(2024, 3, 2)
     files = landed(spark, {"e/operations/order_data_1.csv": b"order_id,transaction_date\nb,2024-03-02\n"}, next_day)
-    load_day(staging_of(spark), files, store, next_day, since=DAY)
+    load_day(staging_of(spark), files, store, next_day)
     assert dict(tuples(store.read(FACT_ORDERS), "order_id", "updated_at")) == {"a": datetime(2024, 3, 1), "b": next_day}
     assert sorted(tuples(store.read(RUN_METRICS), "total_orders", "todays_orders")) == [(1, 1), (2, 1)]
 
 
+def test_daily_runs_equal_full_upserts_despite_old_file_times_and_a_failed_day(spark, store, monkeypatch):
+    def closed_gate(*_):
+        raise ZeroDivisionError
+
+    headers, full = "d/operations/order_data_1.csv", TableStore.fresh(spark)
+    days = [
+        DELIVERY,
+        {headers: b"order_id,user_id,transaction_date\nb,USER2,2024-01-05\nc,USER1,2024-02-05\n"},
+        {"d/operations/line_item_data_prices_1.csv": b"order_id,price,quantity\nb,99.00,1\n"},
+        {headers: b"order_id,transaction_date\nc,tbd\n"},
+        {headers: b"order_id,transaction_date\na,tbd\n", "d/c/user_job_1.csv": b"user_id\nUSER2\n"},
+        {},
+    ]
+    for number, contents in enumerate(days):
+        day, months = datetime(2024, 3, 1 + number), store.version(FACT_ORDERS).folders
+        files = landed(spark, contents, datetime(2020, 1, 1 + number))
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+                patch.setattr(daily_run, "enforce_quality", closed_gate)
+                load_day(staging_of(spark), files, store, day)
+            continue
+        load_day(staging_of(spark), files, store, day)
+        load_for_reporting(with_ingested(staging_of(spark), store), full, day)
+        assert_same_rows(*(tuples(tables.read(FACT_ORDERS), *ORDER_COLUMNS) for tables in (store, full)))
+    assert dict(tuples(store.read(FACT_ORDERS), "order_id", "customer_id")) == {"a": 1, "b": 2, "c": 1}
+    assert store.version(FACT_ORDERS).folders == months
+
+
+def test_rows_added_to_the_source_history_reach_the_fact(spark, store, tmp_path):
+    for orders in (["old"], ["old", "added"]):
+        folder = write_tables(tmp_path, order_headers=[{"order_id": name, "transaction_date": DAY} for name in orders])
+        load_day(Staging.from_folder(spark, folder), landed(spark, DELIVERY), store, DAY)
+    assert store.read(FACT_ORDERS).count() == 3
+    assert Staging.from_folder(spark, folder).fingerprint() == Staging.from_folder(spark, folder).fingerprint()
+
+
+def test_months_reconcile_after_a_kill_just_before_the_commit(spark, store, monkeypatch):
+    def killed_at_the_fact(table, *change):
+        if table.name == FACT_ORDERS.name and change[1]:
+            raise KeyboardInterrupt
+        TableStore._commit(store, table, *change)
+
+    monkeypatch.setattr(store, "_commit", killed_at_the_fact)
+    with pytest.raises(KeyboardInterrupt):
+        run(store)
+    restarted = TableStore(spark, store.folder.root)
+    assert tuples(monthly_reconciliation(restarted)) == []
+    run(restarted)
+    assert tuples(monthly_reconciliation(restarted)) == [(DAY, 1, 10, 1, 0)]
+
+
+def test_a_reload_from_empty_staging_is_refused(spark, store):
+    upsert_orders(staging_of(spark, order_headers=[{"order_id": "a", "transaction_date": DAY}]), store, RUN_AT)
+    assert cli.main(["orders", "--mode", "full-reload", "--warehouse", store.folder.root, "--catalog", "refused"]) == 1
+    assert store.read(FACT_ORDERS).count() == 1
+
+
 @pytest.mark.parametrize(("missing_feed", "stop"), [("product_list", StagingError), ("staff_data", QualityGateError)])
 def test_a_stopped_run_takes_its_rows_out_and_the_next_one_succeeds(store, missing_feed, stop):
     with pytest.raises(stop):
@@ -84,7 +143,7 @@ def test_a_killed_run_goes_on_after_its_last_finished_step(spark, store, monkeyp
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(daily_run, "upsert_orders", killed)
+        patch.setattr(daily_run, "catch_up_orders", killed)
         run(store)
     for finished_step in ("ingest_files", "load_dimensions"):
         monkeypatch.setattr(daily_run, finished_step, lambda *_: pytest.fail("A finished step ran again."))
@@ -155,7 +214,13 @@ def test_the_commands_take_a_landing_folder_to_published_reports(spark, tmp_path
     steps = ["setup", "profile", "ingest --run-id trial", "discard --run-id trial"]
     steps += ["daily", "dimensions", "orders --mode valid-lines"]
     steps += ["build", "quality", "publish", f"roas --cost-list {tmp_path / 'costs.csv'}", "sizes"]
+    steps += [f"holidays --holiday-list {tmp_path / 'days.csv'}", "publish --full", "retention"]
+    steps += [f"erase --requests {tmp_path / 'requests.csv'}"]
+    (tmp_path / "days.csv").write_text("year,month,day\n,3,1\n")
+    (tmp_path / "requests.csv").write_text("customer_id\n1\n")
     assert [step for step in steps if command(*step.split())] == []
+    assert tuples(spark.table("by_hand_presentation.daily_sales"), "date_category") == [("Holiday",)]
+    assert tuples(spark.table("by_hand_warehouse.dim_customer"), "name") == [(None,)]
     assert tuples(spark.table("by_hand_presentation.campaign_roas"), "roas") == [(2.5,)]
     assert command("report", "--view", "campaign_roas") == 0
     assert "Good (2-3x)" in capsys.readouterr().out

@@ -18,6 +18,7 @@ from tillhouse.warehouse import queries as warehouse
 
 STATEMENTS = {
     warehouse.calendar_coverage: warehouse_sql.CALENDAR_SQL,
+    warehouse.dim_date_load: warehouse_sql.CALENDAR_DAYS_SQL,
     warehouse.dim_customer_load: warehouse_sql.CUSTOMERS_SQL,
     warehouse.dim_product_load: warehouse_sql.PRODUCTS_SQL,
     warehouse.dim_merchant_load: warehouse_sql.MERCHANTS_SQL,

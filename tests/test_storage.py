@@ -1,3 +1,5 @@
+from dataclasses import replace
+from hashlib import md5
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -148,3 +150,23 @@ def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_work_folder(spark)
+
+
+def test_a_small_batch_reads_and_rewrites_a_small_part_of_the_table(spark, store):
+    def records():
+        tracker = spark.sparkContext._jsc.sc()
+        tracker.listenerBus().waitUntilEmpty()
+        jobs = spark.sparkContext.statusTracker()
+        stages = {stage for job in jobs.getJobIdsForGroup("merge") for stage in jobs.getJobInfo(job).stageIds}
+        attempts = [tracker.statusStore().lastStageAttempt(stage) for stage in stages]
+        return sum(stage.inputRecords() for stage in attempts), sum(stage.outputRecords() for stage in attempts)
+
+    table = replace(ITEMS, found_by="id")
+    stock = spark.range(120_000).selectExpr("md5(string(id)) AS id", "1 AS size", "'' AS note", "id % 60 AS shelf")
+    store.replace(table, stock)
+    batch = items(spark, [(md5(str(60 * number).encode()).hexdigest(), 2, "", 0) for number in range(10)])
+    spark.sparkContext.setJobGroup("merge", "ten rows")
+    upsert(store, table, batch, "id", increment=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert all(2000 <= count < 12_000 for count in records())
+    assert store.read(table).where("size = 2").count() == 10

@@ -14,10 +14,10 @@ from tillhouse.ingest.reports import feed_status
 from tillhouse.schedule import RUN_AT
 from tillhouse.session import configured
 from tillhouse.sources.feeds import ORDER_TABLES
-from tillhouse.sources.landing import scan_landing_folder
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.staging import Staging
 from tillhouse.streaming import alerts, monitors, orders
-from tillhouse.streaming.files import ingest_stream
+from tillhouse.streaming.files import ingest_stream, watch_folder
 from tillhouse.streaming.runner import read_stream
 from tillhouse.warehouse.dimensions import load_dimensions
 from tillhouse.warehouse.duckdb_sql import DATED_HEADERS_SQL, ORDER_FACT_SQL
@@ -111,8 +111,12 @@ def test_files_can_land_in_a_plain_folder(spark, store, tmp_path):
     for number in range(2):
         (tmp_path / f"drop{number}").mkdir()
         (tmp_path / f"drop{number}" / "order_delays_1.csv").write_text("order_id,delay_in_days\na,2\n")
-        ingest_stream(scan_landing_folder(spark, str(tmp_path), streaming=True), store).awaitTermination()
+        watch_folder(LandingFolder(spark, str(tmp_path)), store).awaitTermination()
     assert tuples(feed_status(store).where("files_loaded > 0"), "feed", "staged_rows") == [("order_delays", 2)]
+    (tmp_path / "drop0" / "order_delays_1.csv").write_text("order_id,delay_in_days\nb,2\nc,3\n")
+    for _ in range(2):
+        watch_folder(LandingFolder(spark, str(tmp_path)), store).awaitTermination()
+    assert tuples(feed_status(store).where("files_loaded > 0"), "feed", "staged_rows") == [("order_delays", 4)]
 
 
 def test_delay_alerts_keep_their_bounds_across_daylight_saving_and_forget_old_rows(spark, store, tmp_path):
@@ -147,3 +151,26 @@ def test_delay_alerts_keep_their_bounds_across_daylight_saving_and_forget_old_ro
     expected = [("a", user, 4, at) for user in ("u", None) for at in (earliest, skipped_hour, last)]
     assert_same_rows(tuples(store.read(alerts.DELAY_ALERTS).drop("load_id")), expected)
     assert sorted(tuples(store.read(alerts.WAITING_ROWS), "order_id")) == [("b",), ("c",)]
+
+
+def alert_on(spark, store, inbox, headers, delays):
+    deliver(inbox, "order_headers", headers)
+    deliver(inbox, "delivery_delays", delays)
+    streams = (read_stream(spark, inbox, table) for table in ("order_headers", "delivery_delays"))
+    alerts.raise_delay_alerts(*streams, store).awaitTermination()
+
+
+def test_short_delays_also_let_old_headers_go_and_other_days_are_not_rewritten(spark, store, tmp_path):
+    old, recent = datetime(2021, 1, 1), datetime(2024, 1, 1)
+    alert_on(spark, store, tmp_path, [{"order_id": "old", "loaded_at": old}, {"order_id": "new", "loaded_at": recent}], [])
+    before = store.version(alerts.WAITING_ROWS).folders
+    alert_on(spark, store, tmp_path, [], [{"order_id": "new", "delay_in_days": 1, "loaded_at": recent}])
+    assert tuples(store.read(alerts.WAITING_ROWS), "order_id") == [("new",)]
+    assert store.version(alerts.WAITING_ROWS).folders.items() < before.items()
+
+
+def test_a_hot_order_does_not_pair_all_its_headers_and_reports(spark, store, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(seconds=second) for second in range(100_000)]
+    rows = [{"order_id": "hot", "user_id": "u", "delay_in_days": 9, "loaded_at": at} for at in times]
+    alert_on(spark, store, tmp_path, rows, rows)
+    assert store.read(alerts.DELAY_ALERTS).count() == len(times)

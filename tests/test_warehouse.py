@@ -134,11 +134,40 @@ def test_a_refresh_touches_only_affected_months(spark, store):
         ],
         customer_records=[job(1, "") | {"loaded_at": JANUARY}],
     )
+    earlier, later = staging.in_two_loads(JANUARY)
     load_dimensions(staging.loaded_before(JANUARY), store, JANUARY)
-    order_loads.upsert_orders(staging.loaded_before(JANUARY), store, JANUARY)
+    order_loads.catch_up_orders(*earlier, store, JANUARY)
     refresh_daily_sales(store)
     load_dimensions(staging, store, JUNE)
     for expected_months in ({"202302", "202303", "202304", "202305"}, set()):
-        order_loads.refresh_orders(staging, store, JUNE, since=JANUARY)
+        order_loads.catch_up_orders(*later, store, JUNE, drop_undated=True)
         assert refresh_daily_sales(store) == expected_months
     assert_same_rows(tuples(store.read(DAILY_SALES), "month", "daily_customers"), [(1, 0), (3, 0), (4, 1), (6, 0)])
+
+
+def test_costs_applied_on_two_dates_are_booked_once(spark, store):
+    staging = staging_of(spark, campaign_transactions=[{"campaign_id": "1"}])
+    load_dimension(CAMPAIGN, staging, store, JANUARY)
+    for run_at in (JANUARY, JUNE):
+        campaigns.apply_costs(campaigns.stated_costs(staging), store, run_at)
+    assert store.read(campaigns.FACT_CAMPAIGN_COST).count() == 1
+
+
+def test_daily_sales_follow_holidays_and_their_corrections(spark, store):
+    days = [date(2022, 5, 1), date(2023, 5, 1), date(2023, 6, 1)]
+    staging = staging_of(spark, order_headers=[header(str(day), day) for day in days])
+    load_dimensions(staging, store, JUNE)
+    order_loads.upsert_orders(staging, store, JUNE)
+    refresh_daily_sales(store)
+    for year, months, holidays in ((None, {"202205", "202305"}, days[:2]), (2022, {"202305"}, days[:1])):
+        for _ in range(2):
+            dimensions.mark_holidays(store, spark.createDataFrame([(year, 5, 1)] * 2, "year int, month int, day int"))
+        assert refresh_daily_sales(store) == months
+        assert sorted(tuples(store.read(DAILY_SALES).where("date_category = 'Holiday'"), "full_date")) == list(zip(holidays))
+    assert store.version(DIM_DATE).number == 3 and len(refresh_daily_sales(store, in_full=True)) == 3
+
+
+def test_headers_outside_the_calendar_are_counted(spark, store):
+    dimensions.load_calendar(store, JUNE)
+    days = [None, date(2019, 12, 31), date(2019, 12, 31), date(2020, 1, 1)]
+    assert dimensions.review_calendar(staging_of(spark, order_headers=[header("a", day) for day in days]), store) == 2

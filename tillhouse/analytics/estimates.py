@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of
 from tillhouse.operators.frames import named, project, union_all
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import PRESENTATION, Table
@@ -43,13 +44,16 @@ def buyers_between(sketches: DataFrame, first_day: date, last_day: date) -> Data
 
 
 def order_value_quantiles(facts: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Each month's median, 90th and 99th percentile of order value, to a rank error of ``1 / accuracy``."""
-    estimates = f"percentile_approx(net_amount, array({', '.join(map(str, _QUANTILES.values()))}), {accuracy})"
-    months = project(facts, "net_amount", order_month="trunc(order_date, 'month')").groupBy("order_month")
-    found = months.agg(*named(orders="count(*)", estimates=estimates))
-    return project(
-        found, "order_month", "orders", **{name: f"estimates[{place}]" for place, name in enumerate(_QUANTILES)}
-    )
+    """Each month's median, 90th and 99th percentile of order value, to a rank error of ``1 / accuracy``.
+
+    The sketch holds doubles, which cannot tell the cents of a very large amount. A second pass
+    therefore replaces each estimate by the real amount that it stands for.
+    """
+    sketch = f"percentile_approx(rough, array({', '.join(map(str, _QUANTILES.values()))}), {accuracy})"
+    amounts = project(facts, "net_amount", rough="double(net_amount)", order_month="trunc(order_date, 'month')")
+    estimated = lookup(amounts, amounts.groupBy("order_month").agg(*named(estimates=sketch)), ["order_month"])
+    real = {name: f"min(if(rough = estimates[{place}], net_amount, NULL))" for place, name in enumerate(_QUANTILES)}
+    return estimated.groupBy("order_month").agg(*named(orders="count(*)", **real))
 
 
 def dominant_ids(staging: Staging, one_in: int = 100) -> DataFrame:

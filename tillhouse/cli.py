@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.ingest import reports
 from tillhouse.ingest.load import LOAD_LOG, discard_run, ingest_files, with_ingested
 from tillhouse.ingest.profile import FILE_PROFILES, profile_files
-from tillhouse.marts import people, products, reporting, roas
+from tillhouse.marts import daily, people, products, reporting, roas
 from tillhouse.operators.frames import empty_frame
 from tillhouse.plans import publishing
 from tillhouse.plans.daily_run import RUN_METRICS, load_day
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.star_build import build_star, create_tables, star_inventory
 from tillhouse.quality.gate import QualityGateError, enforce_quality, severity_summary
 from tillhouse.quality.metrics import table_sizes
@@ -24,6 +25,7 @@ from tillhouse.quality.staging_checks import StagingError, require_readiness
 from tillhouse.session import session_builder
 from tillhouse.sources import landing
 from tillhouse.sources.staging import Staging
+from tillhouse.storage.retention import GRACE, run_retention
 from tillhouse.storage.store import TableStore
 from tillhouse.warehouse import dimensions, order_loads, orders
 from tillhouse.warehouse.campaigns import stated_costs
@@ -75,14 +77,18 @@ class Job:
         return with_ingested(self.history, self.store)
 
     @property
-    def files(self) -> DataFrame:
+    def files(self) -> DataFrame | landing.LandingFolder:
         spark, options = self.store.spark, self.options
         if options.landing:
-            return landing.with_feed_by_prefix(landing.scan_landing_folder(spark, options.landing))
+            return landing.LandingFolder(spark, options.landing)
         if options.source:
             return landing.read_landed_table(spark, options.source)
         return empty_frame(spark, landing.LANDED_COLUMNS)
 
+    def read_list(self, path: str, columns: str) -> DataFrame:
+        """A CSV file with a header, which a person keeps. A row that does not fit stops the command."""
+        return self.store.spark.read.csv(path, columns, header=True, escape='"', mode="FAILFAST")
+
 
 def _setup(job: Job) -> DataFrame:
     """create all layers and tables that are absent, and register them"""
@@ -92,7 +98,7 @@ def _setup(job: Job) -> DataFrame:
 
 def _daily(job: Job) -> DataFrame:
     """ingest, load dimensions and orders, check quality and record metrics"""
-    load_day(job.history, job.files, job.store, job.run_at, job.calendar, job.options.since)
+    load_day(job.history, job.files, job.store, job.run_at, job.calendar)
     return job.store.read(RUN_METRICS, [f"{job.run_at:%Y-%m-%d}"])
 
 
@@ -122,11 +128,13 @@ def _dimensions(job: Job) -> DataFrame:
     require_readiness(job.staging)
     dimensions.load_dimensions(job.staging, job.store, job.run_at, job.calendar)
     dimensions.verify_and_analyze(job.store)
+    dimensions.review_calendar(job.staging, job.store)
     return dimensions.dimension_report(job.store)
 
 
 def _orders(job: Job) -> DataFrame:
-    """load the order fact in the way that --mode names"""
+    """validate staging and load the order fact in the way that --mode names"""
+    require_readiness(job.staging)
     ORDER_LOADS[job.options.mode](job.staging, job.store, job.run_at, calendar=job.calendar)
     return order_loads.load_report(job.store.read(orders.FACT_ORDERS))
 
@@ -144,23 +152,39 @@ def _quality(job: Job) -> DataFrame:
 
 
 def _publish(job: Job) -> DataFrame:
-    """register the reporting views and refresh the daily sales"""
+    """register the reporting views and refresh the daily sales, with --full every month of them"""
+    if job.options.full:
+        daily.refresh_daily_sales(job.store, in_full=True)
     publishing.publish_presentation(job.store)
     return publishing.control_totals(job.store)
 
 
 def _roas(job: Job) -> DataFrame:
     """add campaign costs and register all return-on-ad-spend views"""
-    spark, path = job.store.spark, job.options.cost_list
-    columns = "campaign_name string, spend decimal(12,2)"
-    costs = spark.read.csv(
-        path, columns, header=True, escape='"', mode="FAILFAST"
-    ) if path else stated_costs(job.staging)
+    path = job.options.cost_list
+    costs = job.read_list(path, "campaign_name string, spend decimal(12,2)") if path else stated_costs(job.staging)
     coverage = publishing.roll_out_roas(costs, job.store, job.run_at)
     publishing.publish_time_series(job.store)
     return coverage
 
 
+def _holidays(job: Job) -> DataFrame:
+    """make the days in --holiday-list the calendar's holidays, and refresh the daily sales"""
+    dimensions.mark_holidays(job.store, job.read_list(job.options.holiday_list, "year int, month int, day int"))
+    daily.refresh_daily_sales(job.store)
+    return job.store.read(dimensions.DIM_DATE).where("is_holiday").select("full_date", "day_name").orderBy("full_date")
+
+
+def _erase(job: Job) -> DataFrame:
+    """erase the personal data of the customers in --requests, and list the old files that hold it"""
+    return erase_customers(job.store, job.read_list(job.options.requests, "customer_id bigint"), job.run_at)
+
+
+def _retention(job: Job) -> DataFrame:
+    """list the folders that have been out of use for more than --grace-days"""
+    return run_retention(job.store, job.run_at, timedelta(job.options.grace_days))
+
+
 def _report(job: Job) -> DataFrame:
     """show the top of the report that --view names"""
     return VIEWS[job.options.view].first_rows(job.store, job.options.rows)
@@ -183,9 +207,13 @@ COMMANDS: dict[str, Callable[[Job], DataFrame]] = {
     "quality": _quality,
     "publish": _publish,
     "roas": _roas,
+    "holidays": _holidays,
+    "erase": _erase,
+    "retention": _retention,
     "report": _report,
     "sizes": _sizes,
 }
+_REQUIRED_OPTIONS = {"discard": "run_id", "holidays": "holiday_list", "erase": "requests"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -217,9 +245,6 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument(
         "--calendar", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="default: 2020-2025"
     )
-    parser.add_argument(
-        "--since", type=datetime.fromisoformat, help="for daily: work in only the rows loaded since then"
-    )
     parser.add_argument("--run-id", help="for ingest and discard")
     parser.add_argument(
         "--view", choices=VIEWS, default="dashboard_summary", metavar="NAME", help="for report: %(choices)s"
@@ -229,7 +254,11 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument(
         "--cost-list", help="for roas: CSV of campaign_name and spend, to use instead of the staged spend"
     )
+    parser.add_argument("--full", action="store_true", help="for publish")
+    parser.add_argument("--holiday-list", help="for holidays: CSV of year, month and day; no year means every year")
+    parser.add_argument("--requests", help="for erase: CSV of customer_id")
+    parser.add_argument("--grace-days", type=int, default=GRACE.days, help="for retention (default: %(default)s)")
     options = parser.parse_args(arguments)
-    if options.command == "discard" and not options.run_id:
-        parser.error("discard needs --run-id")
+    if (needed := _REQUIRED_OPTIONS.get(options.command)) and not getattr(options, needed):
+        parser.error(f"{options.command} needs --{needed.replace('_', '-')}")
     return options

@@ -1,4 +1,4 @@
-"""Load landed files into one staging table per feed, each file exactly once.
+"""Load landed files into one staging table per feed, each delivery exactly once.
 
 Every run is one partition of each table. Its partition of the load log is written last and is
 what makes the run count: staged rows of a run that the log does not know are discarded.
@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive, is_one_of, named, project, union_all
+from tillhouse.ingest.reading import decoding_results, read_folder, read_packed
+from tillhouse.operators.frames import derive, is_one_of, project, union_all
 from tillhouse.session import side_by_side
-from tillhouse.sources.cells import ROW_INDEX, cell, typed
-from tillhouse.sources.decode import FORMATS, decode
+from tillhouse.sources.decode import FORMATS
+from tillhouse.sources.erased import without_erased
 from tillhouse.sources.feeds import FEEDS, LOAD_COLUMNS, Feed
-from tillhouse.sources.landing import described
-from tillhouse.sources.staging import Staging
+from tillhouse.sources.landing import LandingFolder, described
+from tillhouse.sources.staging import Loads, Staging
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore, checked_label
 from tillhouse.storage.table import AUDIT, STAGING, Table
@@ -30,7 +31,14 @@ FEED_TABLES = {name: Table(STAGING, name, {**feed.columns, **_ORIGIN}, "run_id")
 _FILE = {"file_id": "bigint", "path": "string", "landed_at": "timestamp_ntz", "drop_name": "string"}
 _OUTCOME = {"feed": "string", "format": "string", "status": "string", "rows_loaded": "bigint"}
 LOAD_LOG = Table(
-    AUDIT, "load_log", _FILE | _OUTCOME | {"repaired": "boolean", "reason": "string", "run_id": "string"}, "run_id"
+    AUDIT,
+    "load_log",
+    _FILE
+    | _OUTCOME
+    | {"repaired": "boolean", "reason": "string", "size": "bigint", "digest": "string"}
+    | {"logged_at": "timestamp_ntz", "run_id": "string"},
+    partition_by="run_id",
+    defaults=dict.fromkeys(["size", "digest", "logged_at"], "NULL"),
 )
 DISCARDED_LOADS = Table(
     AUDIT, "discarded_loads", _FILE | _OUTCOME | {"run_failure": "string", "run_id": "string"}, "run_id"
@@ -38,52 +46,57 @@ DISCARDED_LOADS = Table(
 
 
 def ingest_files(
-    files: DataFrame, store: TableStore, run_id: str, feeds: Collection[str] = (), formats: Collection[str] = ()
+    files: DataFrame | LandingFolder,
+    store: TableStore,
+    run_id: str,
+    feeds: Collection[str] = (),
+    formats: Collection[str] = (),
 ) -> None:
-    """Stage the rows of all files that no earlier run has dealt with, and log every such file.
+    """Stage the rows of all deliveries that no earlier run has dealt with, and log every such delivery.
 
-    A file of an unknown feed or format is skipped unopened. An unreadable file adds no rows and
-    stops no other. Repeating a finished ``run_id`` does nothing. Given ``feeds`` or ``formats``,
-    the run looks at those files only and leaves the others for a later one.
+    New content at a known path is loaded beside the old; content that was loaded at that path
+    before is logged as a ``repeat``. A file of an unknown feed or format is skipped unopened. An
+    unreadable file adds no rows and stops no other. Repeating a finished ``run_id`` does nothing.
+    Given ``feeds`` or ``formats``, the run looks at those files only and leaves the others.
     """
     if checked_label(run_id) in store.partitions(LOAD_LOG):
         return
     _discard_unlogged_rows(store)
-    pending = described(_not_yet_seen(files, store))
+    in_folder, logged = isinstance(files, LandingFolder), store.read(LOAD_LOG)
+    landed = described(files.listing() if in_folder else files)
     for column, chosen in (("feed", feeds), ("format", formats)):
         if chosen:
-            pending = pending.where(is_one_of(column, chosen))
-    feeds, formats = feeds or FEEDS, formats or FORMATS
+            landed = landed.where(is_one_of(column, chosen))
+    accepted = f"({is_one_of('feed', FEEDS)} AND {is_one_of('format', FORMATS)}) IS TRUE"
     with Scratch(store.spark) as scratch:
-        decoded = decode(pending.where(is_one_of("feed", feeds)), formats)
-        rows = scratch.save(_declared_cells(decoded, feeds), partition_by="feed")
-        side_by_side(store.spark, [partial(_stage, rows, FEEDS[name], store, run_id) for name in feeds])
-        store.append(LOAD_LOG, file_outcomes(pending, rows), run_id)
+        if in_folder:
+            reading = read_folder(landed.where(accepted), logged, scratch)
+        else:
+            reading = read_packed(landed.where(accepted), logged, scratch, feeds or FEEDS, formats or FORMATS)
+        stages = [partial(stage_rows, rows, FEEDS[name], store, run_id) for name, rows in reading.rows.items()]
+        side_by_side(store.spark, stages)
+        skipped = landed.where(f"NOT {accepted}").join(logged, ["path", "landed_at"], "left_anti")
+        read = landed.join(reading.results(lambda name: store.read(FEED_TABLES[name], [run_id])), "file_id")
+        store.append(LOAD_LOG, derive(_judged(union_all([read, skipped])), logged_at="localtimestamp()"), run_id)
     if failed := store.read(LOAD_LOG, [run_id]).where("status = 'failed'").count():
         log.warning("Run %s could not read %d files; %s has the reasons", run_id, failed, LOAD_LOG.name)
 
 
+def stage_rows(rows: DataFrame, feed: Feed, store: TableStore, run_id: str) -> None:
+    """Append a run's rows to their feed's table. Those of erased customers are refused."""
+    store.append(FEED_TABLES[feed.name], without_erased(rows, store) if feed.source else rows, run_id)
+
+
 def file_outcomes(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """Each described file as ``loaded``, ``failed`` or, if it was not decoded, ``skipped``."""
-    # All rows of a file agree in error and repair.
-    results = decoded.groupBy("file_id", "error", "repaired").agg(*named(data_rows="count(row_no)"))
-    return project(
-        files.join(results, "file_id", "left"),
-        *_FILE,
-        "feed",
-        "format",
-        status="CASE WHEN data_rows IS NULL THEN 'skipped' WHEN error IS NULL THEN 'loaded' ELSE 'failed' END",
-        rows_loaded="coalesce(data_rows, 0)",
-        repaired="repaired IS TRUE",
-        reason="if(data_rows IS NULL, 'not an accepted feed and format', error)",
-    )
+    return _judged(files.join(decoding_results(derive(decoded, is_repeat="false")), "file_id", "left"))
 
 
 def discard_run(store: TableStore, run_id: str, failure: str) -> None:
     """Take a failed run out of staging and the load log, so that its files can be loaded again.
 
     What it had loaded stays on record in ``discarded_loads``. Other runs are not touched, missing
-    tables are no obstacle, and repeating this changes nothing.
+    tables are no obstacle, and repeating this changes nothing. Retention frees the files later.
     """
     if run_id in store.partitions(LOAD_LOG):
         entries = store.read(LOAD_LOG, [run_id]).withColumn("run_failure", F.lit(failure))
@@ -94,24 +107,43 @@ def discard_run(store: TableStore, run_id: str, failure: str) -> None:
         store.drop_partitions(table, [run_id])
 
 
-def with_ingested(staging: Staging, store: TableStore) -> Staging:
-    """The staged tables together with all rows that were ingested into the store."""
+def ingested(store: TableStore, run_ids: Collection[str]) -> Staging:
+    """The rows that the given runs staged."""
 
-    def ingested(feed: Feed) -> DataFrame:
-        rows = store.read(FEED_TABLES[feed.name], store.partitions(LOAD_LOG)).drop("run_id")
+    def of_feed(feed: Feed) -> DataFrame:
+        rows = store.read(FEED_TABLES[feed.name], run_ids).drop("run_id")
         source = {"source": f"'{feed.source}'"} if feed.source else {}
         return derive(rows, unnamed_0="coalesce(unnamed_0, row_no)", **source)
 
-    def whole(name: str) -> DataFrame:
-        return union_all([staging[name], *(ingested(feed) for feed in FEEDS.values() if feed.staged_table == name)])
+    def of_table(name: str) -> DataFrame:
+        return union_all(of_feed(feed) for feed in FEEDS.values() if feed.staged_table == name)
+
+    return Staging(store.spark, of_table)
+
+
+def with_ingested(staging: Staging, store: TableStore) -> Staging:
+    """The staged tables together with all rows that were ingested into the store."""
+    added = ingested(store, store.partitions(LOAD_LOG))
+    return Staging(store.spark, lambda name: union_all([staging[name], added[name]]))
+
 
-    return Staging(store.spark, whole)
+def loads_of(history: Staging, store: TableStore) -> Loads:
+    """What :func:`with_ingested` is made of. A run goes by its log's folder, since a discarded id can be used again."""
+    runs = {folder: run_id for run_id, folder in store.version(LOAD_LOG).folders.items()}
+    return Loads(history.fingerprint(), frozenset(runs), lambda names: ingested(store, {runs[name] for name in names}))
 
 
-def _not_yet_seen(files: DataFrame, store: TableStore) -> DataFrame:
-    """A loaded path is done for good; a failed or skipped one gets another try when it lands anew."""
-    seen = project(store.read(LOAD_LOG), seen_path="path", seen_at="landed_at", loaded="status = 'loaded'")
-    return files.join(seen, F.expr("path = seen_path AND (loaded OR landed_at = seen_at)"), "left_anti")
+def _judged(files: DataFrame) -> DataFrame:
+    status = """CASE
+        WHEN data_rows IS NULL THEN 'skipped' WHEN is_repeat THEN 'repeat' WHEN error IS NULL THEN 'loaded' ELSE 'failed'
+    END"""
+    return derive(
+        files.drop("content"),
+        status=status,
+        rows_loaded="coalesce(data_rows, 0)",
+        repaired="repaired IS TRUE",
+        reason="CASE WHEN data_rows IS NULL THEN 'not an accepted feed and format' WHEN NOT is_repeat THEN error END",
+    )
 
 
 def _discard_unlogged_rows(store: TableStore) -> None:
@@ -119,20 +151,3 @@ def _discard_unlogged_rows(store: TableStore) -> None:
     for table in FEED_TABLES.values():
         if abandoned := store.partitions(table) - finished:
             store.drop_partitions(table, abandoned)
-
-
-def _wanted(feed: Feed) -> dict[str, str]:
-    return {**feed.columns, ROW_INDEX: "bigint"}
-
-
-def _declared_cells(decoded: DataFrame, feeds: Collection[str]) -> DataFrame:
-    """Keep each row's declared cells, in declared order. Undeclared ones are never written anywhere."""
-    declared = " ".join(f"WHEN '{name}' THEN array({', '.join(map(repr, _wanted(FEEDS[name])))})" for name in feeds)
-    cells = f"transform(CASE feed {declared} END, name -> {cell('name')})"
-    return project(decoded, "* EXCEPT (names, cells)", cells=cells)
-
-
-def _stage(rows: DataFrame, feed: Feed, store: TableStore, run_id: str) -> None:
-    values = {name: typed(f"cells[{place}]", kind) for place, (name, kind) in enumerate(_wanted(feed).items())}
-    own = rows.where(f"feed = '{feed.name}' AND row_no IS NOT NULL")
-    store.append(FEED_TABLES[feed.name], project(own, "file_id", "row_no", loaded_at="landed_at", **values), run_id)

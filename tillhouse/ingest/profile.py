@@ -12,7 +12,7 @@ from tillhouse.quality.profiling import column_flags
 from tillhouse.session import side_by_side
 from tillhouse.sources.cells import INTEGER, NUMBER, ROW_INDEX, TIMESTAMP, cell
 from tillhouse.sources.decode import decode
-from tillhouse.sources.landing import described
+from tillhouse.sources.landing import LandingFolder, described
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import AUDIT, Table
@@ -45,9 +45,9 @@ UNPROFILED_FILES = Table(
 _TYPE_PATTERNS = {"integer": INTEGER, "number": NUMBER, "date": ISO_DATE, "timestamp": TIMESTAMP + r"(?:\.[0-9]+)?"}
 
 
-def profile_files(files: DataFrame, store: TableStore) -> None:
+def profile_files(files: DataFrame | LandingFolder, store: TableStore) -> None:
     """Store each readable file's column profile and first rows, and list the other files with a reason."""
-    files = described(files)
+    files = described(files.packed() if isinstance(files, LandingFolder) else files)
     columns = f"array_except(names, array('{ROW_INDEX}'))"
     fields = f"transform({columns}, name -> named_struct('name', name, 'value', {cell('name')}))"
     with Scratch(store.spark) as scratch:

@@ -13,6 +13,7 @@ from tillhouse.schedule import AFTERNOON_RUN
 from tillhouse.sources.decode import FORMATS, decode
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.landing import described, read_landed_table
+from tillhouse.storage.retention import expire_at_once
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
 
@@ -91,8 +92,9 @@ def failed_run_cleanup(spark: SparkSession, folder: str, second_run_from: dateti
     files, store = read_landed_table(spark, folder), TableStore.fresh(spark)
     ingest_files(files.where(f"landed_at < {instant(second_run_from)}"), store, _RUN_ID)
     ingest_files(files.where(f"landed_at >= {instant(second_run_from)}"), store, "second")
-    before = reports.staged_row_counts(store).toDF("feed", "rows_before")
+    before = Scratch(spark).save(reports.staged_row_counts(store).toDF("feed", "rows_before"))
     discard_run(store, "second", "a step after the ingest failed")
+    expire_at_once(store, FEED_TABLES.values())
     counts = before.join(reports.staged_row_counts(store).toDF("feed", "rows_left"), "feed")
     return counts.selectExpr("feed", "rows_before", "rows_before - rows_left AS rows_removed", "rows_left")
 

@@ -5,10 +5,11 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.numbers import MONEY
 from tillhouse.ingest.load import FEED_TABLES, LOAD_LOG
 from tillhouse.operators.frames import constant_rows, named, project, union_all
 from tillhouse.sources.cells import ROW_INDEX
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.storage.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -83,5 +84,37 @@ def feed_status(store: TableStore) -> DataFrame:
     return feeds.selectExpr("feed", *counts, "staged_rows", "last_landed_at")
 
 
+def control_totals(store: TableStore, run_id: str) -> DataFrame:
+    """For each file of a run, figures from its staged rows that the sender can check against the export."""
+    rows = union_all(_measured(store.read(FEED_TABLES[name], [run_id]), feed) for name, feed in FEEDS.items())
+    sums = {
+        "rows_loaded": "count(*)",
+        "distinct_orders": "count(DISTINCT order_id)",
+        "null_cells": "sum(nulls)",
+        "text_bytes": "sum(bytes)",
+        "price_total": "sum(price)",
+    }
+    totals = rows.groupBy("file_id").agg(*named(**sums, first_date="min(day)", last_date="max(day)"))
+    files = project(store.read(LOAD_LOG, [run_id]), "file_id", "status", file_name="substring_index(path, '/', -1)")
+    filled = (f"coalesce({name}, 0) AS {name}" for name in sums)
+    return files.join(totals, "file_id", "left").selectExpr("file_name", "status", *filled, "first_date", "last_date")
+
+
+def _measured(rows: DataFrame, feed: Feed) -> DataFrame:
+    def optional(name: str, kind: str) -> str:
+        return f"CAST({name if name in feed.columns else 'NULL'} AS {kind})"
+
+    texts = [name for name, kind in feed.columns.items() if kind == "string"]
+    return project(
+        rows,
+        "file_id",
+        order_id=optional("order_id", "string"),
+        price=optional("price", MONEY),
+        day=optional("transaction_date", "date"),
+        nulls=" + ".join(f"int({name} IS NULL)" for name in feed.columns),
+        bytes=" + ".join(f"coalesce(octet_length({name}), 0L)" for name in texts),
+    )
+
+
 def _all_feeds(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, [(name,) for name in FEEDS], {"feed": "string"})

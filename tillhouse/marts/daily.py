@@ -56,9 +56,12 @@ def rebuild_daily_sales(tables: Tables, store: TableStore) -> None:
     store.replace(DAILY_SALES, sales_by_day(tables.read(FACT_ORDERS), tables.read(DIM_DATE)))
 
 
-def refresh_daily_sales(store: TableStore) -> set[str]:
-    """Recompute the months in which the stored order fact changed, and return them."""
-    return refresh_summary(store, FACT_ORDERS, DAILY_SALES, lambda facts: sales_by_day(facts, store.read(DIM_DATE)))
+def refresh_daily_sales(store: TableStore, in_full: bool = False) -> set[str]:
+    """Recompute the months in which the stored order fact or calendar changed, or all ``in_full``, and return them."""
+    days = store.read(DIM_DATE)
+    hashed = project(days, month_key=f"string({month_key('full_date')})", day="xxhash64(* EXCEPT (created_at))")
+    months = dict(hashed.groupBy("month_key").agg(*named(days="hex(bit_xor(day))")).collect())
+    return refresh_summary(store, FACT_ORDERS, DAILY_SALES, lambda facts: sales_by_day(facts, days), months, in_full)
 
 
 def rebuild_gross_sales(tables: Tables, store: TableStore, first_date: date) -> None:

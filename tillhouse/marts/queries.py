@@ -12,7 +12,7 @@ from tillhouse.storage.store import TableStore
 from tillhouse.warehouse.dimensions import load_dimensions
 from tillhouse.warehouse.live import LiveStar
 from tillhouse.warehouse.members import product_versions
-from tillhouse.warehouse.order_loads import refresh_orders, upsert_orders
+from tillhouse.warehouse.order_loads import catch_up_orders
 from tillhouse.warehouse.sales import FACT_SALES
 from tillhouse.warehouse.subjects import CAMPAIGN_SALES, CUSTOMER_SALES, MERCHANT_SALES, PRODUCT_SALES, STAFF_DELIVERIES
 
@@ -34,15 +34,13 @@ def daily_sales_gross(spark: SparkSession, folder: str, first_date: date = DEFAU
 def daily_sales_refresh(spark: SparkSession, folder: str, since: datetime = LAST_MONTH_START) -> DataFrame:
     """How each stored sales day changes when the rows loaded from ``since`` on are worked in."""
     staging, store = Staging.from_folder(spark, folder).only(*CUSTOMER_SALES), TableStore.fresh(spark)
-    load_dimensions(staging.loaded_before(since), store, since)
-    upsert_orders(staging.loaded_before(since), store, since)
-    daily.refresh_daily_sales(store)
-    before = store.read(daily.DAILY_SALES)
-
-    load_dimensions(staging, store, RUN_AT)
-    refresh_orders(staging, store, RUN_AT, since)
-    daily.refresh_daily_sales(store)
-    return daily.day_changes(before, store.read(daily.DAILY_SALES))
+    states = []
+    for (staged, loads), run_at in zip(staging.in_two_loads(since), (since, RUN_AT), strict=True):
+        load_dimensions(staged, store, run_at)
+        catch_up_orders(staged, loads, store, run_at, drop_undated=True)
+        daily.refresh_daily_sales(store)
+        states.append(store.read(daily.DAILY_SALES))
+    return daily.day_changes(*states)
 
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:

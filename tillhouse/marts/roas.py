@@ -7,6 +7,7 @@ for each campaign that an order has, whether or not the offer was taken.
 from tillhouse.functions.labels import ladder
 from tillhouse.functions.numbers import MONEY, discount_percent, percent, ratio
 from tillhouse.marts.view import View
+from tillhouse.operators.lookup import looked_up
 from tillhouse.warehouse.campaigns import COSTED_CAMPAIGNS, FACT_CAMPAIGN_COST, FACT_CAMPAIGN_PERFORMANCE
 from tillhouse.warehouse.dimensions import CAMPAIGN
 from tillhouse.warehouse.orders import FACT_ORDERS
@@ -39,7 +40,8 @@ CAMPAIGN_EFFECTIVENESS = View(
         SELECT offer, count(DISTINCT order_id) AS total_orders, count_if(p.availed) AS campaigns_availed,
                count(*) AS offers_made, coalesce(sum(gross_amount), 0) AS total_revenue
         FROM {{fact_campaign_performance}} p
-        JOIN (SELECT campaign_id, offer FROM campaigns JOIN offers USING (wording)) USING (campaign_id)
+        JOIN (SELECT campaign_id, offer FROM campaigns JOIN offers USING (wording)) c
+            ON {looked_up("p.campaign_id", "c.campaign_id")}
         LEFT JOIN (SELECT order_id, gross_amount FROM {{fact_orders}}) USING (order_id)
         GROUP BY offer
     )
@@ -94,7 +96,7 @@ MONTHLY_ROAS = View(
         SELECT campaign_name, trunc(order_date, 'month') AS month_year, max(campaign_cost) AS cost,
                sum(gross_amount) AS revenue, bool_or(p.availed) AS availed
         FROM {{fact_campaign_performance}} p
-        JOIN {{dim_campaign}} USING (campaign_id)
+        JOIN {{dim_campaign}} c ON {looked_up("p.campaign_id", "c.campaign_id")}
         JOIN (SELECT order_id, order_date, gross_amount FROM {{fact_orders}}) USING (order_id)
         WHERE is_current AND campaign_cost > 0 AND order_date IS NOT NULL
         GROUP BY campaign_name, order_id, order_date

@@ -11,12 +11,9 @@ from tillhouse.warehouse.campaigns import FACT_CAMPAIGN_PERFORMANCE
 from tillhouse.warehouse.dimensions import CAMPAIGN, CUSTOMER
 from tillhouse.warehouse.orders import FACT_ORDERS
 
-DELAY = Outcome("delayed", "merchant_id", ("promised_days", "month", "weekday"), ("bulk", "worth"))
+DELAY = Outcome("delayed", "merchant_id", ("no_promise", "month", "weekday"), ("lead", "bulk", "worth"))
 UPTAKE = Outcome("availed", "campaign_id", ("job_level", "no_discount", "month"), ("discount",))
 
-# Promises further off than this are rare and treated alike.
-_LONGEST_PROMISE_DAYS = 21
-
 
 def delay_examples(tables: Tables) -> DataFrame:
     """One row per order, for :data:`DELAY`."""
@@ -27,7 +24,8 @@ def delay_examples(tables: Tables) -> DataFrame:
         "order_date",
         "merchant_id",
         delayed="delivery_status = 'Delayed'",
-        promised_days=f"if({promised} >= 0, least({promised}, {_LONGEST_PROMISE_DAYS}), -1)",
+        no_promise=f"({promised} >= 0) IS NOT TRUE",
+        lead=f"log1p(greatest({promised}, 0))",
         month="month(order_date)",
         weekday="weekday(order_date)",
         bulk="log1p(quantity)",

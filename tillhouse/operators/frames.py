@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BYTES_PER_SCAN_TASK = 128 << 20
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string for columns given as name and type."""
@@ -16,7 +18,8 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def is_one_of(column: str, names: Iterable[str]) -> str:
     """SQL that tests a column against plain names, such as those of feeds or partitions."""
-    return f"{column} IN ({', '.join(map(repr, sorted(names)))})"
+    listed = ", ".join(map(repr, sorted(names)))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def named(**expressions: str) -> list[Column]:
@@ -65,6 +68,13 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows), *keys)
 
 
+def spread_out_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread_out`, but spare the shuffle if the scan is large enough to occupy all cores anyway."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread_out(rows, *keys) if estimated_bytes < cores * _BYTES_PER_SCAN_TASK else rows
+
+
 def parallelism(rows: DataFrame) -> int:
     """The number of tasks that keeps the cluster busy: its cores, or its shuffle partitions if set higher."""
     spark = rows.sparkSession

@@ -2,25 +2,24 @@
 
 import logging
 from datetime import date, datetime, time
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
-from tillhouse.ingest.load import FEED_TABLES, discard_run, ingest_files, with_ingested
+from tillhouse.ingest.load import FEED_TABLES, discard_run, ingest_files, loads_of, with_ingested
 from tillhouse.operators.frames import project
 from tillhouse.plans.ledger import RunLedger
 from tillhouse.quality.checks import CHECKED_TABLES
 from tillhouse.quality.gate import enforce_quality
 from tillhouse.quality.metrics import METRIC_COLUMNS, warehouse_metrics
 from tillhouse.quality.staging_checks import require_readiness
-from tillhouse.sources.landing import read_landed_table
-from tillhouse.sources.staging import Staging
+from tillhouse.sources.landing import LandingFolder, read_landed_table
+from tillhouse.sources.staging import Loads, Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import AUDIT, Table
 from tillhouse.warehouse.dimensions import load_dimensions
-from tillhouse.warehouse.order_loads import refresh_orders, upsert_orders
+from tillhouse.warehouse.order_loads import catch_up_orders
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +42,16 @@ def run_daily(source: str, store: TableStore, run_date: date, calendar: Calendar
 
 def load_day(
     history: Staging,
-    files: DataFrame,
+    files: DataFrame | LandingFolder,
     store: TableStore,
     run_date: date,
     calendar: Calendar = DEFAULT_CALENDAR,
-    since: date | None = None,
 ) -> None:
     """Stage the new files on top of ``history``, load the warehouse, check it, and record the day's metrics.
 
     A run that fails takes its own staged rows out again, is recorded as not passed, and raises.
     A run that was killed goes on after its last finished step when it is started again.
-    For ``since``, see :func:`load_warehouse`.
+    Only the orders that ingest runs not yet applied affect are recomputed.
     """
     run_at = datetime.combine(run_date, time.min)
     ledger = _open_attempt(store, run_at)
@@ -63,7 +61,7 @@ def load_day(
             store.create(table)
         staging = with_ingested(history, store)
         require_readiness(staging)
-        load_warehouse(staging, store, run_at, ledger, calendar, since)
+        load_warehouse(staging, store, run_at, ledger, calendar, loads_of(history, store))
         ledger.once("quality_gate", lambda: enforce_quality(store, run_at))
         _record_metrics(store, run_at, warehouse_metrics(store, run_at), passed=True)
     except Exception as error:
@@ -83,16 +81,14 @@ def load_warehouse(
     run_at: datetime,
     ledger: RunLedger,
     calendar: Calendar = DEFAULT_CALENDAR,
-    since: date | None = None,
+    loads: Loads | None = None,
 ) -> None:
     """Upsert the six dimensions and then the order fact, leaving out what the ledger shows as done.
 
-    If the fact already reflects all rows loaded before ``since``, pass that to recompute only the
-    orders that later rows affect. This also removes an order whose date a correction spoils.
+    Given the ``loads`` that staging consists of, the fact works in only those that are new to it.
     """
     ledger.once("dimensions", lambda: load_dimensions(staging, store, run_at, calendar))
-    load_orders = partial(refresh_orders, since=since) if since else upsert_orders
-    ledger.once("order_fact", lambda: load_orders(staging, store, run_at, calendar=calendar))
+    ledger.once("order_fact", lambda: catch_up_orders(staging, loads, store, run_at, calendar))
 
 
 def _open_attempt(store: TableStore, run_at: datetime) -> RunLedger:

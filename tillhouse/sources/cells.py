@@ -1,5 +1,7 @@
 """SQL over a decoded row, which is two parallel arrays of text: column ``names`` and ``cells``."""
 
+import re
+
 from tillhouse.functions.dates import ISO_DATE, iso_date
 
 ROW_INDEX = "unnamed_0"
@@ -24,19 +26,24 @@ def column_name(header: str) -> str:
     return f"if({header} <> '', {plain}, '{ROW_INDEX}')"
 
 
+def plain_name(header: str | None) -> str:
+    """What :func:`column_name` gives, for a header that is known before its file's rows are read."""
+    return re.sub("[^a-z0-9_]", "", header.lower().replace(" ", "_")) if header else ROW_INDEX
+
+
 def cell(name: str) -> str:
     """The row's text in the first column of that name; null if the column or cell is absent or empty."""
     return f"nullif(get(cells, int(array_position(names, {name})) - 1), '')"
 
 
-def typed(text: str, kind: str) -> str:
-    """A cell as a declared type, null if it does not fit. Needs the file's ``format`` in the row."""
+def typed(text: str, kind: str, file_format: str = "format") -> str:
+    """A cell as a declared type, null if it does not fit. ``file_format`` is SQL for the format of its file."""
     if kind == "string":
         return text
     if kind == "date":
-        return f"coalesce({iso_date(text)}, date({_stored_time(text)}))"
+        return f"coalesce({iso_date(text)}, date({_stored_time(text, file_format)}))"
     if kind == "timestamp_ntz":
-        return f"coalesce(try_cast({_matching(text, TIMESTAMP)} AS timestamp_ntz), {_stored_time(text)})"
+        return f"coalesce(try_cast({_matching(text, TIMESTAMP)} AS timestamp_ntz), {_stored_time(text, file_format)})"
     if kind.startswith("decimal"):
         return _number(text, kind)
     # Exports write whole numbers as 3.0 when their column has gaps, but 3.5 is no integer.
@@ -53,11 +60,11 @@ def _number(text: str, kind: str) -> str:
     return f"try_cast({_matching(text, f' *{NUMBER} *')} AS {kind})"
 
 
-def _stored_time(text: str) -> str:
+def _stored_time(text: str, file_format: str) -> str:
     """A time that the file holds as such: a workbook day number, or a Parquet timestamp."""
     days = f"double({_matching(text, NUMBER)})"
     seconds = f"if({days} >= 0 AND {days} < {_WORKBOOK_DAYS}, bigint(round({days} * 86400)), NULL)"
     in_workbook = f"TIMESTAMP_NTZ '{_WORKBOOK_EPOCH}' + {seconds} * INTERVAL 1 SECOND"
     with_microseconds = _matching(text, TIMESTAMP + r"\.[0-9]{6}")
     in_parquet = f"try_cast({with_microseconds} AS timestamp_ntz)"
-    return f"CASE format WHEN 'xlsx' THEN {in_workbook} WHEN 'parquet' THEN {in_parquet} END"
+    return f"CASE {file_format} WHEN 'xlsx' THEN {in_workbook} WHEN 'parquet' THEN {in_parquet} END"

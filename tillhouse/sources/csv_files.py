@@ -1,8 +1,4 @@
-"""CSV files, each under a header of its own, split with built-in functions.
-
-Spark's CSV reader matches columns by position under one schema, so it cannot take a delivery in
-which every file may spell and order its columns differently.
-"""
+"""CSV files that are packed into a binary column, where Spark's CSV reader cannot reach them."""
 
 from pyspark.sql import DataFrame
 
@@ -16,32 +12,39 @@ _RECORD = f"{_CELL}(?:,{_CELL})*+"
 # A quote that never closes makes the rest of the file one last, malformed record.
 _RECORD_OR_REST = rf"\G({_RECORD}|(?s:.++))(?:\r?\n|\z)"
 
+NOT_TEXT, EMPTY, CUT_OFF = "not UTF-8 text", "empty file", "ends inside a quoted cell"
+
 
-def csv_rows(files: DataFrame) -> DataFrame:
-    """Decode CSV files. Blank lines are skipped.
+def with_csv_records(files: DataFrame) -> DataFrame:
+    """Add the ``csv_header`` and ``csv_records`` of CSV files, or a ``csv_error``. Blank lines are skipped.
 
     A file whose header has a tab and no comma is ``repaired``: its lines are split on tabs, with
     quote characters kept as written.
     """
-    texts = project(files, "* EXCEPT (content)", text=utf8_text("content"))
+    texts = project(files, "*", text=utf8_text("if(format = 'csv', content, NULL)"))
     flagged = project(texts, "*", repaired=r"text RLIKE r'\A[^,\t\n]*+\t[^,\n]*+(?:\n|\z)'")
     records = rf"if(repaired, split(text, r'\r?\n'), regexp_extract_all(text, r'{_RECORD_OR_REST}', 1))"
-    split = project(flagged, "* EXCEPT (text)", records=f"array_remove({records}, '')")
     judged = project(
-        split,
+        project(flagged, "* EXCEPT (text)", records=f"array_remove({records}, '')"),
         "*",
-        names=f"transform({_cells('get(records, 0)')}, header -> {column_name('header')})",
-        error=rf"""CASE
-            WHEN records IS NULL THEN 'not UTF-8 text'
-            WHEN size(records) = 0 THEN 'empty file'
-            WHEN NOT repaired AND element_at(records, -1) NOT RLIKE r'\A{_RECORD}\z' THEN 'ends inside a quoted cell'
+        csv_header=csv_cells("get(records, 0)"),
+        csv_error=f"""CASE
+            WHEN records IS NULL THEN '{NOT_TEXT}'
+            WHEN size(records) = 0 THEN '{EMPTY}'
+            WHEN NOT repaired AND NOT {is_whole_record("element_at(records, -1)")} THEN '{CUT_OFF}'
         END""",
     )
-    body = "posexplode_outer(if(error IS NULL, slice(records, 2, size(records)), NULL)) AS (row_no, record)"
-    return project(judged.selectExpr("* EXCEPT (records)", body), "* EXCEPT (record)", cells=_cells("record"))
+    body = "if(csv_error IS NULL, slice(records, 2, size(records)), NULL)"
+    return project(judged, "* EXCEPT (records)", csv_records=body)
+
+
+def is_whole_record(text: str) -> str:
+    """Whether the text leaves no quoted cell open."""
+    return rf"(({text}) RLIKE r'\A{_RECORD}\z')"
 
 
-def _cells(record: str) -> str:
+def csv_cells(record: str) -> str:
+    """The cells of a record. Needs its file's ``repaired`` in the row."""
     inside = rf"""regexp_replace(raw, r'\A"({_INSIDE_QUOTES})"', '$1')"""
     unquoted = f"""if(startswith(raw, '"'), replace({inside}, '""', '"'), raw)"""
     return rf"""CASE

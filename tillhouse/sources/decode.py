@@ -1,33 +1,25 @@
-"""Turn landed files of any supported format into rows of one shape."""
+"""Turn the bytes of landed files, of any supported format, into rows of one shape in a single scan."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import ddl, empty_frame, is_one_of, project, spread_out, union_all
+from tillhouse.operators.frames import ddl, is_one_of, project, spread_out_if_small
 from tillhouse.sources import unpack
 from tillhouse.sources.cells import column_name
-from tillhouse.sources.csv_files import csv_rows
-from tillhouse.sources.json_files import json_rows
+from tillhouse.sources.csv_files import csv_cells, with_csv_records
+from tillhouse.sources.json_files import with_json_records
 
 FORMATS = ("csv", "json", *unpack.GRID_READERS)
-
-FILE_COLUMNS = {"file_id": "bigint", "feed": "string", "format": "string", "landed_at": "timestamp_ntz"}
-DECODED_COLUMNS = FILE_COLUMNS | {
-    "repaired": "boolean",
-    "error": "string",
-    "row_no": "bigint",
-    "names": "array<string>",
-    "cells": "array<string>",
-}
+FILE_COLUMNS = ("file_id", "feed", "format", "landed_at")
 
 # Shipped with each job, so executors need pyarrow but not this package.
 cloudpickle.register_pickle_by_value(unpack)
 
 
-def decode(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:
-    """One row per data row of each described file in one of the ``formats``.
+def decode(files: DataFrame, formats: Collection[str] = FORMATS, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per data row of each described file in one of the ``formats``, with the file's columns in ``carry``.
 
     A row has its place ``row_no``, its column ``names`` in plain spelling and its text ``cells``.
     A file without data rows gives one row with a null ``row_no``, and so does an unreadable file,
@@ -35,18 +27,40 @@ def decode(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFrame:
     """
     if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"Unsupported formats: {sorted(unknown)}")
-    files = files.selectExpr(*FILE_COLUMNS, "content")
-    parts = [empty_frame(files.sparkSession, DECODED_COLUMNS)]
-    for handled, reader in ((["csv"], csv_rows), (["json"], json_rows), (unpack.GRID_READERS, _unpacked_rows)):
-        if wanted := [name for name in handled if name in formats]:
-            parts.append(reader(files.where(is_one_of("format", wanted))))
-    return union_all(parts)
+    files = files.where(is_one_of("format", formats)).selectExpr(*FILE_COLUMNS, *carry, "content")
+    if set(formats) & unpack.GRID_READERS.keys():
+        unpacked = ddl(dict(files.dtypes) | unpack.CHUNK_COLUMNS)
+        files = spread_out_if_small(files, "file_id").mapInArrow(unpack.unpack_batches, unpacked)
+    else:
+        files = project(files, "*", **{name: f"CAST(NULL AS {kind})" for name, kind in unpack.CHUNK_COLUMNS.items()})
+    whole_files = project(
+        with_json_records(with_csv_records(files)),
+        *FILE_COLUMNS,
+        *carry,
+        "repaired",
+        error="CASE format WHEN 'csv' THEN csv_error WHEN 'json' THEN json_error ELSE error END",
+        file_names=_names("coalesce(header, csv_header)"),
+        parts=f"""coalesce(
+            transform(csv_records, (record, place) -> {_part("place", record="record")}),
+            transform(json_records, found -> {_part("found.row_no", headers="found.headers", texts="found.texts")}),
+            transform(chunk, (texts, place) -> {_part("first_row + place", texts="texts")})
+        )""",
+    )
+    return project(
+        whole_files.selectExpr("* EXCEPT (parts)", "inline_outer(parts)"),
+        "* EXCEPT (file_names, record, headers, texts)",
+        names=f"coalesce(file_names, {_names('headers')})",
+        cells=f"coalesce(texts, {csv_cells('record')})",
+    )
 
 
-def _unpacked_rows(files: DataFrame) -> DataFrame:
-    chunks = spread_out(files, "file_id").mapInArrow(
-        unpack.unpack_batches, f"{ddl(FILE_COLUMNS)}, {unpack.CHUNK_COLUMNS}"
-    )
-    headed = project(chunks, "* EXCEPT (header)", names=f"transform(header, text -> {column_name('text')})")
-    rows = headed.selectExpr("* EXCEPT (chunk)", "posexplode_outer(chunk) AS (place, cells)")
-    return project(rows, "* EXCEPT (first_row, place)", row_no="first_row + place")
+def _part(row_no: str, record: str = "NULL", headers: str = "NULL", texts: str = "NULL") -> str:
+    """A row of any format: an unsplit CSV record, or cell texts with headers of their own or their file's."""
+    return f"""named_struct(
+        'row_no', bigint({row_no}), 'record', string({record}),
+        'headers', CAST({headers} AS array<string>), 'texts', CAST({texts} AS array<string>)
+    )"""
+
+
+def _names(headers: str) -> str:
+    return f"transform({headers}, text -> {column_name('text')})"

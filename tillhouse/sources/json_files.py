@@ -1,25 +1,23 @@
-"""JSON tables in any of four layouts, reshaped with built-in functions.
+"""JSON tables in any of four layouts, reshaped with built-in functions and without a shuffle.
 
 A document is a list of records, an object of records keyed by row number, or an object of
-columns that are lists or are keyed by row number. Each is two levels deep, so both levels are
-exploded into cells and the cells regrouped by row. Schema inference would make a field of every
-row number instead.
+columns that are lists or are keyed by row number. Schema inference would make a field of every
+row number.
 """
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import named, project
-from tillhouse.sources.cells import column_name, utf8_text
+from tillhouse.operators.frames import project
+from tillhouse.sources.cells import utf8_text
 
 
-def json_rows(files: DataFrame) -> DataFrame:
-    """Decode JSON files. Each row names only the fields that it has."""
-    file_columns = [name for name in files.columns if name != "content"]
-    texts = project(files, *file_columns, text=rf"btrim({utf8_text('content')}, ' \t\r\n')")
+def with_json_records(files: DataFrame) -> DataFrame:
+    """Add the ``json_records`` of JSON files, or a ``json_error``. Each record names only the fields that it has."""
+    texts = project(files, "*", text=rf"""btrim({utf8_text("if(format = 'json', content, NULL)")}, ' \t\r\n')""")
     # Wrapped in a list, a document with anything after its end no longer counts as one element.
     whole = "json_array_length('[' || text || ']') = 1"
     parsed = project(
-        texts, *file_columns, is_list="startswith(text, '[')", members=f"if({whole}, {_members('text')}, NULL)"
+        texts, "* EXCEPT (text)", is_list="startswith(text, '[')", members=f"if({whole}, {_members('text')}, NULL)"
     )
     laid_out = project(parsed, "*", by_record=r"is_list OR get(members, 0).key RLIKE r'\A[0-9]+\z'")
     tabular = "forall(members, m -> startswith(m.value, '{') OR NOT by_record AND startswith(m.value, '['))"
@@ -27,33 +25,40 @@ def json_rows(files: DataFrame) -> DataFrame:
         WHEN members IS NULL THEN 'not a whole JSON document'
         WHEN {tabular} IS NOT TRUE THEN 'not a table'
     END"""
-    cells = (
-        project(laid_out, "*", error=error)
-        .selectExpr("* EXCEPT (members)", "posexplode_outer(if(error IS NULL, members, NULL)) AS (outer_place, part)")
-        .selectExpr(
-            "* EXCEPT (part)", "part.key", f"posexplode_outer({_members('part.value')}) AS (inner_place, entry)"
-        )
+    return project(
+        project(laid_out, "*", json_error=error),
+        "* EXCEPT (is_list, members, by_record)",
+        json_records=f"if(json_error IS NULL, if(by_record, {_records()}, {_transposed_columns()}), NULL)",
     )
-    field = """struct(
-        if(by_record, inner_place, outer_place) AS place, if(by_record, entry.key, key) AS header, entry.value
-    )"""
-    rows = (
-        project(cells, "*", row_key="if(by_record, string(outer_place), entry.key)")
-        .groupBy(*file_columns, "error", "row_key")
-        .agg(
-            *named(
-                row_no="min(if(by_record, outer_place, coalesce(try_cast(row_key AS bigint), inner_place)))",
-                fields=f"sort_array(collect_list(if(entry IS NULL, NULL, {field})))",
-            )
-        )
-    )
-    names = f"transform(fields.header, header -> {column_name('header')})"
-    return project(rows, *file_columns, "error", "row_no", names=names, cells="fields.value")
+
+
+def _records() -> str:
+    record = _with("fields", _members("member.value"), _record("place", "fields.key", "fields.value"))
+    return f"transform(members, (member, place) -> {record})"
+
+
+def _transposed_columns() -> str:
+    """Sort the cells of all columns by row, and cut them wherever the row changes."""
+    entries = "(entry, down) -> struct(entry.key, across, down, member.key AS header, entry.value)"
+    cells = f"sort_array(flatten(transform(members, (member, across) -> transform({_members('member.value')}, {entries}))))"
+    cuts = "filter(sequence(0, size(cells)), at -> NOT get(cells, at - 1).key <=> get(cells, at).key)"
+    record = _record("coalesce(try_cast(fields[0].key AS bigint), array_min(fields.down))", "fields.header", "fields.value")
+    row = _with("fields", "slice(cells, cut + 1, cuts[place + 1] - cut)", record)
+    return _with("cells", cells, _with("cuts", cuts, f"transform(array_remove(cuts, size(cells)), (cut, place) -> {row})"))
+
+
+def _record(row_no: str, headers: str, texts: str) -> str:
+    return f"named_struct('row_no', bigint({row_no}), 'headers', {headers}, 'texts', {texts})"
+
+
+def _with(name: str, value: str, body: str) -> str:
+    """Compute a value once for a body that uses it many times."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _members(json: str) -> str:
     """The keys and values of an object, or the positions and values of a list; nested values stay JSON."""
-    numbered = "(item, place) -> named_struct('key', string(place), 'value', item)"
+    numbered = "(item, position) -> named_struct('key', string(position), 'value', item)"
     listed = f"transform(from_json({json}, 'array<string>'), {numbered})"
     keyed = f"map_entries(from_json({json}, 'map<string, string>'))"
     return f"CASE WHEN startswith({json}, '[') THEN {listed} WHEN startswith({json}, '{{') THEN {keyed} END"

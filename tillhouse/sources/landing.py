@@ -1,8 +1,13 @@
-"""Files waiting to be loaded, one row each: ``file_id``, ``path``, ``landed_at`` and ``content``.
+"""Files waiting to be loaded: packed into a table with their ``content``, or lying in a folder.
 
 A path reads ``<drop>/<department>/<feed>_<n>.<extension>``, where a drop is one branch's delivery.
 """
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import ddl, project
@@ -13,7 +18,11 @@ from tillhouse.storage.folder import Folder
 LANDED_TABLE = "landed_files"
 LANDED_COLUMNS = {"file_id": "bigint", "path": "string", "landed_at": "timestamp_ntz", "content": "binary"}
 
+# The id of a file in a folder, as any scan of it sees it. It changes when the file does.
+SCANNED_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
+
 _FILE_NAME = "substring_index(path, '/', -1)"
+_NUMBERED_FEED = rf"\A({'|'.join(FEEDS)})[-_. ()0-9]*(?:\.[^.]*)?\z"
 
 
 def read_landed_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,26 +30,40 @@ def read_landed_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl(LANDED_COLUMNS)).parquet(table_path(folder, LANDED_TABLE))
 
 
-def scan_landing_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files in a folder and all its subfolders. Spark does not list files without bytes.
+class LandingFolder(Folder):
+    """A folder into which departments put their files, at any depth.
 
-    The path comes from the listing, so a filter on feed or format skips files without opening them.
+    A file's name is its feed, followed by nothing but digits and separators: ``user_job.csv``,
+    ``order_data2.csv`` or ``order_data_20240101-20240630.csv``.
     """
-    root = Folder(spark, folder).root
-    if streaming:
-        reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    else:
-        reader = spark.read
-    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    depth = len([part for part in root.split("/") if part])
-    below_root = rf"regexp_replace(_metadata.file_path, r'\A(?:[^/]+/+){{{depth}}}', '')"
-    return project(
-        files,
-        file_id="xxhash64(_metadata.file_path, _metadata.file_modification_time)",
-        path=f"url_decode(replace({below_root}, '+', '%2B'))",
-        landed_at="CAST(_metadata.file_modification_time AS timestamp_ntz)",
-        content="content",
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._spark = spark
+
+    def listing(self) -> DataFrame:
+        """Every file's ``file_id``, ``path``, ``landed_at``, ``size``, ``location`` and ``feed``. None is opened."""
+        return self.packed().drop("content")
+
+    def packed(self) -> DataFrame:
+        """The listing with each file's whole ``content``."""
+        scan = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(exactly([self.root]))
+        found = project(scan, "content", location="path", changed="modificationTime", size="length", file_id=SCANNED_FILE_ID)
+        # Spark lists files without bytes, but gives them no row.
+        scanned = set(found.select("location").toArrow()["location"].to_pylist())
+        empty = [name for name in map(_plain_location, scan.inputFiles()) if name not in scanned]
+        if empty:
+            times = pa.array([self.modified_at(name.removeprefix(self.root)) for name in empty])
+            others = self._spark.createDataFrame(pa.table({"location": empty, "changed": times}))
+            found = found.unionByName(project(others, "*", content="X''", size="0L", file_id="xxhash64(location, changed)"))
+        below_root = f"substring(location, {len(self.root) + 2})"
+        files = project(found, "* EXCEPT (changed)", path=below_root, landed_at="CAST(changed AS timestamp_ntz)")
+        return project(files, "*", feed=f"nullif(regexp_extract({_FILE_NAME}, r'{_NUMBERED_FEED}', 1), '')")
+
+
+def exactly(locations: Iterable[str]) -> list[str]:
+    """Paths for Spark's readers, which would take some characters of a name for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
 
 
 def described(files: DataFrame) -> DataFrame:
@@ -51,6 +74,5 @@ def described(files: DataFrame) -> DataFrame:
     return project(files, "*", drop_name="substring_index(path, '/', 1)", format=f"nullif(lower({extension}), '')")
 
 
-def with_feed_by_prefix(files: DataFrame) -> DataFrame:
-    """Take the feed that a file's name begins with, for names like ``user_job.csv`` or ``order_data2.csv``."""
-    return project(files, "*", feed=rf"nullif(regexp_extract({_FILE_NAME}, r'\A({'|'.join(FEEDS)})', 1), '')")
+def _plain_location(uri: str) -> str:
+    return unquote(re.sub(r"\A([^/]+:)///", r"\1/", uri))

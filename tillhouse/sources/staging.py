@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Set
 from datetime import date
 from functools import cache
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.frames import ddl, empty_frame
+from tillhouse.operators.frames import ddl, empty_frame, measure
 from tillhouse.sources.feeds import STAGED_TABLES
 
 
@@ -18,22 +20,39 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+class Loads(NamedTuple):
+    """How a staging came about: a ``base`` that changes its name if it changes at all, and additions by name."""
+
+    base: str
+    additions: Set[str]
+    rows_of: Callable[[Set[str]], Staging]
+
+
 class Staging:
     """The staged tables by name, each opened when first asked for. One not in ``names`` reads as empty."""
 
     def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], names: Iterable[str] = STAGED_TABLES
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        names: Iterable[str] = STAGED_TABLES,
+        folder: str | None = None,
     ):
         self.spark = spark
         self.names = frozenset(names)
         self._open = cache(open_table)
+        self._folder = folder
         if unknown := self.names - STAGED_TABLES.keys():
             raise ValueError(f"Not staged tables: {sorted(unknown)}")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Staging:
         """Read ``<folder>/<table>.parquet`` against the declared schemas."""
-        return cls(spark, lambda name: spark.read.schema(ddl(STAGED_TABLES[name])).parquet(table_path(folder, name)))
+
+        def open_table(name: str) -> DataFrame:
+            return spark.read.schema(ddl(STAGED_TABLES[name])).parquet(table_path(folder, name))
+
+        return cls(spark, open_table, folder=folder)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Staging:
@@ -46,6 +65,14 @@ class Staging:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name) if name in self else empty_frame(self.spark, STAGED_TABLES[name])
 
+    def fingerprint(self) -> str:
+        """A text that stays the same only while the rows do. It is new each time unless they are a folder's files."""
+        if not self._folder:
+            return uuid4().hex if self.names else "empty"
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([table_path(self._folder, name) for name in self.names])
+        return str(measure(files, "bit_xor(xxhash64(path, modificationTime, length))"))
+
     def only(self, *names: str) -> Staging:
         """The named tables alone, for a load or report on one subject area."""
         return Staging(self.spark, self.__getitem__, names)
@@ -58,6 +85,11 @@ class Staging:
         """Staging as it stood at an earlier moment."""
         return self.transform(lambda rows: rows.where(f"loaded_at < {instant(moment)}"))
 
+    def in_two_loads(self, moment: date) -> tuple[tuple[Staging, Loads], tuple[Staging, Loads]]:
+        """Staging as it stood at a moment and as it is now, with all later rows as one addition."""
+        first = Loads(uuid4().hex, frozenset(), lambda _: self.loaded_since(moment))
+        return (self.loaded_before(moment), first), (self, first._replace(additions=frozenset(["later"])))
+
     def loaded_since(self, moment: date) -> Staging:
         """The rows that arrived from that moment on."""
         return self.transform(lambda rows: rows.where(f"loaded_at >= {instant(moment)}"))

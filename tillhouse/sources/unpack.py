@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 Grid = list[Sequence[str | None]]
 
 CHUNK_ROWS = 20_000
-CHUNK_COLUMNS = "error string, header array<string>, first_row bigint, chunk array<array<string>>"
+CHUNK_COLUMNS = {"error": "string", "header": "array<string>", "first_row": "bigint", "chunk": "array<array<string>>"}
 _CHUNK_TYPES = {
     "error": pa.string(),
     "header": pa.list_(pa.string()),
@@ -131,11 +131,18 @@ GRID_READERS = {"html": html_grid, "xlsx": workbook_grid, "parquet": parquet_gri
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each file's ``content`` by chunks of its rows, or by one row with the ``error``."""
+    """Replace each file's ``content`` by chunks of its rows, or by one row with the ``error``.
+
+    Files of other formats pass through with their content.
+    """
     for batch in batches:
-        files = batch.drop_columns(["content"])
+        is_unpacked = pc.is_in(batch["format"], pa.array(list(GRID_READERS)))
+        files = batch.drop_columns(["content"]).append_column("content", pc.if_else(is_unpacked, None, batch["content"]))
         chunks, waiting_rows = [], 0
         for place, (kind, content) in enumerate(zip(batch["format"].to_pylist(), batch["content"], strict=True)):
+            if kind not in GRID_READERS:
+                chunks.append((place, None, None, None, None))
+                continue
             for chunk in _chunks(kind, content.as_py()):
                 chunks.append((place, *chunk))
                 waiting_rows += len(chunk[-1])

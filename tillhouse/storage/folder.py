@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,24 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 
-    def read_text(self, name: str) -> str:
+    def modified_at(self, name: str) -> datetime:
+        """When a file last changed, or any file within a folder. Object stores keep no time for folders themselves."""
+        status = self._files.getFileStatus(self._entry(name))
+        if status.isDirectory() and (inside := self.list(name)):
+            return max(self.modified_at(f"{name}/{entry}") for entry in (["_SUCCESS"] if "_SUCCESS" in inside else inside))
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
+    def read_bytes(self, name: str, start: int = 0) -> bytes:
         stream = self._files.open(self._entry(name))
         try:
-            return stream.readAllBytes().decode()
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def create_text(self, name: str, text: str) -> None:
         """Write a new file under a draft name and rename it, so that nobody reads half of it."""
         draft = self._entry(f"{name}.{uuid4().hex}.draft")
@@ -49,5 +61,9 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(self.path(name))
 
+    def _delete(self, name: str) -> bool:
+        """Only for callers that made this entry themselves."""
+        return self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._path_class(self.path(name))

@@ -1,6 +1,6 @@
 """Upserts, insert-only loads and summary refreshes that rewrite as little as they can."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import Table
 
+_MOST_PUSHED_KEYS = 500
+
 
 def differs_in(columns: Sequence[str]) -> str:
     """An update condition: any of the columns differs, null equalling only null."""
@@ -30,6 +32,7 @@ def upsert(
     keep: Sequence[str] = (),
     delete_if: str = "false",
     increment: bool = False,
+    built_from: Mapping[str, str] | None = None,
 ) -> None:
     """Merge rows, at most one per non-null ``key``, into a partitioned table.
 
@@ -40,22 +43,27 @@ def upsert(
 
     Set ``increment`` if the rows are few beside the table. They are then saved first, so that
     Spark knows their size and can pick out their stored counterparts without shuffling the table.
+    The keys of a very small batch also go to the scan, which skips the files that have none of them.
     """
     incoming = project(store.definition(table).conform(incoming), "*", _deleted=f"({delete_if}) <=> true")
     if not store.partitions(table):
-        store.replace(table, incoming.where("NOT _deleted"))
+        store.replace(table, incoming.where("NOT _deleted"), built_from)
         return
     with Scratch(store.spark) as scratch:
         stored = counterparts = store.read(table)
         if increment:
             incoming = scratch.save(incoming)
-            counterparts = stored.join(incoming, key, "left_semi")
+            keys = [value for (value,) in incoming.select(key).take(_MOST_PUSHED_KEYS + 1)]
+            few = len(keys) <= _MOST_PUSHED_KEYS
+            counterparts = stored.where(F.col(key).isin(keys)) if few else stored.join(incoming, key, "left_semi")
         changes = scratch.save(_changes(counterparts, incoming, key, table.partition_by, update_if, keep))
         places = changes.selectExpr(f"explode(array(_stored_in, if(_deleted, NULL, {table.partition_by})))")
         if touched := {str(place) for (place,) in places.distinct().collect() if place is not None}:
             untouched_rows = stored.where(is_one_of(table.partition_by, touched)).join(changes, key, "left_anti")
             new_rows = changes.where("NOT _deleted").drop("_deleted", "_stored_in")
-            store.replace_partitions(table, untouched_rows.unionByName(new_rows), touched)
+            store.replace_partitions(table, untouched_rows.unionByName(new_rows), touched, built_from)
+        elif built_from:
+            store.note_source(table, built_from)
 
 
 def insert_new(store: TableStore, table: Table, incoming: DataFrame, keys: Iterable[str], among: str = "true") -> None:
@@ -68,15 +76,22 @@ def insert_new(store: TableStore, table: Table, incoming: DataFrame, keys: Itera
 
 
 def refresh_summary(
-    store: TableStore, source: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]
+    store: TableStore,
+    source: Table,
+    summary: Table,
+    summarise: Callable[[DataFrame], DataFrame],
+    other_input: Mapping[str, str] | None = None,
+    in_full: bool = False,
 ) -> set[str]:
     """Recompute the partitions of ``summary`` whose namesakes in ``source`` changed, and return them.
 
     What is stale is read from the two tables themselves, so a refresh that was missed or
-    interrupted is made up for by the next one.
+    interrupted is made up for by the next one. ``other_input`` has, by partition, a checksum of
+    whatever else the summary depends on.
     """
-    current, seen = store.version(source).folders, store.version(summary).built_from
-    stale = {partition for partition, folder in current.items() if seen.get(partition) != folder}
+    current = {name: folder + (other_input or {}).get(name, "") for name, folder in store.version(source).folders.items()}
+    seen = store.version(summary).built_from
+    stale = {partition for partition, folder in current.items() if in_full or seen.get(partition) != folder}
     stale |= store.partitions(summary) - current.keys()
     if stale or not store.exists(summary):
         store.replace_partitions(summary, summarise(store.read(source, stale)), stale, built_from=current)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable
 from functools import partial
@@ -14,13 +16,18 @@ from tillhouse.storage.folder import Folder
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
+    """A path under ``spark.checkpoint.dir`` that nothing has used yet.
+
+    In local mode that setting may be missing. A temporary folder then stands in until the program ends.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        own = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tillhouse-{uuid4().hex}"
 
@@ -50,7 +57,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._entry(""), True)
+        self._delete("")
 
 
 def result_of(spark: SparkSession, job: Callable[[Scratch], DataFrame]) -> DataFrame:

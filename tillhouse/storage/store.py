@@ -3,7 +3,7 @@
 Spark writes every change to a new folder. A small version file, created last, names the folders
 that make up the table. Readers therefore see a whole old or a whole new table, a failed write
 changes nothing, and a job may replace the table that it is reading. No data file is ever
-overwritten or deleted here; :meth:`TableStore.unused_folders` tells a retention job what may go.
+overwritten; :mod:`tillhouse.storage.retention` finds those that may go.
 """
 
 from __future__ import annotations
@@ -24,6 +24,14 @@ from tillhouse.storage.scratch import new_work_folder
 from tillhouse.storage.table import Table, Version
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Each row group gets the smallest filter, from 16 KB to 4 MB, that suits its number of values.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.candidates.number#{}": 9,
+    "parquet.bloom.filter.fpp#{}": 0.001,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 4 << 20,
+}
 
 
 class TableStore:
@@ -38,6 +46,7 @@ class TableStore:
         self.folder = Folder(spark, root)
         self.catalog = Catalog(spark, catalog_name, self.folder) if catalog_name else None
         self._seen: dict[str, Version] = {}
+        self._own_writes: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, in_catalog: bool = False) -> TableStore:
@@ -122,6 +131,16 @@ class TableStore:
         if left != before.folders:
             self._commit(table, before, left)
 
+    def note_source(self, table: Table, built_from: Mapping[str, str]) -> None:
+        """Record that the table, as it is, reflects this input."""
+        before = self.version(table)
+        if built_from != before.built_from:
+            self._commit(table, before, before.folders, built_from)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Delete a data folder that is out of use, provided that this object wrote it. Says whether it did."""
+        return not self._own_writes.isdisjoint([folder, folder.rpartition("/")[0]]) and self.folder._delete(folder)
+
     def drop(self, table: Table) -> None:
         """Take the table out of the store and the catalog."""
         self._record(table, Version(self.version(table).number + 1))
@@ -141,7 +160,11 @@ class TableStore:
 
     def _write(self, table: Table, before: Version, rows: DataFrame) -> dict[str, str]:
         write = f"{_home(table)}/write=w{uuid4().hex}"
-        _as_stored(table, before).conform(rows).write.parquet(self.folder.path(write), partitionBy=table.partition_by)
+        self._own_writes.add(write)
+        writer = _as_stored(table, before).conform(rows).write
+        if table.found_by:
+            writer = writer.options(**{name.format(table.found_by): value for name, value in _BLOOM_FILTER.items()})
+        writer.parquet(self.folder.path(write), partitionBy=table.partition_by)
         folders = self._folders_of(table, write)
         if _NULL_PARTITION in folders:
             raise ValueError(f"Rows for {table.name} have a null {table.partition_by}.")

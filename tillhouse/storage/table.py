@@ -16,6 +16,7 @@ class Table:
     """A table's place, its column types, and SQL defaults for columns that a writer leaves out.
 
     ``small_partitions`` says that a partition's size has a fixed bound, such as a row per day of a month.
+    The files have a Bloom filter on the column ``found_by``, so a search for a few values skips most of them.
     """
 
     layer: str
@@ -24,6 +25,7 @@ class Table:
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     small_partitions: bool = False
+    found_by: str | None = None
 
     def with_columns(self, columns: Mapping[str, str], defaults: Mapping[str, str]) -> Table:
         """The same table with further columns."""
@@ -52,7 +54,7 @@ class Version:
     """One committed state of a table. Without columns, the table does not exist.
 
     ``folders`` says where each partition's files are; an unpartitioned table has the single
-    partition ``""``. A summary table notes in ``built_from`` the folders that it summarises.
+    partition ``""``. A derived table notes in ``built_from`` which input it reflects.
     """
 
     number: int = 0

@@ -1,14 +1,17 @@
 """Raise an alert for each long delay that is reported close in time to one of its order's headers.
 
-Rows that may still find a partner wait in a table, and each micro-batch is matched with them by
-an ordinary join. Spark's stream-to-stream join would go through its state row by row, and keep
-all rows of a hot order in one task.
+Rows that may still find a partner wait in a table with a partition for each stream and day, and
+the new rows of each micro-batch are matched with them by an ordinary join. Spark's
+stream-to-stream join would go through its state row by row, and keep a hot order in one task.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import project, union_all
+from tillhouse.functions.dates import instant
+from tillhouse.operators.frames import is_one_of, named, project, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.merge import insert_new
 from tillhouse.storage.scratch import Scratch
@@ -21,11 +24,17 @@ from tillhouse.warehouse.sales import TOLERATED_DELAY_DAYS
 DAYS_BEFORE_HEADER = 7
 DAYS_AFTER_HEADER = 30
 
+# For each stream: the other one, and for how many days one of its rows waits for that.
+_WAITS_FOR = {"header": ("report", DAYS_AFTER_HEADER), "report": ("header", DAYS_BEFORE_HEADER)}
+
 _SUBJECT = {"order_id": "string", "user_id": "string", "delay_in_days": "int"}
 _ALERT = {**_SUBJECT, "reported_at": "timestamp_ntz"}
+_IS_HEADER = "startswith(slot, 'header')"
 
 DELAY_ALERTS = Table(AUDIT, "delay_alerts", {**_ALERT, "load_id": "string"}, partition_by="load_id")
-WAITING_ROWS = Table(STAGING, "rows_awaiting_match", {**_SUBJECT, "is_header": "boolean", "loaded_at": "timestamp_ntz"})
+WAITING_ROWS = Table(
+    STAGING, "rows_awaiting_match", {**_SUBJECT, "loaded_at": "timestamp_ntz", "slot": "string"}, partition_by="slot"
+)
 
 
 def raise_delay_alerts(
@@ -34,42 +43,61 @@ def raise_delay_alerts(
     """Append each alert once to ``delay_alerts``.
 
     Each stream must arrive in order of ``loaded_at``, give or take ``lateness_days``, but either
-    may run ahead of the other. A row is forgotten once the other stream has passed its reach.
+    may run ahead of the other. A day's rows are forgotten once the other stream has passed their
+    reach, which any of its rows can show, even one that raises no alert.
     """
-    long_delays = delays.where(f"delay_in_days > {TOLERATED_DELAY_DAYS}")
-    both = union_all([project(headers, "*", is_header="true"), project(long_delays, "*", is_header="false")])
-    arriving = WAITING_ROWS.conform(both.where("order_id IS NOT NULL"))
+    streams = {"header": headers, "report": delays}
+    both = union_all(project(rows, "*", slot=f"'{name}_' || date(loaded_at)") for name, rows in streams.items())
+    arriving = WAITING_ROWS.conform(both)
     return start(arriving, store, DELAY_ALERTS.name, lambda batch, _: _match(batch, store, lateness_days), every=every)
 
 
 def _match(batch: DataFrame, store: TableStore, lateness_days: int) -> None:
+    arrived = {slot for (slot,) in batch.select("slot").distinct().collect()}
+    if not arrived:
+        return
+    progress = dict(store.version(WAITING_ROWS).built_from)
+    for stream, day in (slot.split("_") for slot in arrived):
+        progress[stream] = max(progress.get(stream, day), day)
+
+    def is_past(slot: str) -> bool:
+        other, days = _WAITS_FOR[slot.partition("_")[0]]
+        return other in progress and _day(progress[other]) - _day(slot) > timedelta(days + lateness_days)
+
     with Scratch(store.spark) as scratch:
-        rows = scratch.save(batch.unionByName(store.read(WAITING_ROWS)).distinct())
-        marks = ("min(loaded_at)", "max(if(is_header, loaded_at, NULL))", "max(if(is_header, NULL, loaded_at))")
-        oldest, newest_header, newest_delay = (
-            f"TIMESTAMP_NTZ '{moment}'" if moment else "CAST(NULL AS timestamp_ntz)"
-            for moment in rows.selectExpr(*(f"string({mark})" for mark in marks)).collect()[0]
-        )
+        relevant = f"order_id IS NOT NULL AND ({_IS_HEADER} OR delay_in_days > {TOLERATED_DELAY_DAYS})"
+        new, waiting = scratch.save(batch.where(relevant).distinct()), store.read(WAITING_ROWS)
+        alerts = _alerts(new, new.unionByName(waiting)).unionByName(_alerts(waiting, new)).distinct()
+        earliest = f"{instant(min(map(_day, arrived)))} - INTERVAL {DAYS_BEFORE_HEADER} DAYS"
         # Alerts go first: after a crash in between, the replay finds them stored and nothing forgotten.
-        insert_new(store, DELAY_ALERTS, _alerts(rows), _ALERT, among=f"reported_at >= {oldest}")
-        reach = f"""if(
-            is_header,
-            {newest_delay} - INTERVAL {DAYS_AFTER_HEADER + lateness_days} DAYS,
-            {newest_header} - INTERVAL {DAYS_BEFORE_HEADER + lateness_days} DAYS
-        )"""
-        store.replace(WAITING_ROWS, rows.where(f"(loaded_at < {reach}) IS NOT TRUE"))
+        insert_new(store, DELAY_ALERTS, alerts, _ALERT, among=f"reported_at >= {earliest}")
+        extended = {slot for slot in arrived if not is_past(slot)}
+        forgotten = set(filter(is_past, store.partitions(WAITING_ROWS)))
+        kept = new.unionByName(waiting).where(is_one_of("slot", extended)).distinct()
+        store.replace_partitions(WAITING_ROWS, kept, extended | forgotten, built_from=progress)
 
 
-def _alerts(rows: DataFrame) -> DataFrame:
-    """Join by order and period, so that a report meets only the headers of the two periods around it."""
+def _alerts(with_headers: DataFrame, with_reports: DataFrame) -> DataFrame:
+    """Match the headers among the first rows with the reports among the second.
+
+    A report's window is one period long, so it holds a header of a period only if it holds the
+    first or the last of them. A report therefore meets two rows for each user, however many
+    headers its order has.
+    """
     first = f"reported_at - INTERVAL {DAYS_AFTER_HEADER} DAYS"
     last = f"reported_at + INTERVAL {DAYS_BEFORE_HEADER} DAYS"
-    headers = project(rows.where("is_header"), "order_id", "user_id", "loaded_at", period=_period("loaded_at"))
-    reports = project(rows.where("NOT is_header"), "order_id", "delay_in_days", reported_at="loaded_at")
+    window = f"BETWEEN {first} AND {last}"
+    headers = project(with_headers.where(_IS_HEADER), "*", period=_period("loaded_at"))
+    ends = headers.groupBy("order_id", "user_id", "period").agg(*named(oldest="min(loaded_at)", newest="max(loaded_at)"))
+    reports = project(with_reports.where(f"NOT {_IS_HEADER}"), "order_id", "delay_in_days", reported_at="loaded_at")
     reports = project(reports, "*", period=f"explode(sequence({_period(first)}, {_period(last)}))")
-    pairs = lookup(headers, reports, ["order_id", "period"], "inner").where(f"loaded_at BETWEEN {first} AND {last}")
-    return pairs.selectExpr(*_ALERT).distinct()
+    pairs = lookup(reports, ends, ["order_id", "period"], "inner")
+    return pairs.where(f"oldest {window} OR newest {window}").selectExpr(*_ALERT)
 
 
 def _period(moment: str) -> str:
     return f"floor(unix_date(date({moment})) / {DAYS_BEFORE_HEADER + DAYS_AFTER_HEADER})"
+
+
+def _day(slot: str) -> datetime:
+    return datetime.fromisoformat(slot.rpartition("_")[2])

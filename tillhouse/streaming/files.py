@@ -4,16 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingest.load import ingest_files
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming.runner import start
 
 
 def ingest_stream(files: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Ingest a stream of landed files. The load log, not the stream's progress, makes each file count once."""
+    """Ingest a stream of packed files. The load log, not the stream's progress, makes each delivery count once."""
 
     def ingest_batch(batch: DataFrame, number: int) -> None:
-        # The query's id outlives restarts, but not a loss of its progress, after which batch numbers repeat.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        ingest_files(batch, store, f"stream-{query_id}-{number:08d}")
+        ingest_files(batch, store, _run_id(store, number))
 
     return start(files, store, "landed_files", ingest_batch, every=every)
+
+
+def watch_folder(folder: LandingFolder, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Ingest whatever is new in a folder at each trigger.
+
+    Spark's file source never looks at a path twice, and so would miss a fresh export under a
+    known name. The stream therefore only gives the beat, and each batch lists the folder itself.
+    """
+    beats = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def ingest_batch(_: DataFrame, number: int) -> None:
+        ingest_files(folder, store, _run_id(store, number))
+
+    return start(beats, store, "landing_folder", ingest_batch, every=every)
+
+
+def _run_id(store: TableStore, batch_number: int) -> str:
+    # The query's id outlives restarts, but not a loss of its progress, after which batch numbers repeat.
+    return f"stream-{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_number:08d}"

@@ -18,7 +18,9 @@ from tillhouse.warehouse.headers import HEADER_COLUMNS, HEADER_VALUES
 from tillhouse.warehouse.order_loads import synchronise_orders
 from tillhouse.warehouse.orders import FACT_ORDERS, STANDARD, as_facts, orders_by_union
 
-CURRENT_HEADERS = Table(WAREHOUSE, "current_order_headers", {**HEADER_COLUMNS, "month_key": "int"}, "month_key")
+CURRENT_HEADERS = Table(
+    WAREHOUSE, "current_order_headers", {**HEADER_COLUMNS, "month_key": "int"}, "month_key", found_by="order_id"
+)
 DAILY_ORDERS = Table(
     PRESENTATION,
     "daily_orders",

@@ -133,13 +133,13 @@ def advertising_costs(campaigns: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
-def book_costs(store: TableStore, run_at: datetime) -> None:
-    """Append the run's cost entries, except those whose campaign, date and category are stored."""
+def book_costs(store: TableStore, run_at: datetime, on_each_date: bool = True) -> None:
+    """Append the run's cost entries, except those whose campaign, category and, if ``on_each_date``, date are stored."""
     entries = advertising_costs(store.read(COSTED_CAMPAIGNS), run_at)
-    insert_new(store, FACT_CAMPAIGN_COST, entries, ["campaign_id", "cost_date", "cost_category"])
+    insert_new(store, FACT_CAMPAIGN_COST, entries, ["campaign_id", "cost_category", *["cost_date"] * on_each_date])
 
 
 def apply_costs(cost_list: DataFrame, store: TableStore, run_at: datetime) -> None:
-    """Assign the costs to the stored campaigns, and book them."""
+    """Assign the costs to the stored campaigns, and book them for the campaigns that have no entry yet."""
     assign_costs(cost_list, store, run_at)
-    book_costs(store, run_at)
+    book_costs(store, run_at, on_each_date=False)

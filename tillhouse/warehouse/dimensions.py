@@ -7,14 +7,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, instant
 from tillhouse.functions.ids import embedded_id, exact_id
-from tillhouse.operators.frames import derive, named, project, union_all
+from tillhouse.operators.frames import derive, measure, named, project, union_all
 from tillhouse.operators.history import OPEN_END, close_changed, overwrite_current
 from tillhouse.operators.keys import greatest_key, with_unique_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import side_by_side
+from tillhouse.sources.erased import without_erased
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import WAREHOUSE, Table, Tables
@@ -142,8 +144,10 @@ def load_dimension(
     """Merge the staged members into the stored dimension; new rows get keys above all stored ones.
 
     Changed attributes overwrite the current row, or with ``keep_history`` close it and open a
-    new version. Members that staging does not mention stay as they are.
+    new version. Members that staging does not mention, and erased customers, stay as they are.
     """
+    if dimension is CUSTOMER:
+        staging = staging.transform(lambda records: without_erased(records, store))
     table = store.definition(dimension.table)
     stored, new_rows, last_key = store.read(table), dimension.members(staging), 0
     if store.partitions(table):
@@ -164,7 +168,30 @@ def load_calendar(store: TableStore, run_at: datetime, calendar: Calendar = DEFA
     """Add the days that the date dimension lacks. Stored days, and holidays marked on them, stay."""
     stored = store.read(DIM_DATE)
     new_days = members.calendar_days(store.spark, calendar).join(stored, "date_key", "left_anti")
-    store.replace(DIM_DATE, stored.unionByName(derive(new_days, created_at=instant(run_at))))
+    if not store.partitions(DIM_DATE) or not new_days.isEmpty():
+        store.replace(DIM_DATE, stored.unionByName(derive(new_days, created_at=instant(run_at))))
+
+
+def mark_holidays(store: TableStore, holidays: DataFrame) -> None:
+    """Make exactly the listed days holidays. Each has a ``month``, a ``day``, and a ``year`` that is null for all."""
+    listed = holidays.selectExpr("year AS on_year", "month AS on_month", "day AS on_day")
+    is_listed = F.expr("month = on_month AND day = on_day AND year = coalesce(on_year, year)")
+    stored = store.read(DIM_DATE)
+    marked = project(stored.join(listed, is_listed, "left_semi"), "date_key", listed="true")
+    days = stored.join(marked, "date_key", "left")
+    if not days.where("is_holiday <> (listed IS TRUE)").isEmpty():
+        store.replace(DIM_DATE, derive(days, is_holiday="listed IS TRUE"))
+
+
+def review_calendar(staging: Staging, store: TableStore) -> int:
+    """Refresh the calendar's statistics and log its span. Warns of, and returns, the headers dated outside it."""
+    store.analyze(DIM_DATE)
+    days = store.read(DIM_DATE)
+    log.info("The calendar has %d days, from %s to %s", *measure(days, "(count(*), min(full_date), max(full_date))"))
+    dated = project(staging["order_headers"], full_date="transaction_date").where("full_date IS NOT NULL")
+    if outside := measure(dated.groupBy("full_date").count().join(days, "full_date", "left_anti"), "sum(count)") or 0:
+        log.warning("%d order headers are dated outside the calendar", outside)
+    return outside
 
 
 def load_dimensions(

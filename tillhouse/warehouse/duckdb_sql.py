@@ -27,6 +27,8 @@ SELECT strftime(d, '%Y%m%d')::INTEGER AS date_key, d::DATE AS full_date, year(d)
 FROM generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS days(d)
 """
 
+CALENDAR_DAYS_SQL = f"SELECT * EXCLUDE (orders) FROM ({CALENDAR_SQL})"
+
 CUSTOMERS_SQL = f"""
 WITH records AS {latest("customer_records", "user_id, source")},
 chosen AS (

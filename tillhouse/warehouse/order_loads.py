@@ -1,7 +1,8 @@
 """Ways to bring the stored order fact up to date."""
 
 import logging
-from datetime import date, datetime
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from tillhouse.functions.numbers import percent
 from tillhouse.operators.frames import project, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.feeds import ORDER_TABLES
-from tillhouse.sources.staging import Staging
+from tillhouse.sources.staging import Loads, Staging
 from tillhouse.storage.merge import differs_in, upsert
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
@@ -47,23 +48,46 @@ def reload_orders(
     log.info("Order fact reloaded: %s", load_report(store.read(FACT_ORDERS)).first().asDict())
 
 
-def refresh_orders(
-    staging: Staging, store: TableStore, run_at: datetime, since: date, calendar: Calendar = DEFAULT_CALENDAR
+def catch_up_orders(
+    staging: Staging,
+    loads: Loads | None,
+    store: TableStore,
+    run_at: datetime,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    drop_undated: bool = False,
 ) -> None:
-    """Make a fact that reflects the rows loaded before ``since`` reflect all rows.
+    """Bring the fact level with staging, and rewrite only the months in which an order changes.
 
-    Only orders with a new row, or with a dimension member added in the meantime, are recomputed.
-    The history is scanned for them but, as long as they are few, not shuffled. Load the
-    dimensions with the same ``run_at`` first.
+    Each version of the fact records the ``loads`` and the dimension keys that it reflects. Only
+    orders with a row in another load, or with a newer dimension member, are recomputed, whatever
+    times their rows bear. The history is scanned for them but, while they are few, not shuffled.
+    All orders are recomputed if something that the fact reflects is gone or unknown.
+
+    An order whose date a correction spoils stays as it was, unless ``drop_undated`` is set.
     """
+    reflected, state = store.version(FACT_ORDERS).built_from, _input_state(loads, store, calendar)
+    applied = set(reflected.get("additions", "").split())
+    if state and state == reflected:
+        return
     with Scratch(store.spark) as scratch:
-        affected = scratch.save(_affected_orders(staging, store, run_at, since))
-        their_rows = staging.transform(lambda rows: lookup(rows, affected, ["order_id"], "left_semi"))
-        facts = order_facts(their_rows, store, STANDARD, calendar)
-        synchronise_orders(affected.join(facts, "order_id", "left"), store, run_at)
-
-
-def synchronise_orders(facts: DataFrame, store: TableStore, run_at: datetime) -> None:
+        if is_increment := bool(state) and reflected.get("base") == state["base"] and applied <= loads.additions:
+            arrived = loads.rows_of(loads.additions - applied)
+            affected = scratch.save(_affected_orders(staging, arrived, store, reflected, state))
+            staging = staging.transform(lambda rows: lookup(rows, affected, ["order_id"], "left_semi"))
+        else:
+            affected = store.read(FACT_ORDERS).select("order_id")
+        facts = order_facts(staging, store, STANDARD, calendar)
+        facts = affected.join(facts, "order_id", "full") if drop_undated else facts
+        synchronise_orders(facts, store, run_at, is_increment, state)
+
+
+def synchronise_orders(
+    facts: DataFrame,
+    store: TableStore,
+    run_at: datetime,
+    increment: bool = True,
+    built_from: Mapping[str, str] | None = None,
+) -> None:
     """Make the stored orders equal to the given ones, and remove those given without a date."""
     upsert(
         store,
@@ -73,7 +97,8 @@ def synchronise_orders(facts: DataFrame, store: TableStore, run_at: datetime) ->
         update_if=differs_in(_VALUE_COLUMNS),
         keep=["created_at"],
         delete_if="order_date IS NULL",
-        increment=True,
+        increment=increment,
+        built_from=built_from,
     )
 
 
@@ -102,15 +127,23 @@ def _stamped(facts: DataFrame, run_at: datetime) -> DataFrame:
     return project(facts, "*", **dict.fromkeys(AUDIT_COLUMNS, instant(run_at)))
 
 
-def _affected_orders(staging: Staging, store: TableStore, run_at: datetime, since: date) -> DataFrame:
-    recent = staging.loaded_since(since)
-    mentions = [recent[name] for name in ORDER_TABLES if name in staging]
-    is_new = f"created_at > {instant(since)} OR created_at = {instant(run_at)}"
+def _input_state(loads: Loads | None, store: TableStore, calendar: Calendar) -> dict[str, str]:
+    """What a fact that is loaded now reflects. Keys only grow, so the greatest stands for all members."""
+    if loads is None:
+        return {}
+    keys = union_all(store.read(dimension.table).select(dimension.key) for dimension in DIMENSIONS)
+    greatest = project(keys, **{key: f"string(coalesce(max({key}), 0))" for key in keys.columns}).first().asDict()
+    return {"base": f"{loads.base} {calendar}", "additions": " ".join(sorted(loads.additions)), **greatest}
+
+
+def _affected_orders(
+    staging: Staging, arrived: Staging, store: TableStore, before: Mapping[str, str], now: Mapping[str, str]
+) -> DataFrame:
+    mentions = [arrived[name] for name in ORDER_TABLES if name in staging]
     for dimension in DIMENSIONS:
         table, text = dimension.used_in
-        if table not in staging:
-            continue
-        added = store.read(dimension.table).where(is_new).select(dimension.id)
-        uses = project(staging[table], "order_id", **{dimension.id: dimension.number(text, exact=False)})
-        mentions.append(lookup(uses, added, [dimension.id], "left_semi"))
+        if table in staging and now[dimension.key] != before[dimension.key]:
+            added = store.read(dimension.table).where(f"{dimension.key} > {before[dimension.key]}").select(dimension.id)
+            uses = project(staging[table], "order_id", **{dimension.id: dimension.number(text, exact=False)})
+            mentions.append(lookup(uses, added, [dimension.id], "left_semi"))
     return union_all(rows.select("order_id") for rows in mentions).where("order_id IS NOT NULL").distinct()

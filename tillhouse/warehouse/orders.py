@@ -61,6 +61,7 @@ FACT_ORDERS = Table(
         "month_key": "int",
     },
     partition_by="month_key",
+    found_by="order_id",
 )
 # An order as the business reads it, without surrogate keys and audit times.
 ORDER_COLUMNS = ("order_id", "order_date", "estimated_arrival_date", *(d.id for d in DIMENSIONS), *MEASURES)

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.frames import project
 from tillhouse.schedule import LAST_MONTH_START, RUN_AT, YEAR_START, YEARLY_RUNS
 from tillhouse.sources.staging import Staging
@@ -32,6 +33,15 @@ from tillhouse.warehouse.orders import FACT_ORDERS, ORDER_COLUMNS
 FactLoad = Callable[[Staging, TableStore, datetime], None]
 
 
+def dim_date_load(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The date dimension after a load and a repeat of it. Order headers that it does not cover are warned of."""
+    store = TableStore.fresh(spark, in_catalog=True)
+    for _ in range(2):
+        dimensions.load_calendar(store, RUN_AT, calendar)
+    dimensions.review_calendar(Staging.from_folder(spark, folder), store)
+    return store.read(dimensions.DIM_DATE).drop("created_at")
+
+
 def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The stored date dimension with the orders of each day, which shows gaps in the order feed."""
     store = TableStore.fresh(spark)
@@ -168,10 +178,9 @@ def fact_orders_changed_only(spark: SparkSession, folder: str, since: datetime =
 def fact_orders_incremental(spark: SparkSession, folder: str, since: datetime = LAST_MONTH_START) -> DataFrame:
     """The fact as of ``since``, brought level with a full load by recomputing only the affected orders."""
     staging, store = Staging.from_folder(spark, folder), TableStore.fresh(spark)
-    load_dimensions(staging.loaded_before(since), store, since)
-    order_loads.upsert_orders(staging.loaded_before(since), store, since)
-    load_dimensions(staging, store, RUN_AT)
-    order_loads.refresh_orders(staging, store, RUN_AT, since)
+    for (staged, loads), run_at in zip(staging.in_two_loads(since), (since, RUN_AT), strict=True):
+        load_dimensions(staged, store, run_at)
+        order_loads.catch_up_orders(staged, loads, store, run_at, drop_undated=True)
     return store.read(FACT_ORDERS).selectExpr(*ORDER_COLUMNS)
 
 
