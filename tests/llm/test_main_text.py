@@ -7,6 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, final_plan, tuples
 from tests.llm.corpora import ODD_ROWS, documents, read_table, text_of
@@ -23,8 +25,8 @@ def pages_of(spark, rows):
     return frame.withColumnRenamed("text", "html")
 
 
-def texts_of(spark, rows, settings=Extraction()):
-    return dict(tuples(extract_main_text(pages_of(spark, rows), settings), "page_id", "text"))
+def texts_of(spark, rows, extraction=Extraction()):
+    return dict(tuples(extract_main_text(pages_of(spark, rows), extraction), "page_id", "text"))
 
 
 def bare_page(host, number, paragraphs):
@@ -56,6 +58,7 @@ def test_suffix_array_and_shared_substrings_equal_plain_sorting_and_counting(dep
         ("<form><main>text<form>sign up</form></main></form><aside>more</aside>", ["text"]),
         ("<div class=has-sidebar>text<section id=comments><article>first!</article></section>", ["text"]),
         ("<p>a <span class=ad>buy</span> b<p hidden>c<p><a href=/>Home</a> | <a href=/x>About</a>", ["a b"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
         ("<![odd]></div></p>1 < 2 <i", ["1 < 2"]),
     ],
 )
@@ -63,6 +66,12 @@ def test_blocks(page, kept):
     assert [block.text for block in page_blocks(page) if block.kind != FURNITURE] == kept
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text(max_size=3) | st.sampled_from("< > </ <! <![ <? &# & \" <p> <td> <tr> </p> <h1> <main> <b>".split())))
+def test_any_soup_of_tags_gives_tidy_blocks(pieces):
+    assert all(block.text == " ".join(block.text.split()) != "" for block in page_blocks("".join(pieces)))
+
+
 def test_repeats_alone_remove_the_template_of_small_hosts_and_of_one_in_shards(spark, monkeypatch):
     monkeypatch.setattr(main_text, "_SHARD_BYTES", 1000)
     hosts = ["two"] * 2 + ["ten"] * 10 + ["large"] * 500
@@ -81,6 +90,20 @@ def test_an_article_keeps_quotes_and_copies_but_not_what_every_article_has(spark
     assert texts_of(spark, rows) == {key: "\n".join(text) for key, text in articles.items()}
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{teaser}</div><div><div><h1>{title}</h1></div><p>{body}</p></div><div><div>{remark}</div></div>",
+        "<div class=sidebar-left><div id=main><header>{teaser}</header><div class=post><h1>{title}</h1>{body}</div>{remark}",
+        "<main><header><h1>{title}</h1></header><p>{body}<aside><h1>{teaser}</h1></aside></main><p>{remark}",
+        "<table><tr><td>{teaser}<td><h1>{title}</h1><div>{body}</div><tr><td>{remark}</table>",
+    ],
+)
+def test_text_that_no_page_repeats_goes_if_it_stands_apart_from_the_title(spark, layout):
+    parts = {name: text_of(name, size) for name, size in {"teaser": 15, "title": 4, "body": 60, "remark": 25}.items()}
+    assert texts_of(spark, [(1, "//host/", layout.format(**parts))]) == {1: "{title}\n{body}".format(**parts)}
+
+
 def test_a_host_of_near_copies_keeps_their_text(spark):
     articles = {number: f"{text_of('story', 300)} {number}" for number in range(12)}
     assert texts_of(spark, [(key, "//host/", f"<article>{text}</article>") for key, text in articles.items()]) == articles

@@ -3,7 +3,8 @@
 A page becomes a stream of tokens: its words, and the start and end of each block. The streams of
 a host are concatenated, and their suffix array shows the runs of tokens that recur on many
 distinct pages. Text that such runs cover is template. What no repeat can reveal, such as reader
-comments, changing adverts or the menu of a host's only page, is then left to the markup.
+comments, changing adverts or the menu of a host's only page, is then left to the markup: its
+names for the parts of a page, and which blocks share an element with the title.
 
 A large host is dealt at random into shards of bounded size. Their findings are added up, so all
 pages of a host are cleaned with the same template.
@@ -30,6 +31,7 @@ _SHARD_BYTES = 1 << 20
 _LEAST_PAGES_PER_SHARD = 64
 _TEMPLATE_BLOCK = 0.7
 _COPIED_PAGE = 0.9
+_ARTICLE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     """
     rows = project(keyed(pages, "page_id", "html"), "key", "page_id", "row.url", "html", host=_HOST)
     parse = batch_function(
-        lambda htmls: _parsed(htmls, settings), "array<struct<text string, element bigint, kind tinyint>>"
+        lambda htmls: _parsed(htmls, settings), "array<struct<text string, element bigint, kind tinyint, closeness int>>"
     )
     parsed = _in_shards(rows).select("host", "shard", "shards", "page_id", "url", parse("html").alias("blocks"))
     # Both passes read this one shuffle, so each page is parsed once.
@@ -92,6 +94,7 @@ def _parsed(htmls: pa.Array, settings: Extraction) -> pa.Array:
         text=pa.array([block.text for block in blocks], pa.string()),
         element=np.array([crc32(block.element.encode()) for block in blocks], np.int64),
         kind=np.array([block.kind if settings.use_markup else UNMARKED for block in blocks], np.int8),
+        closeness=np.array([block.closeness * settings.use_markup for block in blocks], np.int32),
     )
     return lists(described, [len(page) for page in pages])
 
@@ -147,7 +150,7 @@ def _cleaned(shard: pa.Table, template: pa.Table, settings: Extraction) -> pa.Ta
     # A page that has next to nothing of its own is a near copy of another, and keeps what they share.
     is_copy = (on_page(covered & content) > _COPIED_PAGE * on_page(content))[page_of_word]
     covered = np.where(is_copy & content, firm & ~has_article, covered)
-    texts = pa.array(_joined(stream, content & ~covered), pa.string())
+    texts = pa.array(_joined(stream, _around_title(stream, content & ~covered)), pa.string())
     return shard.select(["page_id", "url"]).append_column("text", texts).append_column("template_words", [on_page(covered)])
 
 
@@ -162,6 +165,18 @@ def _covered_words(stream: _Stream, starts: np.ndarray, length: int) -> np.ndarr
     return mostly[block] | covered & np.repeat(stretches >= length, stretches)
 
 
+def _around_title(stream: _Stream, kept: np.ndarray) -> np.ndarray:
+    """Narrow each page down to the innermost element that holds its title and most of its other remaining words."""
+    closeness, sizes = stream.blocks.field("closeness").to_numpy(), np.diff(offsets_of(kept)[stream.words.offsets])
+    inside = np.ones(len(sizes), bool)
+    for first, end in pairwise(offsets_of(stream.block_counts)):
+        nearest_first = first + np.argsort(-closeness[first:end], kind="stable")
+        if len(others := nearest_first[1:]):
+            held = np.cumsum(sizes[others])
+            inside[first:end] = closeness[first:end] >= closeness[others[np.searchsorted(held, _ARTICLE_SHARE * held[-1])]]
+    return kept & np.repeat(inside, stream.words.counts)
+
+
 def _joined(stream: _Stream, kept: np.ndarray) -> list[str]:
     lines, offsets = stream.blocks.field("text").to_pylist(), stream.words.offsets
     for block in np.flatnonzero(np.diff(offsets_of(kept)[offsets]) < stream.words.counts):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the markup takes a block for.
@@ -21,7 +23,16 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot
     th thead tr ul""".split()
 )
-_ENDED_BY_NEXT = frozenset("dd dt li td th tr".split())
+# Elements whose end tag may be left out, and the start tags that imply it.
+_ENDED_BY = {
+    "p": _BLOCK_TAGS - {"br"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Elements, ARIA roles and words of class names or ids that commonly mark the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -34,63 +45,86 @@ _ARTICLE_NAME = re.compile(r"(article|content|entry|main|post|story)([-_]*(body|
 _DESCRIBING_NAME = re.compile(r"(category|has|no|tag|with|without)[-_]")
 
 _CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
+# Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
+    """``closeness`` is the depth of the innermost element that holds both this block and the page's title."""
+
     text: str
     element: str
     kind: int
+    closeness: int
 
 
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Any text is accepted as HTML."""
     reader = _Reader()
-    reader.feed((html or "").removeprefix("\ufeff"))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", (html or "").removeprefix("\ufeff")))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    return [Block(text, element.name, element.kind(mostly_links)) for text, element, mostly_links in reader.blocks]
+    if not reader.blocks:
+        return []
+    texts, elements, mostly_links, forks = zip(*reader.blocks)
+    kinds = list(map(_Element.kind, elements, mostly_links))
+    return list(map(Block, texts, (element.name for element in elements), kinds, _closeness(elements, kinds, forks)))
+
+
+def _closeness(elements: Sequence[_Element], kinds: Sequence[int], forks: Sequence[int]) -> list[int]:
+    """``forks`` has the depth that each block shares with the one before. All of the title's article is equally close."""
+    titles = (place for place, element in enumerate(elements) if element.block_tag == "h1" and kinds[place] != FURNITURE)
+    if (title := next(titles, None)) is None:
+        return [0] * len(elements)
+    deepest = elements[title].article_depth or max(forks)
+    before, after = (accumulate(side, min, initial=deepest) for side in (forks[title:0:-1], forks[title + 1 :]))
+    return [*before][:0:-1] + [*after]
 
 
 @dataclass
 class _Element:
-    """An open element. ``furniture`` is the nearest element around it, itself included, that is marked as such."""
+    """An open element. ``furniture`` is the nearest element around it, itself included, that is marked as such.
+
+    ``article_depth`` is the depth of the nearest one that is marked as an article or as main content.
+    """
 
     tag: str
     name: str = ""
     block_tag: str = ""
     unseen: bool = False
     in_link: bool = False
-    in_article: bool = False
+    article_depth: int = 0
     furniture: _Element | None = None
     wraps_article: bool = False
 
     def kind(self, mostly_links: bool) -> int:
         if self.furniture and not self.furniture.wraps_article:
             return FURNITURE
-        return ARTICLE if self.in_article else FURNITURE if mostly_links else UNMARKED
+        return ARTICLE if self.article_depth else FURNITURE if mostly_links else UNMARKED
 
 
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[str, _Element, bool]] = []
+        self.blocks: list[tuple[str, _Element, bool, int]] = []
         self._stack, self._open = [_Element("")], Counter()
+        self._fork, self._has_title = 0, False
         self._pieces, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK_TAGS:
-            around = self._stack[-1].block_tag
-            if around == "p" and tag != "br" or around == tag and tag in _ENDED_BY_NEXT:
+            while tag in _ENDED_BY.get(around := self._stack[-1].block_tag, ()):
                 self.handle_endtag(around)
             if not self._stack[-1].unseen:
                 self.end_block()
         if tag not in _VOID_TAGS:
             self._stack.append(self._element(tag, {name: (value or "").lower() for name, value in attrs}))
             self._open[tag] += 1
-        if tag == "main" or tag == "h1" and self._open["article"]:
+        if tag == "main" or tag == "h1" and self._stack[-1].article_depth and not self._has_title:
+            self._has_title |= tag == "h1"
             for element in reversed(self._stack):
-                if element.wraps_article:
+                if element.wraps_article or element.tag in _FURNITURE_TAGS - {"form"}:
                     break
                 element.wraps_article = True
 
@@ -100,6 +134,7 @@ class _Reader(HTMLParser):
             if element.tag in _BLOCK_TAGS and not element.unseen:
                 self.end_block()
             self._open[self._stack.pop().tag] -= 1
+            self._fork = min(self._fork, len(self._stack))
             if element.tag == tag:
                 break
 
@@ -114,23 +149,24 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((text, self._stack[-1], 2 * self._linked > len(text)))
+            self.blocks.append((text, self._stack[-1], 2 * self._linked > len(text), self._fork))
+            self._fork = len(self._stack)
         self._pieces, self._linked = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._stack[-1]
         names = [name for key in ("class", "id", "role", "itemprop") for name in attributes.get(key, "").split()]
         words = {word for name in names if not _DESCRIBING_NAME.match(name) for word in re.findall("[a-z]+", name)}
-        is_page_header = (tag == "header" or "header" in words) and not parent.in_article
+        is_page_header = (tag == "header" or "header" in words) and not self._open["article"]
         is_furniture = tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_NAMES)
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         unseen = parent.unseen or hidden or tag in _UNSEEN_TAGS
-        in_article = parent.in_article or any(map(_ARTICLE_NAME.fullmatch, [tag, *names]))
+        article_depth = len(self._stack) + 1 if any(map(_ARTICLE_NAME.fullmatch, [tag, *names])) else parent.article_depth
         block_tag = tag if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS else parent.block_tag
         in_link = parent.in_link or "href" in attributes
-        element = _Element(tag, parent.name, block_tag, unseen, in_link, in_article, parent.furniture)
+        element = _Element(tag, parent.name, block_tag, unseen, in_link, article_depth, parent.furniture)
         if tag in ("html", "body"):
-            element.in_article = False
+            element.article_depth = 0
         elif tag in _BLOCK_TAGS:
             element.name = f"{tag}.{attributes.get('class', '')}"
             element.furniture = element if is_furniture else parent.furniture
