@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import flat_bytes, lists, offsets_of
+from tillhouse.llm.arrays import flat_bytes, lists, offsets_of, split_bytes
 from tillhouse.llm.word_encoding import byte_pairs, encode_by_words
 
-_WORDS_PER_CALL = 2000
-_REMEMBERED_WORDS = 500_000
+_WORDS_PER_STRING = 500
 _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
 class BytePairModel:
     """Encodes whole texts. No special token is added, and the spelling of one in a text is ordinary text.
 
-    A plain byte-level vocabulary never has a token across the end of a word, so the package is
-    asked only for words that the task has not met yet. Any other gets the texts as they are.
+    A plain byte-level vocabulary never has a token across the end of a word, so the package gets
+    each distinct word of a batch only once. Any other vocabulary gets the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -32,8 +33,7 @@ class BytePairModel:
         if self._by_words:
             vocabulary = parts["model"]["vocab"]
             self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
-            self._starts_word = _word_borders()
-            self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+            self._endings, self._beginnings = _border_marks()
 
     @classmethod
     def load(cls, path: str) -> BytePairModel:
@@ -45,37 +45,45 @@ class BytePairModel:
         if not self._by_words:
             return pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
         data, offsets = flat_bytes(texts)
-        return encode_by_words(data, offsets, self._starts_word[byte_pairs(data)], self._encode_words)
+        return encode_by_words(data, offsets, self._starts_word(data), self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def _ids(self, text: str | list[str]) -> list[int]:
-        return self._tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False).ids
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _starts_word(self, data: bytes) -> np.ndarray:
+        ended = self._endings[byte_pairs(b" " + data)[:-1]]
+        return ended & np.frombuffer(data.translate(self._beginnings), np.uint8) != 0
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._known_words)
-        merged = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new = merged.dictionary[known:].cast(pa.string())
-        ids = []
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            ids += self._ids(new[start : start + _WORDS_PER_CALL].to_pylist())
-        ids = np.array(ids, np.int32)
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(new)[1])
-        encoded = pa.concat_arrays([self._known_ids, lists(ids, np.diff(first_ids))])
-        self._known_words, self._known_ids = merged.dictionary[:_REMEMBERED_WORDS], encoded[:_REMEMBERED_WORDS]
-        return encoded.take(merged.indices[known:])
-
-
-def _word_borders() -> np.ndarray:
-    """The pairs of bytes that the byte-level pattern always splits: after a run of letters, and before white space."""
-    letters, visible = list(string.ascii_letters.encode()), range(ord("!"), ord("~") + 1)
-    borders = np.zeros((256, 256), bool)
-    borders[np.ix_(letters, np.setdiff1d(range(128), letters))] = True
-    borders[np.ix_(visible, list(b" \t\r\n"))] = True
-    return borders.ravel()
+        """Encode the words in a row wherever the package would part them again, and share out the ids by length."""
+        data, offsets = flat_bytes(words)
+        opens_string = ~self._starts_word(data)[offsets[:-1]]
+        opens_string[::_WORDS_PER_STRING] = True
+        strings = split_bytes(data, offsets[np.append(opens_string, True)]).cast(pa.string())
+        ids = np.fromiter(chain.from_iterable(map(self._ids, strings.to_pylist())), np.int32)
+        return lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+
+
+def _border_marks() -> tuple[np.ndarray, bytes]:
+    """Bits for the two bytes before a place and for the byte after it. If they share one, the package splits there.
+
+    It does so between a letter and any other ASCII character (bit 1), and between a visible
+    character and white space (bit 2). Characters of three and four bytes are left undecided.
+    """
+    endings = np.zeros((256, 256), np.uint8)
+    endings[:, ord("!") : ord("~") + 1] = 2
+    endings[:, list(string.ascii_letters.encode())] = 3
+    for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
+        endings[tuple(letter.encode())] = 3
+    beginnings = (3 if chr(byte) in " \t\r\n" else byte < 0x80 and not chr(byte).isalpha() for byte in range(256))
+    return endings.ravel(), bytes(beginnings)
