@@ -8,13 +8,14 @@ Shards follow each other in the order of their names. The table is written last,
 without it is unfinished.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.arrays import lists, offsets_of, split_bytes, structs
@@ -26,6 +27,16 @@ _BLOCKS = "start bigint, doc_ids array<bigint>, lengths array<bigint>, block bin
 _BYTES_AT_ONCE = 4 << 20
 
 
+class _Resident:
+    """Lets a function be broadcast, so that a worker sets it up once and not for every task."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 def write_tokens(
     documents: DataFrame,
     path: str,
@@ -37,17 +48,18 @@ def write_tokens(
     """Write each row's ids, followed by ``end_id``, to a new folder that every executor can reach.
 
     ``encode`` is the ``encode_batch`` of a tokenizer. A block has whole documents and about
-    ``block_ids`` ids at most, and a shard has about ``shard_bytes`` of text. A null or empty text
+    ``block_ids`` ids, and a shard has about ``shard_bytes`` of text. A null or empty text
     is just the end id. Repeated rows are all written, and rows without an id come last.
     """
     spark, rows = documents.sparkSession, keyed(documents.select("doc_id", "text"))
     shards = max(parallelism(rows), ceil((measure(rows, "sum(octet_length(text))") or 0) / shard_bytes))
     texts = project(rows, "key", "text", doc_id="bigint(doc_id)")
     ordered = texts.repartitionByRange(shards, "key").sortWithinPartitions("key")
+    encoder = spark.sparkContext.broadcast(_Resident(encode))
     with Workspace(spark) as space:
         staged = space.save(
             ordered.mapInArrow(
-                lambda batches: _staged_blocks(batches, encode, end_id, block_ids),
+                lambda batches: _staged_blocks(batches, encoder.value, end_id, block_ids),
                 f"shard bigint, {_BLOCKS}, size bigint, counts array<struct<id bigint, count bigint>>",
             )
         )
