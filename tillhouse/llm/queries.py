@@ -49,10 +49,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, their number, and whether decoding them gives the text back."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    digest = F.expr("md5(coalesce(text, '')) AS digest")
-    encoded = read_table(spark, folder, "documents").select("doc_id", digest, model.encode("text").alias("ids"))
-    restored = F.md5(model.decode("ids")) == F.col("digest")
-    return encoded.select("doc_id", "ids", F.expr("bigint(size(ids)) AS n_tokens"), restored.alias("round_trip"))
+    encoded = read_table(spark, folder, "documents").select("doc_id", model.encode_and_check("text").alias("pieces"))
+    return encoded.selectExpr("doc_id", "pieces.ids", "bigint(size(pieces.ids)) AS n_tokens", "pieces.round_trip")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

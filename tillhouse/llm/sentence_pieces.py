@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.arrays import flat_bytes, lists, offsets_of, split_bytes
+from tillhouse.llm.arrays import flat_bytes, lists, offsets_of, split_bytes, structs
 from tillhouse.llm.corpus import batch_function
 from tillhouse.llm.piece_lattice import MergeLattice, UnigramLattice, code_points
 from tillhouse.llm.word_encoding import byte_pairs, encode_by_words
 
 _SPACE_MARK = "▁"
-_BYTES_AT_ONCE = 3 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 # Field numbers and values of the model file's protocol buffer.
 _PIECES_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
@@ -31,7 +31,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
 class PieceModel:
-    """A SentencePiece model as a pair of column functions. They shuffle nothing and read no other column."""
+    """A SentencePiece model as column functions. They shuffle nothing and read no other column."""
 
     def __init__(self, model: bytes):
         processor = self._processor = SentencePieceProcessor(model_proto=model)
@@ -66,6 +66,15 @@ class PieceModel:
         """
         return batch_function(self.decode_batch, "string")(ids)
 
+    def encode_and_check(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and ``round_trip``: whether decoding them gives the very text back."""
+
+        def checked(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            return structs(ids=ids, round_trip=pc.equal(self.decode_batch(ids), texts.fill_null("")))
+
+        return batch_function(checked, "ids array<int>, round_trip boolean", _BYTES_AT_ONCE)(text)
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         normalized = [self._processor.normalize(text or "").replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(normalized, pa.string()))
