@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import structs
 from tillhouse.llm.corpus import batch_function
-from tillhouse.operators.frames import derive, named, project
+from tillhouse.operators.frames import constant_rows, derive, named, project
 
 UNDETERMINED = "und"
 
@@ -39,11 +39,14 @@ def fit_dictionaries(documents: DataFrame, max_examples: int = 1000, size: int =
     without a language or without a letter teach nothing.
     """
     labelled = project(documents.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'"), "lang", "text", draw="xxhash64(text)")
-    languages = documents.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MOST_LANGUAGES + 1)
+    draws = labelled.select("lang", "draw").distinct()
+    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MOST_LANGUAGES + 1)
     if len(languages) > _MOST_LANGUAGES:
         raise ValueError(f"More than {_MOST_LANGUAGES} different values cannot all be languages.")
-    draws = labelled.select("lang", "draw").distinct()
-    chosen = derive(draws, rank="row_number() OVER (PARTITION BY lang ORDER BY draw)").where(f"rank <= {max_examples}")
+    # Only the lowest hashes, about twice as many as needed, are ranked, so no task gets a whole language.
+    sizes = constant_rows(documents.sparkSession, languages, {"lang": "string", "texts": "bigint"})
+    lowest = draws.join(F.broadcast(sizes), "lang").where(f"draw / pow(2, 64) + 0.5 <= (2 * {max_examples} + 50) / texts")
+    chosen = derive(lowest, rank="row_number() OVER (PARTITION BY lang ORDER BY draw)").where(f"rank <= {max_examples}")
     examples = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
     used = project(examples, "lang", word=f"explode(array_distinct(split(lower(text), {_SEPARATORS})))")
     counted = used.where(f"octet_length(word) BETWEEN 1 AND {size // 8}").groupBy("lang", "word").count()
