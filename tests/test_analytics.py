@@ -124,5 +124,7 @@ def test_statistics_of_empty_tables_are_zero(spark, empty_folder):
 
 def test_a_quantile_is_a_real_amount_even_where_doubles_lose_cents(spark):
     amount = "CAST(214748342625163.59 AS decimal(38,2))"
-    found = estimates.order_value_quantiles(spark.sql(f"SELECT DATE '2024-05-05' AS order_date, {amount} AS net_amount"))
+    found = estimates.order_value_quantiles(
+        spark.sql(f"SELECT DATE '2024-05-05' AS order_date, {amount} AS net_amount")
+    )
     assert [str(value) for value in tuples(found, "p50", "p90", "p99")[0]] == ["214748342625163.59"] * 3

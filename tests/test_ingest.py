@@ -27,7 +27,9 @@ def test_a_file_is_loaded_once_whatever_the_run_is_called(store):
     ingest(store, FIRST, "a")
     ingest(store, FIRST | SECOND, "b", landed_at=datetime(2030, 1, 1))
     assert runs(store) == ["a", "a", "b", "b"]
-    assert sorted(tuples(store.read(LOAD_LOG), "run_id", "status")) == [("a", "loaded"), ("b", "loaded"), ("b", "repeat")]
+    assert sorted(tuples(store.read(LOAD_LOG), "run_id", "status")) == [
+        ("a", "loaded"), ("b", "loaded"), ("b", "repeat")
+    ]
 
 
 def test_new_bytes_at_a_known_path_load_once_even_with_the_same_time(store):

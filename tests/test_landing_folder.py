@@ -43,9 +43,13 @@ def assert_loads_like_packed_files(store, root, contents):
     packed = TableStore.fresh(store.spark)
     ingest(store, root)
     ingest_files(landed(store.spark, contents), packed, "a")
-    assert_same_rows(*(tuples(one.read(LOAD_LOG), "path", "status", "rows_loaded", "repaired") for one in (store, packed)))
+    assert_same_rows(
+        *(tuples(one.read(LOAD_LOG), "path", "status", "rows_loaded", "repaired") for one in (store, packed))
+    )
     for table in FEED_TABLES.values():
-        by_path = (one.read(table).join(one.read(LOAD_LOG).select("file_id", "path"), "file_id") for one in (store, packed))
+        by_path = (
+            one.read(table).join(one.read(LOAD_LOG).select("file_id", "path"), "file_id") for one in (store, packed)
+        )
         assert_same_rows(*(tuples(rows.drop("file_id", "loaded_at")) for rows in by_path))
 
 
@@ -63,7 +67,9 @@ def test_awkward_and_damaged_files_load_like_packed_ones(store, tmp_path, monkey
         for chosen in (pieces[:-1], pieces)
     )
     moment = pa.array([datetime(2024, 3, 31, 2, 30)], pa.timestamp("ns"))
-    typed = pa.table({"Merchant ID": pa.array([7], pa.uint32()), "creation_date": moment, "name": [3.0], "city": [None]})
+    typed = pa.table(
+        {"Merchant ID": pa.array([7], pa.uint32()), "creation_date": moment, "name": [3.0], "city": [None]}
+    )
     texts = [
         exports.as_csv(PRODUCT_COLUMNS, simple),
         b"\xef\xbb\xbf" + exports.as_csv(PRODUCT_COLUMNS, simple, "\r\n"),
@@ -89,7 +95,9 @@ def test_awkward_and_damaged_files_load_like_packed_ones(store, tmp_path, monkey
 
 @pytest.mark.parametrize("extension", ["csv", "parquet", "json"])
 def test_a_fresh_export_under_a_known_name_loads_once(store, tmp_path, extension):
-    write = {"csv": exports.as_csv, "parquet": exports.as_parquet, "json": lambda *table: exports.as_json(*table, "records")}
+    write = {
+        "csv": exports.as_csv, "parquet": exports.as_parquet, "json": lambda *table: exports.as_json(*table, "records")
+    }
     name, outcomes = f"order_delays.{extension}", []
     for day, orders in enumerate(["ab", "ba", "ab"]):
         put(tmp_path, {name: write[extension](["order_id"], [[order] for order in orders])}, at=86400 * (9 - day))
@@ -101,7 +109,9 @@ def test_a_fresh_export_under_a_known_name_loads_once(store, tmp_path, extension
 def test_only_digits_and_separators_may_follow_the_feed(store, tmp_path):
     names = {"user_data_backup_1.csv": "skipped", "user_data.csv.bak": "skipped", "user_data_2024-01 (2).csv": "loaded"}
     put(tmp_path, dict.fromkeys(names, b"user_id\nUSER1\n") | {"user_data.json": b""})
-    assert {name: status for name, (status, _) in ingest(store, tmp_path).items()} == names | {"user_data.json": "failed"}
+    assert {
+        name: status for name, (status, _) in ingest(store, tmp_path).items()
+    } == names | {"user_data.json": "failed"}
     assert ingest(store, tmp_path, "again") == {}
 
 

@@ -162,7 +162,9 @@ def alert_on(spark, store, inbox, headers, delays):
 
 def test_short_delays_also_let_old_headers_go_and_other_days_are_not_rewritten(spark, store, tmp_path):
     old, recent = datetime(2021, 1, 1), datetime(2024, 1, 1)
-    alert_on(spark, store, tmp_path, [{"order_id": "old", "loaded_at": old}, {"order_id": "new", "loaded_at": recent}], [])
+    alert_on(
+        spark, store, tmp_path, [{"order_id": "old", "loaded_at": old}, {"order_id": "new", "loaded_at": recent}], []
+    )
     before = store.version(alerts.WAITING_ROWS).folders
     alert_on(spark, store, tmp_path, [], [{"order_id": "new", "delay_in_days": 1, "loaded_at": recent}])
     assert tuples(store.read(alerts.WAITING_ROWS), "order_id") == [("new",)]

@@ -163,7 +163,9 @@ def test_daily_sales_follow_holidays_and_their_corrections(spark, store):
         for _ in range(2):
             dimensions.mark_holidays(store, spark.createDataFrame([(year, 5, 1)] * 2, "year int, month int, day int"))
         assert refresh_daily_sales(store) == months
-        assert sorted(tuples(store.read(DAILY_SALES).where("date_category = 'Holiday'"), "full_date")) == list(zip(holidays))
+        assert sorted(
+            tuples(store.read(DAILY_SALES).where("date_category = 'Holiday'"), "full_date")
+        ) == list(zip(holidays))
     assert store.version(DIM_DATE).number == 3 and len(refresh_daily_sales(store, in_full=True)) == 3
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ingest.reading import decoding_results, read_folder, read_packed
-from tillhouse.operators.frames import derive, is_one_of, project, union_all
+from tillhouse.operators.frames import derive, is_one_of, union_all
 from tillhouse.session import side_by_side
 from tillhouse.sources.decode import FORMATS
 from tillhouse.sources.erased import without_erased
@@ -135,7 +135,10 @@ def loads_of(history: Staging, store: TableStore) -> Loads:
 
 def _judged(files: DataFrame) -> DataFrame:
     status = """CASE
-        WHEN data_rows IS NULL THEN 'skipped' WHEN is_repeat THEN 'repeat' WHEN error IS NULL THEN 'loaded' ELSE 'failed'
+        WHEN data_rows IS NULL THEN 'skipped'
+        WHEN is_repeat THEN 'repeat'
+        WHEN error IS NULL THEN 'loaded'
+        ELSE 'failed'
     END"""
     return derive(
         files.drop("content"),

@@ -39,9 +39,8 @@ def read_packed(
     same_delivery = F.expr("path = seen_path AND landed_at = seen_at AND digest = coalesce(seen_digest, digest)")
     loaded = project(logged.where("status = 'loaded'"), "path", "digest", is_repeat="true").distinct()
     new = derive(files, digest="sha2(content, 256)").join(seen, same_delivery, "left_anti")
-    marked = derive(
-        new.join(loaded, ["path", "digest"], "left"), is_repeat="is_repeat IS TRUE", content="if(is_repeat, X'', content)"
-    )
+    compared = new.join(loaded, ["path", "digest"], "left")
+    marked = derive(compared, is_repeat="is_repeat IS TRUE", content="if(is_repeat, X'', content)")
     decoded = decode(marked, formats, carry=["digest", "is_repeat"])
     saved = scratch.save(_declared_cells(decoded, feeds), partition_by="feed")
     return Reading({feed: _typed_rows(saved, feed) for feed in feeds}, lambda _: decoding_results(saved, "digest"))
@@ -56,34 +55,12 @@ def read_folder(listing: DataFrame, logged: DataFrame, scratch: Scratch) -> Read
     earlier = logged.where("status = 'loaded'").groupBy("path", "size").agg(*named(digests="collect_set(digest)"))
     unseen = listing.join(logged, ["path", "landed_at", "size"], "left_anti")
     new = unseen.join(earlier, ["path", "size"], "left").collect()
-    spark = reading_session(listing.sparkSession, sum(file.size for file in new))
-    known = {(file.file_id, digest) for file in new for digest in file.digests or ()}
-    times = constant_rows(spark, [[file[name] for name in _LISTED] for file in new], _LISTED)
-    found = [FolderFile(file.file_id, file.location, file.feed, 0, error=EMPTY) for file in new if not file.size]
-    rows = defaultdict(list)
-    for extension, (file_type, scanner) in _SCANNERS.items():
-        chosen = [file for file in new if file.size and file.format == extension]
-        if files := [file_type(file.file_id, file.location, file.feed, file.size) for file in chosen]:
-            scanner.survey(spark, files)
-            found += files
-            sound = [file for file in files if not file.error and (file.file_id, file.digest) not in known]
-            for of_feed in grouped(sound, lambda file: file.feed):
-                stamped = scanner.rows(spark, of_feed).join(project(times, "file_id", loaded_at="landed_at"), "file_id")
-                rows[of_feed[0].feed].append(stamped)
-    findings = [(file.file_id, file.digest, (file.file_id, file.digest) in known, file.error, file.repaired) for file in found]
-    scanned_feeds, others = list(rows), [file for file in new if file.size and file.format not in _SCANNERS]
-    unpacked = _read_whole(others, logged, scratch)
-    for feed, frame in unpacked.rows.items():
-        # A union runs in the session of its first part, so the scans stay in theirs.
-        rows[feed].append(frame)
-
-    def results(staged: Callable[[str], DataFrame]) -> DataFrame:
-        surveyed = constant_rows(listing.sparkSession, findings, _FINDINGS)
-        marks = [surveyed.select("file_id"), *(staged(feed).select("file_id") for feed in scanned_feeds)]
-        counts = union_all(marks).groupBy("file_id").agg(*named(data_rows="count(*) - 1"))
-        return surveyed.join(counts, "file_id").unionByName(unpacked.results(staged))
-
-    return Reading({feed: union_all(frames) for feed, frames in rows.items()}, results)
+    scanned = _read_in_splits(listing.sparkSession, [file for file in new if file.format in _SCANNERS or not file.size])
+    whole = _read_whole([file for file in new if file.format not in _SCANNERS and file.size], logged, scratch)
+    # A union runs in the session of its first part, which must be that of the scans.
+    parts = grouped([*scanned.rows.items(), *whole.rows.items()], lambda part: part[0])
+    rows = {of_feed[0][0]: union_all(frame for _, frame in of_feed) for of_feed in parts}
+    return Reading(rows, lambda staged: scanned.results(staged).unionByName(whole.results(staged)))
 
 
 def decoding_results(decoded: DataFrame, *more_columns: str) -> DataFrame:
@@ -92,14 +69,42 @@ def decoding_results(decoded: DataFrame, *more_columns: str) -> DataFrame:
     return files.agg(*named(data_rows="count(row_no)"))
 
 
+def _read_in_splits(spark: SparkSession, listed: Sequence[Row]) -> Reading:
+    """Survey the files, and scan those that are neither damaged, nor empty, nor known by their digest."""
+    session = reading_session(spark, sum(file.size for file in listed))
+    known = {(file.file_id, digest) for file in listed for digest in file.digests or ()}
+    times = project(_as_frame(session, listed), "file_id", loaded_at="landed_at")
+    surveyed = [FolderFile(file.file_id, file.location, file.feed, 0, error=EMPTY) for file in listed if not file.size]
+    scans = defaultdict(list)
+    for alike in grouped((file for file in listed if file.size), lambda file: file.format):
+        file_type, scanner = _SCANNERS[alike[0].format]
+        files = [file_type(file.file_id, file.location, file.feed, file.size) for file in alike]
+        scanner.survey(session, files)
+        surveyed += files
+        sound = [file for file in files if not file.error and (file.file_id, file.digest) not in known]
+        for of_feed in grouped(sound, lambda file: file.feed):
+            scans[of_feed[0].feed].append(scanner.rows(session, of_feed))
+
+    def results(staged: Callable[[str], DataFrame]) -> DataFrame:
+        found = [(f.file_id, f.digest, (f.file_id, f.digest) in known, f.error, f.repaired) for f in surveyed]
+        findings = constant_rows(spark, found, _FINDINGS)
+        marks = union_all(rows.select("file_id") for rows in (findings, *map(staged, scans)))
+        return findings.join(marks.groupBy("file_id").agg(*named(data_rows="count(*) - 1")), "file_id")
+
+    return Reading({feed: union_all(frames).join(times, "file_id") for feed, frames in scans.items()}, results)
+
+
+def _as_frame(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
+    return constant_rows(spark, [[file[name] for name in _LISTED] for file in listed], _LISTED)
+
+
 def _read_whole(files: Sequence[Row], logged: DataFrame, scratch: Scratch) -> Reading:
     """Files of the formats that cannot be split are read as bytes and treated like packed ones."""
     spark = logged.sparkSession
     if not files:
         return Reading({}, lambda _: empty_frame(spark, _FINDINGS | {"data_rows": "bigint"}))
     scan = spark.read.format("binaryFile").load(exactly(file.location for file in files))
-    listed = constant_rows(spark, [[file[name] for name in _LISTED] for file in files], _LISTED)
-    packed = project(scan, "content", file_id=SCANNED_FILE_ID).join(listed, "file_id")
+    packed = project(scan, "content", file_id=SCANNED_FILE_ID).join(_as_frame(spark, files), "file_id")
     return read_packed(packed, logged, scratch, {file.feed for file in files}, {file.format for file in files})
 
 

@@ -26,6 +26,11 @@ class CsvFile(FolderFile):
     options: dict[str, str | bool] = field(default_factory=dict)
     first_rows: dict[int, int] = field(default_factory=dict)
 
+    @property
+    def positions(self) -> list[int | None]:
+        """Where each wanted column is, counted from 1."""
+        return [self.names.index(name) + 1 if name in self.names else None for name in self.columns]
+
 
 def survey(spark: SparkSession, files: Sequence[CsvFile]) -> None:
     """Scan the files as lines, and fill in each from one summary of each of its splits."""
@@ -118,14 +123,11 @@ def _scan(spark: SparkSession, files: Sequence[CsvFile], width: int) -> DataFram
 def _texts(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     """Read files by position in one scan, and let each file's own header say which position is which column."""
     wanted, scan = list(files[0].columns), _scan(spark, files, max(len(file.names) for file in files))
-    layouts = [
-        (file.file_id, start, first_row, [file.names.index(name) + 1 if name in file.names else None for name in wanted])
-        for file in files
-        for start, first_row in file.first_rows.items()
-    ]
+    layouts = [(file.file_id, *split, file.positions) for file in files for split in file.first_rows.items()]
     splits = constant_rows(
         spark, layouts, {"file_id": "bigint", "start": "bigint", "first_row": "bigint", "positions": "array<int>"}
     )
     placed = project(scan, "*", file_id=SCANNED_FILE_ID, start="_metadata.file_block_start", place=_PLACE_IN_SPLIT)
-    picked = {name: f"nullif(elt(positions[{number}], {', '.join(scan.columns)}), '')" for number, name in enumerate(wanted)}
+    cells = ", ".join(scan.columns)
+    picked = {name: f"nullif(elt(positions[{number}], {cells}), '')" for number, name in enumerate(wanted)}
     return project(placed.join(splits, ["file_id", "start"]), "file_id", row_no="first_row + place", **picked)

@@ -40,11 +40,13 @@ def _records() -> str:
 def _transposed_columns() -> str:
     """Sort the cells of all columns by row, and cut them wherever the row changes."""
     entries = "(entry, down) -> struct(entry.key, across, down, member.key AS header, entry.value)"
-    cells = f"sort_array(flatten(transform(members, (member, across) -> transform({_members('member.value')}, {entries}))))"
+    columns = f"transform(members, (member, across) -> transform({_members('member.value')}, {entries}))"
     cuts = "filter(sequence(0, size(cells)), at -> NOT get(cells, at - 1).key <=> get(cells, at).key)"
-    record = _record("coalesce(try_cast(fields[0].key AS bigint), array_min(fields.down))", "fields.header", "fields.value")
+    row_no = "coalesce(try_cast(fields[0].key AS bigint), array_min(fields.down))"
+    record = _record(row_no, "fields.header", "fields.value")
     row = _with("fields", "slice(cells, cut + 1, cuts[place + 1] - cut)", record)
-    return _with("cells", cells, _with("cuts", cuts, f"transform(array_remove(cuts, size(cells)), (cut, place) -> {row})"))
+    rows = f"transform(array_remove(cuts, size(cells)), (cut, place) -> {row})"
+    return _with("cells", f"sort_array(flatten({columns}))", _with("cuts", cuts, rows))
 
 
 def _record(row_no: str, headers: str, texts: str) -> str:

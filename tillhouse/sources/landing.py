@@ -48,14 +48,17 @@ class LandingFolder(Folder):
     def packed(self) -> DataFrame:
         """The listing with each file's whole ``content``."""
         scan = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(exactly([self.root]))
-        found = project(scan, "content", location="path", changed="modificationTime", size="length", file_id=SCANNED_FILE_ID)
+        found = project(
+            scan, "content", location="path", changed="modificationTime", size="length", file_id=SCANNED_FILE_ID
+        )
         # Spark lists files without bytes, but gives them no row.
         scanned = set(found.select("location").toArrow()["location"].to_pylist())
         empty = [name for name in map(_plain_location, scan.inputFiles()) if name not in scanned]
         if empty:
             times = pa.array([self.modified_at(name.removeprefix(self.root)) for name in empty])
             others = self._spark.createDataFrame(pa.table({"location": empty, "changed": times}))
-            found = found.unionByName(project(others, "*", content="X''", size="0L", file_id="xxhash64(location, changed)"))
+            others = project(others, "*", content="X''", size="0L", file_id="xxhash64(location, changed)")
+            found = found.unionByName(others)
         below_root = f"substring(location, {len(self.root) + 2})"
         files = project(found, "* EXCEPT (changed)", path=below_root, landed_at="CAST(changed AS timestamp_ntz)")
         return project(files, "*", feed=f"nullif(regexp_extract({_FILE_NAME}, r'{_NUMBERED_FEED}', 1), '')")

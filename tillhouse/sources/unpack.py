@@ -137,7 +137,8 @@ def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     for batch in batches:
         is_unpacked = pc.is_in(batch["format"], pa.array(list(GRID_READERS)))
-        files = batch.drop_columns(["content"]).append_column("content", pc.if_else(is_unpacked, None, batch["content"]))
+        passed_on = pc.if_else(is_unpacked, None, batch["content"])
+        files = batch.drop_columns(["content"]).append_column("content", passed_on)
         chunks, waiting_rows = [], 0
         for place, (kind, content) in enumerate(zip(batch["format"].to_pylist(), batch["content"], strict=True)):
             if kind not in GRID_READERS:

@@ -36,7 +36,9 @@ class Folder:
         """When a file last changed, or any file within a folder. Object stores keep no time for folders themselves."""
         status = self._files.getFileStatus(self._entry(name))
         if status.isDirectory() and (inside := self.list(name)):
-            return max(self.modified_at(f"{name}/{entry}") for entry in (["_SUCCESS"] if "_SUCCESS" in inside else inside))
+            # Spark writes this marker last.
+            newest = ["_SUCCESS"] if "_SUCCESS" in inside else inside
+            return max(self.modified_at(f"{name}/{entry}") for entry in newest)
         return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
 
     def read_bytes(self, name: str, start: int = 0) -> bytes:

@@ -89,8 +89,8 @@ def refresh_summary(
     interrupted is made up for by the next one. ``other_input`` has, by partition, a checksum of
     whatever else the summary depends on.
     """
-    current = {name: folder + (other_input or {}).get(name, "") for name, folder in store.version(source).folders.items()}
-    seen = store.version(summary).built_from
+    checksums, seen = other_input or {}, store.version(summary).built_from
+    current = {name: folder + checksums.get(name, "") for name, folder in store.version(source).folders.items()}
     stale = {partition for partition, folder in current.items() if in_full or seen.get(partition) != folder}
     stale |= store.partitions(summary) - current.keys()
     if stale or not store.exists(summary):

@@ -88,7 +88,8 @@ def _alerts(with_headers: DataFrame, with_reports: DataFrame) -> DataFrame:
     last = f"reported_at + INTERVAL {DAYS_BEFORE_HEADER} DAYS"
     window = f"BETWEEN {first} AND {last}"
     headers = project(with_headers.where(_IS_HEADER), "*", period=_period("loaded_at"))
-    ends = headers.groupBy("order_id", "user_id", "period").agg(*named(oldest="min(loaded_at)", newest="max(loaded_at)"))
+    extremes = named(oldest="min(loaded_at)", newest="max(loaded_at)")
+    ends = headers.groupBy("order_id", "user_id", "period").agg(*extremes)
     reports = project(with_reports.where(f"NOT {_IS_HEADER}"), "order_id", "delay_in_days", reported_at="loaded_at")
     reports = project(reports, "*", period=f"explode(sequence({_period(first)}, {_period(last)}))")
     pairs = lookup(reports, ends, ["order_id", "period"], "inner")

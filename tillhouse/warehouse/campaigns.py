@@ -134,7 +134,7 @@ def advertising_costs(campaigns: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def book_costs(store: TableStore, run_at: datetime, on_each_date: bool = True) -> None:
-    """Append the run's cost entries, except those whose campaign, category and, if ``on_each_date``, date are stored."""
+    """Append the run's cost entries, unless their campaign, category and, if ``on_each_date``, date are stored."""
     entries = advertising_costs(store.read(COSTED_CAMPAIGNS), run_at)
     insert_new(store, FACT_CAMPAIGN_COST, entries, ["campaign_id", "cost_category", *["cost_date"] * on_each_date])
 
