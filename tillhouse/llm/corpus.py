@@ -1,11 +1,13 @@
 """What the corpus operators share: row keys, bounded batches and working space."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, run_offsets
@@ -16,11 +18,14 @@ from tillhouse.storage.scratch import Scratch
 
 SLICE_SIZE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Workspace(Scratch):
     """Scratch space that frees a step's shuffle files as soon as the step's result is safely stored."""
 
     def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        use_small_batches(rows.sparkSession)
         with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return super().save(rows, partition_by)
 
@@ -29,6 +34,15 @@ class Workspace(Scratch):
         return Workspace(rows.sparkSession).save(rows)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that Python gets, unless the session has its own limit.
+
+    Spark's default is 64 MB, and an executor and its workers hold several copies of each batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row as the struct ``row``, beside its id, its text and a unique bigint ``key`` in the order of the ids.
 
@@ -48,15 +62,17 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text")
 
 
 def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Divide a column of texts or arrays into runs of whole values with about ``size`` bytes or elements."""
+    """Divide a column of texts or arrays evenly into runs of whole values with about ``size`` bytes or elements."""
     lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
-    edges = run_offsets(offsets_of(lengths.fill_null(0).to_numpy())[:-1] // size).tolist()
+    offsets = offsets_of(lengths.fill_null(0).to_numpy())
+    edges = run_offsets(offsets[:-1] * round(offsets[-1] / size) // (offsets[-1] + 1)).tolist()
     return map(slice, edges, edges[1:])
 
 
 def bounded(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The batches, divided so that each has about ``size`` bytes of ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+    yield from (batch[part] for batch in batches for part in slices(batch["text"], size))
+    _give_back_memory()
 
 
 def batch_function(
@@ -65,11 +81,20 @@ def batch_function(
     """A column function that hands ``compute`` its values in slices, which bounds the memory of a task."""
 
     def in_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(column[part]) for column in columns for part in slices(column, size))
+        yield from (compute(column[part]) for column in columns for part in slices(column, size))
+        _give_back_memory()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(in_slices, returns)
 
 
 def as_numpy(rows: DataFrame) -> list[np.ndarray]:
     """The columns of a frame whose size is known to be bounded."""
     return [column.to_numpy() for column in rows.toArrow().columns]
+
+
+def _give_back_memory() -> None:
+    """Spark keeps idle workers for later tasks, and each would otherwise hold on to the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
