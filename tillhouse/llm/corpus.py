@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import offsets_of, run_offsets
 from tillhouse.operators.frames import project
 from tillhouse.operators.keys import with_dense_keys
+from tillhouse.operators.lookup import SCAN_POSITION
 from tillhouse.session import configured
 from tillhouse.storage.scratch import Scratch
 
@@ -25,12 +26,17 @@ class Workspace(Scratch):
     """Scratch space that frees a step's shuffle files as soon as the step's result is safely stored."""
 
     def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Save a result that is small beside the corpus, in a file for each core and not a tiny one for each task."""
+        return self.save_bulk(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), partition_by)
+
+    def save_bulk(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Save a result that is too large to shuffle once more."""
         use_small_batches(rows.sparkSession)
         with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return super().save(rows, partition_by)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Save a result in a folder of its own, which stays when the workspace is removed."""
+        """Save a small result in a folder of its own, which stays when the workspace is removed."""
         return Workspace(rows.sparkSession).save(rows)
 
 
@@ -54,10 +60,10 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     if irregular.isEmpty():
         numbered = project(wrapped, "row", key=f"CAST(row.{id_column} AS bigint)")
     else:
-        rank = f"struct(row.{id_column} IS NULL, row.{id_column}, md5(row.{text_column}), monotonically_increasing_id())"
-        with Workspace(rows.sparkSession) as space:
-            ranked = space.save(project(wrapped, "row", rank=rank))
-            numbered = with_dense_keys(ranked, "key", "rank", 0, Workspace(rows.sparkSession))
+        rank = f"struct(row.{id_column} IS NULL, row.{id_column}, md5(row.{text_column}), {SCAN_POSITION})"
+        with Scratch(rows.sparkSession) as scratch:
+            ranked = scratch.save(project(wrapped, "row", rank=rank))
+            numbered = with_dense_keys(ranked, "key", "rank", 0, Scratch(rows.sparkSession))
     return numbered.select("key", f"row.{id_column}", f"row.{text_column}", "row")
 
 

@@ -74,7 +74,7 @@ def _duplicate_runs(rows: DataFrame, min_words: int, space: Workspace) -> DataFr
         return lists(described, np.bincount(chunks.text, minlength=len(texts)))
 
     chunked = batch_function(chunks_of, "array<struct<digest bigint, first bigint, length bigint>>")
-    chunks = space.save(rows.select("key", chunked("text").alias("chunks"))).selectExpr("key", "inline(chunks)")
+    chunks = space.save_bulk(rows.select("key", chunked("text").alias("chunks"))).selectExpr("key", "inline(chunks)")
     holders = chunks.groupBy("digest").agg(*named(owner="min(key)", last="max(key)"))
     # Saved, the owners get a shuffle of their own, which lets Spark split the chunks of a hot digest.
     owners = space.save(holders.where("owner < last").drop("last"))

@@ -60,7 +60,7 @@ def shared_sets(
 
     by_shingle = in_buckets(texts, postings, _route_by_shingle, total)
     by_document = in_buckets(by_shingle, tokens, _route_by_document, total)
-    return sizes, space.save(by_document.mapInArrow(sets, _SETS))
+    return sizes, space.save_bulk(by_document.mapInArrow(sets, _SETS))
 
 
 def cheapest_matches(holders: np.ndarray, size: int, threshold: Fraction) -> int:

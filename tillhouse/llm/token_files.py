@@ -57,7 +57,7 @@ def write_tokens(
     ordered = texts.repartitionByRange(shards, "key").sortWithinPartitions("key")
     encoder = spark.sparkContext.broadcast(_Resident(encode))
     with Workspace(spark) as space:
-        staged = space.save(
+        staged = space.save_bulk(
             ordered.mapInArrow(
                 lambda batches: _staged_blocks(batches, encoder.value, end_id, block_ids),
                 f"shard bigint, {_BLOCKS}, size bigint, counts array<struct<id bigint, count bigint>>",
