@@ -64,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with Workspace(spark) as space:
         for _, stage in earlier:
-            docs = space.save(stage(spark, docs, sf_dir))
-        return space.keep(last(spark, docs, sf_dir))
+            docs = space.save_bulk(stage(spark, docs, sf_dir))
+        return Workspace(spark).save_bulk(last(spark, docs, sf_dir))
