@@ -33,7 +33,9 @@ def report(frame):
     ]
 
 
-@pytest.mark.parametrize("matching, sieve_bits", [(Matching(), 1 << 27), (Matching(), 64), (Matching(8, 2, 0.7), 1 << 27)])
+@pytest.mark.parametrize(
+    "matching, sieve_bits", [(Matching(), 1 << 27), (Matching(), 64), (Matching(8, 2, 0.7), 1 << 27)]
+)
 def test_hits_equal_those_of_sliding_every_window(spark, monkeypatch, matching, sieve_bits):
     monkeypatch.setattr(sieve, "_MOST_BITS", sieve_bits)
     draw = random.Random(1)
@@ -42,10 +44,8 @@ def test_hits_equal_those_of_sliding_every_window(spark, monkeypatch, matching,
         return "".join(draw.choice("aAbcdéÉ7") + draw.choice([" ", ", ", "\n", "_"]) for _ in range(length))
 
     items = dict(enumerate([None, "...", "rare", *map(babble, [2, 3, 4, 9, 10, 11, 25, 25, 25])]))
-    texts = {
-        doc_id: "".join([babble(draw.choice([0, 9])), items[draw.randint(1, 11)][draw.choice([0, 0, 7]) : 40], " ", babble(doc_id % 3)])
-        for doc_id in range(150)
-    }
+    quotes = [items[draw.randint(1, 11)][draw.choice([0, 0, 7]) : 40] for _ in range(150)]
+    texts = {number: f"{babble(number % 2 * 9)}{quote} {babble(number % 3)}" for number, quote in enumerate(quotes)}
     found = contamination(documents(spark, texts), documents(spark, items, "item_id"), matching)
     assert dict(report(found)) == {doc_id: slide_every_window(text, items, matching) for doc_id, text in texts.items()}
 

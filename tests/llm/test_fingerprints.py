@@ -13,7 +13,9 @@ WORDS = prose("shared", 3000)
 
 
 def generalised_jaccard(*texts):
-    one, other = (Counter({word: 1 + log(n) for word, n in Counter(alphanumeric_words(text)).items()}) for text in texts)
+    one, other = (
+        Counter({word: 1 + log(n) for word, n in Counter(alphanumeric_words(text)).items()}) for text in texts
+    )
     return (one & other).total() / (one | other).total()
 
 
@@ -36,7 +38,9 @@ def test_samples_collide_as_often_as_the_generalised_jaccard_similarity_says(one
 
 
 def test_likeness_counts_whole_samples(spark):
-    pairs = spark.createDataFrame([("0123456789abcdef", "0123456689abcdef"), ("0123", None), (None, "0123")], ["a", "b"])
+    pairs = spark.createDataFrame(
+        [("0123456789abcdef", "0123456689abcdef"), ("0123", None), (None, "0123")], ["a", "b"]
+    )
     assert tuples(pairs.select(likeness(F.col("a"), F.col("b")))) == [(0.75,), (None,), (None,)]
 
 

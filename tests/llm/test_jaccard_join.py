@@ -72,7 +72,9 @@ def test_a_large_family_and_pairs_exactly_at_the_threshold(spark):
     texts = {1000: " ".join(short[:7]), 1001: "\t".join(short[:8]).upper(), 1002: " ".join(short[2:])}
     for doc_id in range(600):
         edited = draw.sample(range(100), draw.randint(1, 4))
-        texts[doc_id] = " ".join(f"{word}{draw.randint(0, 2)}" if at in edited else word for at, word in enumerate(base))
+        texts[doc_id] = " ".join(
+            f"{word}{draw.randint(0, 2)}" if at in edited else word for at, word in enumerate(base)
+        )
     found = tuples(near_duplicate_groups(documents(spark, texts)))
     assert_same_rows(found, all_groups(texts))
     assert {(1001, 4, 1000), (1002, 3, 1002)} <= set(found)

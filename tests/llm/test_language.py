@@ -53,4 +53,6 @@ def test_odd_rows(spark, dictionaries):
 
 def test_nothing_to_learn_from(spark):
     nothing = fit_dictionaries(documents(spark, [], lang=pa.array([], pa.string())))
-    assert identified(spark, [(1, "words")], nothing)["words"]["closest"] == "und" and not identified(spark, [], nothing)
+    assert identified(
+        spark, [(1, "words")], nothing
+    )["words"]["closest"] == "und" and not identified(spark, [], nothing)

@@ -31,13 +31,19 @@ def test_voting_finds_all_that_aligning_every_document_finds(spark, monkeypatch,
             words[place : place + draw.randint(0, 1)] = draw.sample(pattern, draw.randint(0, 2))
         texts[doc_id] = [*prose(doc_id, doc_id % 5), *words, *prose(-doc_id, doc_id % 3)]
     corpus = documents(spark, {doc_id: " ".join(words) for doc_id, words in texts.items()})
-    found = find_licenses(corpus, [Template("made-up", " ".join(pattern))]).selectExpr("doc_id", "array_max(matches.similarity)")
+    found = find_licenses(
+        corpus, [Template("made-up", " ".join(pattern))]
+    ).selectExpr("doc_id", "array_max(matches.similarity)")
     distances = {doc_id: least_edits(pattern, words) for doc_id, words in texts.items()}
-    assert_same_rows(tuples(found), [(doc_id, 1 - edits / 30 if edits <= 6 else None) for doc_id, edits in distances.items()])
+    assert_same_rows(
+        tuples(found), [(doc_id, 1 - edits / 30 if edits <= 6 else None) for doc_id, edits in distances.items()]
+    )
 
 
 def test_every_template_is_found_at_each_of_its_places(spark):
-    corpus = documents(spark, {number: f"See: {item.text} {item.text.upper()}" for number, item in enumerate(TEMPLATES)})
+    corpus = documents(
+        spark, {number: f"See: {item.text} {item.text.upper()}" for number, item in enumerate(TEMPLATES)}
+    )
     for number, n_words, matches in tuples(find_licenses(corpus)):
         own = [(match["first"], match["end"], match["similarity"]) for match in matches if match["template"] == number]
         assert own == [(1, n_words // 2 + 1, 1), (n_words // 2 + 1, n_words, 1)]
@@ -63,4 +69,6 @@ def test_mentions_in_the_sample(spark, sample_folder):
 @pytest.mark.parametrize("rows", [ODD_ROWS + [(None, "cc by nc"), (6, "cc by nc")], []], ids=["odd rows", "no rows"])
 def test_every_row_gets_its_own_result(spark, rows):
     found = find_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(matches)")
-    assert_same_rows(tuples(found), [(doc_id, len(alphanumeric_words(text)), text == "cc by nc") for doc_id, text in rows])
+    assert_same_rows(
+        tuples(found), [(doc_id, len(alphanumeric_words(text)), text == "cc by nc") for doc_id, text in rows]
+    )

@@ -17,6 +17,8 @@ from tillhouse.llm.main_text import Extraction, extract_main_text
 from tillhouse.llm.page_blocks import FURNITURE, page_blocks
 from tillhouse.llm.suffix_array import shared_substrings, suffix_array
 
+MARKUP = '< > </ <! <![ <? &# & " <p> <td> <tr> </p> <h1> <main> <b>'.split()
+
 
 def pages_of(spark, rows):
     """A frame from triples of id, URL and HTML."""
@@ -52,7 +54,8 @@ def test_suffix_array_and_shared_substrings_equal_plain_sorting_and_counting(dep
 @pytest.mark.parametrize(
     "page, kept",
     [
-        ("<title>t</title><script>x='</p>'</script><p>a &amp;\n <b>b</b>c<!-- no --><br>d&nbsp;&#233;", ["a & bc", "d é"]),
+        ("<title>t</title><script>x='</p>'</script><style>p {}</style>a<!-- no -->", ["a"]),
+        ("<p>a &amp;\n <b>b</b>c<br>d&nbsp;&#233;", ["a & bc", "d é"]),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><footer>tags</footer>", ["Title"]),
         ("<p class=ad><b>buy<p>story<ul><li class=promo>now<li>item</ul>", ["story", "item"]),
         ("<form><main>text<form>sign up</form></main></form><aside>more</aside>", ["text"]),
@@ -67,7 +70,7 @@ def test_blocks(page, kept):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.text(max_size=3) | st.sampled_from("< > </ <! <![ <? &# & \" <p> <td> <tr> </p> <h1> <main> <b>".split())))
+@given(st.lists(st.text(max_size=3) | st.sampled_from(MARKUP)))
 def test_any_soup_of_tags_gives_tidy_blocks(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in page_blocks("".join(pieces)))
 
@@ -77,10 +80,12 @@ def test_repeats_alone_remove_the_template_of_small_hosts_and_of_one_in_shards(s
     hosts = ["two"] * 2 + ["ten"] * 10 + ["large"] * 500
     articles = {number: [text_of(f"{number} {size}", size) for size in (2, 30, 7)] for number in range(len(hosts))}
     rows = [
-        (number, f"https://{host.upper() if number % 2 else host}:80/{number}", bare_page(host, number, articles[number]))
+        (number, f"https://{host.upper() if number % 2 else host}:80/", bare_page(host, number, articles[number]))
         for number, host in enumerate(hosts)
     ]
-    assert texts_of(spark, rows, Extraction(use_markup=False)) == {key: "\n".join(text) for key, text in articles.items()}
+    assert texts_of(spark, rows, Extraction(use_markup=False)) == {
+        key: "\n".join(text) for key, text in articles.items()
+    }
 
 
 def test_an_article_keeps_quotes_and_copies_but_not_what_every_article_has(spark):
@@ -94,7 +99,8 @@ def test_an_article_keeps_quotes_and_copies_but_not_what_every_article_has(spark
     "layout",
     [
         "<div>{teaser}</div><div><div><h1>{title}</h1></div><p>{body}</p></div><div><div>{remark}</div></div>",
-        "<div class=sidebar-left><div id=main><header>{teaser}</header><div class=post><h1>{title}</h1>{body}</div>{remark}",
+        "<div class=sidebar-left><div id=main><header>{teaser}</header>"
+        "<div class=post><h1>{title}</h1>{body}</div>{remark}",
         "<main><header><h1>{title}</h1></header><p>{body}<aside><h1>{teaser}</h1></aside></main><p>{remark}",
         "<table><tr><td>{teaser}<td><h1>{title}</h1><div>{body}</div><tr><td>{remark}</table>",
     ],
@@ -106,7 +112,9 @@ def test_text_that_no_page_repeats_goes_if_it_stands_apart_from_the_title(spark,
 
 def test_a_host_of_near_copies_keeps_their_text(spark):
     articles = {number: f"{text_of('story', 300)} {number}" for number in range(12)}
-    assert texts_of(spark, [(key, "//host/", f"<article>{text}</article>") for key, text in articles.items()]) == articles
+    assert texts_of(
+        spark, [(key, "//host/", f"<article>{text}</article>") for key, text in articles.items()]
+    ) == articles
 
 
 def test_the_sample_gives_its_articles_and_is_parsed_once(spark, sample_folder):
@@ -114,7 +122,9 @@ def test_the_sample_gives_its_articles_and_is_parsed_once(spark, sample_folder):
         blocks = re.split("<[^>]*>", re.search("<article>.*</article>", page, re.DOTALL)[0])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
-    pages, result = read_table(sample_folder, "pages", "page_id", "url", "html"), queries.main_texts(spark, sample_folder)
+    pages, result = read_table(
+        sample_folder, "pages", "page_id", "url", "html"
+    ), queries.main_texts(spark, sample_folder)
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert_same_rows(tuples(result, "page_id", "url", "text", "n_chars"), expected)
     assert final_plan(result).count("ArrowEvalPython") == 1

@@ -37,7 +37,9 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark, sourc
     assert result == CLEAN | {202: f"{text_of('opening', 90)} {text_of('closing', 9)}"}
 
 
-@pytest.mark.parametrize("rows, left", [(ODD_ROWS + [(9, CLEAN[3]), (10, PLANTED[202])], 14), ([], 0)], ids=["odd", "none"])
+@pytest.mark.parametrize(
+    "rows, left", [(ODD_ROWS + [(9, CLEAN[3]), (10, PLANTED[202])], 14), ([], 0)], ids=["odd", "none"]
+)
 def test_stages_keep_the_columns_of_any_table(spark, scratch, source, rows, left):
     docs = given = documents(spark, rows, n_chars=pa.nulls(len(rows), pa.int64()))
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -60,7 +60,9 @@ def test_odd_rows_and_odd_labels(spark):
     scores = tuples(corpus.select("text", quality_score("text", rules).alias("score")))
     assert len(scores) == corpus.count() and all(0 < score < 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]
-    assert_same_rows(tuples(without_low_quality(documents(spark, good + junk), rules)), [(*row, *CLASHING) for row in good])
+    assert_same_rows(
+        tuples(without_low_quality(documents(spark, good + junk), rules)), [(*row, *CLASHING) for row in good]
+    )
     assert rules == fit_quality_rules(corpus.repartition(5), labels_of(spark, labels[::-1]))
 
 

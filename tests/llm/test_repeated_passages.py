@@ -39,7 +39,9 @@ def test_the_gear_hash_is_the_rolling_one():
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
     words = prose("long", 3000)
-    before, after = (Chunks(pa.array([" ".join(text)]), 0) for text in (words, ["new", *words[:900], "x", *words[900:]]))
+    before, after = (
+        Chunks(pa.array([" ".join(text)]), 0) for text in (words, ["new", *words[:900], "x", *words[900:]])
+    )
     assert len(set(before.digests) - set(after.digests)) <= 8
     assert set(before.end - before.first) == set(range(SHORTEST_CHUNK, WINDOW + 1))
 

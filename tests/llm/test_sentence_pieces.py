@@ -34,7 +34,9 @@ def handmade_model(model_type, extra_type=1):
     draw = random.Random(0)
     texts = {"▁", "a", "b", "c", "▁a", "c▁", "▁ab", *(word[:4] for word in prose("pieces", 120, letters="abc"))}
     score = (lambda: -draw.randint(1, 1 << 12) / 256) if model_type == 1 else (lambda: -draw.randint(1, 9))
-    pieces = [piece("<unk>", 0, 2), piece("ccccc", -1, extra_type), *(piece(text, score(), 1) for text in sorted(texts))]
+    pieces = [
+        piece("<unk>", 0, 2), piece("ccccc", -1, extra_type), *(piece(text, score(), 1) for text in sorted(texts))
+    ]
     return b"".join(pieces) + field(2, bytes([0x18, model_type])) + field(3, field(1, b"identity"))
 
 
@@ -72,7 +74,9 @@ def test_ids_that_no_text_gives_are_decoded_too():
 
 
 def test_the_sample(spark, sample_folder):
-    expected = {doc_id: models()[1].encode(text) for doc_id, text in read_table(sample_folder, "documents", "doc_id", "text")}
+    expected = {
+        doc_id: models()[1].encode(text) for doc_id, text in read_table(sample_folder, "documents", "doc_id", "text")
+    }
     found = {doc_id: rest for doc_id, *rest in tuples(queries.piece_ids(spark, sample_folder))}
     assert found == {doc_id: [ids, len(ids), True] for doc_id, ids in expected.items()}
 

@@ -22,7 +22,9 @@ from tillhouse.llm.word_encoding import tokenizer_file
 def models(name=queries.BYTE_PAIR_MODEL):
     original = Tokenizer.from_file(tokenizer_file(name))
     original.encode_special_tokens = True
-    return BytePairModel.load(tokenizer_file(name)), lambda text: original.encode(text or "", add_special_tokens=False).ids
+    return BytePairModel.load(tokenizer_file(name)), lambda text: original.encode(
+        text or "", add_special_tokens=False
+    ).ids
 
 
 def stored_form(text):
@@ -35,7 +37,9 @@ def write(spark, rows, path, **options):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.none() | st.text() | st.text(" \r\n\t\x1c\x85\xa0'.stlre1é", max_size=40) | st.just("a<|endoftext|>")))
+@given(
+    st.lists(st.none() | st.text() | st.text(" \r\n\t\x1c\x85\xa0'.stlre1é", max_size=40) | st.just("a<|endoftext|>"))
+)
 def test_encoding_by_words_equals_encoding_whole_texts(texts):
     for model, original in (models(), models("word_bpe_49k.json")):
         assert model.encode_batch(pa.array(texts, pa.string())).to_pylist() == [original(text) for text in texts]
@@ -71,7 +75,9 @@ def test_files_are_in_id_order_and_a_range_can_be_read(spark, tmp_path):
     texts = {3 * number: text_of(number, number % 40) for number in reversed(range(300))}
     write(spark, texts, tmp_path, block_ids=500)
     files = sorted(tmp_path.glob("blocks/*/*.parquet"))
-    stored = [doc_id for file in files for block in pq.ParquetFile(file).read()["doc_ids"].to_pylist() for doc_id in block]
+    stored = [
+        doc_id for file in files for block in pq.ParquetFile(file).read()["doc_ids"].to_pylist() for doc_id in block
+    ]
     assert len(files) > 1 and stored == sorted(texts)
     found = dict(tuples(read_tokens(spark, str(tmp_path), (100, 450)), "doc_id", "ids"))
     assert found == {doc_id: stored_form(text) for doc_id, text in texts.items() if 100 <= doc_id <= 450}

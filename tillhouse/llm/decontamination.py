@@ -111,7 +111,7 @@ def _occurrences(
 
 
 def _window_shingles(windows: DataFrame, matching: Matching) -> DataFrame:
-    """The shingles of each passage of ``length`` words: it has ``held`` of ``width`` words, and ``needed`` must occur."""
+    """The shingles of each passage of ``length`` words: ``held`` of ``width`` words, of which ``needed`` must occur."""
     hashed = batch_function(
         lambda passages: lists(*Words(passages, ALPHANUMERIC).shingles(matching.shingle_words)), "array<bigint>"
     )

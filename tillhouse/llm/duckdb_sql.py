@@ -13,7 +13,7 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_NON_BLANK_WORDS} AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS MATERIALIZED (SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 links AS MATERIALIZED (
@@ -41,7 +41,8 @@ stretches AS (
 hits AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (passage)),
 found AS (
-    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids FROM hits GROUP BY ALL)
+    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    FROM hits GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)

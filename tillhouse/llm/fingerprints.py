@@ -55,12 +55,13 @@ def signatures(texts: pa.Array, samples: int) -> np.ndarray:
         # Positive floats are ordered like their bits, so one minimum finds the lowest cost and whose it is.
         ranked = costs.view(np.int32).astype(np.int64) << 32 | numbers
         winners = np.minimum.reduceat(ranked.take(which), starts) & 0xFFFFFFFF
-        result[text[starts], sample] = mix(terms[winners] + (steps[winners].astype(np.uint64) * samples + sample) * BASE)
+        salts = steps[winners].astype(np.uint64) * samples + sample
+        result[text[starts], sample] = mix(terms[winners] + salts * BASE)
     return result
 
 
 def _draw(halves: tuple[np.ndarray, np.ndarray], log_weights: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's step and cost, from two Gamma(2, 1) variates and a uniform one that depend on term and sample alone."""
+    """Each term's step and cost, from two Gamma(2, 1) variates and a uniform one, fixed by term and sample."""
     factors = mix(10 * sample + np.arange(1, 11)).astype(np.uint32).reshape(2, 5, 1) | 1
     bits = (halves[0] * factors[0] + halves[1] * factors[1]) >> 8 | 1
     uniform = bits.view(np.int32).astype(np.float32) / (1 << 24)

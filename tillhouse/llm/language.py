@@ -38,22 +38,15 @@ def fit_dictionaries(documents: DataFrame, max_examples: int = 1000, size: int =
     The examples are those with the lowest hash, and the commonest language comes first. Rows
     without a language or without a letter teach nothing.
     """
-    labelled = project(documents.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'"), "lang", "text", draw="xxhash64(text)")
-    draws = labelled.select("lang", "draw").distinct()
-    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MOST_LANGUAGES + 1)
-    if len(languages) > _MOST_LANGUAGES:
-        raise ValueError(f"More than {_MOST_LANGUAGES} different values cannot all be languages.")
-    # Only the lowest hashes, about twice as many as needed, are ranked, so no task gets a whole language.
-    sizes = constant_rows(documents.sparkSession, languages, {"lang": "string", "texts": "bigint"})
-    lowest = draws.join(F.broadcast(sizes), "lang").where(f"draw / pow(2, 64) + 0.5 <= (2 * {max_examples} + 50) / texts")
-    chosen = derive(lowest, rank="row_number() OVER (PARTITION BY lang ORDER BY draw)").where(f"rank <= {max_examples}")
-    examples = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    labelled = documents.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    languages, examples = _examples(derive(labelled, draw="xxhash64(text)"), max_examples)
     used = project(examples, "lang", word=f"explode(array_distinct(split(lower(text), {_SEPARATORS})))")
     counted = used.where(f"octet_length(word) BETWEEN 1 AND {size // 8}").groupBy("lang", "word").count()
-    filled = derive(counted, bytes=f"sum(octet_length(word || '{_GAP}')) OVER (PARTITION BY lang ORDER BY count DESC, word)")
+    commonest_first = "OVER (PARTITION BY lang ORDER BY count DESC, word)"
+    filled = derive(counted, bytes=f"sum(octet_length(word || '{_GAP}')) {commonest_first}")
     content = f"array_join(sort_array(collect_list(struct(bytes, word)), false).word, '{_GAP}') || '{_GAP}'"
     contents = dict(filled.where(f"bytes <= {size}").groupBy("lang").agg(*named(content=content)).collect())
-    return {language: contents[language].encode() for language, _ in languages if language in contents}
+    return {language: contents[language].encode() for language in languages if language in contents}
 
 
 def identify_language(text: Column | str, dictionaries: Mapping[str, bytes], min_margin: float = 0.05) -> Column:
@@ -68,13 +61,31 @@ def identify_language(text: Column | str, dictionaries: Mapping[str, bytes], min
     return batch_function(lambda texts: _identified(texts, dictionaries, min_margin), returns, 8 << 20)(text)
 
 
+def _examples(labelled: DataFrame, max_examples: int) -> tuple[list[str], DataFrame]:
+    """The languages, commonest first, and the distinct texts of each that have the lowest ``draw``."""
+    draws = labelled.select("lang", "draw").distinct()
+    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MOST_LANGUAGES + 1)
+    if len(languages) > _MOST_LANGUAGES:
+        raise ValueError(f"More than {_MOST_LANGUAGES} different values cannot all be languages.")
+    sizes = constant_rows(labelled.sparkSession, languages, {"lang": "string", "texts": "bigint"})
+    # Only about twice as many draws as needed are ranked, so no task gets a whole language.
+    is_low = f"draw / pow(2, 64) + 0.5 <= (2 * {max_examples} + 50) / texts"
+    lowest = draws.join(F.broadcast(sizes), "lang").where(is_low)
+    chosen = derive(lowest, rank="row_number() OVER (PARTITION BY lang ORDER BY draw)").where(f"rank <= {max_examples}")
+    return [name for name, _ in languages], labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+
+
+def _word_list(text: bytes) -> bytes:
+    return _GAP.encode().join([b"", *dict.fromkeys(text.translate(_ONLY_LETTERS).split()), _TAIL])
+
+
 def _identified(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: float) -> pa.Array:
     names = np.array([*dictionaries, UNDETERMINED])
     closest, margins = np.full(len(texts), -1), np.zeros(len(texts))
     if dictionaries:
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         lowered = pc.utf8_lower(texts.take(lettered)).cast(pa.binary()).to_pylist()
-        listed = [_GAP.encode().join([b"", *dict.fromkeys(text.translate(_ONLY_LETTERS).split()), _TAIL]) for text in lowered]
+        listed = list(map(_word_list, lowered))
         sizes = np.array([_compressed_sizes(listed, content) for content in (*dictionaries.values(), b"")])
         closest[lettered] = best = sizes[:-1].argmin(axis=0)
         rivals = np.where(np.arange(len(names))[:, None] == best, np.inf, sizes).min(axis=0)

@@ -84,8 +84,8 @@ def _verified(batches, templates: Sequence[Template], wording: Words, edits: np.
 
     def matches(text: np.ndarray, template: int, lowest: int, highest: int) -> Iterator[tuple]:
         pattern, allowed = patterns[template], edits[template]
-        start = max(lowest - allowed, 0)
-        for first, end, distance in approximate_matches(pattern, text[start : highest + len(pattern) + allowed], allowed):
+        start, stop = max(lowest - allowed, 0), highest + len(pattern) + allowed
+        for first, end, distance in approximate_matches(pattern, text[start:stop], allowed):
             yield start + first, start + end, template, templates[template].label, 1 - distance / len(pattern)
 
     for batch in bounded(batches):

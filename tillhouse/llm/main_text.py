@@ -29,10 +29,14 @@ _HOST = r"lower(regexp_extract(coalesce(row.url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/
 _SHARD_BYTES = 1 << 20
 # A shard reports no run that only one of its pages has, so this bounds how far a run's share is understated.
 _LEAST_PAGES_PER_SHARD = 64
-_TEMPLATE_BLOCK = 0.7
-_COPIED_PAGE = 0.9
+# The share of covered words from which a block is template as a whole, and a page a near copy.
+_TEMPLATE_BLOCK, _COPIED_PAGE = 0.7, 0.9
+# The share of a page's remaining words that the element around its title must hold.
 _ARTICLE_SHARE = 0.5
 
+_BLOCKS = "array<struct<text string, element bigint, kind tinyint, closeness int>>"
+_RUNS = "host string, shards bigint, run bigint, pages bigint, share double"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -57,15 +61,11 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     without a host in their ``url`` are treated as one more host.
     """
     rows = project(keyed(pages, "page_id", "html"), "key", "page_id", "row.url", "html", host=_HOST)
-    parse = batch_function(
-        lambda htmls: _parsed(htmls, settings), "array<struct<text string, element bigint, kind tinyint, closeness int>>"
-    )
+    parse = batch_function(lambda htmls: _parsed(htmls, settings), _BLOCKS)
     parsed = _in_shards(rows).select("host", "shard", "shards", "page_id", "url", parse("html").alias("blocks"))
     # Both passes read this one shuffle, so each page is parsed once.
     shards = spread_out(parsed, "host", "shard").groupBy("host", "shard")
-    found = shards.applyInArrow(
-        lambda shard: _repeated_runs(shard, settings), "host string, shards bigint, run bigint, pages bigint, share double"
-    )
+    found = shards.applyInArrow(lambda shard: _repeated_runs(shard, settings), _RUNS)
     runs = found.groupBy("host", "shards", "run").agg(*named(pages="sum(pages)", share="round(sum(share) / shards, 9)"))
     templates = project(
         runs.where(f"share >= {settings.share}"),
@@ -120,8 +120,8 @@ class _Stream:
 
 def _repeated_runs(shard: pa.Table, settings: Extraction) -> pa.Table:
     stream = _Stream(shard)
-    contents = {stream.tokens[start : end - 1].tobytes(): page for page, (start, end) in enumerate(pairwise(stream.offsets))}
-    distinct = list(contents.values())
+    by_page = np.split(stream.tokens, stream.offsets[1:-1])
+    distinct = list({tokens[:-1].tobytes(): page for page, tokens in enumerate(by_page)}.values())
     lengths = np.diff(stream.offsets)[distinct]
     tokens = stream.tokens[ranges(stream.offsets[distinct], lengths)]
     starts, pages = shared_substrings(tokens, owners(lengths), settings.run_tokens)
@@ -151,7 +151,8 @@ def _cleaned(shard: pa.Table, template: pa.Table, settings: Extraction) -> pa.Ta
     is_copy = (on_page(covered & content) > _COPIED_PAGE * on_page(content))[page_of_word]
     covered = np.where(is_copy & content, firm & ~has_article, covered)
     texts = pa.array(_joined(stream, _around_title(stream, content & ~covered)), pa.string())
-    return shard.select(["page_id", "url"]).append_column("text", texts).append_column("template_words", [on_page(covered)])
+    results = {"text": texts, "template_words": on_page(covered)}
+    return pa.table({"page_id": shard["page_id"], "url": shard["url"], **results})
 
 
 def _covered_words(stream: _Stream, starts: np.ndarray, length: int) -> np.ndarray:
@@ -173,7 +174,8 @@ def _around_title(stream: _Stream, kept: np.ndarray) -> np.ndarray:
         nearest_first = first + np.argsort(-closeness[first:end], kind="stable")
         if len(others := nearest_first[1:]):
             held = np.cumsum(sizes[others])
-            inside[first:end] = closeness[first:end] >= closeness[others[np.searchsorted(held, _ARTICLE_SHARE * held[-1])]]
+            farthest = others[np.searchsorted(held, _ARTICLE_SHARE * held[-1])]
+            inside[first:end] = closeness[first:end] >= closeness[farthest]
     return kept & np.repeat(inside, stream.words.counts)
 
 

@@ -73,8 +73,8 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 def _closeness(elements: Sequence[_Element], kinds: Sequence[int], forks: Sequence[int]) -> list[int]:
-    """``forks`` has the depth that each block shares with the one before. All of the title's article is equally close."""
-    titles = (place for place, element in enumerate(elements) if element.block_tag == "h1" and kinds[place] != FURNITURE)
+    """``forks`` has the depth that a block shares with the one before. The title's whole article is equally close."""
+    titles = (place for place, kind in enumerate(kinds) if elements[place].block_tag == "h1" and kind != FURNITURE)
     if (title := next(titles, None)) is None:
         return [0] * len(elements)
     deepest = elements[title].article_depth or max(forks)
@@ -161,7 +161,8 @@ class _Reader(HTMLParser):
         is_furniture = tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_NAMES)
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         unseen = parent.unseen or hidden or tag in _UNSEEN_TAGS
-        article_depth = len(self._stack) + 1 if any(map(_ARTICLE_NAME.fullmatch, [tag, *names])) else parent.article_depth
+        is_article = any(map(_ARTICLE_NAME.fullmatch, [tag, *names]))
+        article_depth = len(self._stack) + 1 if is_article else parent.article_depth
         block_tag = tag if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS else parent.block_tag
         in_link = parent.in_link or "href" in attributes
         element = _Element(tag, parent.name, block_tag, unseen, in_link, article_depth, parent.furniture)

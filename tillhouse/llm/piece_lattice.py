@@ -150,7 +150,8 @@ class MergeLattice(UnigramLattice):
             crossed = (across > left_score) & (across >= right_score)
             apart[pairs[crossed]] = False
             going, left_next = ~crossed & (np.maximum(left_score, right_score) > -np.inf), left_score >= right_score
-            pairs, left_step, right_step = pairs[going], (left_step + left_next)[going], (right_step + ~left_next)[going]
+            left_step, right_step = (left_step + left_next)[going], (right_step + ~left_next)[going]
+            pairs = pairs[going]
         return apart
 
 

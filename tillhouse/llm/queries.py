@@ -72,7 +72,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's closest language, learnt without the ``held_out`` fifth, and whether its margin is too narrow."""
+    """Every document's closest language, learnt without the ``held_out`` fifth, and whether it is too unclear."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
     found = identify_language("text", fit_dictionaries(documents.where(~held_out)))
     return project(

@@ -17,7 +17,7 @@ from tillhouse.llm.corpus import Workspace, batch_function, bounded, keyed
 from tillhouse.llm.sieve import with_texts
 from tillhouse.llm.spans import merged_spans
 from tillhouse.llm.words import NON_BLANK, Words
-from tillhouse.operators.frames import named, project
+from tillhouse.operators.frames import derive, named, project
 from tillhouse.operators.lookup import lookup
 
 _SPAN = pa.struct({"first": pa.int64(), "end": pa.int64()})
@@ -58,9 +58,11 @@ def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
             with_texts(asked, rows).mapInArrow(_surroundings, "digest bigint, before binary, after binary")
         )
         for chunk, side in (("opening", "before"), ("closing", "after")):
-            runs = lookup(runs.withColumn("digest", F.col(f"{chunk}.digest")), around.select("digest", side), ["digest"])
+            runs = lookup(derive(runs, digest=f"{chunk}.digest"), around.select("digest", side), ["digest"])
         affected = space.save(runs.groupBy("key").agg(*named(runs="collect_list(struct(first, end, before, after))")))
-        cuts = with_texts(affected, rows).mapInArrow(lambda batches: _cuts(batches, min_words), from_arrow_schema(_CUTS))
+        cuts = with_texts(affected, rows).mapInArrow(
+            lambda batches: _cuts(batches, min_words), from_arrow_schema(_CUTS)
+        )
         return rows.select("key", "row").join(space.keep(cuts), "key", "left")
 
 

@@ -127,7 +127,7 @@ def _best_split(features, slope: np.ndarray, curvature: np.ndarray) -> Condition
     best, best_gain = None, slope.sum() ** 2 / (curvature.sum() + 1)
     for name, values in features.items():
         levels, level, counts = np.unique(values, return_inverse=True, return_counts=True)
-        below, pull, mass = (np.cumsum(sums) for sums in (counts, np.bincount(level, slope), np.bincount(level, curvature)))
+        below, pull, mass = map(np.cumsum, (counts, np.bincount(level, slope), np.bincount(level, curvature)))
         gains = pull**2 / (mass + 1) + (pull[-1] - pull) ** 2 / (mass[-1] - mass + 1)
         gains[np.minimum(below, len(values) - below) < _SMALLEST_LEAF] = 0
         if gains[place := gains.argmax()] > best_gain:

@@ -85,7 +85,9 @@ def read_tokens(spark: SparkSession, path: str, between: tuple[int, int] | None
     blocks = spark.read.schema(f"{_BLOCKS}, first_id bigint, last_id bigint").parquet(f"{path}/blocks")
     if between:
         blocks = blocks.where(f"last_id >= {between[0]} AND first_id <= {between[1]}")
-    return blocks.mapInArrow(lambda batches: _decoded(batches, table, between), "doc_id bigint, start bigint, ids binary")
+    return blocks.mapInArrow(
+        lambda batches: _decoded(batches, table, between), "doc_id bigint, start bigint, ids binary"
+    )
 
 
 def _sums(rows: DataFrame, number: str, amount: str) -> np.ndarray:
@@ -128,8 +130,8 @@ def _coded_blocks(batches, table: FrequencyTable, shard_starts: np.ndarray) -> I
         shard, start, block = (staged[name][0].as_py() for name in ("shard", "start", "block"))
         low, high = np.frombuffer(zstandard.decompress(block), "<u2").reshape(2, -1).astype(np.uint32)
         place = {"shard": [f"{shard:06d}"], "start": [shard_starts[shard] + start]}
-        contents = {"doc_ids": staged["doc_ids"], "lengths": staged["lengths"], "block": [table.encode(high << 16 | low)]}
-        yield pa.record_batch(place | contents)
+        index = {"doc_ids": staged["doc_ids"], "lengths": staged["lengths"]}
+        yield pa.record_batch(place | index | {"block": [table.encode(high << 16 | low)]})
 
 
 def _decoded(batches, table: FrequencyTable, between: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
@@ -141,5 +143,5 @@ def _decoded(batches, table: FrequencyTable, between: tuple[int, int] | None) ->
             doc_ids, offsets = doc_ids[first:end], offsets[first : end + 1]
         if len(doc_ids):
             ids = table.decode(stored["block"][0].as_py(), offsets[0], offsets[-1])
-            starts = stored["start"][0].as_py() + offsets[:-1]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": split_bytes(ids, 4 * (offsets - offsets[0]))})
+            starts, packed = stored["start"][0].as_py() + offsets[:-1], split_bytes(ids, 4 * (offsets - offsets[0]))
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": packed})
