@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
 }
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
 
 
 def arrow_table(name, rows):
@@ -91,9 +92,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(frame, statement, folder, open_columns=()):
-    """The frame has the statement's rows and columns, besides the columns whose values are open."""
+    """The frame has the statement's rows, columns and types, besides the columns whose values are open."""
     expected = duck(folder).sql(statement)
     assert [name for name in frame.columns if name not in open_columns] == list(expected.columns)
+    kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert [column for column in frame.dtypes if column[0] not in open_columns] == list(zip(expected.columns, kinds))
     assert_same_rows(tuples(frame, *expected.columns), expected.fetchall())
 
 

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import ddl, project
+from tillhouse.operators.frames import ddl, derive, project
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.staging import table_path
 from tillhouse.storage.folder import Folder
@@ -74,7 +74,7 @@ def described(files: DataFrame) -> DataFrame:
     if "feed" not in files.columns:
         files = project(files, "*", feed=f"nullif(regexp_extract({_FILE_NAME}, r'(?s)(.*)_', 1), '')")
     extension = rf"regexp_extract({_FILE_NAME}, r'\.([^.]*)\z', 1)"
-    return project(files, "*", drop_name="substring_index(path, '/', 1)", format=f"nullif(lower({extension}), '')")
+    return derive(files, drop_name="substring_index(path, '/', 1)", format=f"nullif(lower({extension}), '')")
 
 
 def _plain_location(uri: str) -> str:
