@@ -37,4 +37,5 @@ def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
         return (batch.filter(passes(batch["mark"].to_numpy())).select(["key", "text"]) for batch in batches)
 
     texts = project(documents, "key", "text", mark="xxhash64(key)").mapInArrow(sift, "key bigint, text string")
-    return wanted.join(texts, "key")
+    # A broadcast would put the sieve and the next step into one task, which then needs two Python workers.
+    return wanted.join(texts.hint("merge"), "key")
