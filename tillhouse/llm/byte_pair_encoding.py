@@ -6,17 +6,19 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import chain
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import flat_bytes, lists, offsets_of, split_bytes
+from tillhouse.llm.arrays import flat_bytes, lists, offsets_of
 from tillhouse.llm.word_encoding import byte_pairs, encode_by_words
 
-_WORDS_PER_STRING = 500
+_WORDS_PER_CALL = 100
 _PLAIN_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
@@ -43,7 +45,7 @@ class BytePairModel:
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null or empty one has none."""
         if not self._by_words:
-            return pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
+            return pa.array([_ids(self._tokenizer, text or "") for text in texts.to_pylist()], pa.list_(pa.int32()))
         data, offsets = flat_bytes(texts)
         return encode_by_words(data, offsets, self._starts_word(data), self._encode_words)
 
@@ -57,21 +59,37 @@ class BytePairModel:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The same vocabulary without the search for words, which takes a third of the time."""
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
 
     def _starts_word(self, data: bytes) -> np.ndarray:
         ended = self._endings[byte_pairs(b" " + data)[:-1]]
         return ended & np.frombuffer(data.translate(self._beginnings), np.uint8) != 0
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode the words in a row wherever the package would part them again, and share out the ids by length."""
-        data, offsets = flat_bytes(words)
-        opens_string = ~self._starts_word(data)[offsets[:-1]]
-        opens_string[::_WORDS_PER_STRING] = True
-        strings = split_bytes(data, offsets[np.append(opens_string, True)]).cast(pa.string())
-        ids = np.fromiter(chain.from_iterable(map(self._ids, strings.to_pylist())), np.int32)
-        return lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+        """Encode many words in each call, and share out the ids by their length in bytes.
+
+        Most words are a space and letters. No token joins two of those, so they can go in one string.
+        """
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, r"^ \pL+$")
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        data, offsets = flat_bytes(pa.concat_arrays([plain, others]))
+        cuts = offsets[[*range(0, len(plain), _WORDS_PER_CALL), len(plain)]]
+        parts = [_ids(self._merger, data[start:end].decode()) for start, end in pairwise(cuts)]
+        parts += [_ids(self._tokenizer, some) for some in batched(others.to_pylist(), _WORDS_PER_CALL)]
+        ids = np.concatenate([np.empty(0, np.int32), *parts])
+        encoded = lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+        return encoded.take(pc.subtract(pc.rank(is_plain, "descending"), 1))
+
+
+def _ids(tokenizer: Tokenizer, text: str | tuple[str, ...]) -> np.ndarray:
+    (found,) = tokenizer.encode_batch_fast([text], is_pretokenized=isinstance(text, tuple), add_special_tokens=False)
+    return np.array(found.ids, np.int32)
 
 
 def _border_marks() -> tuple[np.ndarray, bytes]:
