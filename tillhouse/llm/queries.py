@@ -57,7 +57,9 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum, as read back from the token files that the corpus was written to."""
     path, model = new_work_folder(spark), BytePairModel.load(tokenizer_file(BYTE_PAIR_MODEL))
     write_tokens(read_table(spark, folder, "documents"), path, model.encode_batch, END_ID)
-    return project(read_tokens(spark, path), "doc_id", "start", n_tokens="length(ids) DIV 4", ids_crc32="crc32(ids)")
+    digests = project(read_tokens(spark, path), "doc_id", "start", n_tokens="length(ids) DIV 4", ids_crc32="crc32(ids)")
+    # Four numbers a document would make a tiny file of each decoding task.
+    return digests.repartition(spark.sparkContext.defaultParallelism)
 
 
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
