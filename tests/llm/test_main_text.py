@@ -102,6 +102,8 @@ def test_an_article_keeps_quotes_and_copies_but_not_what_every_article_has(spark
         "<div class=sidebar-left><div id=main><header>{teaser}</header>"
         "<div class=post><h1>{title}</h1>{body}</div>{remark}",
         "<main><header><h1>{title}</h1></header><p>{body}<aside><h1>{teaser}</h1></aside></main><p>{remark}",
+        "<div><h1>{title}</h1><p>{body}</div><div><div class=post>{teaser}</div><div class=entry>{remark}</div></div>",
+        "<p>{teaser}<h1>{title}</h1><div class=article-body>{body}</div><p>{remark}",
         "<table><tr><td>{teaser}<td><h1>{title}</h1><div>{body}</div><tr><td>{remark}</table>",
     ],
 )

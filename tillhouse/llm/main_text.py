@@ -145,7 +145,7 @@ def _cleaned(shard: pa.Table, template: pa.Table, settings: Extraction) -> pa.Ta
         return np.bincount(page_of_word[chosen], minlength=len(shard))
 
     has_article = (on_page(kinds == ARTICLE) > 0)[page_of_word]
-    content = np.where(has_article, kinds == ARTICLE, kinds != FURNITURE)
+    content = (kinds != FURNITURE) & ~(has_article & (kinds == UNMARKED))
     covered = np.where(kinds == ARTICLE, firm, common)
     # A page that has next to nothing of its own is a near copy of another, and keeps what they share.
     is_copy = (on_page(covered & content) > _COPIED_PAGE * on_page(content))[page_of_word]

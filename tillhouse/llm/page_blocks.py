@@ -10,8 +10,8 @@ from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
-# What the markup takes a block for.
-UNMARKED, ARTICLE, FURNITURE = range(3)
+# What the markup takes a block for. A loose title is a page's title that stands outside any marked article.
+UNMARKED, ARTICLE, LOOSE_TITLE, FURNITURE = range(4)
 
 # HTML elements by how they are displayed.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -69,19 +69,29 @@ def page_blocks(html: str | None) -> list[Block]:
         return []
     texts, elements, mostly_links, forks = zip(*reader.blocks)
     kinds = list(map(_Element.kind, elements, mostly_links))
-    return list(map(Block, texts, (element.name for element in elements), kinds, _closeness(elements, kinds, forks)))
+    closeness = [0] * len(texts)
+    titles = (place for place, kind in enumerate(kinds) if elements[place].block_tag == "h1" and kind != FURNITURE)
+    if (title := next(titles, None)) is not None:
+        closeness = _closeness(forks, title, elements[title].article_depth or max(forks))
+        if kinds[title] == UNMARKED:
+            kinds = _with_loose_title(kinds, texts, title)
+    return list(map(Block, texts, (element.name for element in elements), kinds, closeness))
 
 
-def _closeness(elements: Sequence[_Element], kinds: Sequence[int], forks: Sequence[int]) -> list[int]:
-    """``forks`` has the depth that a block shares with the one before. The title's whole article is equally close."""
-    titles = (place for place, kind in enumerate(kinds) if elements[place].block_tag == "h1" and kind != FURNITURE)
-    if (title := next(titles, None)) is None:
-        return [0] * len(elements)
-    deepest = elements[title].article_depth or max(forks)
+def _closeness(forks: Sequence[int], title: int, deepest: int) -> list[int]:
+    """``forks`` has the depth that a block shares with the one before. All from ``deepest`` on is equally close."""
     before, after = (accumulate(side, min, initial=deepest) for side in (forks[title:0:-1], forks[title + 1 :]))
     return [*before][:0:-1] + [*after]
 
 
+def _with_loose_title(kinds: list[int], texts: Sequence[str], title: int) -> list[int]:
+    """Marks that take in neither the title nor most of the text are on something else, such as teasers."""
+    marked, unmarked = (sum(len(text) for text, of in zip(texts, kinds) if of == kind) for kind in (ARTICLE, UNMARKED))
+    kinds = [UNMARKED if kind == ARTICLE and marked < unmarked else kind for kind in kinds]
+    kinds[title] = LOOSE_TITLE
+    return kinds
+
+
 @dataclass
 class _Element:
     """An open element. ``furniture`` is the nearest element around it, itself included, that is marked as such.
