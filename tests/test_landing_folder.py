@@ -8,12 +8,13 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import exports
 from tests.helpers import assert_same_rows, landed, read_rows, tuples
 from tillhouse.ingest import load
 from tillhouse.ingest.load import FEED_TABLES, LOAD_LOG, ingest_files
-from tillhouse.sources import scans
+from tillhouse.sources import csv_scan, parquet_scan, scans
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.store import TableStore
 
@@ -106,6 +107,20 @@ def test_a_fresh_export_under_a_known_name_loads_once(store, tmp_path, extension
     assert store.read(FEED_TABLES["order_delays"]).count() == 4
 
 
+@pytest.mark.parametrize(("extension", "scanner"), [("csv", csv_scan), ("parquet", parquet_scan)])
+def test_a_file_that_is_sent_again_during_its_load_is_not_lost(store, tmp_path, monkeypatch, extension, scanner):
+    def survey_and_resend(*arguments):
+        survey(*arguments)
+        put(tmp_path, contents, at=86400)
+
+    survey, write = scanner.survey, getattr(exports, f"as_{extension}")
+    put(tmp_path, contents := {f"order_delays.{extension}": write(["order_id"], [["a"]])})
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="changed"):
+        patch.setattr(scanner, "survey", survey_and_resend)
+        ingest(store, tmp_path)
+    assert list(ingest(store, tmp_path).values()) == [["loaded", 1]]
+
+
 def test_only_digits_and_separators_may_follow_the_feed(store, tmp_path):
     names = {"user_data_backup_1.csv": "skipped", "user_data.csv.bak": "skipped", "user_data_2024-01 (2).csv": "loaded"}
     put(tmp_path, dict.fromkeys(names, b"user_id\nUSER1\n") | {"user_data.json": b""})

@@ -13,7 +13,7 @@ from tillhouse.sources.cells import cell, typed
 from tillhouse.sources.csv_files import EMPTY
 from tillhouse.sources.decode import decode
 from tillhouse.sources.landing import SCANNED_FILE_ID, exactly
-from tillhouse.sources.scans import FolderFile, grouped, reading_session, wanted_columns
+from tillhouse.sources.scans import FolderFile, grouped, if_unchanged, reading_session, wanted_columns
 from tillhouse.storage.scratch import Scratch
 
 _SCANNERS = {"csv": (csv_scan.CsvFile, csv_scan), "parquet": (parquet_scan.ParquetFile, parquet_scan)}
@@ -73,7 +73,7 @@ def _read_in_splits(spark: SparkSession, listed: Sequence[Row]) -> Reading:
     """Survey the files, and scan those that are neither damaged, nor empty, nor known by their digest."""
     session = reading_session(spark, sum(file.size for file in listed))
     known = {(file.file_id, digest) for file in listed for digest in file.digests or ()}
-    times = project(_as_frame(session, listed), "file_id", loaded_at="landed_at")
+    times = _as_frame(session, listed).select("file_id", "landed_at")
     surveyed = [FolderFile(file.file_id, file.location, file.feed, 0, error=EMPTY) for file in listed if not file.size]
     scans = defaultdict(list)
     for alike in grouped((file for file in listed if file.size), lambda file: file.format):
@@ -91,7 +91,8 @@ def _read_in_splits(spark: SparkSession, listed: Sequence[Row]) -> Reading:
         marks = union_all(rows.select("file_id") for rows in (findings, *map(staged, scans)))
         return findings.join(marks.groupBy("file_id").agg(*named(data_rows="count(*) - 1")), "file_id")
 
-    return Reading({feed: union_all(frames).join(times, "file_id") for feed, frames in scans.items()}, results)
+    timed = {feed: union_all(frames).join(times, "file_id", "left") for feed, frames in scans.items()}
+    return Reading({feed: derive(rows, loaded_at=if_unchanged("landed_at")) for feed, rows in timed.items()}, results)
 
 
 def _as_frame(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:

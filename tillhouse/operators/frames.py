@@ -69,8 +69,8 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_out_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Like :func:`spread_out`, but spare the shuffle if the scan is large enough to occupy all cores anyway."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Like :func:`spread_out`, but spare the shuffle if the first scan is large enough to occupy all cores anyway."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return spread_out(rows, *keys) if estimated_bytes < cores * _BYTES_PER_SCAN_TASK else rows
 

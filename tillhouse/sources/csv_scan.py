@@ -10,7 +10,7 @@ from tillhouse.operators.frames import constant_rows, named, project, union_all
 from tillhouse.sources.cells import plain_name, typed
 from tillhouse.sources.csv_files import CUT_OFF, EMPTY, NOT_TEXT, is_whole_record
 from tillhouse.sources.landing import SCANNED_FILE_ID, exactly
-from tillhouse.sources.scans import FolderFile, grouped
+from tillhouse.sources.scans import FolderFile, grouped, if_unchanged
 
 # A task reads one split, so the low bits of this id count the split's rows.
 _PLACE_IN_SPLIT = f"monotonically_increasing_id() & {(1 << 33) - 1}"
@@ -130,4 +130,5 @@ def _texts(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     placed = project(scan, "*", file_id=SCANNED_FILE_ID, start="_metadata.file_block_start", place=_PLACE_IN_SPLIT)
     cells = ", ".join(scan.columns)
     picked = {name: f"nullif(elt(positions[{number}], {cells}), '')" for number, name in enumerate(wanted)}
-    return project(placed.join(splits, ["file_id", "start"]), "file_id", row_no="first_row + place", **picked)
+    row_no = f"{if_unchanged('first_row')} + place"
+    return project(placed.join(splits, ["file_id", "start"], "left"), "file_id", row_no=row_no, **picked)

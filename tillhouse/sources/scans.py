@@ -56,6 +56,11 @@ def reading_session(spark: SparkSession, total_bytes: int) -> SparkSession:
     return session
 
 
+def if_unchanged(joined_column: str) -> str:
+    """A column that was joined to a scan by ``file_id``. A file that changed since its listing fails the run."""
+    return f"coalesce({joined_column}, raise_error('A file changed while it was being loaded; run again.'))"
+
+
 def grouped[Item](items: Iterable[Item], key: Callable[[Item], Hashable]) -> list[list[Item]]:
     groups = defaultdict(list)
     for item in items:
