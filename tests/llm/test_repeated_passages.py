@@ -1,11 +1,12 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, read_table, text_of
 from tillhouse.llm import queries
-from tillhouse.llm.chunking import GEAR, SHORTEST_CHUNK, WINDOW, Chunks, gear_hashes
+from tillhouse.llm.chunking import GEAR, MARGIN, SHORTEST_CHUNK, WINDOW, Chunks, gear_hashes
 from tillhouse.llm.repeated_passages import cut_repeated_passages, without_repeated_passages
 from tillhouse.llm.words import NON_BLANK, Words
 
@@ -61,11 +62,53 @@ def test_planted_passages_are_cut_to_the_word_and_shorter_ones_stay(spark):
         assert (text, removed) == (" ".join(left), len(texts[doc_id].split()) - len(left))
 
 
+def test_a_passage_goes_although_still_earlier_documents_have_parts_of_it(spark):
+    texts = {}
+    for number in range(30):
+        passage = prose(f"passage {number}", 52)
+        for holder, words in enumerate([passage[2:30], passage[25:50], passage, passage]):
+            texts[4 * number + holder] = " ".join([*prose(f"{number} {holder}", 30), *words, str(holder)])
+    result = cut_repeated_passages(documents(spark, texts))
+    assert removed_words(result) == {(doc_id, 30 + place) for doc_id in range(3, 120, 4) for place in range(52)}
+
+
+def test_a_patchwork_of_short_quotations_stays(spark):
+    words = prose("patchwork", 200)
+    texts = {start: " ".join([*words[start : start + 45], *prose(start, 30)]) for start in range(0, 160, 5)}
+    assert removed_words(cut_repeated_passages(documents(spark, texts | {999: " ".join(words)}))) == set()
+
+
+def test_the_amount_of_white_space_does_not_hide_a_passage(spark):
+    words = prose("spaced", 50)
+    texts = {1: " ".join(words), 2: "Before  " + " \r\n ".join(words) + "\n\nafter"}
+    assert dict(tuples(cut_repeated_passages(documents(spark, texts)), "doc_id", "text")) == texts | {2: "Before  after"}
+
+
+@pytest.mark.parametrize("min_words", [MARGIN + WINDOW, 50, 90])
+def test_spliced_texts_agree_with_a_search_of_all_windows(spark, min_words):
+    draw, texts = random.Random(min_words), []
+    for number in range(500):
+        words = []
+        for part in range(draw.randint(1, 5)):
+            fresh = [prose(f"{number} {part}", 200), draw.choices("ab", k=200), prose(number, part + 1) * 200]
+            source = draw.choice(texts if texts and draw.random() < 0.75 else fresh)
+            start = draw.choice([0, draw.randrange(len(source))])
+            words += source[start : start + draw.choice([1, 15, min_words - 1, min_words, min_words + 1, 200])]
+        texts.append(words)
+    corpus = dict(zip(draw.sample(range(5000), 500), map(" ".join, texts)))
+    result = cut_repeated_passages(documents(spark, corpus), min_words)
+    assert removed_words(result) == repeated_words(corpus, min_words)
+
+
+def test_passages_too_short_to_be_sure_of_a_chunk_are_refused(spark):
+    with pytest.raises(ValueError, match="at least 32 words"):
+        cut_repeated_passages(documents(spark, []), MARGIN + WINDOW - 1)
+
+
 def test_the_sample_agrees_with_a_search_of_all_windows(spark, sample_folder):
     texts = dict(read_table(sample_folder, "documents", "doc_id", "text"))
     result, expected = queries.deduplicated_texts(spark, sample_folder), repeated_words(texts, 50)
-    assert len(expected - removed_words(result)) <= 0.001 * len(expected)
-    assert removed_words(result) <= repeated_words(texts, SHORTEST_CHUNK)
+    assert removed_words(result) == expected
     assert all(span["end"] - span["first"] >= 50 for (spans,) in tuples(result, "removed_spans") for span in spans)
 
 
