@@ -29,12 +29,12 @@ def removed_words(result):
 
 def test_the_gear_hash_is_the_rolling_one():
     texts, expected = [text_of(1, 30), "a", "", "é b\n\nc " + text_of(2, 9)], []
-    for data in map(str.encode, texts):
+    for text in texts:
         rolling = 0
-        for byte, following in zip(data, data[1:] + b" "):
-            rolling = ((rolling << 2) + int(GEAR[byte])) % 2**32
-            if NON_BLANK[byte] and not NON_BLANK[following]:
-                expected.append(rolling)
+        for word in text.encode().split():
+            for byte in b" " + word:
+                rolling = ((rolling << 2) + int(GEAR[byte])) % 2**32
+            expected.append(rolling)
     assert gear_hashes(Words(pa.array(texts), NON_BLANK)).tolist() == expected
 
 
@@ -81,7 +81,8 @@ def test_a_patchwork_of_short_quotations_stays(spark):
 def test_the_amount_of_white_space_does_not_hide_a_passage(spark):
     words = prose("spaced", 50)
     texts = {1: " ".join(words), 2: "Before  " + " \r\n ".join(words) + "\n\nafter"}
-    assert dict(tuples(cut_repeated_passages(documents(spark, texts)), "doc_id", "text")) == texts | {2: "Before  after"}
+    result = cut_repeated_passages(documents(spark, texts))
+    assert dict(tuples(result, "doc_id", "text")) == texts | {2: "Before  after"}
 
 
 @pytest.mark.parametrize("min_words", [MARGIN + WINDOW, 50, 90])

@@ -3,29 +3,30 @@
 The gear hash takes in a byte with ``hash = (hash << 2) + GEAR[byte]`` in 32 bits, and so forgets
 it 16 bytes later. A text is cut after each word whose hash is the lowest of some ``WINDOW`` words
 in a row. Unlike a bit mask with size limits, this rule bounds the length of a chunk without
-looking at earlier cuts: an insertion moves only the cuts right beside it.
+looking at earlier cuts: an insertion moves only the cuts right beside it. The hash reads one space
+before each word, whatever white space the text has there.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import mix
+from tillhouse.llm.arrays import mix, offsets_of, ranges
 from tillhouse.llm.words import NON_BLANK, Words, sequence_hashes
 
 WINDOW = 12
 # Shorter chunks would recur by chance, so they are lengthened into their neighbours.
 SHORTEST_CHUNK = 8
-# How many words at either end of a passage may lie in chunks that depend on the text around it.
+# Only a passage's first MARGIN and last WINDOW - 1 words can lie in chunks that depend on the text around it.
 MARGIN = WINDOW + 8
 
-GEAR = mix(np.where(np.frombuffer(NON_BLANK, bool), np.arange(256), ord(" ")) + 1).astype(np.uint32)
+GEAR = mix(np.arange(1, 257)).astype(np.uint32)
 
 
 class Chunks:
     """The chunks of those texts of a batch that have at least ``min_words`` words.
 
     Chunk ``i`` belongs to text ``text[i]``, has the batch's ``words`` from ``first[i]`` up to
-    ``end[i]``, and is known by ``digests[i]``, which ignores the kind of white space.
+    ``end[i]``, and is known by ``digests[i]``, which ignores white space.
     """
 
     def __init__(self, texts: pa.Array, min_words: int):
@@ -44,13 +45,16 @@ class Chunks:
 
 def gear_hashes(words: Words) -> np.ndarray:
     """The rolling hash after each word, started afresh for each text. Four doublings replace the loop over bytes."""
-    rolling = np.zeros(len(words.data) + 1, np.uint32)
-    rolling[1:] = GEAR[np.frombuffer(words.data, np.uint8)]
+    lengths = words.ends - words.starts + 1
+    spaced, offsets = np.frombuffer(b" " + words.data, np.uint8)[ranges(words.starts, lengths)], offsets_of(lengths)
+    spaced[offsets[:-1]] = ord(" ")
+    rolling = np.zeros(len(spaced) + 1, np.uint32)
+    rolling[1:] = GEAR[spaced]
     for distance in (1, 2, 4, 8):
         rolling[distance:] += rolling[:-distance] << 2 * distance
-    text_starts = np.repeat(words.text_offsets[:-1], words.counts)
-    left_by_text_before = rolling[text_starts].astype(np.int64) << np.minimum(2 * (words.ends - text_starts), 32)
-    return rolling[words.ends] - left_by_text_before.astype(np.uint32)
+    ends, text_starts = offsets[1:], np.repeat(offsets[words.offsets[:-1]], words.counts)
+    left_by_text_before = rolling[text_starts].astype(np.int64) << np.minimum(2 * (ends - text_starts), 32)
+    return rolling[ends] - left_by_text_before.astype(np.uint32)
 
 
 def _window_minima(hashes: np.ndarray, window_starts: np.ndarray) -> np.ndarray:

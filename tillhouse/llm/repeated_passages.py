@@ -1,27 +1,29 @@
 """Cutting out passages that an earlier document already has, by content-defined chunks.
 
 A chunk belongs to the first document that has its digest, and is a duplicate in all others.
-Adjoining duplicates form runs, even if their owners differ. Chunk borders rarely fall on a
-passage's ends, so each run then grows word by word while it agrees with the owners of its outer chunks.
+Adjoining duplicates form a *run*. Those that adjoin in their owner as well form a *match*, and a
+match as long as a passage is cut at once.
+
+Chunk borders rarely fall on a passage's ends, and its chunks may have several owners, so an exact
+check settles what lies beside such matches. Wherever a passage stands, its word number ``MARGIN``
+is in the same chunk, its *anchor*. Only the holders of an anchor need to compare the words around
+it. The result is that of comparing all passages of all documents, by 64-bit digests.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.arrays import lists, structs
+from tillhouse.llm.arrays import lists, owners, ranges, structs
 from tillhouse.llm.chunking import MARGIN, WINDOW, Chunks
 from tillhouse.llm.corpus import Workspace, batch_function, bounded, keyed
 from tillhouse.llm.sieve import with_texts
 from tillhouse.llm.spans import merged_spans
-from tillhouse.llm.words import NON_BLANK, Words
+from tillhouse.llm.words import NON_BLANK, Words, sequence_hashes
 from tillhouse.operators.frames import derive, named, project
-from tillhouse.operators.lookup import lookup
 
-_SPAN = pa.struct({"first": pa.int64(), "end": pa.int64()})
-_CUTS = pa.schema({"key": pa.int64(), "shortened": pa.string(), "spans": pa.list_(_SPAN)})
+_PIECES = "array<struct<digest bigint, first bigint, length bigint, is_last boolean>>"
 
 
 def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -37,6 +39,7 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFram
     ``end``; ``n_removed_words`` counts them. Words are separated by ASCII white space and their
     case matters. The first document with a passage keeps it, however often it has it, and of
     repeated rows one keeps its text. A text without repeats, also a null one, comes back as it was.
+    ``min_words`` must be 32 or more, since a shorter passage need not hold a whole chunk.
     """
     return project(
         _with_cuts(documents.select("doc_id", "text"), min_words),
@@ -49,87 +52,99 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFram
 
 def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
     """Every ``row``, with ``shortened`` text and ``spans`` if anything is cut from it."""
+    if min_words < MARGIN + WINDOW:
+        raise ValueError(f"A passage must have at least {MARGIN + WINDOW} words.")
     rows = keyed(documents)
     with Workspace(rows.sparkSession) as space:
-        runs = space.save(_duplicate_runs(rows, min_words, space))
-        outer_chunks = runs.selectExpr("inline(array(opening, closing))")
-        asked = space.save(outer_chunks.groupBy(F.col("owner").alias("key")).agg(*named(digests="collect_set(digest)")))
-        around = space.save(
-            with_texts(asked, rows).mapInArrow(_surroundings, "digest bigint, before binary, after binary")
-        )
-        for chunk, side in (("opening", "before"), ("closing", "after")):
-            runs = lookup(derive(runs, digest=f"{chunk}.digest"), around.select("digest", side), ["digest"])
-        affected = space.save(runs.groupBy("key").agg(*named(runs="collect_list(struct(first, end, before, after))")))
-        cuts = with_texts(affected, rows).mapInArrow(
-            lambda batches: _cuts(batches, min_words), from_arrow_schema(_CUTS)
-        )
+        chunks = space.save_bulk(_shared(_chunks(rows, min_words), space))
+        duplicates = _in_matches(chunks.where("key > owner"))
+        anchors = chunks.join(space.save(_unsettled_anchors(duplicates, min_words)), "digest", "left_semi")
+        passages = _shared(_anchored_passages(anchors, rows, min_words, space), space)
+        matches = project(duplicates, "key", first="match_first", end="match_end").where(f"end - first >= {min_words}")
+        repeats = merged_spans(matches.distinct().union(passages.where("key > owner").select(matches.columns)))
+        affected = space.save(repeats.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(first, end)))")))
+        cuts = with_texts(affected, rows).mapInArrow(_cuts, derive(affected, shortened="string(NULL)").schema)
         return rows.select("key", "row").join(space.keep(cuts), "key", "left")
 
 
-def _duplicate_runs(rows: DataFrame, min_words: int, space: Workspace) -> DataFrame:
-    """The runs that could grow to ``min_words``, each with its ``opening`` and ``closing`` chunk."""
+def _chunks(rows: DataFrame, min_words: int) -> DataFrame:
+    """Each ``key`` with its chunks as ``pieces``."""
 
     def chunks_of(texts: pa.Array) -> pa.Array:
         chunks = Chunks(texts, min_words)
-        base = chunks.words.offsets[chunks.text]
-        described = structs(digest=chunks.digests, first=chunks.first - base, length=chunks.end - chunks.first)
-        return lists(described, np.bincount(chunks.text, minlength=len(texts)))
-
-    chunked = batch_function(chunks_of, "array<struct<digest bigint, first bigint, length bigint>>")
-    chunks = space.save_bulk(rows.select("key", chunked("text").alias("chunks"))).selectExpr("key", "inline(chunks)")
-    holders = chunks.groupBy("digest").agg(*named(owner="min(key)", last="max(key)"))
-    # Saved, the owners get a shuffle of their own, which lets Spark split the chunks of a hot digest.
-    owners = space.save(holders.where("owner < last").drop("last"))
-    duplicates = project(chunks.join(owners, "digest").where("key > owner"), "*", end="first + length")
-    runs = merged_spans(
+        return _pieces(chunks.words, chunks.text, chunks.first, chunks.end, chunks.digests)
+
+    return rows.select("key", batch_function(chunks_of, _PIECES)("text").alias("pieces"))
+
+
+def _pieces(words: Words, text: np.ndarray, first: np.ndarray, end: np.ndarray, digests: np.ndarray) -> pa.Array:
+    """Spans of a batch's words as a list for each text, numbered within that text."""
+    is_last = end == words.offsets[text + 1]
+    described = structs(digest=digests, first=first - words.offsets[text], length=end - first, is_last=is_last)
+    return lists(described, np.bincount(text, minlength=len(words.counts)))
+
+
+def _shared(listed: DataFrame, space: Workspace) -> DataFrame:
+    """A row for each of the ``pieces`` that several documents have, with its ``owner`` and its ``origin`` there."""
+    pieces = space.save_bulk(listed).selectExpr("key", "inline(pieces)")
+    holders = pieces.groupBy("digest").agg(*named(owner="min(key)", origin="min_by(first, key)", last="max(key)"))
+    # Saved, the owners get a shuffle of their own, which lets Spark split the rows of a hot digest.
+    owned = space.save(holders.where("owner < last").drop("last"))
+    return derive(pieces.join(owned, "digest"), end="first + length").drop("length")
+
+
+def _in_matches(duplicates: DataFrame) -> DataFrame:
+    """Add the bounds of each chunk's match, and the end of its run and whether that ends the text."""
+    in_order = "OVER (PARTITION BY key ORDER BY first, end)"
+    source = "struct(owner, origin - first)"
+    marked = derive(duplicates, gap=f"first > lag(end) {in_order}", jump=f"{source} <> lag({source}) {in_order}")
+    numbered = derive(marked, run=f"count_if(gap) {in_order}", match=f"count_if(gap OR jump) {in_order}")
+    return derive(
+        numbered,
+        match_first="min(first) OVER (PARTITION BY key, run, match)",
+        match_end="max(end) OVER (PARTITION BY key, run, match)",
+        run_end="max(end) OVER (PARTITION BY key, run)",
+        ends_text="bool_or(is_last) OVER (PARTITION BY key, run)",
+    )
+
+
+def _unsettled_anchors(duplicates: DataFrame, min_words: int) -> DataFrame:
+    """The digests of the chunks that could be the anchor of a repeat that reaches beyond their match."""
+    overhang = f"if(ends_text, 0, {WINDOW - 1})"
+    reaching = derive(
         duplicates,
-        opening="min_by(struct(digest, owner), struct(first, -end))",
-        closing="max_by(struct(digest, owner), struct(end, -first))",
+        lowest=f"greatest(first - {MARGIN}, 0)",
+        highest=f"least(end - 1 - {MARGIN} + {min_words}, run_end + {overhang})",
     )
-    return runs.where(f"end - first >= {min_words - MARGIN - WINDOW}")
+    unsettled = reaching.where(f"highest - lowest >= {min_words} AND (lowest < match_first OR highest > match_end)")
+    return unsettled.select("digest").distinct()
 
 
-def _surroundings(batches):
-    """For each digest asked of a document, the hashes of the words on either side of that chunk, nearest first."""
-    for batch in bounded(batches):
-        chunks = Chunks(batch["text"], 0)
-        hashes, offsets = chunks.words.hashes, chunks.words.offsets
-        asked = {(text, digest) for text, digests in enumerate(batch["digests"].to_pylist()) for digest in digests}
-        found = {}
-        for place in np.flatnonzero(np.isin(chunks.digests, batch["digests"].flatten())):
-            text, digest, first, end = (of[place] for of in (chunks.text, chunks.digests, chunks.first, chunks.end))
-            if (text, digest) in asked and digest not in found:
-                before, after = hashes[offsets[text] : first][::-1], hashes[end : offsets[text + 1]]
-                found[digest] = dict(digest=digest, before=before[:MARGIN].tobytes(), after=after[:MARGIN].tobytes())
-        yield pa.RecordBatch.from_pylist(list(found.values()))
-
-
-def _cuts(batches, min_words: int):
+def _anchored_passages(anchors: DataFrame, rows: DataFrame, min_words: int, space: Workspace) -> DataFrame:
+    """Each ``key`` that has anchors, with their passages of ``min_words`` as ``pieces``."""
+
+    def passages_of(batches):
+        for batch in bounded(batches):
+            words, held = Words(batch["text"], NON_BLANK, fold_case=False), batch["anchors"].flatten()
+            base = np.repeat(words.offsets[:-1], batch["anchors"].value_lengths())
+            starts, ends = (held.field(name).to_numpy() for name in ("first", "end"))
+            in_anchor = np.zeros(len(words.starts), bool)
+            in_anchor[ranges(base + starts, ends - starts)] = True
+            first, counts = words.windows(min_words)
+            anchored = in_anchor[first + MARGIN]
+            text, first, end = owners(counts)[anchored], first[anchored], first[anchored] + min_words
+            pieces = _pieces(words, text, first, end, sequence_hashes(words.hashes, first, end))
+            yield pa.record_batch({"key": batch["key"], "pieces": pieces})
+
+    holders = space.save(anchors.groupBy("key").agg(*named(anchors="collect_list(struct(first, end))")))
+    return with_texts(holders, rows).mapInArrow(passages_of, f"key bigint, pieces {_PIECES}")
+
+
+def _cuts(batches):
     for batch in bounded(batches):
-        words, cuts = Words(batch["text"], NON_BLANK, fold_case=False), []
-        for text, (key, runs) in enumerate(zip(batch["key"].to_pylist(), batch["runs"].to_pylist())):
-            grown = _grown(runs, words.hashes[words.offsets[text] : words.offsets[text + 1]])
-            if spans := [span for span in grown if span["end"] - span["first"] >= min_words]:
-                cuts.append(dict(key=key, shortened=_without(words, text, spans), spans=spans))
-        yield pa.RecordBatch.from_pylist(cuts, _CUTS)
-
-
-def _grown(runs: list[dict], hashes: np.ndarray) -> list[dict]:
-    """Extend each run over the words that agree with its surroundings elsewhere, and merge runs that then touch."""
-
-    def agreeing(here: np.ndarray, there: bytes) -> int:
-        there = np.frombuffer(there, np.uint64)[: len(here)]
-        return int(np.cumprod(here[: len(there)] == there).sum())
-
-    firsts = [run["first"] - agreeing(hashes[: run["first"]][::-1], run["before"]) for run in runs]
-    ends = [run["end"] + agreeing(hashes[run["end"] :], run["after"]) for run in runs]
-    spans = []
-    for first, end in sorted(zip(firsts, ends)):
-        if spans and first <= spans[-1]["end"]:
-            spans[-1]["end"] = max(spans[-1]["end"], end)
-        else:
-            spans.append(dict(first=first, end=end))
-    return spans
+        words = Words(batch["text"], NON_BLANK, fold_case=False)
+        shortened = [_without(words, text, spans) for text, spans in enumerate(batch["spans"].to_pylist())]
+        yield batch.drop_columns("text").append_column("shortened", pa.array(shortened, pa.string()))
 
 
 def _without(words: Words, text: int, spans: list[dict]) -> str:
