@@ -20,6 +20,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def files_fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A text that changes with the path, time or size of any file of the named tables. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(folder, name) for name in names])
+    return str(measure(files, "bit_xor(xxhash64(path, modificationTime, length))"))
+
+
 class Loads(NamedTuple):
     """How a staging came about: a ``base`` that changes its name if it changes at all, and additions by name."""
 
@@ -69,9 +76,7 @@ class Staging:
         """A text that stays the same only while the rows do. It is new each time unless they are a folder's files."""
         if not self._folder:
             return uuid4().hex if self.names else "empty"
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([table_path(self._folder, name) for name in self.names])
-        return str(measure(files, "bit_xor(xxhash64(path, modificationTime, length))"))
+        return files_fingerprint(self.spark, self._folder, self.names)
 
     def only(self, *names: str) -> Staging:
         """The named tables alone, for a load or report on one subject area."""
