@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import CLASHING, ODD_ROWS, assert_matches_duckdb, documents, prose
 from tillhouse.llm import packets, queries
 from tillhouse.llm.duckdb_sql import NEAR_DUPLICATE_GROUPS_SQL
-from tillhouse.llm.jaccard_join import near_duplicate_groups, similar_pairs, without_near_duplicates
+from tillhouse.llm.jaccard_join import link_counts, near_duplicate_groups, similar_pairs, without_near_duplicates
 from tillhouse.llm.shingle_sets import cheapest_matches
 
 
@@ -67,6 +68,14 @@ def test_every_link_is_listed_also_when_packets_travel_in_hops(spark, monkeypatc
     assert dict(tuples(members)) == {doc_id: first.get(shingles(text, 2), doc_id) for doc_id, text in texts.items()}
 
 
+def test_link_counts_equal_those_of_comparing_all_pairs(spark):
+    rows = [*families(4, 250).items(), *ODD_ROWS]
+    links = all_links({place: shingles(text) for place, (_, text) in enumerate(rows)})
+    counts = Counter(place for *ends, _ in links for place in ends)
+    expected = [(doc_id, counts[place]) for place, (doc_id, _) in enumerate(rows)]
+    assert_same_rows(tuples(link_counts(documents(spark, rows))), expected)
+
+
 def test_a_large_family_and_pairs_exactly_at_the_threshold(spark):
     draw, base, short = random.Random(0), prose("base", 100), prose("short", 9)
     texts = {1000: " ".join(short[:7]), 1001: "\t".join(short[:8]).upper(), 1002: " ".join(short[2:])}

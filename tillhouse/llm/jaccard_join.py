@@ -56,12 +56,30 @@ def similar_pairs(
     def with_id(frame: DataFrame, key: str, name: str) -> DataFrame:
         return lookup(frame, project(rows, **{key: "key", name: "doc_id"}), [key])
 
+    links, members = _links_and_members(rows, threshold, shingle_words)
+    pairs = with_id(with_id(links, "low", "left_id"), "high", "right_id").select("left_id", "right_id", "jaccard")
+    return pairs, with_id(members, "root", "representative_id").drop("root")
+
+
+def link_counts(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``: how many other rows it is linked with directly, its copies included.
+
+    Copies are counted without being paired. Different sets cost as much as in :func:`similar_pairs`.
+    """
+    links, members = _links_and_members(keyed(documents), threshold, shingle_words)
+    copies = members.groupBy("root").count()
+    both_ways = links.selectExpr("stack(2, high, low, low, high) AS (root, partner)")
+    partners = lookup(both_ways, copies.withColumnRenamed("root", "partner"), ["partner"], "inner")
+    linked = partners.select("root", "count").union(project(copies, "root", count="count - 1"))
+    return lookup(members, linked.groupBy("root").agg(*named(n_links="sum(count)")), ["root"]).drop("root")
+
+
+def _links_and_members(rows: DataFrame, threshold: float, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """All links between distinct sets, and each row's ``doc_id`` with the ``root`` that stands for its set."""
     with Workspace(rows.sparkSession) as space:
         join = _PrefixJoin(rows, threshold, shingle_words, space)
         links = space.keep(join.links_between_parts(derive(join.postings, part="key")))
-        members = space.keep(_relabelled(project(rows, "doc_id", root="key"), join.copies))
-    pairs = with_id(with_id(links, "low", "left_id"), "high", "right_id").select("left_id", "right_id", "jaccard")
-    return pairs, with_id(members, "root", "representative_id").drop("root")
+        return links, space.keep(_relabelled(project(rows, "doc_id", root="key"), join.copies))
 
 
 def _groups(rows: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
