@@ -6,6 +6,10 @@ given. Every row counts as a document, even with a null or repeated id; a null t
 empty one; and no rows in give no rows out.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from tillhouse.llm.quality import fit_quality_rules, without_low_quality
 from tillhouse.llm.queries import PIECE_MODEL, in_fold, read_table
 from tillhouse.llm.repeated_passages import without_repeated_passages
 from tillhouse.llm.sentence_pieces import PieceModel
+from tillhouse.llm.stages import run_stages
 from tillhouse.llm.word_encoding import tokenizer_file
+from tillhouse.session import session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = space.save_bulk(stage(spark, docs, sf_dir))
         return Workspace(spark).save_bulk(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Keep every stage's result under an output folder, skip those that are there, and print where the ids are."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source", required=True, help="folder with documents, labels and benchmark, as Parquet")
+    parser.add_argument("--output", required=True, help="folder for the results, which every executor can reach")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    spark = session_builder("tillhouse corpus").getOrCreate()
+    print(run_stages(spark, STAGES, options.source, options.output, ["labels", "benchmark"])[-1].path)
+
+
+if __name__ == "__main__":
+    main()
