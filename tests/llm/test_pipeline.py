@@ -37,6 +37,14 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark, sourc
     assert result == CLEAN | {202: f"{text_of('opening', 90)} {text_of('closing', 9)}"}
 
 
+def test_the_command_keeps_each_stage_and_a_second_call_reuses_them(spark, source, tmp_path, capsys):
+    for _ in range(2):
+        corpus_pipeline.main(["--source", source, "--output", str(tmp_path)])
+    first, second = capsys.readouterr().out.split()
+    assert first == second and spark.read.parquet(first).columns == ["doc_id", "ids", "n_tokens"]
+    assert [len(pq.read_table(result)) for result in sorted(tmp_path.glob("*/*"))] == [44, 42, 42, 41, 41]
+
+
 @pytest.mark.parametrize(
     "rows, left", [(ODD_ROWS + [(9, CLEAN[3]), (10, PLANTED[202])], 14), ([], 0)], ids=["odd", "none"]
 )
