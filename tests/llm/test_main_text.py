@@ -88,6 +88,28 @@ def test_repeats_alone_remove_the_template_of_small_hosts_and_of_one_in_shards(s
     }
 
 
+def test_thousands_of_copies_change_no_text(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "_SHARD_BYTES", 1000)
+    originals = [*range(12), *[0] * 3000]
+    rows = [
+        (key, "//host/", f"<!-- {key} -->{bare_page('host', number, [text_of(number, 30)])}")
+        for key, number in enumerate(originals)
+    ]
+    assert texts_of(spark, rows) == {key: text_of(number, 30) for key, number in enumerate(originals)}
+
+
+@pytest.mark.parametrize("shard_bytes, copies", [(1 << 30, 0), (1000, 0), (1000, 3000)])
+def test_a_run_is_template_from_exactly_its_share_of_the_distinct_pages(spark, monkeypatch, shard_bytes, copies):
+    monkeypatch.setattr(main_text, "_SHARD_BYTES", shard_bytes)
+    plea, quote = text_of("plea", 12), text_of("quote", 12)
+    shared = [[quote]] * 59 + [[plea]] * 60 + [[]] * 81
+    articles = [[f"{text_of(number, 30)} end{number}", *shared[number]] for number in [*range(200), *[0] * copies]]
+    rows = [(key, "//host/", f"<p>{'<p>'.join(text)}") for key, text in enumerate(articles)]
+    assert texts_of(spark, rows) == {
+        key: "\n".join(block for block in text if block != plea) for key, text in enumerate(articles)
+    }
+
+
 def test_an_article_keeps_quotes_and_copies_but_not_what_every_article_has(spark):
     plea, quote = text_of("plea", 12), text_of("quote", 20)
     articles = {number: [text_of(number // 2, 40), *[quote] * (number < 10), f"end{number}"] for number in range(20)}

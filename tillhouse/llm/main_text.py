@@ -6,28 +6,31 @@ distinct pages. Text that such runs cover is template. What no repeat can reveal
 comments, changing adverts or the menu of a host's only page, is then left to the markup: its
 names for the parts of a page, and which blocks share an element with the title.
 
-A large host is dealt at random into shards of bounded size. Their findings are added up, so all
-pages of a host are cleaned with the same template.
+A large host is dealt at random into shards of bounded size, and each distinct page counts in just
+one of them, wherever its copies are. The shards only propose runs. Each proposal is then counted on
+all of the host's distinct pages, so neither shards nor copies have any effect on the template.
 """
 
 from dataclasses import dataclass
 from itertools import compress, pairwise
+from math import ceil
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
-from tillhouse.llm.arrays import find, lists, mix, offsets_of, owners, ranges, run_offsets, structs
+from tillhouse.llm.arrays import count_within, find, lists, mix, offsets_of, owners, ranges, run_offsets, structs
 from tillhouse.llm.corpus import Workspace, batch_function, keyed
 from tillhouse.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
 from tillhouse.llm.suffix_array import shared_substrings
 from tillhouse.llm.words import NON_BLANK, Words, sequence_hashes
-from tillhouse.operators.frames import derive, named, project, spread_out
+from tillhouse.operators.frames import derive, named, project, spread_out, union_all
 
 _HOST = r"lower(regexp_extract(coalesce(row.url, ''), r'^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:\s]*)', 1))"
 _SHARD_BYTES = 1 << 20
-# A shard reports no run that only one of its pages has, so this bounds how far a run's share is understated.
+# A shard of a few pages has to propose all their runs. This spares that work, and has no effect on the result.
 _LEAST_PAGES_PER_SHARD = 64
 # The share of covered words from which a block is template as a whole, and a page a near copy.
 _TEMPLATE_BLOCK, _COPIED_PAGE = 0.7, 0.9
@@ -35,7 +38,9 @@ _TEMPLATE_BLOCK, _COPIED_PAGE = 0.7, 0.9
 _ARTICLE_SHARE = 0.5
 
 _BLOCKS = "array<struct<text string, element bigint, kind tinyint, closeness int>>"
-_RUNS = "host string, shards bigint, run bigint, pages bigint, share double"
+_PAGES = "host string not null, shard bigint, digest bigint"
+_PROPOSALS = "host string, shards bigint, run bigint, pages bigint"
+_COUNTS = f"{_PROPOSALS}, searched bigint"
 
 
 @dataclass(frozen=True)
@@ -63,20 +68,43 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     rows = project(keyed(pages, "page_id", "html"), "key", "page_id", "row.url", "html", host=_HOST)
     parse = batch_function(lambda htmls: _parsed(htmls, settings), _BLOCKS)
     parsed = _in_shards(rows).select("host", "shard", "shards", "page_id", "url", parse("html").alias("blocks"))
-    # Both passes read this one shuffle, so each page is parsed once.
-    shards = spread_out(parsed, "host", "shard").groupBy("host", "shard")
-    found = shards.applyInArrow(lambda shard: _repeated_runs(shard, settings), _RUNS)
-    runs = found.groupBy("host", "shards", "run").agg(*named(pages="sum(pages)", share="round(sum(share) / shards, 9)"))
-    templates = project(
-        runs.where(f"share >= {settings.share}"),
+    digested = derive(parsed, digest="xxhash64(blocks.text, blocks.element)")
+    # All passes read this one shuffle, so each page is parsed once.
+    shards = spread_out(digested, "host", "shard").groupBy("host", "shard")
+    templates = _templates(shards, settings)
+    schema = project(rows, "page_id", "url", text="string(NULL)", template_words="bigint(NULL)").schema
+    paired = shards.cogroup(templates.groupBy("host", "shard"))
+    return paired.applyInArrow(lambda shard, template: _cleaned(shard, template, settings), schema)
+
+
+def _templates(shards: GroupedData, settings: Extraction) -> DataFrame:
+    """The runs of each host's template, once for each of its shards.
+
+    A shard proposes the runs that are on half the needed share of the pages that count in it. What
+    all shards leave unsaid about a run is thus less than half that share of the host. The proposals
+    for a run of the template add up to the other half at least, so the candidates miss none.
+    """
+    present = shards.applyInArrow(lambda shard: shard.select(["host", "shard", "digest"]), _PAGES)
+    distinct = present.groupBy("host", "digest").agg(*named(shard="min(shard)"))
+    hosts = distinct.groupBy("host").agg(*named(searched="count(shard)"))
+    each_shard = "explode(sequence(0L, shards - 1))"
+
+    paired = shards.cogroup(distinct.groupBy("host", "shard"))
+    proposals = paired.applyInArrow(lambda shard, own: _proposed_runs(shard, own, settings), _PROPOSALS)
+    proposed = proposals.groupBy("host", "shards", "run").agg(*named(pages="sum(pages)")).join(hosts, "host")
+    likely = proposed.where(f"pages >= floor(searched * double({settings.share / 2}))")
+    candidates = project(likely, "host", "shards", "run", shard=each_shard)
+
+    paired = shards.cogroup(union_all([candidates, distinct]).groupBy("host", "shard"))
+    counts = paired.applyInArrow(lambda shard, asked: _counted_runs(shard, asked, settings), _COUNTS)
+    runs = counts.groupBy("host", "shards", "run").agg(*named(pages="sum(pages)", share="sum(pages) / sum(searched)"))
+    return project(
+        runs.where(f"share >= {settings.share} AND pages > 1"),
         "host",
         "run",
         firm=f"share >= {settings.firm_share} AND pages >= {settings.firm_pages}",
-        shard="explode(sequence(0L, shards - 1))",
+        shard=each_shard,
     )
-    schema = project(rows, "page_id", "url", text="string(NULL)", template_words="bigint(NULL)").schema
-    paired = shards.cogroup(templates.groupBy("host", "shard"))
-    return paired.applyInArrow(lambda shard, template: _cleaned(shard, template, settings), schema)
 
 
 def _in_shards(rows: DataFrame) -> DataFrame:
@@ -117,26 +145,42 @@ class _Stream:
         self.tokens[openings + self.words.counts + 1] = mix(self.tokens[openings])
         self.tokens[self.offsets[1:] - 1] = mix(-1 - np.arange(len(pages)))
 
+    def find_runs(self, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every start of one of the sorted runs, and which of them it is."""
+        starts = np.arange(max(len(self.tokens) - length + 1, 0))
+        run_at = find(runs, sequence_hashes(self.tokens, starts, starts + length))
+        return starts[run_at >= 0], run_at[run_at >= 0]
+
+
+def _one_of_each(shard: pa.Table, digests: pa.ChunkedArray) -> pa.Table:
+    return shard.take(pc.index_in(digests, shard["digest"]))
 
-def _repeated_runs(shard: pa.Table, settings: Extraction) -> pa.Table:
-    stream = _Stream(shard)
-    by_page = np.split(stream.tokens, stream.offsets[1:-1])
-    distinct = list({tokens[:-1].tobytes(): page for page, tokens in enumerate(by_page)}.values())
-    lengths = np.diff(stream.offsets)[distinct]
-    tokens = stream.tokens[ranges(stream.offsets[distinct], lengths)]
-    starts, pages = shared_substrings(tokens, owners(lengths), settings.run_tokens)
+
+def _proposed_runs(shard: pa.Table, own: pa.Table, settings: Extraction) -> pa.Table:
+    stream = _Stream(_one_of_each(shard, own["digest"]))
+    # A run's second page can be in another shard, if the host has one.
+    least = max(ceil(len(own) * settings.share / 2), 1 if shard["shards"][0].as_py() > 1 else 2)
+    starts, pages = shared_substrings(stream.tokens, owners(np.diff(stream.offsets)), settings.run_tokens, least)
     host = {name: pa.repeat(shard[name][0], len(starts)) for name in ("host", "shards")}
-    runs = sequence_hashes(tokens, starts, starts + settings.run_tokens)
-    return pa.table(host | {"run": runs, "pages": pages, "share": pages / len(distinct)})
+    runs = sequence_hashes(stream.tokens, starts, starts + settings.run_tokens)
+    return pa.table(host | {"run": runs, "pages": pages})
+
+
+def _counted_runs(shard: pa.Table, asked: pa.Table, settings: Extraction) -> pa.Table:
+    """Each row of ``asked`` has either a ``run`` to count or the ``digest`` of a page to search."""
+    own, runs = _one_of_each(shard, asked["digest"].drop_null()), asked.filter(asked["run"].is_valid()).sort_by("run")
+    stream = _Stream(own)
+    starts, found = stream.find_runs(runs["run"].to_numpy(), settings.run_tokens)
+    _, once_a_page, _ = count_within(found, np.diff(np.searchsorted(starts, stream.offsets)))
+    counts = {"pages": np.bincount(once_a_page, minlength=len(runs)), "searched": np.full(len(runs), len(own))}
+    return pa.table({name: runs[name] for name in ("host", "shards", "run")} | counts)
 
 
 def _cleaned(shard: pa.Table, template: pa.Table, settings: Extraction) -> pa.Table:
     stream, runs = _Stream(shard), template.sort_by("run")
-    starts = np.arange(max(len(stream.tokens) - settings.run_tokens + 1, 0))
-    run_at = find(runs["run"].to_numpy(), sequence_hashes(stream.tokens, starts, starts + settings.run_tokens))
-    starts = starts[run_at >= 0]
+    starts, found = stream.find_runs(runs["run"].to_numpy(), settings.run_tokens)
     common = _covered_words(stream, starts, settings.run_tokens)
-    firm = _covered_words(stream, starts[runs["firm"].to_numpy()[run_at[starts]]], settings.run_tokens)
+    firm = _covered_words(stream, starts[runs["firm"].to_numpy()[found]], settings.run_tokens)
 
     kinds = np.repeat(stream.blocks.field("kind").to_numpy(), stream.words.counts)
     page_of_word = np.repeat(stream.page_of_block, stream.words.counts)

@@ -23,14 +23,20 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, intervals
 
 
-def shared_substrings(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """One start of each substring of this length that is on several pages, and on how many.
+def shared_substrings(
+    tokens: np.ndarray, pages: np.ndarray, length: int, least_pages: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each substring of this length that is on ``least_pages`` or more, and on how many.
 
-    ``pages`` has each token's page. Every page must end in a token that occurs nowhere else.
+    ``pages`` has each token's page. Every page must end in a token that occurs nowhere else, and
+    no substring takes that token in.
     """
     order, intervals = suffix_array(tokens, length)
     sizes, page_count = np.diff(intervals), pages.max(initial=0) + 1
-    repeated = np.flatnonzero(sizes > 1)
-    visits = np.sort(np.repeat(repeated, sizes[repeated]) * page_count + pages[order[np.repeat(sizes > 1, sizes)]])
+    often = sizes >= least_pages
+    visited = pages[order[np.repeat(often, sizes)]]
+    visits = np.sort(np.repeat(np.flatnonzero(often), sizes[often]) * page_count + visited)
     interval, holders = np.unique(visits[run_offsets(visits)[:-1]] // page_count, return_counts=True)
-    return order[intervals[interval[holders > 1]]], holders[holders > 1]
+    starts = order[intervals[interval]]
+    wanted = (holders >= least_pages) & (starts + length < np.searchsorted(pages, pages[starts], "right"))
+    return starts[wanted], holders[wanted]
