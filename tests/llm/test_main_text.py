@@ -134,6 +134,20 @@ def test_text_that_no_page_repeats_goes_if_it_stands_apart_from_the_title(spark,
     assert texts_of(spark, [(1, "//host/", layout.format(**parts))]) == {1: "{title}\n{body}".format(**parts)}
 
 
+def test_an_article_that_goes_on_in_other_containers_is_kept_whole(spark):
+    layouts = [
+        "<div><h1>{title}</h1><p>{body}</p></div><div><p>{rest}</p></div>",
+        "<div><h1>{title}</h1>{body}</div><div class=more>{rest}</div>",
+        "<div><div><h1>{title}</h1><p>{body}</div></div><div class=ad>{other}</div><section><ul><li>{rest}",
+        "<div class=content><h1>{title}</h1><p>{body}</div><div class=content><p>{rest}<p><a href=/>{other}</a>",
+        "<div class=post><h1>{title}</h1><p>{body}</div><div class=post-body><p>{rest}</div><article><p>{other}",
+        "<table><tr><td><h1>{title}</h1>{body}<tr><td>{rest}</table>",
+    ]
+    parts = {name: text_of(name, size) for name, size in {"title": 4, "body": 60, "rest": 40, "other": 10}.items()}
+    rows = [(key, f"//host{key}/", layout.format(**parts)) for key, layout in enumerate(layouts)]
+    assert texts_of(spark, rows) == dict.fromkeys(range(len(rows)), "{title}\n{body}\n{rest}".format(**parts))
+
+
 def test_a_host_of_near_copies_keeps_their_text(spark):
     articles = {number: f"{text_of('story', 300)} {number}" for number in range(12)}
     assert texts_of(

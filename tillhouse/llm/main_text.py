@@ -4,7 +4,7 @@ A page becomes a stream of tokens: its words, and the start and end of each bloc
 a host are concatenated, and their suffix array shows the runs of tokens that recur on many
 distinct pages. Text that such runs cover is template. What no repeat can reveal, such as reader
 comments, changing adverts or the menu of a host's only page, is then left to the markup: its
-names for the parts of a page, and which blocks share an element with the title.
+names for the parts of a page, and how the blocks that stand apart from the title are set.
 
 A large host is dealt at random into shards of bounded size, and each distinct page counts in just
 one of them, wherever its copies are. The shards only propose runs. Each proposal is then counted on
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.arrays import count_within, find, lists, mix, offsets_of, owners, ranges, run_offsets, structs
 from tillhouse.llm.corpus import Workspace, batch_function, keyed
-from tillhouse.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
+from tillhouse.llm.page_blocks import ARTICLE, FOREIGN, FURNITURE, PROSE, UNMARKED, page_blocks
 from tillhouse.llm.suffix_array import shared_substrings
 from tillhouse.llm.words import NON_BLANK, Words, sequence_hashes
 from tillhouse.operators.frames import derive, named, project, spread_out, union_all
@@ -34,10 +34,10 @@ _SHARD_BYTES = 1 << 20
 _LEAST_PAGES_PER_SHARD = 64
 # The share of covered words from which a block is template as a whole, and a page a near copy.
 _TEMPLATE_BLOCK, _COPIED_PAGE = 0.7, 0.9
-# The share of a page's remaining words that the element around its title must hold.
+# The share of a page's remaining words from which an element around its title is the article's core.
 _ARTICLE_SHARE = 0.5
 
-_BLOCKS = "array<struct<text string, element bigint, kind tinyint, closeness int>>"
+_BLOCKS = "array<struct<text string, element bigint, kind tinyint, closeness int, layout tinyint>>"
 _PAGES = "host string not null, shard bigint, digest bigint"
 _PROPOSALS = "host string, shards bigint, run bigint, pages bigint"
 _COUNTS = f"{_PROPOSALS}, searched bigint"
@@ -123,6 +123,7 @@ def _parsed(htmls: pa.Array, settings: Extraction) -> pa.Array:
         element=np.array([crc32(block.element.encode()) for block in blocks], np.int64),
         kind=np.array([block.kind if settings.use_markup else UNMARKED for block in blocks], np.int8),
         closeness=np.array([block.closeness * settings.use_markup for block in blocks], np.int32),
+        layout=np.array([block.layout for block in blocks], np.int8),
     )
     return lists(described, [len(page) for page in pages])
 
@@ -211,7 +212,13 @@ def _covered_words(stream: _Stream, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def _around_title(stream: _Stream, kept: np.ndarray) -> np.ndarray:
-    """Narrow each page down to the innermost element that holds its title and most of its other remaining words."""
+    """Drop the blocks outside an article's core that the markup sets apart from it.
+
+    The core is the innermost element that holds the title and most of the other remaining words.
+    The article reaches as far out as any text that is set as prose or like the core's, however short.
+    Only links, other stories, and bare text that lies farther out still are dropped.
+    """
+    layouts = stream.blocks.field("layout").to_numpy()
     closeness, sizes = stream.blocks.field("closeness").to_numpy(), np.diff(offsets_of(kept)[stream.words.offsets])
     inside = np.ones(len(sizes), bool)
     for first, end in pairwise(offsets_of(stream.block_counts)):
@@ -219,7 +226,10 @@ def _around_title(stream: _Stream, kept: np.ndarray) -> np.ndarray:
         if len(others := nearest_first[1:]):
             held = np.cumsum(sizes[others])
             farthest = others[np.searchsorted(held, _ARTICLE_SHARE * held[-1])]
-            inside[first:end] = closeness[first:end] >= closeness[farthest]
+            depth, layout, has_words = closeness[others], layouts[others], sizes[others] > 0
+            core, own = depth >= closeness[farthest], layout != FOREIGN
+            goes_on = has_words & own & np.isin(layout, [PROSE, *layout[core & has_words]])
+            inside[others] = core | own & (depth >= depth[goes_on].min(initial=closeness[farthest]))
     return kept & np.repeat(inside, stream.words.counts)
 
 

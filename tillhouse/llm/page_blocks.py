@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 # What the markup takes a block for. A loose title is a page's title that stands outside any marked article.
 UNMARKED, ARTICLE, LOOSE_TITLE, FURNITURE = range(4)
+# How a block is set: in an element for running text, bare in a container or a cell, or as links or another story.
+PROSE, BARE, CELL, FOREIGN = range(4)
 
 # HTML elements by how they are displayed.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,6 +25,7 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot
     th thead tr ul""".split()
 )
+_PROSE_TAGS = frozenset("blockquote caption dd details dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
 # Elements whose end tag may be left out, and the start tags that imply it.
 _ENDED_BY = {
     "p": _BLOCK_TAGS - {"br"},
@@ -42,6 +45,7 @@ _FURNITURE_NAMES = frozenset(
     popup promo related replies search share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
 _ARTICLE_NAME = re.compile(r"(article|content|entry|main|post|story)([-_]*(body|content|text))?")
+_STORY_NAMES = frozenset("article entry post story".split())
 _DESCRIBING_NAME = re.compile(r"(category|has|no|tag|with|without)[-_]")
 
 _CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
@@ -56,6 +60,7 @@ class Block(NamedTuple):
     element: str
     kind: int
     closeness: int
+    layout: int
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -69,13 +74,15 @@ def page_blocks(html: str | None) -> list[Block]:
         return []
     texts, elements, mostly_links, forks = zip(*reader.blocks)
     kinds = list(map(_Element.kind, elements, mostly_links))
-    closeness = [0] * len(texts)
+    closeness, story = [0] * len(texts), None
     titles = (place for place, kind in enumerate(kinds) if elements[place].block_tag == "h1" and kind != FURNITURE)
     if (title := next(titles, None)) is not None:
         closeness = _closeness(forks, title, elements[title].article_depth or max(forks))
+        story = elements[title].story
         if kinds[title] == UNMARKED:
             kinds = _with_loose_title(kinds, texts, title)
-    return list(map(Block, texts, (element.name for element in elements), kinds, closeness))
+    layouts = [element.layout(links, story) for element, links in zip(elements, mostly_links)]
+    return list(map(Block, texts, (element.name for element in elements), kinds, closeness, layouts))
 
 
 def _closeness(forks: Sequence[int], title: int, deepest: int) -> list[int]:
@@ -97,6 +104,7 @@ class _Element:
     """An open element. ``furniture`` is the nearest element around it, itself included, that is marked as such.
 
     ``article_depth`` is the depth of the nearest one that is marked as an article or as main content.
+    ``story`` is the outermost one that is marked as an article complete in itself.
     """
 
     tag: str
@@ -106,6 +114,7 @@ class _Element:
     in_link: bool = False
     article_depth: int = 0
     furniture: _Element | None = None
+    story: _Element | None = None
     wraps_article: bool = False
 
     def kind(self, mostly_links: bool) -> int:
@@ -113,6 +122,12 @@ class _Element:
             return FURNITURE
         return ARTICLE if self.article_depth else FURNITURE if mostly_links else UNMARKED
 
+    def layout(self, mostly_links: bool, titled_story: _Element | None) -> int:
+        is_prose = self.block_tag in _PROSE_TAGS
+        if mostly_links or self.story is not titled_story and (self.story or not is_prose):
+            return FOREIGN
+        return PROSE if is_prose else CELL if self.block_tag == "td" else BARE
+
 
 class _Reader(HTMLParser):
     def __init__(self):
@@ -175,12 +190,13 @@ class _Reader(HTMLParser):
         article_depth = len(self._stack) + 1 if is_article else parent.article_depth
         block_tag = tag if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS else parent.block_tag
         in_link = parent.in_link or "href" in attributes
-        element = _Element(tag, parent.name, block_tag, unseen, in_link, article_depth, parent.furniture)
+        element = _Element(tag, parent.name, block_tag, unseen, in_link, article_depth, parent.furniture, parent.story)
         if tag in ("html", "body"):
             element.article_depth = 0
         elif tag in _BLOCK_TAGS:
             element.name = f"{tag}.{attributes.get('class', '')}"
             element.furniture = element if is_furniture else parent.furniture
+            element.story = parent.story or (None if _STORY_NAMES.isdisjoint([tag, *names]) else element)
         elif is_furniture and not self._open["code"] and not self._open["pre"]:
             element.unseen = True
         return element
