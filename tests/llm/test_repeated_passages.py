@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, read_table, text_of
-from tillhouse.llm import queries
+from tillhouse.llm import queries, repeated_passages
 from tillhouse.llm.chunking import GEAR, MARGIN, SHORTEST_CHUNK, WINDOW, Chunks, gear_hashes
 from tillhouse.llm.repeated_passages import cut_repeated_passages, without_repeated_passages
 from tillhouse.llm.words import NON_BLANK, Words
@@ -72,6 +73,40 @@ def test_a_passage_goes_although_still_earlier_documents_have_parts_of_it(spark)
     assert removed_words(result) == {(doc_id, 30 + place) for doc_id in range(3, 120, 4) for place in range(52)}
 
 
+def test_excerpts_do_not_make_every_holder_of_a_common_passage_compare_its_middle(spark, monkeypatch):
+    def anchored_passages(anchors, *rest):
+        compared.extend(tuples(anchors, "key", "first"))
+        return original(anchors, *rest)
+
+    original, compared, common = repeated_passages._anchored_passages, [], prose("common", 400)
+    monkeypatch.setattr(repeated_passages, "_anchored_passages", anchored_passages)
+    held = [common] * 60 + [common[start : start + 55] for start in range(0, 345, 15)]
+    texts = {doc_id: " ".join([*prose(doc_id, 30), *words, str(doc_id)]) for doc_id, words in enumerate(held)}
+    assert removed_words(cut_repeated_passages(documents(spark, texts))) == repeated_words(texts, 50)
+    assert {doc_id for doc_id, first in compared if 100 < first < 330} == {0}
+
+
+def test_a_common_passage_gives_a_few_spans_for_each_holder_and_not_one_for_each_window(spark, monkeypatch):
+    def merged_spans(spans):
+        counts.update(key for (key,) in tuples(spans, "key"))
+        return original(spans)
+
+    original, counts = repeated_passages.merged_spans, Counter()
+    monkeypatch.setattr(repeated_passages, "merged_spans", merged_spans)
+    texts = {doc_id: f"{text_of(doc_id, 30)} {text_of('common', 200)} {doc_id}" for doc_id in range(60)}
+    assert removed_words(cut_repeated_passages(documents(spark, texts))) == repeated_words(texts, 50)
+    assert max(counts.values()) <= 3
+
+
+def test_a_passage_goes_although_its_first_holder_owns_only_its_end(spark):
+    texts = {}
+    for number in range(100):
+        passage = prose(f"passage {number}", 50)
+        for holder, words in enumerate([passage[: 25 + number % 25], passage, passage]):
+            texts[3 * number + holder] = " ".join([*prose(f"{number} {holder}", 30), *words, str(holder)])
+    assert removed_words(cut_repeated_passages(documents(spark, texts))) == repeated_words(texts, 50)
+
+
 def test_a_patchwork_of_short_quotations_stays(spark):
     words = prose("patchwork", 200)
     texts = {start: " ".join([*words[start : start + 45], *prose(start, 30)]) for start in range(0, 160, 5)}

@@ -6,12 +6,14 @@ match as long as a passage is cut at once.
 
 Chunk borders rarely fall on a passage's ends, and its chunks may have several owners, so an exact
 check settles what lies beside such matches. Wherever a passage stands, its word number ``MARGIN``
-is in the same chunk, its *anchor*. Only the holders of an anchor need to compare the words around
-it. The result is that of comparing all passages of all documents, by 64-bit digests.
+is in the same chunk, its *anchor*. The words around an anchor are compared only where a match leaves
+them unsettled, and where they may be a passage's first occurrence; its other holders are spared,
+however many they are. The result is that of comparing all passages of all documents, by 64-bit digests.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +60,11 @@ def _with_cuts(documents: DataFrame, min_words: int) -> DataFrame:
     with Workspace(rows.sparkSession) as space:
         chunks = space.save_bulk(_shared(_chunks(rows, min_words), space))
         duplicates = _in_matches(chunks.where("key > owner"))
-        anchors = chunks.join(space.save(_unsettled_anchors(duplicates, min_words)), "digest", "left_semi")
-        passages = _shared(_anchored_passages(anchors, rows, min_words, space), space)
+        unsettled = space.save(_unsettled_anchors(duplicates, min_words))
+        anchors = unsettled.unionByName(_original_anchors(chunks, unsettled, min_words))
+        passages = _repeated(_anchored_passages(anchors, rows, min_words, space), space)
         matches = project(duplicates, "key", first="match_first", end="match_end").where(f"end - first >= {min_words}")
-        repeats = merged_spans(matches.distinct().union(passages.where("key > owner").select(matches.columns)))
+        repeats = merged_spans(matches.distinct().unionByName(passages))
         affected = space.save(repeats.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(first, end)))")))
         cuts = with_texts(affected, rows).mapInArrow(_cuts, derive(affected, shortened="string(NULL)").schema)
         return rows.select("key", "row").join(space.keep(cuts), "key", "left")
@@ -109,7 +112,7 @@ def _in_matches(duplicates: DataFrame) -> DataFrame:
 
 
 def _unsettled_anchors(duplicates: DataFrame, min_words: int) -> DataFrame:
-    """The digests of the chunks that could be the anchor of a repeat that reaches beyond their match."""
+    """The duplicates that could be the anchor of a repeat that reaches beyond their match."""
     overhang = f"if(ends_text, 0, {WINDOW - 1})"
     reaching = derive(
         duplicates,
@@ -117,7 +120,18 @@ def _unsettled_anchors(duplicates: DataFrame, min_words: int) -> DataFrame:
         highest=f"least(end - 1 - {MARGIN} + {min_words}, run_end + {overhang})",
     )
     unsettled = reaching.where(f"highest - lowest >= {min_words} AND (lowest < match_first OR highest > match_end)")
-    return unsettled.select("digest").distinct()
+    return unsettled.select("key", "digest", "first", "end")
+
+
+def _original_anchors(chunks: DataFrame, unsettled: DataFrame, min_words: int) -> DataFrame:
+    """The further places where the passage of an unsettled anchor could stand for the first time.
+
+    No match holds a first occurrence. So either its anchor is unsettled itself, or the passage reaches
+    a chunk that its document owns. A chunk has one owner, so later holders add nothing here.
+    """
+    ahead = derive(chunks, next_owned="min(if(key = owner, first, NULL)) OVER (PARTITION BY key ORDER BY first DESC)")
+    reaching = ahead.where(f"next_owned < end - 1 - {MARGIN} + {min_words}").select(unsettled.columns)
+    return reaching.join(unsettled.select("digest").distinct(), "digest", "left_semi")
 
 
 def _anchored_passages(anchors: DataFrame, rows: DataFrame, min_words: int, space: Workspace) -> DataFrame:
@@ -140,6 +154,33 @@ def _anchored_passages(anchors: DataFrame, rows: DataFrame, min_words: int, spac
     return with_texts(holders, rows).mapInArrow(passages_of, f"key bigint, pieces {_PIECES}")
 
 
+def _repeated(listed: DataFrame, space: Workspace) -> DataFrame:
+    """The spans of those ``pieces`` that an earlier document has.
+
+    Each document is told the digests that it owns, and all its other pieces are repeats. So the join
+    has one row for each document, however many of them hold a passage.
+    """
+    saved = space.save_bulk(listed)
+    firsts = project(saved, "key", digest="explode(pieces.digest)").groupBy("digest").agg(*named(key="min(key)"))
+    owned = firsts.groupBy("key").agg(*named(owned="collect_list(digest)"))
+    # Spark underestimates the size of lists, and might broadcast them.
+    told = saved.join(owned.hint("merge"), "key", "left")
+    return told.mapInArrow(_unowned_spans, "key bigint, first bigint, end bigint")
+
+
+def _unowned_spans(batches):
+    """One span for each stretch of overlapping ``pieces`` whose digests are not ``owned`` by their row."""
+    for batch in batches:
+        pieces, row = batch["pieces"].flatten(), pc.list_parent_indices(batch["pieces"])
+        places = pc.index_in(pieces.field("digest"), batch["owned"].flatten())
+        is_repeat = pc.not_equal(pc.list_parent_indices(batch["owned"]).take(places), row).fill_null(True)
+        columns = (batch["key"].take(row), pieces.field("first"), pieces.field("length"))
+        key, first, length = (column.filter(is_repeat).to_numpy() for column in columns)
+        end, opens = first + length, np.ones(len(key), bool)
+        opens[1:] = (key[1:] != key[:-1]) | (first[1:] > end[:-1])
+        yield pa.record_batch({"key": key[opens], "first": first[opens], "end": end[np.roll(opens, -1)]})
+
+
 def _cuts(batches):
     for batch in bounded(batches):
         words = Words(batch["text"], NON_BLANK, fold_case=False)
