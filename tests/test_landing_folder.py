@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -147,3 +148,38 @@ def test_a_large_file_is_read_by_several_tasks_without_python(store, tmp_path, m
     ingest(store, tmp_path)
     staged = tuples(store.read(FEED_TABLES["line_item_data_prices"]), "row_no", "order_id", "price")
     assert sorted(staged) == [(number, order, Decimal("1.01")) for number, order in enumerate(orders)]
+
+
+def test_a_file_with_line_breaks_in_its_cells_is_read_by_several_tasks(store, tmp_path, monkeypatch):
+    def stage_rows(rows, *rest):
+        tasks.update(task for (task,) in tuples(rows.selectExpr("spark_partition_id()")))
+        assert "csv" not in rows._jdf.queryExecution().analyzed().collectLeaves().toString()
+        original(rows, *rest)
+
+    original, tasks = load.stage_rows, Counter()
+    orders = [f'order\r\n\n"{number}",\n' if number % 50 == 0 else f"order {number}" for number in range(5000)]
+    orders[2500] = "longer than a split\n" * 1000
+    monkeypatch.setattr(scans, "_LARGEST_SPLIT", 8000)
+    monkeypatch.setattr(load, "stage_rows", stage_rows)
+    put(tmp_path, {"order_delays.csv": exports.as_csv(["order_id"], [[order] for order in orders])})
+    ingest(store, tmp_path)
+    assert sorted(tuples(store.read(FEED_TABLES["order_delays"]), "row_no", "order_id")) == list(enumerate(orders))
+    assert max(tasks.values()) < len(orders) / 5
+
+
+def test_records_are_found_wherever_splits_and_blocks_end(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "_LARGEST_SPLIT", 500)
+    monkeypatch.setattr(csv_scan, "_BLOCK_LINES", 7)
+    draw, pieces = random.Random(2), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", " ", "\t", "é", "x"]
+    headers = [",".join(PRODUCT_COLUMNS)] * 5 + ["\t".join(PRODUCT_COLUMNS)]
+    texts = [f"{header}\n{''.join(draw.choices(pieces, k=1500))}" for header in headers]
+    closed = [f'{text}x"' for text in texts]
+    contents = {f"product_list_{number}.csv": text.encode() for number, text in enumerate([*closed, *texts[:3]])}
+    assert_loads_like_packed_files(store, tmp_path, contents)
+    assert store.read(FEED_TABLES["product_list"]).count() > 500
+
+
+def test_records_may_end_with_bare_carriage_returns(store, tmp_path):
+    put(tmp_path, {"order_delays.csv": b"order_id,delay_in_days\ra,1\rb,2\r"})
+    ingest(store, tmp_path)
+    assert sorted(tuples(store.read(FEED_TABLES["order_delays"]), "order_id", "delay_in_days")) == [("a", 1), ("b", 2)]

@@ -1,14 +1,21 @@
-"""CSV files of any size. One without line breaks in its cells is split over many tasks; any other is streamed."""
+"""CSV files of any size, each read by as many tasks as it has splits.
+
+Spark's CSV reader cannot split a file that has line breaks in its cells. Such a file is read as
+lines, which are then joined into records. For that the survey divides each split into *blocks* of
+lines, and finds out which of them start inside a quoted cell. Only a file whose header line has a
+bare carriage return, so that its records may not end at line feeds, is streamed by one task.
+"""
 
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillhouse.operators.frames import constant_rows, named, project, union_all
+from tillhouse.operators.frames import constant_rows, derive, named, project, union_all
 from tillhouse.sources.cells import plain_name, typed
-from tillhouse.sources.csv_files import CUT_OFF, EMPTY, NOT_TEXT, is_whole_record
+from tillhouse.sources.csv_files import CUT_OFF, EMPTY, NOT_TEXT, csv_cells, is_whole_record
 from tillhouse.sources.landing import SCANNED_FILE_ID, exactly
 from tillhouse.sources.scans import FolderFile, grouped, if_unchanged
 
@@ -16,15 +23,30 @@ from tillhouse.sources.scans import FolderFile, grouped, if_unchanged
 _PLACE_IN_SPLIT = f"monotonically_increasing_id() & {(1 << 33) - 1}"
 # The most columns that Spark's reader takes.
 _WIDEST_HEADER = 20480
+_BLOCK_LINES = 1 << 16
+_BLOCK_COLUMNS = {"start": "bigint", "block": "bigint", "first_row": "bigint", "in_quotes": "boolean"}
+
+
+class _Block(NamedTuple):
+    """``start`` is its split's first byte. ``first_row`` numbers the first record to begin in it; the header is -1."""
+
+    start: int
+    block: int
+    first_row: int
+    in_quotes: bool
 
 
 @dataclass
 class CsvFile(FolderFile):
-    """``first_rows`` has, for the byte at which each split starts, the number of its first row; the header is -1."""
-
     names: list[str] = field(default_factory=list)
     options: dict[str, str | bool] = field(default_factory=dict)
-    first_rows: dict[int, int] = field(default_factory=dict)
+    blocks: list[_Block] = field(default_factory=list)
+    by_lines: bool = False
+
+    @property
+    def first_rows(self) -> dict[int, int]:
+        """For the byte at which each split starts, the number of its first row."""
+        return {block.start: block.first_row for block in self.blocks if block.block == 0}
 
     @property
     def positions(self) -> list[int | None]:
@@ -33,74 +55,112 @@ class CsvFile(FolderFile):
 
 
 def survey(spark: SparkSession, files: Sequence[CsvFile]) -> None:
-    """Scan the files as lines, and fill in each from one summary of each of its splits."""
-    text = spark.read.text(exactly(file.location for file in files), lineSep="\n")
-    lines = project(
-        text,
-        file_id=SCANNED_FILE_ID,
-        start="_metadata.file_block_start",
-        place=_PLACE_IN_SPLIT,
-        checksum="crc32(value)",
-        line=r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)",
-    )
-    # Whether a line ends inside a quoted cell, if it starts outside of one and if it starts inside.
-    quoted = project(
-        lines,
-        "*",
-        opens=f"""contains(line, '"') AND NOT {is_whole_record("line")}""",
-        stays_open=f"""NOT (contains(line, '"') AND {is_whole_record("""'"' || line""")})""",
-    )
-    splits = quoted.groupBy("file_id", "start").agg(
+    """Scan the files as lines, and fill in each from one summary of each of its blocks."""
+    lines = derive(_lines(spark, files), checksum="crc32(value)")
+    mark = "8 * place + 4 * int(line = '') + 2 * int(stays_open) + int(opens)"
+    blocks = lines.groupBy("file_id", "start", "block").agg(
         *named(
             lines="count(*)",
-            records="count_if(line <> '')",
-            first_line="first(nullif(line, ''), true)",
+            filled="count_if(line <> '')",
+            first_line="min_by(line, if(line <> '', place, NULL))",
             is_text="bool_and(is_valid_utf8(line))",
-            needs_stream=r"bool_or(opens OR contains(line, '\r') OR line < '!' AND line RLIKE r'\A[\x00- ]+\z')",
+            irregular=r"bool_or(opens OR contains(line, '\r') OR line < '!' AND line RLIKE r'\A[\x00- ]+\z')",
             checksum="sum(checksum)",
             placed_checksum="sum(CAST(checksum * place AS decimal(20)))",
-            settled="max(if(opens = stays_open, 2 * place + int(opens), NULL))",
-            flips="collect_list(if(opens AND NOT stays_open, place, NULL))",
+            marks=f"sort_array(collect_list(if(opens OR NOT stays_open OR line = '', int({mark}), NULL)))",
         )
     )
     summaries = project(
-        splits,
-        "* EXCEPT (flips, first_line)",
+        blocks,
+        "* EXCEPT (marks, first_line)",
         first_line="make_valid_utf8(first_line)",
-        flips="size(filter(flips, place -> 2 * place > coalesce(settled, -1)))",
+        from_outside=_outcome(False),
+        from_inside=_outcome(True),
     )
-    by_file = {group[0].file_id: group for group in grouped(summaries.collect(), lambda split: split.file_id)}
+    by_file = {group[0].file_id: group for group in grouped(summaries.collect(), lambda block: block.file_id)}
     for file in files:
-        _conclude(spark, file, sorted(by_file.get(file.file_id, []), key=lambda split: split.start))
+        _conclude(spark, file, sorted(by_file.get(file.file_id, []), key=lambda block: (block.start, block.block)))
 
 
 def rows(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     """The typed rows of surveyed files of one feed, with their ``file_id`` and ``row_no``."""
-    texts = union_all(_texts(spark, alike) for alike in grouped(files, lambda file: str(file.options)))
+    texts = union_all(
+        _texts_by_lines(spark, alike) if alike[0].by_lines else _texts(spark, alike)
+        for alike in grouped(files, lambda file: (file.by_lines, str(file.options)))
+    )
     values = {name: typed(name, kind, "'csv'") for name, kind in files[0].columns.items()}
     return project(texts.where("row_no >= 0"), "file_id", "row_no", **values)
 
 
-def _conclude(spark: SparkSession, file: CsvFile, splits: Sequence[Row]) -> None:
-    lines = records = checksum = placed_checksum = inside_quotes = 0
-    for split in splits:
-        file.first_rows[split.start] = records - 1
-        checksum += split.checksum
-        placed_checksum += int(split.placed_checksum) + lines * split.checksum
-        inside_quotes = ((inside_quotes if split.settled is None else split.settled) + split.flips) % 2
-        lines, records = lines + split.lines, records + split.records
-    file.digest = f"{file.size:x}-{checksum:x}-{placed_checksum:x}"
-    header = next((split.first_line for split in splits if split.records), "")
+def _lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Each ``line`` with its ``place`` in its block. Its ``value`` keeps a carriage return at the end."""
+    text = spark.read.text(exactly(file.location for file in files), lineSep="\n")
+    lines = project(
+        text,
+        "value",
+        file_id=SCANNED_FILE_ID,
+        start="_metadata.file_block_start",
+        place=_PLACE_IN_SPLIT,
+        line=_without_return("value"),
+    )
+    return derive(
+        lines,
+        block=f"place DIV {_BLOCK_LINES}",
+        place=f"place % {_BLOCK_LINES}",
+        # Whether a line ends inside a quoted cell, if it starts outside of one and if it starts inside.
+        opens=f"""contains(line, '"') AND NOT {is_whole_record("line")}""",
+        stays_open=f"""NOT (contains(line, '"') AND {is_whole_record("""'"' || line""")})""",
+    )
+
+
+def _without_return(text: str) -> str:
+    return rf"if(endswith({text}, '\r'), string(substring(binary({text}), 1, octet_length({text}) - 1)), {text})"
+
+
+def _outcome(in_quotes: bool) -> str:
+    """How many ``records`` begin in a block that starts in this state, and whether it ends ``in_quotes``.
+
+    Only lines that are blank or can change the state have ``marks``. From the lowest bit up, a mark
+    holds ``opens``, ``stays_open``, whether the line is blank, and its place.
+    """
+    return f"""aggregate(
+        marks,
+        named_struct('inside', {int(in_quotes)}, 'place', -1L, 'continued', 0L),
+        (seen, mark) -> named_struct(
+            'inside', int(getbit(mark, seen.inside)),
+            'place', mark DIV 8,
+            'continued', seen.continued + seen.inside * (mark DIV 8 - seen.place - getbit(mark, 2))
+        ),
+        seen -> named_struct(
+            'records', filled - seen.continued - seen.inside * (lines - 1 - seen.place),
+            'in_quotes', seen.inside = 1
+        )
+    )"""
+
+
+def _conclude(spark: SparkSession, file: CsvFile, blocks: Sequence[Row]) -> None:
+    header = next((block.first_line for block in blocks if block.filled), "")
     file.repaired = "\t" in header and "," not in header
-    if not all(split.is_text for split in splits):
+    lines = records = checksum = placed_checksum = 0
+    in_quotes = False
+    for block in blocks:
+        file.blocks.append(_Block(block.start, block.block, records - 1, in_quotes))
+        checksum += block.checksum
+        placed_checksum += int(block.placed_checksum) + lines * block.checksum
+        outcome = block.from_inside if in_quotes else block.from_outside
+        begun, in_quotes = (block.filled, False) if file.repaired else outcome
+        lines, records = lines + block.lines, records + begun
+    file.digest = f"{file.size:x}-{checksum:x}-{placed_checksum:x}"
+    if not all(block.is_text for block in blocks):
         file.error = NOT_TEXT
     elif not records:
         file.error = EMPTY
-    elif inside_quotes and not file.repaired:
+    elif in_quotes:
         file.error = CUT_OFF
     else:
         file.options = {"sep": "\t", "quote": ""} if file.repaired else {"escape": '"'}
-        file.options["multiLine"] = any(split.needs_stream for split in splits)
+        file.options["multiLine"] = any(block.irregular for block in blocks)
+        file.by_lines = file.options["multiLine"] and "\r" not in header
         file.names = [plain_name(text) for text in _headers(spark, file, header)]
 
 
@@ -132,3 +192,47 @@ def _texts(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     picked = {name: f"nullif(elt(positions[{number}], {cells}), '')" for number, name in enumerate(wanted)}
     row_no = f"{if_unchanged('first_row')} + place"
     return project(placed.join(splits, ["file_id", "start"], "left"), "file_id", row_no=row_no, **picked)
+
+
+def _texts_by_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Like :func:`_texts`, from lines. Only those of records with several lines are brought together."""
+    lines = _numbered_lines(spark, files)
+    pieces = lines.where("NOT is_whole").groupBy("file_id", "row_no")
+    in_order = "sort_array(collect_list(struct(split, block, place, value)))"
+    joined = pieces.agg(*named(value=rf"array_join({in_order}.value, '\n')"))
+    records = derive(lines.where("is_whole").select(joined.columns).union(joined), record=_without_return("value"))
+    layouts = constant_rows(
+        spark,
+        [(file.file_id, file.repaired, file.positions) for file in files],
+        {"file_id": "bigint", "repaired": "boolean", "positions": "array<int>"},
+    )
+    divided = derive(records.join(layouts, "file_id", "left"), cells=csv_cells("record"))
+    picked = {name: f"nullif(get(cells, positions[{number}] - 1), '')" for number, name in enumerate(files[0].columns)}
+    return project(divided, "file_id", "row_no", **picked)
+
+
+def _numbered_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Each line with the ``row_no`` of its record, and whether it is the whole record. A task takes one split."""
+    splits = [(file, blocks) for file in files for blocks in grouped(file.blocks, lambda block: block.start)]
+    surveyed = constant_rows(
+        spark,
+        [(file.file_id, split, *block) for split, (file, blocks) in enumerate(splits) for block in blocks],
+        {"file_id": "bigint", "split": "int"} | _BLOCK_COLUMNS,
+    )
+    lines = derive(
+        _lines(spark, files).join(surveyed, ["file_id", "start", "block"], "left"),
+        split=if_unchanged("split"),
+        opens="false" if files[0].repaired else "opens",
+        is_filled="line <> ''",
+    )
+    # A line keeps the state, flips it, or settles it whatever it was before.
+    in_block = "PARTITION BY split, block ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    dealt = lines.repartitionById(len(splits), "split")
+    flipped = derive(dealt, flips=f"count_if(opens AND NOT stays_open) OVER ({in_block} 1 PRECEDING)")
+    settled = f"last(if(opens = stays_open, int(opens) + flips, NULL), true) OVER ({in_block} 1 PRECEDING)"
+    marked = derive(flipped, continues=f"(coalesce({settled}, int(in_quotes)) + flips) % 2 = 1")
+    return derive(
+        marked,
+        row_no=f"first_row - 1 + count_if(is_filled AND NOT continues) OVER ({in_block} CURRENT ROW)",
+        is_whole="NOT (continues OR opens)",
+    ).where("is_filled OR continues")
