@@ -1,8 +1,10 @@
 """Building test input and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -100,6 +102,22 @@ def assert_matches_sql(frame, statement, folder, open_columns=()):
     assert_same_rows(tuples(frame, *expected.columns), expected.fetchall())
 
 
+@contextmanager
+def counted_work(spark):
+    """Gives a counter that, after the block, holds the rows that its jobs have ``read`` and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker()
+    for number in {stage for job in jobs.getJobIdsForGroup(group) for stage in jobs.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def final_plan(frame):
     """Run the frame and return the plan that adaptive execution ended up with."""
     frame.collect()

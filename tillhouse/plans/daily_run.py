@@ -86,9 +86,10 @@ def load_warehouse(
     """Upsert the six dimensions and then the order fact, leaving out what the ledger shows as done.
 
     Given the ``loads`` that staging consists of, the fact works in only those that are new to it.
+    A run that was killed while it wrote the fact goes on from the changes that it had worked out.
     """
     ledger.once("dimensions", lambda: load_dimensions(staging, store, run_at, calendar))
-    ledger.once("order_fact", lambda: catch_up_orders(staging, loads, store, run_at, calendar))
+    ledger.once("order_fact", lambda: catch_up_orders(staging, loads, store, run_at, calendar, run_id=ledger.run_id))
 
 
 def _open_attempt(store: TableStore, run_at: datetime) -> RunLedger:

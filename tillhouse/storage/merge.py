@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import is_one_of, project
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import AUDIT, Table
 
 _MOST_PUSHED_KEYS = 500
 
@@ -33,6 +33,7 @@ def upsert(
     delete_if: str = "false",
     increment: bool = False,
     built_from: Mapping[str, str] | None = None,
+    resume_as: str | None = None,
 ) -> None:
     """Merge rows, at most one per non-null ``key``, into a partitioned table.
 
@@ -44,19 +45,24 @@ def upsert(
     Set ``increment`` if the rows are few beside the table. They are then saved first, so that
     Spark knows their size and can pick out their stored counterparts without shuffling the table.
     The keys of a very small batch also go to the scan, which skips the files that have none of them.
+
+    ``resume_as`` is a text that stays the same only while the incoming rows and the conditions do.
+    With it the changes wait in the store until they are applied, and a merge that was cut short
+    goes on from them, unless the table has changed in the meantime.
     """
     incoming = project(store.definition(table).conform(incoming), "*", _deleted=f"({delete_if}) <=> true")
     if not store.partitions(table):
         store.replace(table, incoming.where("NOT _deleted"), built_from)
         return
+    stored = store.read(table)
     with Scratch(store.spark) as scratch:
-        stored = counterparts = store.read(table)
-        if increment:
-            incoming = scratch.save(incoming)
-            keys = [value for (value,) in incoming.select(key).take(_MOST_PUSHED_KEYS + 1)]
-            few = len(keys) <= _MOST_PUSHED_KEYS
-            counterparts = stored.where(F.col(key).isin(keys)) if few else stored.join(incoming, key, "left_semi")
-        changes = scratch.save(_changes(counterparts, incoming, key, table.partition_by, update_if, keep))
+
+        def compare() -> DataFrame:
+            rows = scratch.save(incoming) if increment else incoming
+            counterparts = _counterparts(stored, rows, key) if increment else stored
+            return _changes(counterparts, rows, key, table.partition_by, update_if, keep)
+
+        changes = _keep_pending(store, table, resume_as, compare) if resume_as else scratch.save(compare())
         places = changes.selectExpr(f"explode(array(_stored_in, if(_deleted, NULL, {table.partition_by})))")
         if touched := {str(place) for (place,) in places.distinct().collect() if place is not None}:
             untouched_rows = stored.where(is_one_of(table.partition_by, touched)).join(changes, key, "left_anti")
@@ -64,6 +70,8 @@ def upsert(
             store.replace_partitions(table, untouched_rows.unionByName(new_rows), touched, built_from)
         elif built_from:
             store.note_source(table, built_from)
+    if resume_as:
+        _drop_pending(store, table)
 
 
 def insert_new(store: TableStore, table: Table, incoming: DataFrame, keys: Iterable[str], among: str = "true") -> None:
@@ -98,6 +106,34 @@ def refresh_summary(
     return stale
 
 
+def _pending(table: Table) -> Table:
+    """Where the changes of a resumable merge wait until the table has them."""
+    return Table(AUDIT, f"pending_{table.layer}_{table.name}", {})
+
+
+def _keep_pending(store: TableStore, table: Table, resume_as: str, compare: Callable[[], DataFrame]) -> DataFrame:
+    """The changes that an earlier start of this merge stored, or else those of ``compare``, stored now."""
+    pending, origin = _pending(table), {"merge": resume_as, "into_version": str(store.version(table).number)}
+    if store.version(pending).built_from != origin:
+        changes = compare()
+        store.replace(pending.with_columns(dict(changes.dtypes), {}), changes, origin)
+    return store.read(pending)
+
+
+def _drop_pending(store: TableStore, table: Table) -> None:
+    """Give up applied changes. Files that an earlier start wrote are left to retention."""
+    (folder,) = store.version(_pending(table)).folders.values()
+    store.drop(_pending(table))
+    store.remove_if_own(folder)
+
+
+def _counterparts(stored: DataFrame, saved: DataFrame, key: str) -> DataFrame:
+    """The stored rows with a key of the saved increment."""
+    keys = [value for (value,) in saved.select(key).take(_MOST_PUSHED_KEYS + 1)]
+    few = len(keys) <= _MOST_PUSHED_KEYS
+    return stored.where(F.col(key).isin(keys)) if few else stored.join(saved, key, "left_semi")
+
+
 def _changes(
     stored: DataFrame, incoming: DataFrame, key: str, partition_by: str, update_if: str, keep: Sequence[str]
 ) -> DataFrame:

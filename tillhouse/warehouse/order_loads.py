@@ -55,6 +55,7 @@ def catch_up_orders(
     run_at: datetime,
     calendar: Calendar = DEFAULT_CALENDAR,
     drop_undated: bool = False,
+    run_id: str | None = None,
 ) -> None:
     """Bring the fact level with staging, and rewrite only the months in which an order changes.
 
@@ -64,21 +65,28 @@ def catch_up_orders(
     All orders are recomputed if something that the fact reflects is gone or unknown.
 
     An order whose date a correction spoils stays as it was, unless ``drop_undated`` is set.
+
+    Started again under the same ``run_id`` and with the same input, a load that had worked out its
+    changes only writes them into the fact.
     """
     reflected, state = store.version(FACT_ORDERS).built_from, _input_state(loads, store, calendar)
     applied = set(reflected.get("additions", "").split())
     if state and state == reflected:
         return
+    resume_as = None
+    if run_id and store.partitions(FACT_ORDERS):
+        members = [store.version(dimension.table).number for dimension in DIMENSIONS]
+        resume_as = f"{run_id} {run_at} {state or staging.fingerprint()} {members} {calendar} {drop_undated}"
     with Scratch(store.spark) as scratch:
         if is_increment := bool(state) and reflected.get("base") == state["base"] and applied <= loads.additions:
             arrived = loads.rows_of(loads.additions - applied)
             affected = scratch.save(_affected_orders(staging, arrived, store, reflected, state))
             staging = staging.transform(lambda rows: lookup(rows, affected, ["order_id"], "left_semi"))
-        else:
+        elif drop_undated:
             affected = store.read(FACT_ORDERS).select("order_id")
         facts = order_facts(staging, store, STANDARD, calendar)
         facts = affected.join(facts, "order_id", "full") if drop_undated else facts
-        synchronise_orders(facts, store, run_at, is_increment, state)
+        synchronise_orders(facts, store, run_at, is_increment, state, resume_as)
 
 
 def synchronise_orders(
@@ -87,6 +95,7 @@ def synchronise_orders(
     run_at: datetime,
     increment: bool = True,
     built_from: Mapping[str, str] | None = None,
+    resume_as: str | None = None,
 ) -> None:
     """Make the stored orders equal to the given ones, and remove those given without a date."""
     upsert(
@@ -99,6 +108,7 @@ def synchronise_orders(
         delete_if="order_date IS NULL",
         increment=increment,
         built_from=built_from,
+        resume_as=resume_as,
     )
 
 
