@@ -173,3 +173,10 @@ def test_headers_outside_the_calendar_are_counted(spark, store):
     dimensions.load_calendar(store, JUNE)
     days = [None, date(2019, 12, 31), date(2019, 12, 31), date(2020, 1, 1)]
     assert dimensions.review_calendar(staging_of(spark, order_headers=[header("a", day) for day in days]), store) == 2
+
+
+@pytest.mark.parametrize(("order_ids", "stored"), [(["a", "a", "", None], 2), ([None], 0), ([], 0)])
+def test_a_reload_returns_the_report_of_what_it_stored(spark, store, order_ids, stored):
+    staging = staging_of(spark, order_headers=[header(order_id, date(2023, 1, 1)) for order_id in order_ids])
+    report = order_loads.reload_orders(staging, store, JUNE, FULL_RELOAD)
+    assert report.total_orders == store.read(FACT_ORDERS).count() == stored

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, instant
 from tillhouse.functions.numbers import percent
@@ -41,11 +41,13 @@ def upsert_changed_orders(
 
 def reload_orders(
     staging: Staging, store: TableStore, run_at: datetime, rules: OrderRules, calendar: Calendar = DEFAULT_CALENDAR
-) -> None:
-    """Replace the whole fact, refresh its statistics, and log what it now holds."""
+) -> Row:
+    """Replace the whole fact, refresh its statistics, and log and return the :func:`load_report` of what it holds."""
     store.replace(FACT_ORDERS, _stamped(order_facts(staging, store, rules, calendar), run_at))
     store.analyze(FACT_ORDERS)
-    log.info("Order fact reloaded: %s", load_report(store.read(FACT_ORDERS)).first().asDict())
+    report = load_report(store.read(FACT_ORDERS)).first()
+    log.info("Order fact reloaded: %s", report.asDict())
+    return report
 
 
 def catch_up_orders(

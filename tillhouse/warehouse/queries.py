@@ -30,7 +30,7 @@ from tillhouse.warehouse.headers import FIRST_HEADERS, append_new_orders
 from tillhouse.warehouse.key_map import CUSTOMER_KEYS, extend_customer_keys
 from tillhouse.warehouse.orders import FACT_ORDERS, ORDER_COLUMNS
 
-FactLoad = Callable[[Staging, TableStore, datetime], None]
+FactLoad = Callable[[Staging, TableStore, datetime], object]
 
 
 def dim_date_load(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
