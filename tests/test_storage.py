@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, counted_work, tuples
 from tillhouse.operators.frames import constant_rows, named, project
 from tillhouse.session import configured
 from tillhouse.storage.merge import differs_in, greater_in, insert_new, refresh_summary, upsert
@@ -95,6 +95,33 @@ def test_upsert_rewrites_only_touched_partitions(spark, store, increment):
     assert all(after.folders[shelf] == before[shelf] for shelf in "23")
 
 
+@pytest.mark.parametrize("resume_as", [None, "run"])
+def test_inserts_are_not_joined_to_the_partitions_being_rewritten(spark, store, resume_as):
+    store.replace(ITEMS, items(spark, STOCK))
+    inserts = 5000
+    incoming = items(spark, [("a", 7, "x", 2), *((str(number), 1, "", 1) for number in range(inserts))])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), counted_work(spark) as work:
+        upsert(store, ITEMS, incoming, "id", resume_as=resume_as)
+    # They are shuffled to be compared and to be written, and read to find their partitions and to be written.
+    assert work["shuffled"] < 2.1 * inserts and work["read"] < 2.1 * inserts
+    assert len(stored(store)) == inserts + len(STOCK) and ("a", 7, "x", 2) in stored(store)
+
+
+@pytest.mark.parametrize("resume_as", [None, "run"])
+def test_upsert_with_odd_keys_and_batches_of_one_kind(spark, tmp_path, resume_as):
+    def merged(*rows):
+        upsert(store, ITEMS, items(spark, rows), "id", delete_if="size < 0", resume_as=resume_as)
+        return tuples(store.read(ITEMS))
+
+    store = TableStore(spark, str(tmp_path / "Inès + co 100%25"))
+    keyless, twice, moved, blank = (None, 1, None, 1), ("a", 1, "x", 1), ("a", None, None, 2), ("", 1, "", 1)
+    merged(keyless, twice, twice)
+    assert_same_rows(merged(), [keyless, twice, twice])
+    assert_same_rows(merged(keyless, blank, blank), [keyless, keyless, twice, twice, blank, blank])
+    assert_same_rows(merged(moved), [keyless, keyless, moved, moved, blank, blank])
+    assert_same_rows(merged(("", -1, None, None), (None, -1, None, None)), [keyless, keyless, moved, moved])
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, store):
     for rows in (STOCK, [("a", 0, "older", 1), ("b", 3, None, 2)]):
         upsert(store, ITEMS, items(spark, rows), "id", greater_in(["size"]))

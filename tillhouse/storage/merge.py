@@ -1,16 +1,20 @@
 """Upserts, insert-only loads and summary refreshes that rewrite as little as they can."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import is_one_of, project
+from tillhouse.session import configured
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import AUDIT, Table
 
 _MOST_PUSHED_KEYS = 500
+# Inserts and other changes are saved in separate files. Spark sorts them first unless a task may open more than two.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def differs_in(columns: Sequence[str]) -> str:
@@ -62,11 +66,13 @@ def upsert(
             counterparts = _counterparts(stored, rows, key) if increment else stored
             return _changes(counterparts, rows, key, table.partition_by, update_if, keep)
 
-        changes = _keep_pending(store, table, resume_as, compare) if resume_as else scratch.save(compare())
+        with configured(store.spark, _WITHOUT_SORTING):
+            changes = _keep_pending(store, table, resume_as, compare) if resume_as else scratch.save(compare(), "_new")
         places = changes.selectExpr(f"explode(array(_stored_in, if(_deleted, NULL, {table.partition_by})))")
         if touched := {str(place) for (place,) in places.distinct().collect() if place is not None}:
-            untouched_rows = stored.where(is_one_of(table.partition_by, touched)).join(changes, key, "left_anti")
-            new_rows = changes.where("NOT _deleted").drop("_deleted", "_stored_in")
+            rewritten = stored.where(is_one_of(table.partition_by, touched))
+            untouched_rows = rewritten.join(_without_inserts(changes), key, "left_anti")
+            new_rows = changes.where("NOT _deleted").drop("_deleted", "_stored_in", "_new")
             store.replace_partitions(table, untouched_rows.unionByName(new_rows), touched, built_from)
         elif built_from:
             store.note_source(table, built_from)
@@ -116,7 +122,7 @@ def _keep_pending(store: TableStore, table: Table, resume_as: str, compare: Call
     pending, origin = _pending(table), {"merge": resume_as, "into_version": str(store.version(table).number)}
     if store.version(pending).built_from != origin:
         changes = compare()
-        store.replace(pending.with_columns(dict(changes.dtypes), {}), changes, origin)
+        store.replace_in_subfolders(pending.with_columns(dict(changes.dtypes), {}), changes, "_new", origin)
     return store.read(pending)
 
 
@@ -146,7 +152,17 @@ def _changes(
         if name != key
     }
     altering = pairs.where(f"if(_deleted, NOT {unseen}, {unseen} OR {update_if})")
-    return project(altering, key, "_deleted", "_stored_in", **values)
+    return project(altering, key, "_deleted", "_stored_in", **values, _new=unseen)
+
+
+def _without_inserts(changes: DataFrame) -> DataFrame:
+    """The saved changes that displace a stored row.
+
+    They are opened by folder, because behind a filter Spark would take them to be as large as all changes.
+    """
+    folders = {unquote(file).rpartition("/")[0] for file in changes.inputFiles()}
+    displacing = [folder for folder in folders if not folder.endswith("/_new=true")]
+    return changes.sparkSession.read.schema(changes.schema).parquet(*displacing) if displacing else changes.limit(0)
 
 
 def _fields(row: str, columns: Sequence[str]) -> str:

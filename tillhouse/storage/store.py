@@ -104,6 +104,15 @@ class TableStore:
         before = self.version(table)
         self._commit(table, before, self._write(table, before, _in_even_files(table, rows)), built_from)
 
+    def replace_in_subfolders(
+        self, table: Table, rows: DataFrame, column: str, built_from: Mapping[str, str] | None = None
+    ) -> None:
+        """Replace an unpartitioned table, with a subfolder for each of a column's few values. Nothing is shuffled."""
+        before, write = self.version(table), f"{_home(table)}/write=w{uuid4().hex}"
+        self._own_writes.add(write)
+        _as_stored(table, before).conform(rows).write.parquet(self.folder.path(write), partitionBy=column)
+        self._commit(table, before, {"": write}, built_from)
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str], built_from: Mapping[str, str] | None = None
     ) -> None:
