@@ -5,10 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import assert_same_rows, staging_of, tuples
+from tests.helpers import assert_same_rows, counted_work, staging_of, tuples
 from tillhouse.functions.dates import Calendar
 from tillhouse.marts.daily import DAILY_SALES, refresh_daily_sales
-from tillhouse.operators.frames import derive
+from tillhouse.operators.frames import constant_rows, derive
 from tillhouse.sources.staging import Staging
 from tillhouse.warehouse import campaigns, dimensions, order_loads
 from tillhouse.warehouse.dimensions import CAMPAIGN, CUSTOMER, DIM_DATE, DIMENSIONS, load_dimension, load_dimensions
@@ -58,6 +58,36 @@ def test_history_keeps_versions_and_facts_take_the_current_one(spark, store):
     assert tuples(store.read(FACT_ORDERS), "customer_key") == [versions[2][3:]]
 
 
+def test_overwriting_reads_a_dimension_once_for_its_last_key_and_once_to_merge(spark, store):
+    members = [job(number, "junior") for number in range(500)]
+    load_dimension(CUSTOMER, staging_of(spark, customer_records=members), store, JANUARY)
+    later = staging_of(spark, customer_records=[job(1, "senior"), job(999, "senior")])
+    with counted_work(spark) as work:
+        load_dimension(CUSTOMER, later, store, JUNE)
+    assert work["read"] < 2.1 * len(members)
+    assert_same_rows(tuples(store.read(CUSTOMER.table).where("job_level = 'senior'"), "customer_id"), [(1,), (999,)])
+
+
+def test_overwriting_changes_only_current_rows_of_staged_members(spark, store):
+    table = CUSTOMER.table.with_columns({"tier": "string"}, {"tier": "'basic'"})
+    columns = {"customer_key": "bigint", "customer_id": "bigint", "is_current": "boolean", "tier": "string"}
+    # Made-up damage: rows without an id or a flag, a member without a current row, and one with two.
+    untouched = [(1, None, True, None), (2, 1, None, None), (3, 2, False, "gold"), (4, 3, True, "gold")]
+    doubled = [(5, 4, True, "gold"), (6, 4, True, None)]
+    rows = derive(constant_rows(spark, untouched + doubled, columns), **dict.fromkeys(CUSTOMER.attributes, "'old'"))
+    store.replace(table, dimensions.as_new_rows(rows, table, JANUARY))
+
+    for records in ([job(1, "a"), job(2, "b"), job(4, None), job(5, "c"), job(5, "c"), {"source": "job"}], []):
+        load_dimension(CUSTOMER, staging_of(spark, customer_records=records), store, JUNE)
+    stamps = ("effective_date", *dimensions.AUDIT_COLUMNS)
+    found = sorted(tuples(store.read(table), *columns, "name", "job_level", *stamps))
+    assert found[:4] == [(*row, "old", "old", JANUARY.date(), JANUARY, JANUARY) for row in untouched]
+    assert found[4:6] == [(*row, None, "", JANUARY.date(), JANUARY, JUNE) for row in doubled]
+    added = [(member, True, "basic", None, level, JUNE.date(), JUNE, JUNE) for member, level in zip((1, 2, 5), "abc")]
+    assert_same_rows([row[1:] for row in found[6:]], added)
+    assert len({key for key, *_ in found}) == len(found)
+
+
 def test_two_current_rows_are_noticed(spark, store):
     load_dimension(CUSTOMER, staging_of(spark, customer_records=[job(1, "x")]), store, JUNE)
     store.replace(CUSTOMER.table, store.read(CUSTOMER.table).unionAll(store.read(CUSTOMER.table)))

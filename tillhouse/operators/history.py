warehouse_run_restart: merge each dimension in one join

Symptom: Overwriting a dimension joined it to its source twice, for updates and for new members, so it was scanned twice and the source's last step ran twice.
Evidence: On 0.08 GB the five dimension merges read 1,372,571 rows in 17 scans and 30 stages. The whole query read 14,817,422 rows in 66 scans and 115 stages and shuffled 891 MB.
Fix: overwrite_current updates and inserts in one full join. Stored keys stay, and only new members are numbered.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1232 -> 1394 s, shuffle 8.78 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.33 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 596 -> 596 MB; at 6 GB of input CPU 6489 -> 4813 s, shuffle 85.86 -> 61.07 GB, spill 0.00 -> 0.00 GB, read 26.91 -> 19.87 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1831 -> 888 s, shuffle 8.58 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.31 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 596 -> 596 MB.

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, instant
 from tillhouse.operators.frames import derive, project
@@ -20,16 +21,23 @@ def updated_where(rows: DataFrame, condition: str, values: Mapping[str, str]) ->
 
 
 def overwrite_current(
-    stored: DataFrame, source: DataFrame, member_id: str, attributes: Sequence[str], run_at: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Type 1 merge. Returns the stored rows brought up to date, and the source rows to insert.
-
-    The current row of every member in the source takes the source's values, nulls included.
+    stored: DataFrame,
+    source: DataFrame,
+    member_id: str,
+    attributes: Sequence[str],
+    run_at: datetime,
+    initial: Mapping[str, str],
+) -> DataFrame:
+    """Type 1 merge in a single join. Returns the stored rows brought up to date, together with the inserted ones.
+
+    The current row of every member in the source takes the source's values, nulls included. A
+    member without one gets a new row, for whose other columns ``initial`` has the SQL.
     """
     values = {name: f"_source.{name}" for name in attributes} | {"updated_at": instant(run_at)}
-    paired = stored.join(project(source, member_id, _source=_state(attributes)), member_id, "left")
-    updated = updated_where(paired, "is_current AND _source IS NOT NULL", values)
-    return updated.drop("_source"), source.join(stored.where("is_current"), member_id, "left_anti")
+    states = project(source, _member=member_id, _source=_state(attributes))
+    paired = stored.join(states, F.expr(f"{member_id} = _member AND is_current"), "full")
+    opened = updated_where(paired, f"_source IS NOT NULL AND {member_id} IS NULL", {**initial, member_id: "_member"})
+    return updated_where(opened, "_source IS NOT NULL", values).drop("_member", "_source")
 
 
 def close_changed(

@@ -17,7 +17,12 @@ def with_unique_keys(rows: DataFrame, key: str, after: int) -> DataFrame:
     Each task numbers its own rows within a range of its own. Write the result without shuffling
     it again: a retried task then renumbers only rows that nobody else has seen.
     """
-    return derive(rows, **{key: f"{after + 1}L + monotonically_increasing_id()"})
+    return derive(rows, **{key: unique_key(after)})
+
+
+def unique_key(after: int) -> str:
+    """The key of :func:`with_unique_keys` as SQL, for when only some of the rows need one."""
+    return f"{after + 1}L + monotonically_increasing_id()"
 
 
 def with_dense_keys(rows: DataFrame, key: str, order_by: str, after: int, scratch: Scratch) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, instan
 from tillhouse.functions.ids import embedded_id, exact_id
 from tillhouse.operators.frames import derive, measure, named, project, union_all
 from tillhouse.operators.history import OPEN_END, close_changed, overwrite_current
-from tillhouse.operators.keys import greatest_key, with_unique_keys
+from tillhouse.operators.keys import greatest_key, unique_key, with_unique_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import side_by_side
 from tillhouse.sources.erased import without_erased
@@ -152,8 +152,10 @@ def load_dimension(
     stored, new_rows, last_key = store.read(table), dimension.members(staging), 0
     if store.partitions(table):
         last_key = greatest_key(stored, dimension.key)
-        merge = close_changed if keep_history else overwrite_current
-        stored, new_rows = merge(stored, new_rows, dimension.id, list(dimension.attributes), run_at)
+        if not keep_history:
+            store.replace(table, _overwritten(dimension, table, stored, new_rows, last_key, run_at))
+            return
+        stored, new_rows = close_changed(stored, new_rows, dimension.id, list(dimension.attributes), run_at)
     keyed = with_unique_keys(new_rows, dimension.key, last_key)
     store.replace(table, as_new_rows(keyed, table, run_at).unionByName(stored))
 
@@ -258,3 +260,13 @@ def with_member_keys(rows: DataFrame, tables: Tables, dimensions: Sequence[Dimen
         else:
             resolved |= dict.fromkeys([dimension.id, dimension.key], "bigint(NULL)")
     return derive(rows, **resolved)
+
+
+def _overwritten(
+    dimension: Dimension, table: Table, stored: DataFrame, staged: DataFrame, last_key: int, run_at: datetime
+) -> DataFrame:
+    """The stored rows with the staged attributes, and a row like those of :func:`as_new_rows` for each new member."""
+    stamps = {"effective_date": day_of(run_at), **dict.fromkeys(AUDIT_COLUMNS, instant(run_at))}
+    values, given = {**table.defaults, **stamps, dimension.key: unique_key(last_key)}, staged.columns
+    initial = {name: f"CAST({values[name]} AS {kind})" for name, kind in table.columns.items() if name not in given}
+    return overwrite_current(stored, staged, dimension.id, list(dimension.attributes), run_at, initial)
